@@ -18,13 +18,6 @@ from firstlight.topics.positions import DAU_GROUP, consumed_records
 ZONES = ("UTC", "Asia/Shanghai", "America/New_York")
 
 
-def working_copy(spark: SparkSession, data_dir: str) -> Table:
-    """The stored daily-active rows as a new table by index day, for a job to change."""
-    table = _new_table(spark)
-    table.append(read_stored(spark, data_dir))
-    return table
-
-
 def dau_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable start-up flattened to the daily-active fields, before deduplication."""
     return _startups(spark, data_dir).select("request_id", *rows.DAU_FIELDS)
@@ -70,12 +63,12 @@ def dau_by_time_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_scan(spark: SparkSession, data_dir: str, day: str = "2024-02-29") -> DataFrame:
     """Store all rows by index day, and fetch one day without touching the others."""
-    return working_copy(spark, data_dir).read([day])
+    return _working_copy(spark, data_dir).read([day])
 
 
 def keyed_bulk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after the pending bulk writes."""
-    table = working_copy(spark, data_dir)
+    table = _working_copy(spark, data_dir)
     upkeep.apply_writes(table, read_table(spark, data_dir, "dau_writes"))
     return table.read()
 
@@ -84,7 +77,7 @@ def dau_backfill(
     spark: SparkSession, data_dir: str, first_day: str = "2024-03-01", last_day: str = "2024-03-03"
 ) -> DataFrame:
     """The stored table after a range of event days was rebuilt from the raw logs."""
-    table = working_copy(spark, data_dir)
+    table = _working_copy(spark, data_dir)
     upkeep.backfill(table, read_requests(spark, data_dir), first_day, last_day)
     return table.read()
 
@@ -136,3 +129,10 @@ def _startups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_table(spark: SparkSession) -> Table:
     return rows.dau_table(spark, scratch_folder(spark, "dau"))
+
+
+def _working_copy(spark: SparkSession, data_dir: str) -> Table:
+    """The stored daily-active rows as a new table by index day, for a job to change."""
+    table = _new_table(spark)
+    table.append(read_stored(spark, data_dir))
+    return table

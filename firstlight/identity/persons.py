@@ -63,7 +63,7 @@ def device_with_most_accounts(stored: DataFrame) -> str | None:
 
 
 def reach(stored: DataFrame, origin: str | None) -> DataFrame:
-    """The devices that shared accounts tie to `origin`, each with its distance and next step back."""
+    """The devices that shared accounts tie to `origin`, each with its way back."""
     links = stage(account_links(stored))
     # Most accounts have one device and lead nowhere, so they are dropped before the search.
     useful = stage(links.join(_shared_accounts(links), "uid").select("mid", "uid"))

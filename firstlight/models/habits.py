@@ -34,5 +34,5 @@ def habit_segments(stored: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     mean_parts = [center @ range(DAY_PARTS) for center in model.clusterCenters()]
     earliest_first = sorted(range(len(mean_parts)), key=mean_parts.__getitem__)
-    segment = F.array_position(F.lit(earliest_first), F.col("prediction")) - 1
-    return model.transform(points).select("mid", "active_days", segment.cast("int").alias("segment"))
+    segment = F.array_position(F.lit(earliest_first), F.col("prediction")).cast("int") - 1
+    return model.transform(points).select("mid", "active_days", segment.alias("segment"))

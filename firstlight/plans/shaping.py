@@ -51,9 +51,13 @@ def measure(rows: DataFrame, path: str | None = None) -> Measured:
     return Measured(staged, seen.get["rows"], seen.get["bytes"] or 0)
 
 
+def fits_broadcast(size_in_bytes: int) -> bool:
+    return size_in_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_within_limit(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     """Broadcast a join side whose size is known to fit, and shuffle any other."""
-    return F.broadcast(rows) if size_in_bytes <= MAX_BROADCAST_BYTES else rows.hint("merge")
+    return F.broadcast(rows) if fits_broadcast(size_in_bytes) else rows.hint("merge")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -49,12 +49,13 @@ def pages(films: DataFrame, searches: DataFrame) -> DataFrame:
     sizes = _title_hits(catalog, asked).where(has_actor).groupBy("search_id", "block").count()
     total = F.sum("count").over(Window.partitionBy("search_id"))
     blocks = sizes.withColumns({"before": rows_before(["search_id"], "count"), "total_hits": total})
-    on_page = stage(blocks.join(asked, "search_id").where("before < depth AND before + count > skip"))
+    overlaps_page = "before < depth AND before + count > skip"
+    on_page = stage(blocks.join(asked, "search_id").where(overlaps_page))
 
     needed = [row.block for row in on_page.select("block").distinct().collect()]
-    near = _title_hits(catalog.where(F.col("block").isin(needed)), on_page, "block").where(has_actor)
+    near = _title_hits(catalog.where(F.col("block").isin(needed)), on_page, "block")
     in_block = F.row_number().over(Window.partitionBy("search_id", "block").orderBy("place"))
-    numbered = near.withColumn("hit_no", F.col("before") + in_block)
+    numbered = near.where(has_actor).withColumn("hit_no", F.col("before") + in_block)
     return numbered.where("hit_no > skip AND hit_no <= depth").select(
         "search_id", "hit_no", "film_id", "score", "total_hits"
     )
@@ -82,7 +83,8 @@ def most_relevant(films: DataFrame, searches: DataFrame, n: int = DEFAULT_PAGE_S
     holding = F.col("count")
     rarity = F.log(1 + (title_count - holding + 0.5) / (holding + 0.5)).alias("rarity")
     weighted = asked.join(postings.groupBy("term").count(), "term")
-    matches = postings.join(broadcast_if_small(weighted.select("search_id", "term", rarity)), "term")
+    wanted = broadcast_if_small(weighted.select("search_id", "term", rarity))
+    matches = postings.join(wanted, "term")
 
     repeats = F.col("length") - F.size(F.array_remove("tokens", F.col("term")))
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / F.lit(mean_length))

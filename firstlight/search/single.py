@@ -35,7 +35,7 @@ def hits(films: DataFrame, text: str | None = None, actor: str | None = None) ->
 
 
 def best_first(films: DataFrame, sort_field: str = "score") -> list[Column]:
-    """Descending by `sort_field`, with null and NaN last. The id breaks ties, so pages are stable."""
+    """Descending by `sort_field`, null and NaN last. The id breaks ties, so pages are stable."""
     value = F.col(sort_field)
     if isinstance(films.schema[sort_field].dataType, DoubleType | FloatType):
         value = F.when(~F.isnan(value), value)

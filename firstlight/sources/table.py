@@ -22,6 +22,11 @@ VACANT = "_vacant"
 Layout = Callable[[DataFrame], DataFrame]
 
 
+def one_file(rows: DataFrame) -> DataFrame:
+    """The layout for a few control rows, which spares them a shuffle."""
+    return rows.coalesce(1)
+
+
 def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
     """A partition value for a table without a day. A table's number of buckets must not change."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
@@ -32,7 +37,8 @@ class Table:
     """Rows of `schema` under `path`, in one folder per value of `partition_by`.
 
     Partition values are days, numbers or other plain names. Files are sorted by `sort_by`, so
-    that filters on those columns skip most of their pages.
+    that filters on those columns skip most of their pages. Spark sizes the files, unless a write
+    is given a `layout` that deals the rows out to them.
     """
 
     spark: SparkSession
@@ -71,19 +77,19 @@ class Table:
         stored = self._reader().option("basePath", self.path).parquet(*paths)
         return stored.where(F.col(VACANT).isNull()).select(*self.columns)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add rows, leaving all existing files as they are."""
-        writer = self._writer(rows.select(*self.columns)).mode("append")
+        writer = self._writer(rows.select(*self.columns), layout).mode("append")
         # Under a shared attempt id, the task files of a killed job would be committed as well.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the partitions that `rows` fall into. Doing it twice changes nothing.
 
         For rows that were computed from this very table, use `rewrite`.
         """
-        self._publish(rows.select(*self.columns))
+        self._publish(rows.select(*self.columns), layout)
 
     def clear(self, partitions: Iterable[str]) -> None:
         """Drop all rows of some partitions."""
@@ -97,7 +103,6 @@ class Table:
 
         An overwrite that stops halfway has destroyed part of its own input. So the rows are
         first staged inside the table's folder, where `recover` finds them after a crash.
-        `layout` may deal the rows out to files; by default Spark sizes the files.
         """
         staging = folders.OwnFolder(self.spark, self._staging_root, "rewrite")
         self._with_placeholders(rows, list(emptied)).write.parquet(staging.path)
@@ -154,8 +159,8 @@ class BatchOutput:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.table = Table(spark, path, f"{schema}, batch_no BIGINT", "batch_no")
 
-    def write(self, rows: DataFrame, batch_no: int) -> None:
-        self.table.overwrite(in_batch(rows, batch_no))
+    def write(self, rows: DataFrame, batch_no: int, layout: Layout | None = None) -> None:
+        self.table.overwrite(in_batch(rows, batch_no), layout)
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("batch_no")
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        return self.table.read(batches).drop("batch_no")

@@ -49,11 +49,11 @@ class SettlingJob(ABC):
         commits = folders.children(self._spark, f"{self._checkpoint}/commits")
         last = max((int(name) for name in commits if name.isdigit()), default=None)
         if last is None:
-            return self.final.read().limit(0)
+            return self.final.read([])
         state = self._spark.read.format("statestore").option("batchId", last).load(self._checkpoint)
         self._open.write(self._results(self._still_held(state)), last)
-        final = self.final.table.read().where(F.col("batch_no") <= last)
-        return final.unionByName(self._open.table.read([last])).drop("batch_no")
+        final = self.final.table.read().where(F.col("batch_no") <= last).drop("batch_no")
+        return final.unionByName(self._open.read([last]))
 
     def _write_final(self, released: DataFrame, batch_id: int) -> None:
         with cached(released):

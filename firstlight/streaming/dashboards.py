@@ -6,14 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.dau.rows import DEVICE_DAY
 from firstlight.functions.times import MINUTE_MS, day_of_millis, floor_to
-from firstlight.logs.parse import EVENT_TOPIC, START_TOPIC, is_usable, parse_logs
+from firstlight.logs.parse import EVENT_TOPIC, START_TOPIC
 from firstlight.operators.merge import accumulate
 from firstlight.sketches.audiences import device_sketch
 from firstlight.sources.table import Table
-from firstlight.streaming.feeds import first_sightings, is_timely, usable_records, with_event_time
+from firstlight.streaming.feeds import (
+    first_sightings,
+    is_timely,
+    parsing,
+    usable_records,
+    with_event_time,
+)
 from firstlight.streaming.runner import DEFAULT_INTERVAL, start_batches
-from firstlight.topics.consumer import Consumer, PositionStore
-from firstlight.topics.records import RECORD_ID, RECORD_ORDER
+from firstlight.topics.consumer import Consumer
+from firstlight.topics.records import RECORD_ORDER
 
 WINDOW_MS = 10 * MINUTE_MS
 SLIDE_MS = 5 * MINUTE_MS
@@ -69,8 +75,9 @@ class ActiveWindows:
             fact(F.col("topic"), F.concat_ws(":", "partition_id", "record_offset"), slot),
             *(fact(F.lit(DEVICE), F.col("mid"), start) for start in _window_starts(slot)),
         )
-        facts = with_event_time(timely.select(F.inline(stated)), F.col("slot_ms"), reach_ms=WINDOW_MS)
-        new = first_sightings(facts, ["event_time", "kind", "subject"], ["slot_ms"])
+        facts = timely.select(F.inline(stated))
+        timed = with_event_time(facts, F.col("slot_ms"), reach_ms=WINDOW_MS)
+        new = first_sightings(timed, ["event_time", "kind", "subject"], ["slot_ms"])
         return start_batches(new, self._add, self._checkpoint, interval, "update")
 
     def read(self) -> DataFrame:
@@ -98,34 +105,23 @@ class ChannelEstimates:
     def __init__(self, spark: SparkSession, output: str, progress: str):
         schema = "dt STRING, ch STRING, record_count BIGINT, sketch BINARY, batch_no BIGINT"
         self._table = Table(spark, output, f"{schema}, devices BIGINT", "dt")
-        self._consumer = Consumer(
-            PositionStore(spark, f"{progress}/positions"), START_TOPIC, "estimates_group"
-        )
-        self._checkpoint = f"{progress}/checkpoint"
+        self._consumer = Consumer.alone(spark, START_TOPIC, progress)
 
     def start(self, records: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        subscribed = self._consumer.subscribe(records)
-        return start_batches(subscribed, self._add, self._checkpoint, interval)
+        return self._consumer.start(records, self._add, interval, parsing(*DEVICE_DAY, "ch"))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("sketch", "batch_no")
 
-    @staticmethod
-    def _parse(records: DataFrame) -> DataFrame:
-        parsed = parse_logs(records, "payload")
-        return parsed.select(*RECORD_ID, *DEVICE_DAY, "ch", is_usable().alias("usable"))
-
-    def _add(self, records: DataFrame, _: int) -> None:
-        with self._consumer.take(records, self._parse) as batch:
-            channels = batch.rows.where("usable").groupBy("dt", "ch")
-            accumulate(
-                self._table,
-                channels.agg(F.count("*").alias("record_count"), device_sketch()),
-                batch.number,
-                {"record_count": F.sum, "sketch": F.hll_union_agg},
-                devices=F.hll_sketch_estimate("sketch"),
-            )
-            self._consumer.commit(batch)
+    def _add(self, batch: Batch) -> None:
+        channels = batch.rows.where("usable").groupBy("dt", "ch")
+        accumulate(
+            self._table,
+            channels.agg(F.count("*").alias("record_count"), device_sketch()),
+            batch.number,
+            {"record_count": F.sum, "sketch": F.hll_union_agg},
+            devices=F.hll_sketch_estimate("sketch"),
+        )
 
 
 def _window_starts(slot_ms: Column) -> list[Column]:

@@ -1,18 +1,16 @@
 """The daily-active job: from the start-up topic to the stored table."""
 
-import time
 from collections.abc import Callable
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.logs.parse import START_TOPIC
 from firstlight.sources.datasets import small_frame
-from firstlight.sources.table import BatchOutput
+from firstlight.sources.table import BatchOutput, one_file
 from firstlight.streaming.dau_writer import TOPIC_RECORDS, DauWriter
-from firstlight.streaming.runner import DEFAULT_INTERVAL, start_batches
+from firstlight.streaming.runner import DEFAULT_INTERVAL
 from firstlight.topics.consumer import Batch, Consumer, PositionStore
 from firstlight.topics.positions import DAU_GROUP
 
@@ -58,21 +56,18 @@ class DauJob:
         locations: DauLocations,
         topic: str = START_TOPIC,
         group: str = DAU_GROUP,
-        before_commit: Callable[[Batch], None] | None = None,
+        before_commit: Callable[[Batch], None] = lambda batch: None,
     ):
         self.spark = spark
-        self.consumer = Consumer(PositionStore(spark, locations.positions), topic, group)
-        self.writer = DauWriter(
-            spark, TOPIC_RECORDS, locations.table, locations.quarantine, f"{locations.progress}/seen"
-        )
+        store, seen = PositionStore(spark, locations.positions), f"{locations.progress}/seen"
+        self.consumer = Consumer(store, topic, group, locations.progress)
+        self.writer = DauWriter(spark, TOPIC_RECORDS, locations.table, locations.quarantine, seen)
         self._batch_log = BatchOutput(spark, locations.batch_log, BATCH_LOG)
-        self._checkpoint = f"{locations.progress}/checkpoint"
         self._before_commit = before_commit
 
     def start(self, records: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         self.writer.open()
-        subscribed = self.consumer.subscribe(records)
-        return start_batches(subscribed, self._handle, self._checkpoint, interval)
+        return self.consumer.start(records, self._write, interval, prepare=self.writer.parse)
 
     def rows(self) -> DataFrame:
         """The stored table. Rows that this job added name their partition and offset."""
@@ -82,16 +77,8 @@ class DauJob:
         """One row per `batch_no`: its counts, the span of its arrivals and how long it took."""
         return self._batch_log.table.read()
 
-    def _handle(self, records: DataFrame, _: int) -> None:
-        began = time.monotonic()
-        with self.consumer.take(records, self.writer.parse) as batch:
-            if not batch.size:
-                return
-            counts = self.writer.write(batch.rows, batch.number)
-            appended_ms = F.unix_millis("appended_at")
-            span = batch.rows.select(F.min(appended_ms), F.max(appended_ms)).first()
-            entry = (batch.size, *astuple(counts), *span, int((time.monotonic() - began) * 1000))
-            self._batch_log.write(small_frame(self.spark, [entry], BATCH_LOG), batch.number)
-            if self._before_commit:
-                self._before_commit(batch)
-            self.consumer.commit(batch)
+    def _write(self, batch: Batch) -> None:
+        counts = self.writer.write(batch.rows, batch.number)
+        entry = (batch.size, *astuple(counts), *batch.arrival_span_ms, batch.elapsed_ms)
+        self._batch_log.write(small_frame(self.spark, [entry], BATCH_LOG), batch.number, one_file)
+        self._before_commit(batch)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from firstlight.dau.rows import DAU_FIELDS, DEVICE_DAY, dau_table, first_arrivals
 from firstlight.logs.parse import defect, parse_logs
+from firstlight.plans.concurrency import concurrently
 from firstlight.plans.shaping import cached
 from firstlight.sources.datasets import DAU_ROW
 from firstlight.sources.table import BatchOutput
@@ -70,24 +71,33 @@ class DauWriter:
         return judged.select(*self.feed.order, *DAU_FIELDS, "reason", rejected_text)
 
     def write(self, parsed: DataFrame, batch_no: int) -> BatchCounts:
-        """Store one cached batch. Doing it again under the same number adds nothing."""
-        usable = F.col("reason").isNull()
-        days = dict(parsed.groupBy(F.when(usable, F.col("dt"))).count().collect())
-        if rejected := days.pop(None, 0):
-            self.quarantine.write(parsed.where(~usable), batch_no)
-        first = first_arrivals(parsed.where(usable), self.feed.order)
-        with cached(first), cached(self._seen.unseen(first, batch_no)) as new:
+        """Store one cached batch. Doing it again under the same number adds nothing.
+
+        Each of the three writes tolerates a repeat by itself, so their order does not matter.
+        """
+        usable, unusable = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
+        known = self._seen.before(usable, batch_no)
+        with cached(known.exclude(first_arrivals(usable, self.feed.order))) as new:
             index_days = self.table.partitions_of(new)
-            written = self._append(new, index_days)
-            self._seen.remember(new, batch_no)
-        kept = sum(index_days.values())
-        return BatchCounts(rejected, kept, written, self._seen.size_in_bytes(days))
+            rejected, written, _ = concurrently(
+                self.table.spark,
+                lambda: self._set_aside(unusable, batch_no),
+                lambda: self._append(new, index_days),
+                lambda: self._seen.remember(new, batch_no),
+            )
+        self._may_be_replay = False
+        return BatchCounts(rejected, sum(index_days.values()), written, known.stored_bytes())
+
+    def _set_aside(self, unusable: DataFrame, batch_no: int) -> int:
+        if count := unusable.count():
+            self.quarantine.write(unusable, batch_no)
+        return count
 
     def _append(self, new: DataFrame, index_days: dict[str, int]) -> int:
-        written = sum(index_days.values())
+        count = sum(index_days.values())
         if self._may_be_replay and self.table.folders_of(index_days):
             new = new.join(self.table.read(index_days), DEVICE_DAY, "left_anti")
-            written = new.count()
-        self.table.append(new)
-        self._may_be_replay = False
-        return written
+            count = new.count()
+        if count:
+            self.table.append(new)
+        return count

@@ -23,7 +23,7 @@ from firstlight.streaming.feeds import (
     with_event_time,
 )
 from firstlight.streaming.runner import DEFAULT_INTERVAL, start_batches, start_files
-from firstlight.streaming.seen import absent_from
+from firstlight.streaming.seen import known_devices
 from firstlight.topics.records import RECORD_ORDER
 
 
@@ -65,9 +65,10 @@ class TimelyDedup:
         new = first_sightings(by_day, ["event_time", "mid"], ["ts"])
         ingest_date = day_of("appended_at").alias("ingest_date")
         others = startups.where(~timely).select(*records.columns, ingest_date)
+        main, side = f"{self._progress}/devices", f"{self._progress}/untimely"
         return [
-            start_batches(new, self._output.write, f"{self._progress}/devices", interval, "update"),
-            start_files(others, self._untimely, ["ingest_date"], f"{self._progress}/side", interval),
+            start_batches(new, self._output.write, main, interval, "update"),
+            start_files(others, self._untimely, ["ingest_date"], side, interval),
         ]
 
     def read(self) -> DataFrame:
@@ -95,14 +96,15 @@ class EventDayStore:
     def revisions(self) -> DataFrame:
         """How many devices each arrival day `added` to each event day, and its total by then."""
         arrivals = self.table.read().groupBy("dt", F.col("index_day").alias("ingest_date")).count()
+        so_far = F.sum("count").over(Window.partitionBy("dt").orderBy("ingest_date"))
         return arrivals.select(
             "dt",
             "ingest_date",
             (day_number("ingest_date") - day_number("dt")).alias("days_late"),
             F.col("count").alias("added"),
-            F.sum("count").over(Window.partitionBy("dt").orderBy("ingest_date")).alias("dau_so_far"),
+            so_far.alias("dau_so_far"),
         )
 
     def _store(self, records: DataFrame, _: int) -> None:
         with cached(first_arrivals(usable_records(records, START_TOPIC), RECORD_ORDER)) as first:
-            self.table.append(absent_from(self.table, first))
+            self.table.append(known_devices(self.table, first).exclude(first))

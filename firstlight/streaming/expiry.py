@@ -11,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.dau.rows import DEVICE_DAY
 from firstlight.functions.times import DAY_MS, floor_to
-from firstlight.logs.parse import START_TOPIC, is_usable, parse_logs
+from firstlight.logs.parse import START_TOPIC
 from firstlight.operators.picks import first_per_key
-from firstlight.plans.shaping import ROW_OVERHEAD_BYTES, broadcast_within_limit, cached
-from firstlight.sources.table import BatchOutput
-from firstlight.streaming.runner import DEFAULT_INTERVAL, start_batches
+from firstlight.plans.shaping import broadcast_within_limit, cached
+from firstlight.sources.table import BatchOutput, one_file
+from firstlight.streaming.feeds import parsing
+from firstlight.streaming.runner import DEFAULT_INTERVAL
 from firstlight.streaming.seen import SeenDevices
-from firstlight.topics.consumer import Batch, Consumer, PositionStore
+from firstlight.topics.consumer import Batch, Consumer
 from firstlight.topics.records import RECORD_ORDER
 
 EMITTED = (
@@ -25,45 +26,53 @@ EMITTED = (
 )
 # The first and the last arrival in each set of each day, in epoch microseconds.
 CLOCK = "dt STRING, set_no BIGINT, first_us BIGINT, last_us BIGINT"
+CLOCK_BYTES = 96
 
 
 class ExpiringDedup:
-    """Emits a device once per set. `set_no` counts a day's sets, so it shows repeats for what they are."""
+    """Emits a device once per set. `set_no` is 1 plus the times that its day was forgotten."""
 
     def __init__(self, spark: SparkSession, output: str, progress: str, idle_ms: int = DAY_MS):
         self._output = BatchOutput(spark, output, EMITTED)
         self._clocks = BatchOutput(spark, f"{progress}/clocks", CLOCK)
         self.seen = SeenDevices(spark, f"{progress}/seen", period="day_set")
-        self._consumer = Consumer(
-            PositionStore(spark, f"{progress}/positions"), START_TOPIC, "expiry_group"
-        )
-        self._checkpoint = f"{progress}/checkpoint"
+        self._consumer = Consumer.alone(spark, START_TOPIC, progress)
         self._idle_us = idle_ms * 1000
 
     def start(self, records: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        subscribed = self._consumer.subscribe(records)
-        return start_batches(subscribed, self._handle, self._checkpoint, interval)
+        prepare = parsing(*DEVICE_DAY, "ts")
+        return self._consumer.start(records, self._emit, interval, prepare, self._release)
 
     def read(self) -> DataFrame:
         return self._output.read()
 
-    def _handle(self, records: DataFrame, _: int) -> None:
-        with self._consumer.take(records, self._parse) as batch:
-            if not batch.size:
-                return
-            before = self._clocks.table.read([batch.number - 1]).drop("batch_no")
-            self._clocks.write(self._advanced(before, batch.rows.where("usable")), batch.number)
-            after = self._clocks.table.read([batch.number]).drop("batch_no")
-            live = self._live_sets(after)
-            self._emit(batch, after, live)
-            self._consumer.commit(batch)
-        # Not before the commit: a replay of the batch would need these sets again.
-        self.seen.table.clear(self._live_sets(before) - live)
-
-    @staticmethod
-    def _parse(records: DataFrame) -> DataFrame:
-        parsed = parse_logs(records, "payload")
-        return parsed.select(*RECORD_ORDER, *DEVICE_DAY, "ts", is_usable().alias("usable"))
+    def _emit(self, batch: Batch) -> None:
+        startups = batch.rows.where("usable")
+        advanced = self._advanced(self._clocks.read([batch.number - 1]), startups)
+        self._clocks.write(advanced, batch.number, one_file)
+        clocks = self._clocks.read([batch.number])
+        is_live = self._liveness(batch.number)
+
+        sets = broadcast_within_limit(clocks, len(is_live) * CLOCK_BYTES)
+        in_set = F.unix_micros("appended_at").between(F.col("first_us"), F.col("last_us"))
+        placed = startups.join(sets, "dt").where(in_set)
+        named = placed.select(_day_set(), "set_no", *DEVICE_DAY, *RECORD_ORDER, "ts")
+        first = first_per_key(named, ["day_set", "mid"], RECORD_ORDER)
+        with cached(self.seen.before(named, batch.number).exclude(first)) as new:
+            self._output.write(new, batch.number)
+            live = [name for name in is_live if is_live[name]]
+            self.seen.remember(new.where(F.col("day_set").isin(live)), batch.number)
+
+    def _release(self, batch: Batch) -> None:
+        """Drop the sets that a batch ended. Until it was committed, a replay would need them."""
+        was_live, is_live = self._liveness(batch.number - 1), self._liveness(batch.number)
+        self.seen.table.clear(name for name in was_live if was_live[name] and not is_live[name])
+
+    def _liveness(self, batch_no: int) -> dict[str, bool]:
+        """For each set, whether a record could still renew it after a batch."""
+        renewals = dict(self._clocks.read([batch_no]).select(_day_set(), "last_us").collect())
+        now = max(renewals.values(), default=0)
+        return {name: now - last <= self._idle_us for name, last in renewals.items()}
 
     def _advanced(self, clocks: DataFrame, startups: DataFrame) -> DataFrame:
         """The clocks after a batch.
@@ -84,22 +93,6 @@ class ExpiringDedup:
             F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us")
         )
 
-    def _live_sets(self, clocks: DataFrame) -> set[str]:
-        """The sets that a record could still renew, going by the latest arrival of any day."""
-        renewals = dict(clocks.select(_day_set(), "last_us").collect())
-        now = max(renewals.values(), default=0)
-        return {name for name, last in renewals.items() if now - last <= self._idle_us}
-
-    def _emit(self, batch: Batch, clocks: DataFrame, live: set[str]) -> None:
-        sets = broadcast_within_limit(clocks, clocks.count() * 3 * ROW_OVERHEAD_BYTES)
-        in_set = F.unix_micros("appended_at").between(F.col("first_us"), F.col("last_us"))
-        placed = batch.rows.where("usable").join(sets, "dt").where(in_set)
-        named = placed.select(_day_set(), "set_no", *DEVICE_DAY, *RECORD_ORDER, "ts")
-        first = first_per_key(named, ["day_set", "mid"], RECORD_ORDER)
-        with cached(first), cached(self.seen.unseen(first, batch.number)) as new:
-            self._output.write(new, batch.number)
-            self.seen.remember(new.where(F.col("day_set").isin(live)), batch.number)
-
 
 def _day_set() -> Column:
     return F.concat_ws("_", "dt", "set_no").alias("day_set")

@@ -1,6 +1,6 @@
 """Topic records as the streaming jobs read them, and first sightings kept in Spark's state."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firstlight.functions.times import DAY_MS, HOUR_MS
 from firstlight.logs.parse import is_usable, parse_logs
 from firstlight.operators.picks import Order, first_per_key
+from firstlight.topics.records import RECORD_ORDER
 
 # A record is timely if its own clock and the broker's differ by no more than this.
 TIMELY_MS = DAY_MS
@@ -20,6 +21,16 @@ def usable_records(records: DataFrame, *topics: str) -> DataFrame:
     return parse_logs(records.where(F.col("topic").isin(*topics)), "payload").where(is_usable())
 
 
+def parsing(*fields: str) -> Callable[[DataFrame], DataFrame]:
+    """A consumer's `prepare` step that keeps a record's `fields`, and whether it is `usable`."""
+
+    def prepare(records: DataFrame) -> DataFrame:
+        parsed = parse_logs(records, "payload")
+        return parsed.select(*RECORD_ORDER, *fields, is_usable().alias("usable"))
+
+    return prepare
+
+
 def is_timely(limit_ms: int = TIMELY_MS) -> Column:
     return F.abs(F.col("ts") * 1000 - F.unix_micros("appended_at")) <= limit_ms * 1000
 

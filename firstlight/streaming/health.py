@@ -7,20 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.dau.rows import DEVICE_DAY
 from firstlight.functions.times import DAY_MS, SECOND_MS, floor_to
-from firstlight.logs.parse import START_TOPIC, is_usable, parse_logs
+from firstlight.logs.parse import START_TOPIC
 from firstlight.operators.ordered import running
 from firstlight.operators.picks import first_per_key
 from firstlight.plans.shaping import cached
 from firstlight.sources.table import BatchOutput
 from firstlight.streaming.dau_job import DauJob, DauLocations
-from firstlight.streaming.runner import (
-    DEFAULT_INTERVAL,
-    DEFAULT_INTERVAL_MS,
-    await_all,
-    start_batches,
-)
+from firstlight.streaming.feeds import parsing
+from firstlight.streaming.runner import DEFAULT_INTERVAL, DEFAULT_INTERVAL_MS, await_all
 from firstlight.streaming.seen import SeenDevices
-from firstlight.topics.consumer import Batch, Consumer, PositionStore
+from firstlight.topics.consumer import Batch, Consumer
 from firstlight.topics.positions import unread_records
 from firstlight.topics.records import RECORD_ID, RECORD_ORDER, batch_slot
 
@@ -37,35 +33,21 @@ class SlotMetrics:
     def __init__(self, spark: SparkSession, output: str, progress: str):
         counts = ", ".join(f"{name} BIGINT" for name in SLOT_COUNTS)
         self._output = BatchOutput(spark, output, f"batch_ms BIGINT, {counts}")
-        self._consumer = Consumer(
-            PositionStore(spark, f"{progress}/positions"), START_TOPIC, "metrics_group"
-        )
+        self._consumer = Consumer.alone(spark, START_TOPIC, progress)
         self._seen = SeenDevices(spark, f"{progress}/seen")
-        self._checkpoint = f"{progress}/checkpoint"
 
     def start(self, records: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        subscribed = self._consumer.subscribe(records)
-        return start_batches(subscribed, self._handle, self._checkpoint, interval)
+        return self._consumer.start(records, self._count, interval, parsing(*DEVICE_DAY))
 
     def read(self) -> DataFrame:
         """One row per slot. A slot that spans two batches is stored in two parts."""
         slots = self._output.read().groupBy("batch_ms")
         return slots.agg(*(F.sum(name).alias(name) for name in SLOT_COUNTS))
 
-    def _handle(self, records: DataFrame, _: int) -> None:
-        with self._consumer.take(records, self._parse) as batch:
-            if batch.size:
-                self._count(batch)
-                self._consumer.commit(batch)
-
-    @staticmethod
-    def _parse(records: DataFrame) -> DataFrame:
-        parsed = parse_logs(records, "payload")
-        return parsed.select(*RECORD_ORDER, *DEVICE_DAY, is_usable().alias("usable"))
-
     def _count(self, batch: Batch) -> None:
-        first = first_per_key(batch.rows.where("usable"), DEVICE_DAY, RECORD_ORDER)
-        with cached(first), cached(self._seen.unseen(first, batch.number)) as new:
+        usable = batch.rows.where("usable")
+        first = first_per_key(usable, DEVICE_DAY, RECORD_ORDER)
+        with cached(self._seen.before(usable, batch.number).exclude(first)) as new:
             marks = batch.rows.withColumn("kept", F.lit(False))
             marks = marks.unionByName(new.withColumn("kept", F.lit(True)))
             records_in, kept = F.count_if(~F.col("kept")), F.count_if("kept")

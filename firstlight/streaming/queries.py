@@ -41,7 +41,7 @@ def stream_dau_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dau_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the daily-active job builds from nothing, with a crash in the middle."""
     locations = DauLocations.under(scratch_folder(spark, "dau-job"))
-    loads = record_loads(read_topic(spark, data_dir, START_TOPIC))
+    loads = record_loads(read_topic(spark, data_dir, START_TOPIC), count=3)
     for number, records in enumerate(arrivals(loads)):
         if number == len(loads) // 2:
             crash_before_commit(spark, locations, records)
@@ -54,7 +54,7 @@ def stream_batch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration, rates, backlog and memory of each batch while the daily-active job catches up."""
     records = read_topic(spark, data_dir, START_TOPIC)
     job = DauJob(spark, DauLocations.under(scratch_folder(spark, "dau-job")))
-    replay(record_loads(records), job.start)
+    replay(record_loads(records, count=3), job.start)
     return batch_latency(job, records)
 
 

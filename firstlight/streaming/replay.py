@@ -16,7 +16,7 @@ from firstlight.sources.datasets import stream_folder
 from firstlight.sources.folders import scratch_folder
 from firstlight.streaming.runner import await_all
 
-DEFAULT_LOADS = 3
+DEFAULT_LOADS = 2
 
 StartJob = Callable[[DataFrame, None], StreamingQuery | Sequence[StreamingQuery]]
 

@@ -1,30 +1,46 @@
 """Remembering devices in a table instead of in Spark's state, so that no record is too late."""
 
-from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.plans.shaping import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES
+from firstlight.plans.shaping import ROW_OVERHEAD_BYTES, fits_broadcast
 from firstlight.sources import folders
 from firstlight.sources.table import Table, in_batch
 
+BEFORE_ANY_BATCH = -(2**63)
 
-def absent_from(table: Table, rows: DataFrame, before_batch: int | None = None) -> DataFrame:
-    """The cached `rows` whose `mid` is not in their partition of `table`.
+
+@dataclass(frozen=True)
+class Known:
+    """The stored keys that matter to one batch, and the folders that they are read from."""
+
+    keys: DataFrame
+    paths: list[str]
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.keys, self.keys.columns, "left_anti")
+
+    def stored_bytes(self) -> int:
+        return sum(folders.size_in_bytes(self.keys.sparkSession, path) for path in self.paths)
+
+
+def known_devices(table: Table, batch: DataFrame, before_batch: int | None = None) -> Known:
+    """Look up the `mid`s of a cached `batch` in their partitions of `table`.
 
     Only the touched partitions are read. If the batch's keys measure small they are broadcast to
     that scan, so that a day's many stored keys are not shuffled for a few new ones.
     """
     keys = [table.partition_by, "mid"]
     key_bytes = F.sum(F.octet_length(F.concat(*keys)) + ROW_OVERHEAD_BYTES)
-    touched = dict(rows.groupBy(table.partition_by).agg(key_bytes).collect())
-    known = table.read(touched)
+    touched = dict(batch.groupBy(table.partition_by).agg(key_bytes).collect())
+    stored = table.read(touched)
     if before_batch is not None:
-        known = known.where(F.col("batch_no") < before_batch)
-    if sum(touched.values()) <= MAX_BROADCAST_BYTES:
-        known = known.join(F.broadcast(rows.select(*keys)), keys, "left_semi")
-    return rows.join(known, keys, "left_anti")
+        stored = stored.where(F.col("batch_no") < before_batch)
+    if fits_broadcast(sum(touched.values())):
+        stored = stored.join(F.broadcast(batch.select(*keys)), keys, "left_semi")
+    return Known(stored.select(*keys), table.folders_of(touched))
 
 
 class SeenDevices:
@@ -43,16 +59,11 @@ class SeenDevices:
         marker = f"{self.table.path}/_SEEDED"
         if not folders.exists(self.table.spark, marker):
             if source.partitions():
-                self.remember(source.read(), -(2**63))
+                self.remember(source.read(), BEFORE_ANY_BATCH)
             folders.leave_marker(self.table.spark, marker)
 
-    def unseen(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        return absent_from(self.table, rows, batch_no)
+    def before(self, batch: DataFrame, batch_no: int) -> Known:
+        return known_devices(self.table, batch, batch_no)
 
     def remember(self, rows: DataFrame, batch_no: int) -> None:
         self.table.append(in_batch(rows, batch_no))
-
-    def size_in_bytes(self, periods: Iterable[str]) -> int:
-        """How much a batch that touches these `periods` has to read."""
-        paths = self.table.folders_of(periods)
-        return sum(folders.size_in_bytes(self.table.spark, path) for path in paths)

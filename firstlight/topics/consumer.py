@@ -5,19 +5,21 @@ checkpoint cannot: taking over from another reader, dropping records that were f
 and showing the group's progress to the audits in `firstlight.topics.audit`.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions.times import day_of
 from firstlight.operators.picks import last_per_key
 from firstlight.plans.shaping import ROW_OVERHEAD_BYTES, broadcast_within_limit, cached
 from firstlight.sources.datasets import COMMIT, small_frame
-from firstlight.sources.table import Table
-from firstlight.topics.positions import POSITION_KEY, commits_of
+from firstlight.sources.table import Table, one_file
+from firstlight.streaming.runner import start_batches
+from firstlight.topics.positions import DEFAULT_GROUP, POSITION_KEY, commits_of
 
 
 class PositionStore:
@@ -33,7 +35,8 @@ class PositionStore:
         self.append(in_force.withColumn("consumed", F.lit(0).cast("bigint")))
 
     def append(self, commits: DataFrame) -> None:
-        self.table.append(commits.withColumn("commit_day", day_of(F.current_timestamp())))
+        """Save commits, at most one per partition and group. One file makes that atomic."""
+        self.table.append(commits.withColumn("commit_day", day_of(F.current_timestamp())), one_file)
 
     def commits(self) -> DataFrame:
         return self.table.read().drop("commit_day")
@@ -51,58 +54,77 @@ class Batch:
     """The unread records of a micro-batch, each once.
 
     `number` is the id that the batch's commit will get, so it is the same when a failed batch is
-    tried again. `ends` has each partition's new `next_offset` and the records `consumed` there.
+    tried again. `ends` has a row for each partition: its new `next_offset`, the number of records
+    `consumed` there, and the `oldest_ms` and `newest_ms` of their arrivals.
     """
 
     number: int
     rows: DataFrame
     ends: list[Row]
+    began: float
 
     @property
     def size(self) -> int:
         return sum(end.consumed for end in self.ends)
 
+    @property
+    def elapsed_ms(self) -> int:
+        return int((time.monotonic() - self.began) * 1000)
+
+    @property
+    def arrival_span_ms(self) -> tuple[int, int]:
+        return min(end.oldest_ms for end in self.ends), max(end.newest_ms for end in self.ends)
+
 
 class Consumer:
     """One group reading one topic, whose partitions each deliver in order and at least once.
 
-    It holds one number per partition, as any Kafka client does, and nothing per record.
+    It holds one number per partition, as any Kafka client does, and nothing per record. Every
+    group gets a checkpoint of its own under `progress`, so several can share that folder.
     """
 
-    def __init__(self, store: PositionStore, topic: str, group: str):
+    def __init__(self, store: PositionStore, topic: str, group: str, progress: str):
         self.store, self.topic, self.group = store, topic, group
+        self._checkpoint = f"{progress}/checkpoints/{topic}/{group}"
         own = commits_of(store.commits(), topic, group)
         own = own.select("partition_id", "commit_id", "next_offset")
         saved = last_per_key(own, ["partition_id"], ["commit_id"]).collect()
         self.positions = {row.partition_id: row.next_offset for row in saved}
         self._last_commit = max((row.commit_id for row in saved), default=0)
 
-    def subscribe(self, records: DataFrame) -> DataFrame:
-        return records.where(F.col("topic") == self.topic)
-
-    @contextmanager
-    def take(
-        self, records: DataFrame, prepare: Callable[[DataFrame], DataFrame] | None = None
-    ) -> Iterator[Batch]:
-        """Cache a micro-batch's unread records for the length of a block.
+    @classmethod
+    def alone(cls, spark: SparkSession, topic: str, progress: str) -> "Consumer":
+        """A consumer that shares its positions with nobody, and keeps them under `progress`."""
+        return cls(PositionStore(spark, f"{progress}/positions"), topic, DEFAULT_GROUP, progress)
+
+    def start(
+        self,
+        records: DataFrame,
+        write: Callable[[Batch], None],
+        interval: str | None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda records: records,
+        after_commit: Callable[[Batch], None] = lambda batch: None,
+    ) -> StreamingQuery:
+        """Pass each batch to `write`, and then save the positions. Empty batches are skipped.
 
         `prepare` runs row by row before repeats are dropped, so that a job can parse there and
-        keep the payloads out of the shuffle. It must keep the partition and the offset.
+        keep the payloads out of the shuffle. It must keep the columns of `RECORD_ORDER`.
         """
-        unread = self._unread(records)
-        with cached((prepare(unread) if prepare else unread).distinct()) as rows:
-            ends = rows.groupBy("partition_id").agg(
-                (F.max("record_offset") + 1).alias("next_offset"), F.count("*").alias("consumed")
-            )
-            yield Batch(self._last_commit + 1, rows, ends.collect())
 
-    def commit(self, batch: Batch) -> None:
-        """Save the positions after a batch, once all its output is written.
+        def handle(fetched: DataFrame, _: int) -> None:
+            began = time.monotonic()
+            with cached(prepare(self._unread(fetched)).distinct()) as rows:
+                batch = Batch(self._last_commit + 1, rows, _partition_ends(rows), began)
+                if batch.size:
+                    write(batch)
+                    self.commit(batch)
+                    after_commit(batch)
 
-        Idle partitions keep their positions, and an empty batch saves nothing.
-        """
-        if not batch.ends:
-            return
+        subscribed = records.where(F.col("topic") == self.topic)
+        return start_batches(subscribed, handle, self._checkpoint, interval)
+
+    def commit(self, batch: Batch) -> None:
+        """Save the positions after a batch. Idle partitions keep theirs."""
         schema = "partition_id BIGINT, next_offset BIGINT, consumed BIGINT"
         stamp = {
             "commit_id": F.lit(batch.number).cast("bigint"),
@@ -110,8 +132,8 @@ class Consumer:
             "topic": F.lit(self.topic),
             "group_id": F.lit(self.group),
         }
-        ends = small_frame(self.store.table.spark, batch.ends, schema)
-        self.store.append(ends.withColumns(stamp))
+        ends = [(end.partition_id, end.next_offset, end.consumed) for end in batch.ends]
+        self.store.append(small_frame(self.store.table.spark, ends, schema).withColumns(stamp))
         self.positions.update({end.partition_id: end.next_offset for end in batch.ends})
         self._last_commit = batch.number
 
@@ -123,3 +145,13 @@ class Consumer:
         lookup = broadcast_within_limit(positions, len(self.positions) * 2 * ROW_OVERHEAD_BYTES)
         positioned = records.join(lookup, "partition_id", "left")
         return positioned.where("position IS NULL OR record_offset >= position").drop("position")
+
+
+def _partition_ends(rows: DataFrame) -> list[Row]:
+    ends = rows.groupBy("partition_id").agg(
+        (F.max("record_offset") + 1).alias("next_offset"),
+        F.count("*").alias("consumed"),
+        F.unix_millis(F.min("appended_at")).alias("oldest_ms"),
+        F.unix_millis(F.max("appended_at")).alias("newest_ms"),
+    )
+    return ends.collect()

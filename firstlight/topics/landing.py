@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions.times import day_of
 from firstlight.sources.table import Table, in_batch
-from firstlight.streaming.runner import DEFAULT_INTERVAL, start_batches
+from firstlight.streaming.runner import DEFAULT_INTERVAL
 from firstlight.topics.consumer import Batch, Consumer
 
 LANDED = (
@@ -15,31 +15,20 @@ LANDED = (
 
 
 class TopicLanding:
-    """Copies each record of the consumer's topic once, as text, into a table by arrival day.
+    """Copies each record of the consumer's topic once, as text, into a table by arrival day."""
 
-    Every group gets a checkpoint of its own under `progress`.
-    """
-
-    def __init__(self, spark: SparkSession, consumer: Consumer, table: str, progress: str):
+    def __init__(self, spark: SparkSession, consumer: Consumer, table: str):
         self.consumer = consumer
         self.table = Table(spark, table, LANDED, "ingest_date", ("partition_id", "record_offset"))
-        self._checkpoint = f"{progress}/{consumer.topic}/{consumer.group}"
         self._may_be_replay = True
 
     def start(self, records: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         self._may_be_replay = True
-        subscribed = self.consumer.subscribe(records)
-        return start_batches(subscribed, self._handle, self._checkpoint, interval)
+        return self.consumer.start(records, self._write, interval)
 
     def landed(self) -> DataFrame:
         return self.table.read().drop("batch_no")
 
-    def _handle(self, records: DataFrame, _: int) -> None:
-        with self.consumer.take(records) as batch:
-            if batch.size:
-                self._write(batch)
-                self.consumer.commit(batch)
-
     def _write(self, batch: Batch) -> None:
         rows = in_batch(batch.rows.withColumn("ingest_date", day_of("appended_at")), batch.number)
         if self._may_be_replay and self.table.partitions():

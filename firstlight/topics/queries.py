@@ -24,8 +24,9 @@ def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the event topic from its beginning, and return the landed table."""
     folder = scratch_folder(spark, "landing")
-    consumer = Consumer(PositionStore(spark, f"{folder}/positions"), EVENT_TOPIC, DEFAULT_GROUP)
-    landing = TopicLanding(spark, consumer, f"{folder}/table", f"{folder}/progress")
+    store = PositionStore(spark, f"{folder}/positions")
+    consumer = Consumer(store, EVENT_TOPIC, DEFAULT_GROUP, f"{folder}/progress")
+    landing = TopicLanding(spark, consumer, f"{folder}/table")
     replay(record_loads(read_topic(spark, data_dir, EVENT_TOPIC)), landing.start)
     return landing.landed()
 
@@ -76,7 +77,7 @@ def _resume_dau_group(spark: SparkSession, data_dir: str) -> TopicLanding:
     folder = scratch_folder(spark, "landing")
     store = PositionStore(spark, f"{folder}/positions")
     store.seed(read_table(spark, data_dir, "offset_commits"))
-    consumer = Consumer(store, START_TOPIC, DAU_GROUP)
-    landing = TopicLanding(spark, consumer, f"{folder}/table", f"{folder}/progress")
+    consumer = Consumer(store, START_TOPIC, DAU_GROUP, f"{folder}/progress")
+    landing = TopicLanding(spark, consumer, f"{folder}/table")
     replay(record_loads(read_topic(spark, data_dir, START_TOPIC)), landing.start)
     return landing

@@ -11,7 +11,7 @@ from firstlight.plans.shaping import broadcast_if_small, stage
 
 
 def delays(requests: DataFrame) -> DataFrame:
-    """The usable logs with their `ingest_date` and `delay_ms`, which a fast clock makes negative."""
+    """The usable logs with `ingest_date` and `delay_ms`, which a fast clock makes negative."""
     logs = with_ingest_date(usable_logs(requests))
     return logs.withColumn("delay_ms", F.unix_millis("received_at") - F.col("ts"))
 
