@@ -12,6 +12,7 @@ from firstlight.catalog import all_queries
 from firstlight.dau import upkeep
 from firstlight.dau.rows import dau_table
 from firstlight.functions import payloads
+from firstlight.functions.times import UTC
 from firstlight.logs.collector import Collector
 from firstlight.logs.parse import START_TOPIC
 from firstlight.operators import merge
@@ -30,7 +31,9 @@ Options = argparse.Namespace
 
 def collect(spark: SparkSession, options: Options) -> None:
     """Archive landed requests and route them to the two topics."""
-    collector = Collector(spark, options.output, options.progress, options.kafka_servers)
+    collector = Collector(
+        spark, options.output, options.progress, options.zone, options.kafka_servers
+    )
     await_all(collector.watch(options.inbox, options.interval))
 
 
@@ -38,7 +41,7 @@ def dau(spark: SparkSession, options: Options) -> None:
     """Keep the daily-active table current from a topic."""
     locations = DauLocations.under(options.folder)
     locations = replace(locations, table=options.table or locations.table)
-    job = DauJob(spark, locations, options.topic, options.group)
+    job = DauJob(spark, locations, options.topic, options.group, options.zone)
     if options.inbox:
         records = stream_folder(spark, options.inbox, RECORD)
     else:
@@ -51,7 +54,7 @@ def dau(spark: SparkSession, options: Options) -> None:
 
 def chain(spark: SparkSession, options: Options) -> None:
     """Run the collector and the daily-active stage together."""
-    stages = LogsToReports(spark, options.output, options.progress)
+    stages = LogsToReports(spark, options.output, options.progress, options.zone)
     await_all(stages.start(stream_folder(spark, options.inbox, REQUEST), options.interval))
 
 
@@ -76,7 +79,8 @@ def upsert(spark: SparkSession, options: Options) -> None:
 def backfill(spark: SparkSession, options: Options) -> None:
     """Rebuild a range of event days from archived requests."""
     requests = spark.read.schema(REQUEST).parquet(options.requests)
-    upkeep.backfill(dau_table(spark, options.table), requests, options.first_day, options.last_day)
+    table = dau_table(spark, options.table)
+    upkeep.backfill(table, requests, options.first_day, options.last_day, options.zone)
 
 
 def compact(spark: SparkSession, options: Options) -> None:
@@ -107,6 +111,9 @@ def query(spark: SparkSession, options: Options) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firstlight", description=__doc__)
+    parser.add_argument(
+        "--zone", default=UTC, help="whose days collect, dau, chain and backfill use; default: UTC"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *required: str, streams: bool = False) -> argparse.ArgumentParser:

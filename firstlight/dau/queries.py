@@ -12,7 +12,7 @@ from firstlight.operators.merge import compact
 from firstlight.plans.shaping import stage
 from firstlight.sources.datasets import read_requests, read_stored, read_table
 from firstlight.sources.folders import scratch_folder
-from firstlight.sources.table import Table, hash_bucket
+from firstlight.sources.table import Table
 from firstlight.topics.positions import DAU_GROUP, consumed_records
 
 ZONES = ("UTC", "Asia/Shanghai", "America/New_York")
@@ -32,7 +32,7 @@ def dau_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily-active table in one batch, and read it back."""
     table = _new_table(spark)
     table.overwrite(rows.first_arrivals(_startups(spark, data_dir)))
-    return table.read()
+    return table.read().drop(*rows.ORIGIN)
 
 
 def daily_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +63,14 @@ def dau_by_time_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_scan(spark: SparkSession, data_dir: str, day: str = "2024-02-29") -> DataFrame:
     """Store all rows by index day, and fetch one day without touching the others."""
-    return _working_copy(spark, data_dir).read([day])
+    return _working_copy(spark, data_dir).read([day]).drop(*rows.ORIGIN)
 
 
 def keyed_bulk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after the pending bulk writes."""
     table = _working_copy(spark, data_dir)
     upkeep.apply_writes(table, read_table(spark, data_dir, "dau_writes"))
-    return table.read()
+    return table.read().drop(*rows.ORIGIN)
 
 
 def dau_backfill(
@@ -79,7 +79,7 @@ def dau_backfill(
     """The stored table after a range of event days was rebuilt from the raw logs."""
     table = _working_copy(spark, data_dir)
     upkeep.backfill(table, read_requests(spark, data_dir), first_day, last_day)
-    return table.read()
+    return table.read().drop(*rows.ORIGIN)
 
 
 def dau_refile_by_event_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +96,12 @@ def dau_lost_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.lost_writes(consumed, read_stored(spark, data_dir))
 
 
-def dau_table_compact(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
-    """Store the rows in several appends, compact the table, and describe each of its days."""
+def dau_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each third of the days by itself, compact the table, and describe each day."""
     table, stored = _new_table(spark), read_stored(spark, data_dir)
-    for number in range(appends):
-        table.append(stored.where(hash_bucket(["doc_id"], appends) == number))
+    hour = F.col("hr")
+    for part_of_day in (hour < "08", (hour >= "08") & (hour < "16"), hour >= "16"):
+        table.append(stored.where(part_of_day))
     file_counts = compact(table)
     days = table.read().groupBy("index_day").agg(
         F.count("*").alias("stored_rows"),

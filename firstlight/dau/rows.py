@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.functions.times import day_of, day_of_millis, hour_of_millis, local_millis
+from firstlight.functions.times import UTC, day_of, day_of_millis, hour_of_millis
 from firstlight.logs.parse import REQUEST_ORDER
 from firstlight.operators.picks import first_per_key, nulls_last
 from firstlight.sources.datasets import DAU_ROW
@@ -18,11 +18,13 @@ from firstlight.sources.table import Table
 DEVICE_DAY = ["dt", "mid"]
 DETAILS = ("uid", "ar", "ch", "vc")
 DAU_FIELDS = ("mid", *DETAILS, "dt", "hr", "ts")
+ORIGIN = ("request_id", "partition_id", "record_offset")
 
 
-def dau_table(spark: SparkSession, path: str, schema: str = DAU_ROW) -> Table:
-    """The daily-active table. `schema` may add columns that say where a row came from."""
-    return Table(spark, path, schema, "index_day", tuple(DEVICE_DAY))
+def dau_table(spark: SparkSession, path: str) -> Table:
+    """The daily-active table. A row may name the request or the topic record that it came from."""
+    origin = ", ".join(f"{name} BIGINT" for name in ORIGIN)
+    return Table(spark, path, f"{DAU_ROW}, {origin}", "index_day", tuple(DEVICE_DAY), ORIGIN)
 
 
 def doc_id() -> Column:
@@ -30,13 +32,15 @@ def doc_id() -> Column:
     return F.concat("dt", F.lit("_"), "mid").alias("doc_id")
 
 
-def first_arrivals(startups: DataFrame, order: Sequence[str] = REQUEST_ORDER) -> DataFrame:
+def first_arrivals(
+    startups: DataFrame, order: Sequence[str] = REQUEST_ORDER, zone: str = UTC
+) -> DataFrame:
     """The daily-active row of each device-day's first start-up to arrive.
 
     `order` names the arrival time and then its tie-breakers; these columns are kept.
     """
     first = first_per_key(startups.select(*DAU_FIELDS, *order), DEVICE_DAY, order)
-    return first.select(doc_id(), day_of(order[0]).alias("index_day"), *DAU_FIELDS, *order)
+    return first.select(doc_id(), day_of(order[0], zone).alias("index_day"), *DAU_FIELDS, *order)
 
 
 def earliest_startups(startups: DataFrame) -> DataFrame:
@@ -66,8 +70,7 @@ def hourly_by_zone(startups: DataFrame, zones: Sequence[str]) -> DataFrame:
     """Devices by first-seen hour under each zone's own calendar, from one pass over the logs."""
 
     def on_the_clock_of(zone: str) -> Column:
-        local = local_millis(F.col("ts"), zone)
-        day, hour = day_of_millis(local), hour_of_millis(local)
+        day, hour = day_of_millis(F.col("ts"), zone), hour_of_millis(F.col("ts"), zone)
         return F.struct(F.lit(zone).alias("tz"), day.alias("dt"), hour.alias("hr"))
 
     local = startups.select("mid", *REQUEST_ORDER, F.inline(F.array(*map(on_the_clock_of, zones))))

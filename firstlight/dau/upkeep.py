@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.dau.rows import DETAILS, DEVICE_DAY, device_days, first_arrivals, not_stored
-from firstlight.functions.times import parse_day
+from firstlight.functions.times import UTC, parse_day
 from firstlight.logs.parse import is_usable, parse_logs, startups
 from firstlight.operators.merge import UpsertReport, upsert
 from firstlight.operators.picks import first_per_key
@@ -29,7 +29,9 @@ def apply_writes(table: Table, writes: DataFrame) -> UpsertReport:
     return report
 
 
-def backfill(table: Table, requests: DataFrame, first_day: str, last_day: str) -> None:
+def backfill(
+    table: Table, requests: DataFrame, first_day: str, last_day: str, zone: str = UTC
+) -> None:
     """Rebuild the event days from `first_day` to `last_day` from raw logs, and swap them in.
 
     Late rows of those days lie under other index days. Just the index days that lose or gain a
@@ -39,7 +41,7 @@ def backfill(table: Table, requests: DataFrame, first_day: str, last_day: str) -
         raise ValueError(f"the range {first_day} to {last_day} ends before it begins")
     table.recover()
     in_range = F.col("dt").between(first_day, last_day)
-    rebuilt = stage(first_arrivals(startups(requests).where(in_range)))
+    rebuilt = stage(first_arrivals(startups(requests, zone).where(in_range), zone=zone))
     losing = table.partitions_of(table.read().where(in_range))
     gaining = table.partitions_of(rebuilt)
     if not losing and not gaining:

@@ -1,13 +1,21 @@
 """Strict reading of schemaless JSON.
 
-A text is parsed once into a VARIANT, and each field is then read on its own with a declared
-type. One bad field therefore never spoils another.
+A text is parsed once by `enclose`, and each field is then read from the result on its own, with
+a declared type. One bad field therefore never spoils another.
 """
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 JSON_WHITE_SPACE = " \t\r\n"
+# JSON's names for the types of a VARIANT. All other types are numbers.
+JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -19,8 +27,13 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.ltrim(text, F.lit(JSON_WHITE_SPACE)) == "")
 
 
+def may_have_key(text: Column, key: str) -> Column:
+    """A cheap test before parsing: a key of letters is either spelled out or uses an escape."""
+    return text.contains(f'"{key}"') | text.contains("\\u")
+
+
 def enclose(text: Column) -> Column:
-    """Parse `text` as the first item of an array whose second item is the text's own hash.
+    """Parse `text` as the first item of a VARIANT array whose second item is the text's hash.
 
     Spark's parser stops after the first complete value, so alone it would accept `{} junk`.
     The hash can only come out as the second item if `text` was exactly one value.
@@ -29,49 +42,49 @@ def enclose(text: Column) -> Column:
     return F.try_parse_json(array)
 
 
-def enclosed_object(enclosed: Column, text: Column) -> Column:
-    """The value in `enclose(text)` if `text` is one well-formed JSON object, otherwise null."""
+def is_one_object(enclosed: Column, text: Column) -> Column:
+    """Whether the `text` that was enclosed is exactly one well-formed JSON object."""
     one_value = F.try_variant_get(enclosed, "$[1]", "bigint") == F.xxhash64(text)
-    opens_object = F.ltrim(text, F.lit(JSON_WHITE_SPACE)).startswith("{")
-    return F.when(one_value & opens_object, F.try_variant_get(enclosed, "$[0]", "variant"))
+    return one_value & F.ltrim(text, F.lit(JSON_WHITE_SPACE)).startswith("{")
+
 
+def whole_value(enclosed: Column) -> Column:
+    """The enclosed value by itself. This copies it, which reading a field does not."""
+    return F.try_variant_get(enclosed, "$[0]", "variant")
 
-def text_field(value: Column, path: str) -> Column:
+
+def text_field(enclosed: Column, path: str) -> Column:
     """A field as text; null if it is missing, JSON null or under something that is no object."""
-    return F.try_variant_get(value, f"$.{path}", "string")
+    return _field(enclosed, path, "string")
 
 
-def has_content(value: Column, path: str) -> Column:
+def has_content(enclosed: Column, path: str) -> Column:
     """Whether a field holds anything but JSON null or the empty string."""
-    field = F.try_variant_get(value, f"$.{path}", "variant")
-    # Only a string converts to binary. Reading text instead would print every object in full.
-    string_bytes = F.length(F.try_variant_get(value, f"$.{path}", "binary"))
-    return field.isNotNull() & ~F.is_variant_null(field) & ~string_bytes.eqNullSafe(0)
+    # Objects are told apart first, because reading one as text would print it in full.
+    is_object = _field(enclosed, path, "struct<>").isNotNull()
+    return is_object | F.coalesce(text_field(enclosed, path) != "", F.lit(False))
 
 
-def integer_field(value: Column, path: str, max_digits: int, signed: bool = False) -> Column:
+def integer_field(enclosed: Column, path: str, max_digits: int, signed: bool = False) -> Column:
     """A field that is written as 1 to `max_digits` digits, quoted or not; otherwise null."""
-    text = text_field(value, path)
+    text = text_field(enclosed, path)
     digits = text.rlike(rf"\A{'-?' if signed else ''}[0-9]{{1,{max_digits}}}\z")
     # A VARIANT prints 12.0 as 12, so only its type shows that it was written with a fraction.
-    kind = F.schema_of_variant(F.try_variant_get(value, f"$.{path}", "variant"))
+    kind = F.schema_of_variant(_field(enclosed, path, "variant"))
     return F.when(digits & kind.isin("BIGINT", "STRING"), text.try_cast("bigint"))
 
 
 def members(value: Column) -> Column:
-    """The keys and values of an object as a map; null for any other value."""
+    """The keys and values of a VARIANT object as a map; null for any other value."""
     return F.try_variant_get(value, "$", "map<string, variant>")
 
 
 def json_type(value: Column) -> Column:
     """Which of the six JSON types a VARIANT holds."""
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = {
-        "OBJECT": "object",
-        "ARRAY": "array",
-        "STRING": "string",
-        "BOOLEAN": "boolean",
-        "VOID": "null",
-    }
-    lookup = F.create_map(*(F.lit(item) for pair in names.items() for item in pair))
-    return F.coalesce(F.try_element_at(lookup, kind), F.lit("number"))
+    names = F.map_from_arrays(F.lit(list(JSON_TYPES)), F.lit(list(JSON_TYPES.values())))
+    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
+
+
+def _field(enclosed: Column, path: str, data_type: str) -> Column:
+    return F.try_variant_get(enclosed, f"$[0].{path}", data_type)

@@ -1,7 +1,7 @@
 """Days, hours and time slots.
 
 Days are `yyyy-MM-dd` strings and hours are two-digit strings. Both are computed from epoch
-milliseconds by arithmetic, so they mean UTC whatever the session's time zone is.
+milliseconds by arithmetic, in UTC unless a `zone` is given. The session's zone never counts.
 """
 
 from datetime import date
@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UTC = "UTC"
+
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -22,23 +24,18 @@ def floor_to(value: Column, width: int) -> Column:
     return value - F.pmod(value, F.lit(width))
 
 
-def day_of_millis(millis: Column) -> Column:
-    return day_text((floor_to(millis, DAY_MS) / DAY_MS).cast("int"))
+def day_of_millis(millis: Column, zone: str = UTC) -> Column:
+    return day_text((floor_to(_on_the_clock(millis, zone), DAY_MS) / DAY_MS).cast("int"))
 
 
-def hour_of_millis(millis: Column) -> Column:
-    hour = (F.pmod(millis, F.lit(DAY_MS)) / HOUR_MS).cast("int")
+def hour_of_millis(millis: Column, zone: str = UTC) -> Column:
+    hour = (F.pmod(_on_the_clock(millis, zone), F.lit(DAY_MS)) / HOUR_MS).cast("int")
     return F.lpad(hour.cast("string"), 2, "0")
 
 
-def day_of(instant: Column | str) -> Column:
-    """The UTC day of a timestamp."""
-    return day_of_millis(F.unix_millis(instant))
-
-
-def local_millis(millis: Column, zone: str) -> Column:
-    """Shift an instant so that its UTC day and hour read as a clock in `zone` shows them."""
-    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(millis), zone))
+def day_of(instant: Column | str, zone: str = UTC) -> Column:
+    """The day of a timestamp."""
+    return day_of_millis(F.unix_millis(instant), zone)
 
 
 def day_number(day: Column | str) -> Column:
@@ -70,3 +67,10 @@ def parse_day(text: str) -> date:
     if day is None or day.isoformat() != text:
         raise ValueError(f"expected a real date written as yyyy-MM-dd, got {text!r}")
     return day
+
+
+def _on_the_clock(millis: Column, zone: str) -> Column:
+    """Shift an instant so that its UTC day and hour read as a clock in `zone` shows them."""
+    if zone == UTC:
+        return millis
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(millis), zone))

@@ -66,7 +66,7 @@ def reach(stored: DataFrame, origin: str | None) -> DataFrame:
     """The devices that shared accounts tie to `origin`, each with its way back."""
     links = stage(account_links(stored))
     # Most accounts have one device and lead nowhere, so they are dropped before the search.
-    useful = stage(links.join(_shared_accounts(links), "uid").select("mid", "uid"))
+    useful = links.join(_shared_accounts(links), "uid").select("mid", "uid")
     origins = small_frame(stored.sparkSession, [(origin,)], "node STRING").dropna()
     return shortest_chains(useful.toDF("node", "hub"), origins).select(
         F.col("node").alias("mid"),

@@ -11,6 +11,8 @@ from firstlight.logs.parse import (
     with_ingest_date,
     with_log,
 )
+from firstlight.sources import folders
+from firstlight.sources.datasets import small_frame
 from firstlight.sources.table import Table
 
 BAD_LOG = "request_id BIGINT, ingest_date STRING, reason STRING, body STRING"
@@ -33,7 +35,9 @@ def write_text_archive(requests: DataFrame, path: str) -> None:
 
 def read_text_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row of `ingest_date` and `body` for each archived line."""
-    lines = spark.read.schema("value STRING, ingest_date STRING").text(path)
+    schema = "value STRING, ingest_date STRING"
+    has_days = any(name.startswith("ingest_date=") for name in folders.children(spark, path))
+    lines = spark.read.schema(schema).text(path) if has_days else small_frame(spark, [], schema)
     return lines.select("ingest_date", F.col("value").alias("body"))
 
 

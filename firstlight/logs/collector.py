@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from firstlight.functions.times import UTC
 from firstlight.logs.parse import REJECTED, route, text_defect, with_ingest_date, with_log
 from firstlight.sources import kafka
 from firstlight.sources.datasets import REQUEST, stream_folder
@@ -15,16 +16,16 @@ ARCHIVED = f"{REQUEST}, ingest_date STRING"
 ROUTED = f"{REQUEST}, reason STRING, route STRING, ingest_date STRING"
 
 
-def route_requests(requests: DataFrame) -> DataFrame:
+def route_requests(requests: DataFrame, zone: str = UTC) -> DataFrame:
     """Add each request's `route` and `ingest_date`, and the `reason` of a rejected one."""
     logs = with_log(requests, "body")
     routed = logs.withColumns({"reason": text_defect("body"), "route": route()}).drop("log")
-    return with_ingest_date(routed)
+    return with_ingest_date(routed, zone)
 
 
 @dataclass(frozen=True)
 class Collector:
-    """Writes four outputs under `output`, each laid out by arrival day:
+    """Writes four outputs under `output`, each laid out by arrival day in `zone`:
 
     - `archive`: every request, whatever its body;
     - `routed/route=app_start` and `routed/route=app_event`: the two topics;
@@ -37,12 +38,13 @@ class Collector:
     spark: SparkSession
     output: str
     progress: str
+    zone: str = UTC
     kafka_servers: str | None = None
 
     def start(
         self, requests: DataFrame, interval: str | None = DEFAULT_INTERVAL
     ) -> list[StreamingQuery]:
-        routed = route_requests(requests)
+        routed = route_requests(requests, self.zone)
         queries = [
             self.start_archive(requests, interval),
             self._write("routed", routed, ["route", "ingest_date"], interval),
@@ -57,7 +59,8 @@ class Collector:
         self, requests: DataFrame, interval: str | None = DEFAULT_INTERVAL
     ) -> StreamingQuery:
         """Start the archive alone. Routing catches up when the whole job is next started."""
-        return self._write("archive", with_ingest_date(requests), ["ingest_date"], interval)
+        dated = with_ingest_date(requests, self.zone)
+        return self._write("archive", dated, ["ingest_date"], interval)
 
     def watch(self, inbox: str, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
         """Start on the requests that land as Parquet files in the folder `inbox`."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.functions import json_fields
-from firstlight.functions.times import day_of, day_of_millis, hour_of_millis
+from firstlight.functions.times import UTC, day_of, day_of_millis, hour_of_millis
 from firstlight.plans.shaping import compute_once
 
 START_TOPIC = "app_start"
@@ -26,23 +26,24 @@ TS_DIGITS = 13
 
 
 def with_log(rows: DataFrame, text: str) -> DataFrame:
-    """Add `log`: the column `text` as a VARIANT, or null if it is not one JSON object."""
+    """Add `log`: the column `text` parsed for `json_fields`, or null if it is not one object."""
     json_fields.allow_repeated_keys(rows.sparkSession)
-    enclosed = compute_once(rows, "log", json_fields.enclose(F.col(text)))
-    return compute_once(enclosed, "log", json_fields.enclosed_object(F.col("log"), F.col(text)))
+    log = F.col("log")
+    parsed = compute_once(rows, "log", json_fields.enclose(F.col(text)))
+    return compute_once(parsed, "log", F.when(json_fields.is_one_object(log, F.col(text)), log))
 
 
-def with_fields(logs: DataFrame) -> DataFrame:
-    """Add the `COMMON_FIELDS` of `log`, its `ts`, and that time's UTC day `dt` and hour `hr`."""
+def parse_logs(rows: DataFrame, text: str, zone: str = UTC) -> DataFrame:
+    """Add the `log` in the column `text`, keeping every row.
+
+    Also adds the log's `COMMON_FIELDS`, its `ts`, and that time's day `dt` and hour `hr` in
+    `zone`. Fields that nothing uses later are never extracted.
+    """
     log, ts = F.col("log"), F.col("ts")
-    timed = compute_once(logs, "ts", json_fields.integer_field(log, "ts", TS_DIGITS))
+    logs = compute_once(with_log(rows, text), "ts", json_fields.integer_field(log, "ts", TS_DIGITS))
     common = {name: json_fields.text_field(log, f"common.{name}") for name in COMMON_FIELDS}
-    return timed.withColumns({**common, "dt": day_of_millis(ts), "hr": hour_of_millis(ts)})
-
-
-def parse_logs(rows: DataFrame, text: str) -> DataFrame:
-    """Add the log in the column `text` and its typed fields, keeping every row."""
-    return with_fields(with_log(rows, text))
+    times = {"dt": day_of_millis(ts, zone), "hr": hour_of_millis(ts, zone)}
+    return logs.withColumns(common | times)
 
 
 def is_object() -> Column:
@@ -90,19 +91,20 @@ def launch_number(name: str, max_digits: int = 9, signed: bool = False) -> Colum
     return json_fields.integer_field(F.col("log"), f"start.{name}", max_digits, signed).alias(name)
 
 
-def with_ingest_date(requests: DataFrame) -> DataFrame:
-    """Add the UTC day on which each request arrived."""
-    return requests.withColumn("ingest_date", day_of("received_at"))
+def with_ingest_date(requests: DataFrame, zone: str = UTC) -> DataFrame:
+    """Add the day on which each request arrived."""
+    return requests.withColumn("ingest_date", day_of("received_at", zone))
 
 
-def usable_logs(requests: DataFrame) -> DataFrame:
+def usable_logs(requests: DataFrame, zone: str = UTC) -> DataFrame:
     """The parsed requests that name a device and a time, start-ups and events alike."""
-    return parse_logs(requests, "body").where(is_usable())
+    return parse_logs(requests, "body", zone).where(is_usable())
 
 
-def startups(requests: DataFrame) -> DataFrame:
-    """The parsed requests that are usable start-up logs."""
-    return usable_logs(requests).where(is_startup())
+def startups(requests: DataFrame, zone: str = UTC) -> DataFrame:
+    """The parsed requests that are usable start-up logs. Most events are dropped unparsed."""
+    candidates = requests.where(json_fields.may_have_key(F.col("body"), "start"))
+    return usable_logs(candidates, zone).where(is_startup())
 
 
 def flat_logs(requests: DataFrame) -> DataFrame:

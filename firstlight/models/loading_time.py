@@ -1,15 +1,20 @@
 """The loading time to expect: model, version and entry each multiply a base time."""
 
+import math
+
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.logs.parse import launch_entry, launch_number, startups, with_ingest_date
-from firstlight.plans.shaping import measure
+from firstlight.plans.shaping import stage
+from firstlight.sources.datasets import small_frame
 
 FACTORS = ["md", "vc", "entry"]
 HASHED_FEATURES = 2**14
+# Before any launch was timed, expect one second. This weighs a hundredth of a real launch.
+PRIOR = (math.log(1000), 0.01)
 
 
 def timed_launches(requests: DataFrame) -> DataFrame:
@@ -30,11 +35,10 @@ def train(launches: DataFrame, model_path: str) -> None:
         F.log(F.percentile_approx("loading_time", 0.5, 1000)).alias("label"),
         F.count("*").alias("launches"),
     )
-    examples = measure(typical)
-    if not examples.count:
-        raise ValueError("there are no timed launches to learn from")
+    prior = small_frame(launches.sparkSession, [PRIOR], "label DOUBLE, launches DOUBLE")
+    examples = stage(typical.unionByName(prior, allowMissingColumns=True))
     learner = LinearRegression(weightCol="launches", regParam=0.01, solver="l-bfgs", tol=1e-4)
-    learner.fit(_with_features(examples.rows)).save(model_path)
+    learner.fit(_with_features(examples)).save(model_path)
 
 
 def score(launches: DataFrame, model_path: str) -> DataFrame:

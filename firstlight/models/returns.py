@@ -8,12 +8,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.plans.shaping import measure
+from firstlight.plans.shaping import stage
+from firstlight.sources.datasets import small_frame
 
 HISTORY_DAYS = 28
 HORIZON_DAYS = 7
 
 HABITS = ("days_away", "days_known", "last_week", "last_fortnight", "active_days")
+# Habits, label and weight of two assumed devices: a daily one returns, and one that is long gone
+# does not. They keep the fit defined while there is no history, or only one outcome in it.
+PRIOR = [(0, 27, 7, 14, 28, 1.0, 1), (27, 27, 0, 0, 1, 0.0, 1)]
 
 
 def recent_habits(stored: DataFrame, day: date) -> DataFrame:
@@ -42,11 +46,10 @@ def train(stored: DataFrame, cutoff: date, model_path: str) -> None:
     for any number of devices.
     """
     habits = recent_habits(_known_by(stored, cutoff), cutoff - timedelta(HORIZON_DAYS))
-    examples = measure(habits.groupBy(*HABITS, "label").count())
-    if not examples.count:
-        raise ValueError(f"no device was active early enough to learn from by {cutoff}")
+    observed = habits.groupBy(*HABITS, "label").count()
+    prior = small_frame(stored.sparkSession, PRIOR, observed.schema.toDDL())
     learner = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4, family="binomial")
-    learner.fit(_with_features(examples.rows)).save(model_path)
+    learner.fit(_with_features(stage(observed.union(prior)))).save(model_path)
 
 
 def score(stored: DataFrame, cutoff: date, model_path: str) -> DataFrame:

@@ -40,14 +40,15 @@ def shortest_chains(links: DataFrame, origins: DataFrame) -> DataFrame:
     A neighbor can only be in the last two levels or new, so older levels are never read again.
     """
     spark = links.sparkSession
-    folder = scratch_folder(spark, "levels")
+    graph, folder = measure(links), scratch_folder(spark, "levels")
     no_node = F.lit(None).cast(origins.schema["node"].dataType)
     previous = level = measure(origins.select("node", no_node.alias("via")), f"{folder}/hops=0")
     for hops in count(1):
         if not level.count:
             break
-        hubs = links.join(level.for_join(), "node").groupBy("hub").agg(F.min("node").alias("via"))
-        neighbors = links.join(broadcast_if_small(hubs), "hub")
+        outward = graph.rows.join(level.for_join(), "node")
+        hubs = outward.groupBy("hub").agg(F.min("node").alias("via"))
+        neighbors = graph.rows.join(broadcast_if_small(hubs, graph.size_in_bytes), "hub")
         new = neighbors.join(previous.rows.union(level.rows), "node", "left_anti")
         reached = new.groupBy("node").agg(F.min("via").alias("via"))
         previous, level = level, measure(reached, f"{folder}/hops={hops}")

@@ -36,7 +36,7 @@ def rows_before(keys: Sequence[str], size: str) -> Column:
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each key's rows from 1 along a unique `order`, shuffling them only once."""
+    """Number each non-null key's rows from 1 along a unique `order`, in one shuffle."""
     blocks = sorted_blocks(rows, [*keys, *order])
     sizes = blocks.groupBy(*keys, "block").agg(
         F.count("*").alias("size"), F.min("place").alias("first_place")

@@ -60,12 +60,15 @@ def broadcast_within_limit(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(size_in_bytes) else rows.hint("merge")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, at_most_bytes: int | None = None) -> DataFrame:
     """Prepare the lookup side of a join whose other side may have hot keys.
 
-    It is broadcast only if it measures small. A larger one is joined by a shuffle, and since it
-    then is a plain scan rather than an aggregate, adaptive execution can split the hot keys.
+    It is broadcast only if it measures small, or is known to be from `at_most_bytes`. A larger
+    one is joined by a shuffle, and since it then is a plain scan rather than an aggregate,
+    adaptive execution can split the hot keys.
     """
+    if at_most_bytes is not None and fits_broadcast(at_most_bytes):
+        return F.broadcast(rows)
     return measure(rows).for_join()
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from firstlight.dau.rows import device_days
 from firstlight.functions.payloads import hour_counts
-from firstlight.functions.text import non_empty
 from firstlight.functions.times import HOURS, shift_day
 from firstlight.operators.picks import top_per_key
 
@@ -74,17 +73,29 @@ def cube(stored: DataFrame) -> DataFrame:
 
     `rolled_up` adds 4, 2 and 1 for those of the three that a row leaves out, which tells them
     from stored nulls.
+
+    A cube multiplies its input by eight, so rows are first added up per cell of all three. That
+    is safe for an account that was in one cell that day. Only the few others keep their id.
     """
-    dimensions = ("ar", "ch", "vc")
-    subsets = [chosen for size in range(4) for chosen in combinations(dimensions, size)]
-    devices = device_days(stored, *dimensions, "uid")
-    groups = devices.groupingSets([("dt", *chosen) for chosen in subsets], "dt", *dimensions)
-    counted = groups.agg(
+    cell = ("ar", "ch", "vc")
+    devices = device_days(stored, *cell, "uid")
+    device_counts = devices.groupBy("dt", *cell).agg(F.count("*").alias("devices"))
+    accounts = devices.where(F.col("uid") != "").groupBy("dt", "uid")
+    accounts = accounts.agg(F.collect_set(F.struct(*cell)).alias("cells"))
+    spread_uid = F.when(F.size("cells") > 1, F.col("uid")).alias("spread_uid")
+    account_counts = (
+        accounts.select("dt", F.inline("cells"), spread_uid)
+        .groupBy("dt", *cell, "spread_uid")
+        .agg(F.count_if(F.col("spread_uid").isNull()).alias("lone_accounts"))
+    )
+    counts = device_counts.unionByName(account_counts, allowMissingColumns=True).fillna(0)
+    subsets = [("dt", *chosen) for size in range(4) for chosen in combinations(cell, size)]
+    cubed = counts.groupingSets(subsets, "dt", *cell).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("*").alias("dau"),
-        F.count_distinct(non_empty(F.col("uid"))).alias("accounts"),
+        F.sum("devices").alias("dau"),
+        (F.sum("lone_accounts") + F.count_distinct("spread_uid")).alias("accounts"),
     )
-    return counted.select("dt", "rolled_up", *dimensions, "dau", "accounts")
+    return cubed.select("dt", "rolled_up", *cell, "dau", "accounts")
 
 
 def event_hours(stored: DataFrame) -> DataFrame:

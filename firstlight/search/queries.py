@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firstlight.plans.shaping import spread
 from firstlight.search import saved, single
 from firstlight.sources.datasets import read_table
 
@@ -66,12 +67,14 @@ def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent actors among each saved search's matches."""
-    return saved.actor_facets(_films(spark, data_dir), _searches(spark, data_dir))
+    films = spread(_films(spark, data_dir), "film_id")
+    return saved.actor_facets(films, _searches(spark, data_dir))
 
 
 def search_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most relevant titles for each saved search."""
-    return saved.most_relevant(_films(spark, data_dir), _searches(spark, data_dir))
+    films = spread(_films(spark, data_dir), "film_id")
+    return saved.most_relevant(films, _searches(spark, data_dir))
 
 
 def _films(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
 from firstlight.functions.text import highlight, matching_tokens, terms, tokens
 from firstlight.operators.ordered import number_rows
@@ -12,14 +12,16 @@ DEFAULT_PAGE_SIZE = 20
 MAX_HEAP_DEPTH = 10_000
 
 
-def title_matches(text: str) -> Column:
-    """Whether the title shares a token with `text`."""
-    return F.arrays_overlap(tokens("title"), terms(F.lit(text)))
+def matches(field: str, text: str) -> Column:
+    """Whether a text field shares a token with `text`."""
+    return F.arrays_overlap(tokens(field), terms(F.lit(text)))
 
 
-def features_actor(name: str) -> Column:
-    """Whether the actor list holds exactly this name."""
-    return F.array_contains("actor_list.name", name)
+def has_term(documents: DataFrame, path: str, value: object) -> Column:
+    """Whether the field at `path` is exactly `value`. Inside a list, any element may be."""
+    if isinstance(documents.select(path).schema[0].dataType, ArrayType):
+        return F.array_contains(path, value)
+    return F.col(path) == value
 
 
 def actor_names() -> Column:
@@ -30,8 +32,8 @@ def actor_names() -> Column:
 def hits(films: DataFrame, text: str | None = None, actor: str | None = None) -> DataFrame:
     """The films that meet both conditions; `None` drops one. The cheap exact filter runs first."""
     if actor is not None:
-        films = films.where(features_actor(actor))
-    return films if text is None else films.where(title_matches(text))
+        films = films.where(has_term(films, "actor_list.name", actor))
+    return films if text is None else films.where(matches("title", text))
 
 
 def best_first(films: DataFrame, sort_field: str = "score") -> list[Column]:

@@ -39,7 +39,8 @@ def heavy_devices(requests: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(mid, {TRACKED_DEVICES})").alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = partial.agg(
+    # Without a grouping key, a task that gets no rows emits a sketch that Spark cannot serialize.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_DEVICES})").alias("sketch"),
         F.sum("total").alias("total"),
     )

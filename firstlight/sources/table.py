@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +38,8 @@ class Table:
 
     Partition values are days, numbers or other plain names. Files are sorted by `sort_by`, so
     that filters on those columns skip most of their pages. Spark sizes the files, unless a write
-    is given a `layout` that deals the rows out to them.
+    is given a `layout` that deals the rows out to them. Rows may be written without the `optional`
+    columns, which then read as null.
     """
 
     spark: SparkSession
@@ -46,6 +47,7 @@ class Table:
     schema: str
     partition_by: str
     sort_by: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
     @cached_property
     def columns(self) -> list[str]:
@@ -74,12 +76,14 @@ class Table:
             paths = [self.path] if folders.exists(self.spark, self.path) else []
         if not paths:
             return small_frame(self.spark, [], self.schema)
-        stored = self._reader().option("basePath", self.path).parquet(*paths)
+        reader = self.spark.read.schema(f"{self.schema}, {VACANT} BOOLEAN")
+        stored = reader.option("basePath", self.path).parquet(*paths)
         return stored.where(F.col(VACANT).isNull()).select(*self.columns)
 
     def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add rows, leaving all existing files as they are."""
-        writer = self._writer(rows.select(*self.columns), layout).mode("append")
+        self.recover()
+        writer = self._writer(self._own_columns(rows), layout).mode("append")
         # Under a shared attempt id, the task files of a killed job would be committed as well.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.parquet(self.path)
@@ -89,7 +93,8 @@ class Table:
 
         For rows that were computed from this very table, use `rewrite`.
         """
-        self._publish(rows.select(*self.columns), layout)
+        self.recover()
+        self._publish(self._own_columns(rows), layout)
 
     def clear(self, partitions: Iterable[str]) -> None:
         """Drop all rows of some partitions."""
@@ -122,18 +127,19 @@ class Table:
     def _staging_root(self) -> str:
         return f"{self.path}/_staged"
 
-    def _reader(self):
-        return self.spark.read.schema(f"{self.schema}, {VACANT} BOOLEAN")
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        absent = set(self.optional) - set(rows.columns)
+        return rows.select(*(name for name in self.columns if name not in absent))
 
     def _with_placeholders(self, rows: DataFrame, partitions: list[str]) -> DataFrame:
-        rows = rows.select(*self.columns)
+        rows = self._own_columns(rows)
         if not partitions:
             return rows
         schema = f"{self.partition_by} STRING, {VACANT} BOOLEAN"
         placeholders = small_frame(self.spark, [(value, True) for value in partitions], schema)
         return rows.unionByName(placeholders, allowMissingColumns=True)
 
-    def _writer(self, rows: DataFrame, layout: Layout | None = None):
+    def _writer(self, rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         dealt = layout(rows) if layout else rows.hint("rebalance", self.partition_by)
         ordered = dealt.sortWithinPartitions(self.partition_by, *self.sort_by)

@@ -5,6 +5,7 @@ has passed it. Only then is it appended as final, and its state released.
 """
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ class SettlingJob(ABC):
     def start(self, records: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         timely = usable_records(records, START_TOPIC, EVENT_TOPIC).where(is_timely())
         held = self._hold(timely.select(*RECORD_ID, "mid", "ts"))
-        return start_batches(held, self._write_final, self._checkpoint, interval)
+        return start_batches(held, partial(self._write, self.final), self._checkpoint, interval)
 
     def snapshot(self) -> DataFrame:
         """All results as of the last finished batch: the final ones and those still open.
@@ -51,14 +52,14 @@ class SettlingJob(ABC):
         if last is None:
             return self.final.read([])
         state = self._spark.read.format("statestore").option("batchId", last).load(self._checkpoint)
-        self._open.write(self._results(self._still_held(state)), last)
+        self._write(self._open, self._still_held(state), last)
         final = self.final.table.read().where(F.col("batch_no") <= last).drop("batch_no")
         return final.unionByName(self._open.read([last]))
 
-    def _write_final(self, released: DataFrame, batch_id: int) -> None:
-        with cached(released):
-            if released.count():
-                self.final.write(self._results(released), batch_id)
+    def _write(self, output: BatchOutput, rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            if rows.count():
+                output.write(self._results(rows), batch_id)
 
     @abstractmethod
     def _hold(self, timely: DataFrame) -> DataFrame:

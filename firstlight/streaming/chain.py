@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from firstlight.functions.times import UTC
 from firstlight.logs.collector import Collector
 from firstlight.logs.parse import START_TOPIC
 from firstlight.plans.shaping import cached
@@ -19,11 +20,10 @@ class LogsToReports:
     the start-ups without a device or a time.
     """
 
-    def __init__(self, spark: SparkSession, output: str, progress: str):
-        self.collector = Collector(spark, output, f"{progress}/collector")
-        self.writer = DauWriter(
-            spark, COLLECTED_REQUESTS, f"{output}/dau", f"{output}/bad_startups", f"{progress}/seen"
-        )
+    def __init__(self, spark: SparkSession, output: str, progress: str, zone: str = UTC):
+        self.collector = Collector(spark, output, f"{progress}/collector", zone)
+        table, quarantine, seen = f"{output}/dau", f"{output}/bad_startups", f"{progress}/seen"
+        self.writer = DauWriter(spark, COLLECTED_REQUESTS, zone, table, quarantine, seen)
         self._checkpoint = f"{progress}/dau"
 
     def start(

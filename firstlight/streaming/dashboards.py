@@ -77,14 +77,14 @@ class ActiveWindows:
         )
         facts = timely.select(F.inline(stated))
         timed = with_event_time(facts, F.col("slot_ms"), reach_ms=WINDOW_MS)
-        new = first_sightings(timed, ["event_time", "kind", "subject"], ["slot_ms"])
+        new = first_sightings(timed, ["event_time", "kind", "subject"])
         return start_batches(new, self._add, self._checkpoint, interval, "update")
 
     def read(self) -> DataFrame:
         return self._table.read().drop("dt", "batch_no")
 
     def _add(self, facts: DataFrame, batch_id: int) -> None:
-        slot, is_device = F.col("slot_ms"), F.col("kind") == DEVICE
+        slot, is_device = F.unix_millis("event_time"), F.col("kind") == DEVICE
         windows = F.when(is_device, F.array(slot)).otherwise(F.array(*_window_starts(slot)))
         counts = facts.withColumn("window_ms", F.explode(windows)).groupBy("window_ms").agg(
             F.count_if(is_device).alias("devices"),

@@ -6,6 +6,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from firstlight.functions.times import UTC
 from firstlight.logs.parse import START_TOPIC
 from firstlight.sources.datasets import small_frame
 from firstlight.sources.table import BatchOutput, one_file
@@ -47,7 +48,8 @@ class DauJob:
     none. A batch writes its rows, then its counts, and saves its positions last. A crash at any
     point replays that batch, which then writes only what is missing.
 
-    `before_commit` runs between the writes and the save; if it raises, the job stops there.
+    Days and hours are those of `zone`, which must stay the same for a table. `before_commit` runs
+    between the writes and the save; if it raises, the job stops there.
     """
 
     def __init__(
@@ -56,12 +58,15 @@ class DauJob:
         locations: DauLocations,
         topic: str = START_TOPIC,
         group: str = DAU_GROUP,
+        zone: str = UTC,
         before_commit: Callable[[Batch], None] = lambda batch: None,
     ):
         self.spark = spark
         store, seen = PositionStore(spark, locations.positions), f"{locations.progress}/seen"
         self.consumer = Consumer(store, topic, group, locations.progress)
-        self.writer = DauWriter(spark, TOPIC_RECORDS, locations.table, locations.quarantine, seen)
+        self.writer = DauWriter(
+            spark, TOPIC_RECORDS, zone, locations.table, locations.quarantine, seen
+        )
         self._batch_log = BatchOutput(spark, locations.batch_log, BATCH_LOG)
         self._before_commit = before_commit
 
@@ -71,7 +76,7 @@ class DauJob:
 
     def rows(self) -> DataFrame:
         """The stored table. Rows that this job added name their partition and offset."""
-        return self.writer.table.read()
+        return self.writer.table.read().drop("request_id")
 
     def batch_log(self) -> DataFrame:
         """One row per `batch_no`: its counts, the span of its arrivals and how long it took."""

@@ -10,7 +10,6 @@ from firstlight.dau.rows import DAU_FIELDS, DEVICE_DAY, dau_table, first_arrival
 from firstlight.logs.parse import defect, parse_logs
 from firstlight.plans.concurrency import concurrently
 from firstlight.plans.shaping import cached
-from firstlight.sources.datasets import DAU_ROW
 from firstlight.sources.table import BatchOutput
 from firstlight.streaming.seen import SeenDevices
 
@@ -49,9 +48,11 @@ class DauWriter:
     keeps an index of seen devices by event day, and a batch never scans the table's history.
     """
 
-    def __init__(self, spark: SparkSession, feed: Feed, table: str, quarantine: str, seen: str):
-        self.feed = feed
-        self.table = dau_table(spark, table, f"{DAU_ROW}, {feed.ids}")
+    def __init__(
+        self, spark: SparkSession, feed: Feed, zone: str, table: str, quarantine: str, seen: str
+    ):
+        self.feed, self.zone = feed, zone
+        self.table = dau_table(spark, table)
         rejected = f"{feed.arrival} TIMESTAMP, {feed.ids}, reason STRING, {feed.text} STRING"
         self.quarantine = BatchOutput(spark, quarantine, rejected)
         self._seen = SeenDevices(spark, seen)
@@ -66,7 +67,7 @@ class DauWriter:
     def parse(self, rows: DataFrame) -> DataFrame:
         """Reduce rows to what `write` needs. Only those with a `reason` keep their text."""
         text = self.feed.text
-        judged = parse_logs(rows, text).withColumn("reason", defect(text))
+        judged = parse_logs(rows, text, self.zone).withColumn("reason", defect(text))
         rejected_text = F.when(F.col("reason").isNotNull(), F.col(text)).alias(text)
         return judged.select(*self.feed.order, *DAU_FIELDS, "reason", rejected_text)
 
@@ -77,7 +78,7 @@ class DauWriter:
         """
         usable, unusable = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
         known = self._seen.before(usable, batch_no)
-        with cached(known.exclude(first_arrivals(usable, self.feed.order))) as new:
+        with cached(known.exclude(first_arrivals(usable, self.feed.order, self.zone))) as new:
             index_days = self.table.partitions_of(new)
             rejected, written, _ = concurrently(
                 self.table.spark,

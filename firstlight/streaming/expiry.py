@@ -66,7 +66,8 @@ class ExpiringDedup:
     def _release(self, batch: Batch) -> None:
         """Drop the sets that a batch ended. Until it was committed, a replay would need them."""
         was_live, is_live = self._liveness(batch.number - 1), self._liveness(batch.number)
-        self.seen.table.clear(name for name in was_live if was_live[name] and not is_live[name])
+        ended = (name for name in was_live if was_live[name] and not is_live.get(name))
+        self.seen.table.clear(ended)
 
     def _liveness(self, batch_no: int) -> dict[str, bool]:
         """For each set, whether a record could still renew it after a batch."""

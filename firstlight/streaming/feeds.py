@@ -49,14 +49,19 @@ def with_event_time(
     return timed.withWatermark("event_time", f"{delay_ms} milliseconds")
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def first_sightings(stream: DataFrame, keys: Sequence[str], order: Order = ()) -> DataFrame:
     """Emit each key once, with its least row by `order` of the first batch that holds it.
 
     Spark's `dropDuplicates` shuffles every row of a hot key to one task, and keeps whichever
     comes first there. This is an aggregation, so it combines map-side and its winner is defined.
     Run it in update mode. State is released if the watermarked column is among the `keys`.
+    Without an `order`, only the keys are kept and emitted.
     """
+    # Within a micro-batch the current time is fixed, and a replay of the batch gets the same.
     stamped = stream.withColumn("batch_time", F.current_timestamp())
     is_new = F.min("batch_time") == F.max("batch_time")
-    first = first_per_key(stamped, keys, order, is_new=is_new)
-    return first.where("is_new").select(*stream.columns)
+    if order:
+        first = first_per_key(stamped, keys, order, is_new=is_new)
+    else:
+        first = stamped.groupBy(*keys).agg(is_new.alias("is_new"))
+    return first.where("is_new").drop("is_new", "batch_time")

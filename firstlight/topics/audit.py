@@ -14,7 +14,7 @@ from firstlight.streaming.runner import DEFAULT_INTERVAL_MS
 from firstlight.topics.positions import POSITION_KEY, current_positions
 from firstlight.topics.records import PARTITION, RECORD_ID, batch_slot
 
-OFFSETS_PER_BLOCK = 2**18
+OFFSETS_PER_BLOCK = 2**16
 
 
 def batch_ranges(records: DataFrame, width_ms: int = DEFAULT_INTERVAL_MS) -> DataFrame:

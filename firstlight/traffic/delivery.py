@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.functions.json_fields import json_type, members
+from firstlight.functions.json_fields import json_type, members, whole_value
 from firstlight.functions.text import fingerprint
 from firstlight.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from firstlight.logs.parse import REQUEST_ORDER, is_object, usable_logs, with_ingest_date, with_log
@@ -57,19 +57,20 @@ def field_drift(requests: DataFrame) -> DataFrame:
     example of each shape is taken apart.
     """
     objects = with_log(with_ingest_date(requests), "body").where(is_object())
-    by_shape = objects.groupBy("ingest_date", F.schema_of_variant("log").alias("shape"))
+    log = whole_value(F.col("log"))
+    by_shape = objects.groupBy("ingest_date", F.schema_of_variant(log).alias("shape"))
     shapes = stage(
         by_shape.agg(F.count("*").alias("logs"), F.any_value("body").alias("body")).drop("shape")
     )
     day_totals = shapes.groupBy("ingest_date").agg(F.sum("logs").alias("day_logs"))
 
     def fields_of(rows: DataFrame, parent_key: Column) -> DataFrame:
-        field = F.explode(members(F.col("log"))).alias("field_key", "log")
+        field = F.explode(members(F.col("value"))).alias("field_key", "value")
         return rows.select("ingest_date", "logs", parent_key.alias("parent_key"), field)
 
-    outer = fields_of(with_log(shapes, "body"), F.lit(None).cast("string"))
+    outer = fields_of(with_log(shapes, "body").withColumn("value", log), F.lit(None).cast("string"))
     fields = outer.unionByName(fields_of(outer, F.col("field_key")))
-    typed = fields.withColumn("json_type", json_type(F.col("log")))
+    typed = fields.withColumn("json_type", json_type(F.col("value")))
     counted = typed.groupBy("ingest_date", "parent_key", "field_key", "json_type").agg(
         F.sum("logs").alias("logs")
     )

@@ -33,11 +33,11 @@ def test_from_requests_to_reports_and_upkeep(spark, tmp_path, run):
     assert run(f"hourly {table} 2024-03-01") == ['{"yesterday":{"07":1},"today":{"09":2}}']
 
 
-def test_the_daily_active_job(spark, tmp_path, run):
-    records(spark, record(0, millis("2024-03-01 09:00"), "a")).write.parquet(f"{tmp_path}/in")
-    run(f"dau --inbox {tmp_path}/in --folder {tmp_path} --once")
+def test_the_daily_active_job_in_another_time_zone(spark, tmp_path, run):
+    records(spark, record(0, millis("2024-02-29 17:00"), "a")).write.parquet(f"{tmp_path}/in")
+    run(f"--zone Asia/Shanghai dau --inbox {tmp_path}/in --folder {tmp_path} --once")
     printed = run(f"hourly --table {tmp_path}/table 2024-03-02")
-    assert printed == ['{"yesterday":{"09":1},"today":{}}']
+    assert printed == ['{"yesterday":{"01":1},"today":{}}']
 
 
 def test_search_prints_a_page(sample_dir, run):

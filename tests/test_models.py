@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from firstlight.models import forecasts, loading_time, queries, returns
+from firstlight.models import forecasts, habits, loading_time, queries, returns
 from firstlight.sources.datasets import read_requests, read_stored, small_frame
 from tests.helpers import dau_row, dau_rows, tuples
 
@@ -121,3 +121,22 @@ def test_a_forecast_without_history_is_zero_for_every_hour(spark):
     years_off = dau_rows(spark, dau_row("a", "1970-01-01"))
     forecast = forecasts.hourly_forecast(years_off, date(2024, 3, 1))
     assert tuples(forecast, "forecast") == [(0.0,)] * 168
+
+
+def test_a_regular_outranks_a_one_off_even_before_any_outcome_is_known(spark, tmp_path):
+    regular = [dau_row("regular", f"2024-03-0{day}") for day in range(1, 7)]
+    odd = [dau_row("", "2024-03-01"), dau_row("", "2024-03-01", "2024-03-02")]
+    stored = dau_rows(spark, *regular, *odd, dau_row("fast clock", "2024-03-09", "2024-03-02"))
+    returns.train(stored, date(2024, 3, 6), str(tmp_path / "model"))
+    scores = dict(tuples(returns.score(stored, date(2024, 3, 6), str(tmp_path / "model"))))
+    assert set(scores) == {"regular", ""}
+    assert 0 < scores[""] < scores["regular"] < 1
+
+
+def test_fewer_habits_than_segments_and_a_doubled_day(spark):
+    days = [f"2024-03-0{day}" for day in range(1, 6)]
+    hours = {"lark": "05", "Lark": "06", "owl": "23"}
+    rows = [dau_row(mid, day, hr=hr) for mid, hr in hours.items() for day in days]
+    rows += [dau_row("four days", day) for day in days[:4]] + [dau_row("four days", *days[:2])]
+    segments = habits.habit_segments(dau_rows(spark, *rows))
+    assert tuples(segments) == [("Lark", 5, 0), ("lark", 5, 0), ("owl", 5, 1)]

@@ -99,6 +99,11 @@ def test_one_bad_field_spoils_no_other(spark):
     ]
 
 
+def test_a_start_key_written_with_escapes_is_not_skipped(spark):
+    text = log_text("d1", 9).replace("start", "st\\u0061rt")
+    assert tuples(startups(bodies(spark, [text])), "mid") == [("d1",)]
+
+
 def test_a_very_long_text_is_read_whole(spark):
     text = json.dumps({"fault": {"trace": "x" * 2_000_000}, "common": {"mid": "d1"}, "ts": 9})
     assert tuples(flat_logs(bodies(spark, [text])), "mid", "ts") == [("d1", 9)]

@@ -59,6 +59,10 @@ def test_search(films, request_, expected):
     assert ids(single.search(films, **request_)) == expected
 
 
+def test_a_term_filter_also_works_on_a_plain_field(films):
+    assert tuples(films.where(single.has_term(films, "title", "Red")), "film_id") == [(6,)]
+
+
 def test_a_deep_page_is_sorted_across_tasks_with_the_same_result(films, monkeypatch):
     monkeypatch.setattr(single, "MAX_HEAP_DEPTH", 2)
     assert ids(single.search(films, page_from=2, page_size=3)) == [1, 2, 4]

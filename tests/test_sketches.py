@@ -11,7 +11,7 @@ from firstlight.sketches.seen_filter import SeenFilter
 from firstlight.sketches.traffic import heavy_devices
 from firstlight.streaming.queries import approx_stream_dau
 from firstlight.streaming.sql import EXACT_CHANNEL_COUNTS
-from tests.helpers import data_files, sql_rows, tuples
+from tests.helpers import data_files, requests, sql_rows, tuples
 
 
 def near(true_value):
@@ -82,7 +82,7 @@ def test_heavy_devices(spark, data_dir):
         assert exact[mid] >= 0.004 * total and abs(logs - exact[mid]) <= 0.001 * total
 
 
-def test_a_barely_heavy_device_stands_out_from_more_devices_than_are_tracked(spark):
+def test_a_barely_heavy_device_stands_out_from_more_devices_than_are_tracked(spark, uncoalesced):
     number = F.col("id")
     mid = F.when(number % 190 == 0, "heavy").when(number % 260 == 1, "light")
     mid = mid.otherwise(number.cast("string"))
@@ -92,6 +92,10 @@ def test_a_barely_heavy_device_stands_out_from_more_devices_than_are_tracked(spa
     ]
 
 
+def test_without_logs_no_device_is_heavy(spark):
+    assert tuples(heavy_devices(requests(spark, (0, None)))) == []
+
+
 def test_screening_never_misses_a_seen_device(spark, data_dir):
     pairs = paired(queries.approx_new_vs_seen(spark, data_dir), sql.TRULY_SEEN, data_dir)
     assert all(maybe for (maybe,), (seen,) in pairs if seen)

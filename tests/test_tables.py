@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firstlight.dau import queries, sql
 from firstlight.dau.profiles import DeviceProfiles
-from firstlight.dau.rows import dau_table, first_arrivals
+from firstlight.dau.rows import ORIGIN, dau_table, first_arrivals
 from firstlight.dau.upkeep import apply_writes, backfill
 from firstlight.documents.store import DocumentStore
 from firstlight.logs.archive import read_text_archive, write_text_archive
@@ -43,6 +43,10 @@ def table(spark, tmp_path):
     return table
 
 
+def stored_rows(table):
+    return tuples(table.read().drop(*ORIGIN))
+
+
 def writes(spark, *rows):
     return small_frame(spark, [(n, *row) for n, row in enumerate(rows)], SCHEMAS["dau_writes"])
 
@@ -73,10 +77,10 @@ def test_upsert_replaces_whole_rows_and_leaves_other_days_alone(spark, table, tm
     expected = [*STORED[:2], changed, added]
 
     assert apply_writes(table, bulk) == UpsertReport(writes_applied=3, partitions_rewritten=2)
-    assert tuples(table.read()) == expected
+    assert stored_rows(table) == expected
     apply_writes(table, bulk)
     assert apply_writes(table, writes(spark)) == UpsertReport(0, 0)
-    assert tuples(table.read()) == expected
+    assert stored_rows(table) == expected
     assert data_files(tmp_path / f"index_day={MONDAY}") == untouched
 
 
@@ -85,7 +89,7 @@ def test_an_interrupted_upsert_loses_nothing_and_is_finished_only_once(spark, ta
     crash_halfway(table, TUESDAY, lambda: apply_writes(table, writes(spark, first)))
     apply_writes(table, writes(spark, second))
     table.recover()
-    assert tuples(table.read()) == [*STORED, second]
+    assert stored_rows(table) == [*STORED, second]
 
 
 def test_backfill_empties_a_day_that_held_only_rows_of_the_range(spark, table, tmp_path):
@@ -94,13 +98,13 @@ def test_backfill_empties_a_day_that_held_only_rows_of_the_range(spark, table, t
     crash_halfway(table, TUESDAY, lambda: backfill(table, late, TUESDAY, TUESDAY))
     for _ in range(2):
         backfill(table, late, TUESDAY, TUESDAY)
-        assert tuples(table.read()) == [STORED[0], dau_row("c", TUESDAY, WEDNESDAY)]
+        assert stored_rows(table) == [STORED[0], dau_row("c", TUESDAY, WEDNESDAY)]
     assert data_files(tmp_path / f"index_day={MONDAY}") == untouched
 
 
 def test_backfill_without_logs_drops_the_range(spark, table):
     backfill(table, requests(spark), TUESDAY, WEDNESDAY)
-    assert tuples(table.read()) == STORED[:1]
+    assert stored_rows(table) == STORED[:1]
 
 
 @pytest.mark.parametrize("first, last", [(TUESDAY, MONDAY), ("2024-3-4", TUESDAY)])
@@ -116,10 +120,16 @@ def test_compaction_survives_a_crash_and_skips_compact_days(spark, table, tmp_pa
     crash_halfway(table, TUESDAY, lambda: compact(table))
 
     assert tuples(compact(table), "index_day", "files_after") == [(MONDAY, 1), (TUESDAY, 1)]
-    assert tuples(table.read()) == [*STORED, extra]
+    assert stored_rows(table) == [*STORED, extra]
     assert data_files(tmp_path / f"index_day={MONDAY}") == untouched
 
 
+def test_compaction_keeps_where_rows_came_from(spark, table):
+    table.append(dau_rows(spark, dau_row("c", MONDAY)).withColumn("record_offset", F.lit(2**40)))
+    compact(table)
+    assert tuples(table.read([MONDAY]), "mid", "record_offset") == [("a", None), ("c", 2**40)]
+
+
 def test_compaction_keeps_a_large_day_in_several_files(spark, tmp_path):
     table = Table(spark, str(tmp_path), "day STRING, id BIGINT", "day")
     rows = spark.range(0, 40_000, numPartitions=20).withColumn("day", F.lit(MONDAY))
@@ -142,10 +152,11 @@ def test_building_the_table_again_changes_nothing(spark, tmp_path):
     logs = requests(spark, (at, log_text("a", at)), (at + 1, log_text("a", at - 5)))
     for _ in range(2):
         table.overwrite(first_arrivals(startups(logs)))
-    assert tuples(table.read()) == [dau_row("a", MONDAY)]
+    assert stored_rows(table) == [dau_row("a", MONDAY)]
 
 
 def test_archiving_a_day_again_does_not_double_it(spark, tmp_path):
+    assert read_text_archive(spark, str(tmp_path)).isEmpty()
     monday = requests(spark, *((millis(MONDAY), body) for body in ["a\r\nb", "", "", None]))
     for day in (monday, requests(spark, (millis(TUESDAY), "c")), monday):
         write_text_archive(day, str(tmp_path))
