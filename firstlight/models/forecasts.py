@@ -19,7 +19,9 @@ from firstlight.sources.datasets import small_frame
 HISTORY_DAYS = 28
 NOON = "12"
 # Without any history, the rest of a day is taken to equal its morning.
-DEFAULT_DAY_TO_MORNING = 2.0
+DEFAULT_REST_TO_MORNING = 1.0
+# A morning of this many devices is trusted as much as the weekday's history.
+EVENLY_TRUSTED_MORNING = 100
 
 
 def hourly_forecast(stored: DataFrame, cutoff: date, days: int = WEEK_DAYS) -> DataFrame:
@@ -49,7 +51,9 @@ def hourly_forecast(stored: DataFrame, cutoff: date, days: int = WEEK_DAYS) -> D
 def day_end_projection(stored: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Project each day's total from its morning, using only what was stored before that day.
 
-    The morning is multiplied by the median ratio of total to morning on the days before.
+    The rest of the day is estimated twice: from the morning, by the median ratio of rest to morning
+    on the days before, and as the usual rest of that weekday. A small morning is a noisy sample,
+    so the smaller it is, the more the second estimate counts.
     """
     window = F.col("dt").between(str(first_day - timedelta(HISTORY_DAYS)), str(last_day))
     is_morning = (F.col("index_day") == F.col("dt")) & (F.col("hr") < NOON)
@@ -63,14 +67,19 @@ def day_end_projection(stored: DataFrame, first_day: date, last_day: date) -> Da
         F.sum("morning").alias("morning"),
         F.sum(F.when(F.col("index_day") < F.col("dt"), F.col("total"))).alias("known_total"),
     )
+    rest = F.col("known_total") - F.col("morning")
     days = past_days.groupBy("dt").agg(
         F.max(F.when(age == 0, F.col("morning"))).alias("morning_dau"),
-        F.median(F.when(age > 0, F.try_divide("known_total", "morning"))).alias("ratio"),
+        F.median(F.when(age > 0, F.try_divide(rest, "morning"))).alias("ratio"),
+        F.avg(F.when(age.isin(WEEK_DAYS, 2 * WEEK_DAYS), rest)).alias("usual_rest"),
     )
     asked = _calendar(stored.sparkSession, first_day, last_day).join(days, "dt", "left")
-    filled = asked.fillna({"morning_dau": 0, "ratio": DEFAULT_DAY_TO_MORNING})
-    projected = F.col("morning_dau") * F.col("ratio")
-    return filled.select("dt", "morning_dau", projected.alias("projected_dau"))
+    filled = asked.fillna({"morning_dau": 0, "ratio": DEFAULT_REST_TO_MORNING})
+
+    morning = F.col("morning_dau")
+    by_ratio, trust = morning * F.col("ratio"), morning / (morning + EVENLY_TRUSTED_MORNING)
+    expected_rest = trust * by_ratio + (1 - trust) * F.coalesce("usual_rest", by_ratio)
+    return filled.select("dt", "morning_dau", (morning + expected_rest).alias("projected_dau"))
 
 
 def _calendar(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:

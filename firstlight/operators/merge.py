@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from firstlight.operators.ordered import Combine
 from firstlight.operators.picks import last_per_key
-from firstlight.plans.shaping import cached
+from firstlight.plans.shaping import CONTROL_ROW_BYTES, broadcast_within_limit, cached
 from firstlight.sources.datasets import small_frame
 from firstlight.sources.table import Table, in_batch
 
@@ -83,19 +83,19 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
     """
     table.recover()
     key = table.partition_by
-    plan = [
+    counts = [
         (value, files, math.ceil(size / target_file_bytes))
         for value, files, size in data_files(table).collect()
     ]
-    fragmented = {value: wanted for value, files, wanted in plan if files > wanted}
+    plan = small_frame(table.spark, counts, f"{key} STRING, files_before BIGINT, wanted BIGINT")
+    fragmented = {value: wanted for value, files, wanted in counts if files > wanted}
 
     def deal_to_files(rows: DataFrame) -> DataFrame:
-        wanted = F.create_map(*(F.lit(item) for pair in fragmented.items() for item in pair))
-        file_no = F.pmod(F.xxhash64(*rows.columns), wanted[F.col(key).cast("string")])
-        return rows.repartition(sum(fragmented.values()), key, file_no)
+        planned = rows.join(broadcast_within_limit(plan, len(counts) * CONTROL_ROW_BYTES), key)
+        file_no = F.pmod(F.xxhash64(*rows.columns), "wanted")
+        return planned.repartition(sum(fragmented.values()), key, file_no).select(*rows.columns)
 
     if fragmented:
         table.rewrite(table.read(fragmented), layout=deal_to_files)
-    before = small_frame(table.spark, plan, f"{key} STRING, files_before BIGINT, wanted BIGINT")
     after = data_files(table).withColumnRenamed("files", "files_after")
-    return before.join(after, key).select(key, "files_before", "files_after")
+    return plan.join(after, key).select(key, "files_before", "files_after")

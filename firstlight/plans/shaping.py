@@ -8,11 +8,15 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from firstlight.plans.settings import fallback_settings
 from firstlight.sources import folders
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 32
-MIN_SPLIT_BYTES = 4 * 2**20
+# A row of a few days and numbers.
+CONTROL_ROW_BYTES = 96
+# Spark gives a scan task at least twice this much, so with less per core half of them idle.
+MIN_BYTES_PER_CORE = 2 * 2**20
 
 
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -80,7 +84,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     if len(files) >= cores:
         return scan
     size = sum(folders.size_in_bytes(spark, unquote(file)) for file in files)
-    return scan.repartition(cores, key) if size < cores * MIN_SPLIT_BYTES // 2 else scan
+    return scan.repartition(cores, key) if size < cores * MIN_BYTES_PER_CORE else scan
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -95,7 +99,10 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    # By default a cache keeps all shuffle partitions, so a small batch would run in many tasks.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with fallback_settings(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         yield rows
     finally:

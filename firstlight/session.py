@@ -10,7 +10,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording Python call sites slows down the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A batch of the daily-active job has more generated classes than the default cache holds.

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1024)
 def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects. Batches ask for the same ones again and again."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 

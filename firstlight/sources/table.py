@@ -27,6 +27,16 @@ def one_file(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1)
 
 
+def unshuffled(rows: DataFrame) -> DataFrame:
+    """The layout for rows that an earlier shuffle has already spread evenly."""
+    return rows
+
+
+def even_files(rows: DataFrame) -> DataFrame:
+    """The layout for rows that all go to one partition."""
+    return rows.hint("rebalance")
+
+
 def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
     """A partition value for a table without a day. A table's number of buckets must not change."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
@@ -165,7 +175,7 @@ class BatchOutput:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.table = Table(spark, path, f"{schema}, batch_no BIGINT", "batch_no")
 
-    def write(self, rows: DataFrame, batch_no: int, layout: Layout | None = None) -> None:
+    def write(self, rows: DataFrame, batch_no: int, layout: Layout = even_files) -> None:
         self.table.overwrite(in_batch(rows, batch_no), layout)
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from firstlight.dau.rows import DEVICE_DAY
 from firstlight.functions.times import DAY_MS, floor_to
 from firstlight.logs.parse import START_TOPIC
 from firstlight.operators.picks import first_per_key
-from firstlight.plans.shaping import broadcast_within_limit, cached
+from firstlight.plans.shaping import CONTROL_ROW_BYTES, broadcast_within_limit, cached
 from firstlight.sources.table import BatchOutput, one_file
 from firstlight.streaming.feeds import parsing
 from firstlight.streaming.runner import DEFAULT_INTERVAL
@@ -26,7 +26,6 @@ EMITTED = (
 )
 # The first and the last arrival in each set of each day, in epoch microseconds.
 CLOCK = "dt STRING, set_no BIGINT, first_us BIGINT, last_us BIGINT"
-CLOCK_BYTES = 96
 
 
 class ExpiringDedup:
@@ -53,7 +52,7 @@ class ExpiringDedup:
         clocks = self._clocks.read([batch.number])
         is_live = self._liveness(batch.number)
 
-        sets = broadcast_within_limit(clocks, len(is_live) * CLOCK_BYTES)
+        sets = broadcast_within_limit(clocks, len(is_live) * CONTROL_ROW_BYTES)
         in_set = F.unix_micros("appended_at").between(F.col("first_us"), F.col("last_us"))
         placed = startups.join(sets, "dt").where(in_set)
         named = placed.select(_day_set(), "set_no", *DEVICE_DAY, *RECORD_ORDER, "ts")

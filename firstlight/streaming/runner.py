@@ -5,16 +5,17 @@ what has arrived and ends, which suits scheduled runs and backfills. Either way
 its checkpoint when it is started again.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from firstlight.plans.settings import fallback_settings
+
 DEFAULT_INTERVAL_MS = 5_000
 DEFAULT_INTERVAL = f"{DEFAULT_INTERVAL_MS // 1000} seconds"
 
-# Used unless the session makes its own choice.
+# A query copies these as it starts, unless the session makes its own choice.
 STATE_SETTINGS = {
     # State for billions of devices belongs on disk, not on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -62,7 +63,7 @@ def start_writer(
     if spark.sparkContext.master.startswith("local"):
         # On one machine, opening Spark's default of 200 state stores takes longer than a batch.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _fallback_settings(spark, settings):
+    with fallback_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -75,16 +76,3 @@ def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
     finally:
         for query in waiting:
             query.stop()
-
-
-@contextmanager
-def _fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need not stay set."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions.times import day_of
 from firstlight.operators.picks import last_per_key
-from firstlight.plans.shaping import ROW_OVERHEAD_BYTES, broadcast_within_limit, cached
+from firstlight.plans.shaping import cached
 from firstlight.sources.datasets import COMMIT, small_frame
 from firstlight.sources.table import Table, one_file
 from firstlight.streaming.runner import start_batches
@@ -113,14 +113,15 @@ class Consumer:
 
         def handle(fetched: DataFrame, _: int) -> None:
             began = time.monotonic()
-            with cached(prepare(self._unread(fetched)).distinct()) as rows:
+            with cached(self._unread(fetched).distinct()) as rows:
                 batch = Batch(self._last_commit + 1, rows, _partition_ends(rows), began)
                 if batch.size:
                     write(batch)
                     self.commit(batch)
                     after_commit(batch)
 
-        subscribed = records.where(F.col("topic") == self.topic)
+        # What was read before this start is skipped at the source, without being prepared.
+        subscribed = prepare(self._unread(records.where(F.col("topic") == self.topic)))
         return start_batches(subscribed, handle, self._checkpoint, interval)
 
     def commit(self, batch: Batch) -> None:
@@ -140,11 +141,9 @@ class Consumer:
     def _unread(self, records: DataFrame) -> DataFrame:
         if not self.positions:
             return records
-        schema = "partition_id BIGINT, position BIGINT"
-        positions = small_frame(records.sparkSession, self.positions.items(), schema)
-        lookup = broadcast_within_limit(positions, len(self.positions) * 2 * ROW_OVERHEAD_BYTES)
-        positioned = records.join(lookup, "partition_id", "left")
-        return positioned.where("position IS NULL OR record_offset >= position").drop("position")
+        entries = ", ".join(f"{key}L, {offset}L" for key, offset in self.positions.items())
+        position = F.expr(f"try_element_at(map({entries}), partition_id)")
+        return records.where(F.coalesce(F.col("record_offset") >= position, F.lit(True)))
 
 
 def _partition_ends(rows: DataFrame) -> list[Row]:

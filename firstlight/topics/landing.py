@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions.times import day_of
-from firstlight.sources.table import Table, in_batch
+from firstlight.sources.table import Table, in_batch, unshuffled
 from firstlight.streaming.runner import DEFAULT_INTERVAL
 from firstlight.topics.consumer import Batch, Consumer
 
@@ -36,5 +36,5 @@ class TopicLanding:
             stored = self.table.read(self.table.partitions_of(rows))
             earlier_try = stored.where(F.col("batch_no") == batch.number)
             rows = rows.join(earlier_try, ["partition_id", "record_offset"], "left_anti")
-        self.table.append(rows)
+        self.table.append(rows, unshuffled)
         self._may_be_replay = False

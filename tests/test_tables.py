@@ -12,7 +12,7 @@ from firstlight.logs.archive import read_text_archive, write_text_archive
 from firstlight.logs.parse import startups
 from firstlight.operators.merge import UpsertReport, compact
 from firstlight.sources.datasets import SCHEMAS, small_frame
-from firstlight.sources.table import Table
+from firstlight.sources.table import Table, unshuffled
 from tests.helpers import (
     assert_matches_sql,
     data_files,
@@ -133,7 +133,7 @@ def test_compaction_keeps_where_rows_came_from(spark, table):
 def test_compaction_keeps_a_large_day_in_several_files(spark, tmp_path):
     table = Table(spark, str(tmp_path), "day STRING, id BIGINT", "day")
     rows = spark.range(0, 40_000, numPartitions=20).withColumn("day", F.lit(MONDAY))
-    table.append(rows, layout=lambda as_they_are: as_they_are)
+    table.append(rows, unshuffled)
     size = sum(file.stat().st_size for file in data_files(tmp_path))
 
     [(_, before, after)] = tuples(compact(table, target_file_bytes=size // 5))
