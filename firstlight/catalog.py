@@ -1,4 +1,4 @@
-"""The named queries: the public functions of each package's `queries` module."""
+"""Queries and streaming jobs by name, for the command line."""
 
 import inspect
 from collections.abc import Callable
@@ -6,6 +6,22 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firstlight.streaming import behavior, dashboards, dedup, expiry, health
+
+# Each is built from a session, an output folder and a progress folder.
+STREAMING_JOBS = {
+    "dedup": dedup.StateDedup,
+    "timely-dedup": dedup.TimelyDedup,
+    "expiring-dedup": expiry.ExpiringDedup,
+    "event-days": dedup.EventDayStore,
+    "metrics": health.SlotMetrics,
+    "hourly": dashboards.HourlyDashboard,
+    "windows": dashboards.ActiveWindows,
+    "estimates": dashboards.ChannelEstimates,
+    "sessions": behavior.Sessions,
+    "followups": behavior.StartupFollowups,
+}
+
 PACKAGES = (
     "logs",
     "topics",
@@ -25,6 +41,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
+    """The public functions of each package's `queries` module."""
     modules = (import_module(f"firstlight.{package}.queries") for package in PACKAGES)
     return {
         name: function

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.catalog import all_queries
+from firstlight.catalog import STREAMING_JOBS, all_queries
 from firstlight.dau import upkeep
 from firstlight.dau.rows import dau_table
 from firstlight.functions import payloads
@@ -20,21 +20,36 @@ from firstlight.reports.answers import hourly_report, total_report
 from firstlight.search import single
 from firstlight.session import build_session
 from firstlight.sources import kafka
-from firstlight.sources.datasets import RECORD, REQUEST, SCHEMAS, stream_folder
+from firstlight.sources.datasets import (
+    REQUEST,
+    SCHEMAS,
+    stream_folder,
+    stream_log_lines,
+    stream_records,
+)
 from firstlight.streaming.chain import LogsToReports
 from firstlight.streaming.dau_job import DauJob, DauLocations
 from firstlight.streaming.runner import DEFAULT_INTERVAL, await_all
+from firstlight.topics import records
 from firstlight.topics.positions import DAU_GROUP
 
 Options = argparse.Namespace
 
+LINES_HELP = "the inbox holds text files with one log per line, not Parquet files of requests"
+
 
 def collect(spark: SparkSession, options: Options) -> None:
     """Archive landed requests and route them to the two topics."""
     collector = Collector(
         spark, options.output, options.progress, options.zone, options.kafka_servers
     )
-    await_all(collector.watch(options.inbox, options.interval))
+    await_all(collector.start(_requests(spark, options), options.interval))
+
+
+def publish(spark: SparkSession, options: Options) -> None:
+    """Append requests to the two topics as files of records with offsets."""
+    requests = spark.read.schema(REQUEST).parquet(options.requests)
+    records.publish(requests, options.output, options.partitions)
 
 
 def dau(spark: SparkSession, options: Options) -> None:
@@ -43,19 +58,25 @@ def dau(spark: SparkSession, options: Options) -> None:
     locations = replace(locations, table=options.table or locations.table)
     job = DauJob(spark, locations, options.topic, options.group, options.zone)
     if options.inbox:
-        records = stream_folder(spark, options.inbox, RECORD)
+        topic = stream_records(spark, options.inbox)
     else:
         source = kafka.source_options(
             options.kafka_servers, options.topic, job.consumer.positions, options.partitions
         )
-        records = kafka.stream_topic(spark, source)
-    await_all(job.start(records, options.interval))
+        topic = kafka.stream_topic(spark, source)
+    await_all(job.start(topic, options.interval))
 
 
 def chain(spark: SparkSession, options: Options) -> None:
     """Run the collector and the daily-active stage together."""
     stages = LogsToReports(spark, options.output, options.progress, options.zone)
-    await_all(stages.start(stream_folder(spark, options.inbox, REQUEST), options.interval))
+    await_all(stages.start(_requests(spark, options), options.interval))
+
+
+def stream(spark: SparkSession, options: Options) -> None:
+    """Run one of the other streaming jobs over landed topic records."""
+    job = STREAMING_JOBS[options.job](spark, options.output, options.progress)
+    await_all(job.start(stream_records(spark, options.inbox), options.interval))
 
 
 def total(spark: SparkSession, options: Options) -> None:
@@ -128,6 +149,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(collect, "--inbox", "--output", "--progress", streams=True)
     sub.add_argument("--kafka-servers", help="also publish both topics to these brokers")
+    sub.add_argument("--lines", action="store_true", help=LINES_HELP)
+
+    sub = command(publish, "--requests", "--output")
+    sub.add_argument("--partitions", type=int, default=records.DEFAULT_PARTITIONS)
 
     sub = command(dau, "--folder", streams=True)
     source = sub.add_mutually_exclusive_group(required=True)
@@ -138,7 +163,11 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--topic", default=START_TOPIC)
     sub.add_argument("--group", default=DAU_GROUP)
 
-    command(chain, "--inbox", "--output", "--progress", streams=True)
+    sub = command(chain, "--inbox", "--output", "--progress", streams=True)
+    sub.add_argument("--lines", action="store_true", help=LINES_HELP)
+
+    sub = command(stream, "--inbox", "--output", "--progress", streams=True)
+    sub.add_argument("job", choices=list(STREAMING_JOBS))
 
     sub = command(total, "--table")
     sub.add_argument("dates", nargs="+")
@@ -176,6 +205,12 @@ def _add_pace(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _requests(spark: SparkSession, options: Options) -> DataFrame:
+    if options.lines:
+        return stream_log_lines(spark, options.inbox)
+    return stream_folder(spark, options.inbox, REQUEST)
+
+
 def _print_payloads(answers: DataFrame) -> None:
     for answer in answers.orderBy("report_id").collect():
         print(answer.payload or answer.status)

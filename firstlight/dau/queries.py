@@ -82,6 +82,14 @@ def dau_backfill(
     return table.read().drop(*rows.ORIGIN)
 
 
+def dau_reconcile(
+    spark: SparkSession, data_dir: str, first_day: str = "2024-03-01", last_day: str = "2024-03-03"
+) -> DataFrame:
+    """The device-days that a backfill of the range would add, drop or alter."""
+    stored, requests = read_stored(spark, data_dir), read_requests(spark, data_dir)
+    return upkeep.reconcile(stored, requests, first_day, last_day)
+
+
 def dau_refile_by_event_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table refiled by event day, without its doubled devices."""
     path = scratch_folder(spark, "refiled")

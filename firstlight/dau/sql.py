@@ -69,6 +69,22 @@ AFTER_BACKFILL = f"""
     SELECT * FROM ({FIRST_SEEN}) WHERE dt BETWEEN '2024-03-01' AND '2024-03-03'
 """
 
+BACKFILL_CHANGES = f"""
+    WITH old AS (
+        SELECT *, count(*) OVER (PARTITION BY dt, mid) AS copies FROM dau_store
+        QUALIFY row_number() OVER (PARTITION BY dt, mid ORDER BY index_day) = 1
+    )
+    SELECT dt, mid,
+        CASE WHEN o.ts IS NULL THEN 'added' WHEN n.ts IS NULL THEN 'dropped'
+            WHEN copies > 1 THEN 'deduplicated' ELSE 'altered' END AS change,
+        o.index_day AS old_index_day, n.index_day AS new_index_day
+    FROM old o FULL JOIN ({FIRST_SEEN}) n USING (dt, mid)
+    WHERE dt BETWEEN '2024-03-01' AND '2024-03-03' AND (
+        copies > 1 OR (o.index_day, o.uid, o.ar, o.ch, o.vc, o.ts)
+            IS DISTINCT FROM (n.index_day, n.uid, n.ar, n.ch, n.vc, n.ts)
+    )
+"""
+
 REFILED = """
     SELECT doc_id, mid, uid, ar, ch, vc, dt, hr, ts, index_day AS first_index_day,
         count(*) OVER (PARTITION BY dt, mid) AS copies

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.dau.rows import DETAILS, DEVICE_DAY, device_days, first_arrivals, not_stored
@@ -37,10 +37,8 @@ def backfill(
     Late rows of those days lie under other index days. Just the index days that lose or gain a
     row are rewritten.
     """
-    if parse_day(first_day) > parse_day(last_day):
-        raise ValueError(f"the range {first_day} to {last_day} ends before it begins")
+    in_range = _event_days(first_day, last_day)
     table.recover()
-    in_range = F.col("dt").between(first_day, last_day)
     rebuilt = stage(first_arrivals(startups(requests, zone).where(in_range), zone=zone))
     losing = table.partitions_of(table.read().where(in_range))
     gaining = table.partitions_of(rebuilt)
@@ -51,6 +49,36 @@ def backfill(
     table.rewrite(kept.unionByName(rebuilt, allowMissingColumns=True), emptied)
 
 
+def reconcile(
+    stored: DataFrame, requests: DataFrame, first_day: str, last_day: str, zone: str = UTC
+) -> DataFrame:
+    """What a backfill of the range would do to each device-day that it affects, without doing it.
+
+    `change` is `added`, `dropped`, `deduplicated` or `altered`. Many dropped rows mean that the raw
+    logs do not cover the range, and that the backfill should not run.
+    """
+    in_range = _event_days(first_day, last_day)
+    content = F.struct("index_day", *DETAILS, "ts")
+    before = stored.where(in_range).groupBy(*DEVICE_DAY).agg(
+        F.min(content).alias("old"), F.count("*").alias("copies")
+    )
+    rebuilt = first_arrivals(startups(requests, zone).where(in_range), zone=zone)
+    after = rebuilt.select(*DEVICE_DAY, content.alias("new"))
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "dropped")
+        .when(F.col("copies") > 1, "deduplicated")
+        .when(F.col("old") != F.col("new"), "altered")
+    )
+    compared = before.join(after, DEVICE_DAY, "full").select(
+        *DEVICE_DAY,
+        change.alias("change"),
+        F.col("old.index_day").alias("old_index_day"),
+        F.col("new.index_day").alias("new_index_day"),
+    )
+    return compared.dropna(subset="change")
+
+
 def refile_by_event_day(spark: SparkSession, stored: DataFrame, path: str) -> Table:
     """Write a copy of the table that is laid out by event day and has each device-day once."""
     table = Table(spark, path, REFILED_ROW, "dt", ("mid",))
@@ -69,3 +97,9 @@ def lost_writes(consumed: DataFrame, stored: DataFrame) -> DataFrame:
     first = first_per_key(records, DEVICE_DAY, RECORD_ORDER, record_count=F.count("*"))
     read = stage(first.select(*DEVICE_DAY, "record_count", "partition_id", "record_offset"))
     return not_stored(read, stored)
+
+
+def _event_days(first_day: str, last_day: str) -> Column:
+    if parse_day(first_day) > parse_day(last_day):
+        raise ValueError(f"the range {first_day} to {last_day} ends before it begins")
+    return F.col("dt").between(first_day, last_day)

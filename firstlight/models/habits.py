@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.dau.rows import device_days
-from firstlight.plans.shaping import measure
+from firstlight.plans.shaping import measure, stage
 
 SEGMENTS = 4
 MIN_ACTIVE_DAYS = 5
@@ -25,14 +25,23 @@ def day_part_profiles(stored: DataFrame, min_days: int = MIN_ACTIVE_DAYS) -> Dat
 
 
 def habit_segments(stored: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Cluster the profiles with k-means. Segments are numbered from early risers to night owls."""
-    profiles = measure(day_part_profiles(stored))
-    if not profiles.count:
-        return profiles.rows.select("mid", "active_days", F.lit(0).alias("segment"))
-    points = profiles.rows.withColumn("features", array_to_vector(F.col("shares")))
-    fits = (KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(points) for seed in SEEDS)
+    """Cluster the profiles with k-means. Segments are numbered from early risers to night owls.
+
+    Devices with equal profiles become one weighted point, which makes the many passes cheaper.
+    """
+    features = array_to_vector(F.col("shares"))
+    profiles = stage(day_part_profiles(stored))
+    distinct = measure(profiles.groupBy("shares").count())
+    if distinct.count < 2:
+        return profiles.select("mid", "active_days", F.lit(0).alias("segment"))
+
+    points = distinct.rows.withColumn("features", features)
+    learner = KMeans(k=min(segments, distinct.count), weightCol="count", maxIter=50, tol=1e-3)
+    fits = (learner.setSeed(seed).fit(points) for seed in SEEDS)
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
+
     mean_parts = [center @ range(DAY_PARTS) for center in model.clusterCenters()]
     earliest_first = sorted(range(len(mean_parts)), key=mean_parts.__getitem__)
     segment = F.array_position(F.lit(earliest_first), F.col("prediction")).cast("int") - 1
-    return model.transform(points).select("mid", "active_days", segment.alias("segment"))
+    assigned = model.transform(profiles.withColumn("features", features))
+    return assigned.select("mid", "active_days", segment.alias("segment"))

@@ -13,8 +13,8 @@ from firstlight.sources.datasets import small_frame
 
 FACTORS = ["md", "vc", "entry"]
 HASHED_FEATURES = 2**14
-# Before any launch was timed, expect one second. This weighs a hundredth of a real launch.
-PRIOR = (math.log(1000), 0.01)
+# What to expect before any launch was timed.
+DEFAULT_LOADING_MS = 1_000
 
 
 def timed_launches(requests: DataFrame) -> DataFrame:
@@ -35,8 +35,10 @@ def train(launches: DataFrame, model_path: str) -> None:
         F.log(F.percentile_approx("loading_time", 0.5, 1000)).alias("label"),
         F.count("*").alias("launches"),
     )
-    prior = small_frame(launches.sparkSession, [PRIOR], "label DOUBLE, launches DOUBLE")
-    examples = stage(typical.unionByName(prior, allowMissingColumns=True))
+    examples = stage(typical)
+    if examples.isEmpty():
+        guess = (None, None, None, math.log(DEFAULT_LOADING_MS), 1)
+        examples = small_frame(launches.sparkSession, [guess], examples.schema.toDDL())
     learner = LinearRegression(weightCol="launches", regParam=0.01, solver="l-bfgs", tol=1e-4)
     learner.fit(_with_features(examples)).save(model_path)
 

@@ -6,7 +6,7 @@ No node's neighbors are ever listed or paired, so a hub with a third of all link
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.plans.shaping import Measured, broadcast_if_small, measure
@@ -66,12 +66,15 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
 
     Looking two steps ahead collapses a whole star at once, whatever the hash of its center.
     """
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("id"))
+
     arcs = edges.toDF("node", "neighbor").unionByName(edges.toDF("neighbor", "node"))
-    ranked = F.struct(F.xxhash64(F.lit(seed), "neighbor").alias("rank"), F.col("neighbor"))
-    best = arcs.groupBy("node").agg(F.min(ranked).alias("best"))
-    onward = best.toDF("neighbor", "next_best")
-    two_steps = best.withColumn("neighbor", F.col("best.neighbor")).join(onward, "neighbor")
-    return two_steps.select("node", F.least("best", "next_best")["neighbor"].alias("parent"))
+    best = measure(arcs.groupBy("node").agg(F.min(ranked("neighbor"))["id"].alias("best")))
+    two_steps = best.rows.join(best.for_join().toDF("best", "next_best"), "best")
+    parent = F.least(ranked("best"), ranked("next_best"))["id"]
+    return two_steps.select("node", parent.alias("parent"))
 
 
 def _renamed(edges: DataFrame, parents: DataFrame) -> DataFrame:

@@ -25,9 +25,7 @@ def sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
     The result is staged because the blocks' bounds come from a sample: a second evaluation
     could cut elsewhere.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = {"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-    return stage(ordered.withColumns(places))
+    return _staged_blocks(rows.repartitionByRange(*order), order)
 
 
 def rows_before(keys: Sequence[str], size: str) -> Column:
@@ -37,7 +35,16 @@ def rows_before(keys: Sequence[str], size: str) -> Column:
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each non-null key's rows from 1 along a unique `order`, in one shuffle."""
-    blocks = sorted_blocks(rows, [*keys, *order])
+    return number_ranges(rows.repartitionByRange(*keys, *order), keys, order, name)
+
+
+def number_ranges(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """`number_rows` for rows that are already partitioned by ranges of the order.
+
+    Finding the ranges evaluates their input a second time, so costly row-wise work is best done
+    between the partitioning and this.
+    """
+    blocks = _staged_blocks(rows, [*keys, *order])
     sizes = blocks.groupBy(*keys, "block").agg(
         F.count("*").alias("size"), F.min("place").alias("first_place")
     )
@@ -113,3 +120,8 @@ def trailing_totals(points: DataFrame, keys: Sequence[str], span: int) -> DataFr
         .where("is_point")
         .select(*keys, "time", "total", F.when(F.col("total") > 0, F.col("latest")).alias("latest"))
     )
+
+
+def _staged_blocks(ranges: DataFrame, order: Order) -> DataFrame:
+    places = {"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    return stage(ranges.sortWithinPartitions(*order).withColumns(places))

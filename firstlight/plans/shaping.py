@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,8 +14,6 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 32
 # A row of a few days and numbers.
 CONTROL_ROW_BYTES = 96
-# Spark gives a scan task at least twice this much, so with less per core half of them idle.
-MIN_BYTES_PER_CORE = 2 * 2**20
 
 
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -76,17 +73,6 @@ def broadcast_if_small(rows: DataFrame, at_most_bytes: int | None = None) -> Dat
     return measure(rows).for_join()
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal out a file scan that is too small for Spark to split, so that all cores parse it."""
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if len(files) >= cores:
-        return scan
-    size = sum(folders.size_in_bytes(spark, unquote(file)) for file in files)
-    return scan.repartition(cores, key) if size < cores * MIN_BYTES_PER_CORE else scan
-
-
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters use its result.
 

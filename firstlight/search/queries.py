@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstlight.plans.shaping import spread
 from firstlight.search import saved, single
-from firstlight.sources.datasets import read_table
+from firstlight.sources.datasets import read_table, spread
 
 SAMPLE_TEXT = "red red00"
 SAMPLE_ACTOR = "Ilvoq Darreth"

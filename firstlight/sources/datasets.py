@@ -4,13 +4,14 @@ A data folder holds each table as `NAME.parquet`, which is one file or a folder
 """
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firstlight.plans.shaping import spread
 from firstlight.sources import folders
 
 REQUEST = "request_id BIGINT, received_at TIMESTAMP, client_ip STRING, body STRING"
@@ -40,11 +41,25 @@ SCHEMAS = {
     "doc_puts": "put_id BIGINT, index_name STRING, doc_id STRING, ip STRING, http_method STRING",
 }
 
+# Spark gives a scan task at least twice this much, so with less per core half of them idle.
+MIN_BYTES_PER_CORE = 2 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out a file scan that is too small for Spark to split, so that all cores parse it."""
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = scan.inputFiles()
+    if len(files) >= cores:
+        return scan
+    size = sum(folders.size_in_bytes(spark, unquote(file)) for file in files)
+    return scan.repartition(cores, key) if size < cores * MIN_BYTES_PER_CORE else scan
+
+
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collector's requests, spread over enough tasks for parsing."""
     return spread(read_table(spark, data_dir, "app_logs"), "request_id")
@@ -67,6 +82,29 @@ def stream_folder(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.readStream.schema(schema).parquet(path)
 
 
+def stream_records(spark: SparkSession, path: str) -> DataFrame:
+    """Stream landed topic records, which may lie in folders by topic and partition."""
+    record = StructType.fromDDL(RECORD)
+    # Spark lists the columns that come from folder names last, and a stream's order is fixed.
+    folders_last = StructType(record.fields[2:] + record.fields[:2])
+    return stream_folder(spark, path, folders_last).select(*record.names)
+
+
+def stream_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Stream landed text files as requests, one per line.
+
+    A line counts as received when its file was written. Its id is a hash of the file's name and
+    the line, so a line that one file holds twice gives two requests with the same id.
+    """
+    folders.make_folder(spark, path)
+    return spark.readStream.text(path).select(
+        F.xxhash64("_metadata.file_path", "value").alias("request_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.lit(None).cast("string").alias("client_ip"),
+        F.col("value").alias("body"),
+    )
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few control rows as a DataFrame. Going through Arrow starts no Python workers."""
     struct = StructType.fromDDL(schema)

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from firstlight.dau.rows import DAU_FIELDS, DEVICE_DAY, dau_table, first_arrivals
 from firstlight.logs.parse import defect, parse_logs
@@ -20,15 +19,15 @@ class Feed:
 
     text: str
     arrival: str
-    ids: str
+    ids: tuple[str, ...]
 
     @property
     def order(self) -> list[str]:
-        return [self.arrival, *StructType.fromDDL(self.ids).names]
+        return [self.arrival, *self.ids]
 
 
-TOPIC_RECORDS = Feed("payload", "appended_at", "partition_id BIGINT, record_offset BIGINT")
-COLLECTED_REQUESTS = Feed("body", "received_at", "request_id BIGINT")
+TOPIC_RECORDS = Feed("payload", "appended_at", ("partition_id", "record_offset"))
+COLLECTED_REQUESTS = Feed("body", "received_at", ("request_id",))
 
 
 @dataclass(frozen=True)
@@ -53,7 +52,8 @@ class DauWriter:
     ):
         self.feed, self.zone = feed, zone
         self.table = dau_table(spark, table)
-        rejected = f"{feed.arrival} TIMESTAMP, {feed.ids}, reason STRING, {feed.text} STRING"
+        ids = ", ".join(f"{name} BIGINT" for name in feed.ids)
+        rejected = f"{feed.arrival} TIMESTAMP, {ids}, reason STRING, {feed.text} STRING"
         self.quarantine = BatchOutput(spark, quarantine, rejected)
         self._seen = SeenDevices(spark, seen)
         self._may_be_replay = True

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firstlight.plans.shaping import spread
-from firstlight.sources.datasets import stream_folder
+from firstlight.sources.datasets import spread, stream_folder
 from firstlight.sources.folders import scratch_folder
 from firstlight.streaming.runner import await_all
 

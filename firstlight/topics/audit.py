@@ -1,13 +1,14 @@
-"""Audits of topics and their consumers: batch ranges, lost offsets, lag and rewinds.
+"""Audits of topics and their consumers: batch ranges, lost offsets, routing, lag and rewinds.
 
-They read no payloads. A partition can hold billions of records, so none of them sorts a whole
+Only `misroutes` reads payloads. A partition can hold billions of records, so no audit sorts a whole
 partition in one task or pairs commits with records: they run along blocks of offsets.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.functions.times import floor_to
+from firstlight.functions.times import day_of, floor_to
+from firstlight.logs.parse import route, with_log
 from firstlight.operators.ordered import running, sorted_blocks
 from firstlight.plans.shaping import broadcast_if_small, stage
 from firstlight.streaming.runner import DEFAULT_INTERVAL_MS
@@ -40,6 +41,16 @@ def gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def misroutes(records: DataFrame) -> DataFrame:
+    """The records that the collector would not have put on their topic, with the `route` it would.
+
+    The daily-active job trusts its topic: it counts a stray event, and never sees a stray start-up.
+    """
+    routed = with_log(records, "payload").withColumn("route", route())
+    strays = routed.where(F.col("route") != F.col("topic"))
+    return strays.select(*RECORD_ID, day_of("appended_at").alias("ingest_date"), "route").distinct()
+
+
 def backlogs(records: DataFrame, places: DataFrame) -> DataFrame:
     """What lies at or above each distinct `(topic, partition_id, next_offset)` of `places`.
 

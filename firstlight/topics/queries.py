@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.logs.parse import EVENT_TOPIC, START_TOPIC
-from firstlight.sources.datasets import read_requests, read_table
+from firstlight.sources.datasets import read_requests, read_table, spread
 from firstlight.sources.folders import scratch_folder
 from firstlight.streaming.replay import record_loads, replay
 from firstlight.topics import audit
@@ -58,6 +58,11 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.gaps(read_table(spark, data_dir, "topic_records"))
 
 
+def topic_misroutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that sit on the wrong topic, or belong on none."""
+    return audit.misroutes(spread(read_table(spark, data_dir, "topic_records"), "record_offset"))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind in each partition."""
     return audit.consumer_lag(*_records_and_commits(spark, data_dir))

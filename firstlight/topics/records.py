@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from firstlight.functions.times import floor_to
 from firstlight.logs.parse import REQUEST_ORDER, is_object, route, with_log
-from firstlight.operators.ordered import number_rows
-from firstlight.plans.shaping import broadcast_if_small, stage
+from firstlight.operators.ordered import number_ranges
+from firstlight.plans.shaping import broadcast_if_small
 from firstlight.sources import folders
 from firstlight.sources.datasets import RECORD, read_table
 from firstlight.streaming.runner import DEFAULT_INTERVAL_MS
@@ -35,14 +35,14 @@ def publish(requests: DataFrame, path: str, partitions: int = DEFAULT_PARTITIONS
     filling one. Offsets follow the order of arrival and go on where each partition ended.
     """
     spark = requests.sparkSession
-    logs = with_log(requests, "body").where(is_object())
+    logs = with_log(requests.repartitionByRange(*REQUEST_ORDER), "body").where(is_object())
     placed = logs.select(
         *REQUEST_ORDER,
         route().alias("topic"),
         F.pmod(F.xxhash64("request_id"), F.lit(partitions)).alias("partition_id"),
         F.col("body").alias("payload"),
     )
-    numbered = number_rows(stage(placed), PARTITION, REQUEST_ORDER, "number")
+    numbered = number_ranges(placed, PARTITION, REQUEST_ORDER, "number")
     last_offset = F.lit(-1)
     if folders.children(spark, path):
         ends = read_published(spark, path).groupBy(*PARTITION)

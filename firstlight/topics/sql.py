@@ -1,6 +1,6 @@
 """What the topic queries return, stated in DuckDB SQL for the tests to compare with."""
 
-from firstlight.logs.sql import day_sql
+from firstlight.logs.sql import day_sql, parsed_sql
 
 RECORDS = f"(SELECT DISTINCT *, {day_sql('appended_at')} AS ingest_date FROM topic_records)"
 POSITIONS = """(
@@ -67,6 +67,11 @@ GAPS = f"""
     FROM {RECORDS} QUALIFY missing > 0
 """
 
+MISROUTES = f"""
+    SELECT topic, partition_id, record_offset, ingest_date, route
+    FROM {parsed_sql(RECORDS, "payload")} WHERE route <> topic
+"""
+
 CONSUMER_LAG = f"""
     WITH records AS {RECORDS}, positions AS {POSITIONS}, places AS (
         SELECT group_id, topic, partition_id FROM positions

@@ -9,7 +9,7 @@ from firstlight.functions.text import fingerprint
 from firstlight.functions.times import floor_to
 from firstlight.logs.parse import is_startup, launch_entry, launch_number, startups, usable_logs
 from firstlight.operators.ordered import running, sorted_blocks
-from firstlight.plans.shaping import stage
+from firstlight.plans.shaping import broadcast_if_small, stage
 
 PERCENTILES = (50, 95, 99)
 VALUES_PER_BLOCK = 2**16
@@ -56,7 +56,7 @@ def loading_percentiles(requests: DataFrame, percentiles: Sequence[int] = PERCEN
         reached = F.col("launches") * 100 >= F.col("size") * percent
         return F.min(F.when(reached, loading_time)).alias(f"p{percent}_ms")
 
-    return ranked.join(sizes, "group").groupBy("group.vc", "group.md").agg(
+    return ranked.join(broadcast_if_small(sizes), "group").groupBy("group.vc", "group.md").agg(
         F.max("size").alias("launches"),
         *map(percentile, percentiles),
         F.max(loading_time).alias("max_ms"),

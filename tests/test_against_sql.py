@@ -39,6 +39,7 @@ STATEMENTS = {
     topics.topic_source_from_offsets: topics_sql.UNREAD_RECORDS,
     topics.offset_ranges: topics_sql.BATCH_RANGES,
     topics.offset_gaps: topics_sql.GAPS,
+    topics.topic_misroutes: topics_sql.MISROUTES,
     topics.consumer_lag: topics_sql.CONSUMER_LAG,
     topics.offset_rewinds: topics_sql.REWINDS,
     dau.dau_project: dau_sql.FLAT_STARTUPS,
@@ -51,6 +52,7 @@ STATEMENTS = {
     dau.day_scan: dau_sql.ONE_DAY,
     dau.keyed_bulk_upsert: dau_sql.AFTER_BULK_WRITES,
     dau.dau_backfill: dau_sql.AFTER_BACKFILL,
+    dau.dau_reconcile: dau_sql.BACKFILL_CHANGES,
     dau.dau_refile_by_event_day: dau_sql.REFILED,
     dau.dau_lost_writes: dau_sql.LOST_WRITES,
     dau.device_profile_merge: dau_sql.DEVICE_PROFILES,

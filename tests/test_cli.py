@@ -3,7 +3,7 @@ import json
 import pytest
 
 from firstlight.cli import main
-from tests.helpers import log_text, millis, record, records, requests
+from tests.helpers import log_text, millis, record, records, requests, tuples
 
 
 @pytest.fixture
@@ -40,6 +40,21 @@ def test_the_daily_active_job_in_another_time_zone(spark, tmp_path, run):
     assert printed == ['{"yesterday":{"01":1},"today":{}}']
 
 
+def test_log_lines_are_collected_published_and_consumed(spark, tmp_path, run):
+    (tmp_path / "in").mkdir()
+    lines = [log_text("a", 5), "not a log", log_text("a", 5), log_text("b", 5, start=False)]
+    (tmp_path / "in/app.log").write_text("\n".join(lines))
+    folders = f"--output {tmp_path}/out --progress {tmp_path}/collecting"
+    run(f"collect --lines --inbox {tmp_path}/in {folders} --once")
+    run(f"publish --requests {tmp_path}/out/archive --output {tmp_path}/topics")
+    folders = f"--output {tmp_path}/days --progress {tmp_path}/storing"
+    run(f"stream event-days --inbox {tmp_path}/topics {folders} --once")
+
+    assert spark.read.parquet(f"{tmp_path}/out/archive").count() == 4
+    assert spark.read.parquet(f"{tmp_path}/topics").count() == 3
+    assert tuples(spark.read.parquet(f"{tmp_path}/days"), "doc_id") == [("1970-01-01_a",)]
+
+
 def test_search_prints_a_page(sample_dir, run):
     lines = run(f"search --films {sample_dir}/films.parquet --text red --page-from 5 --page-size 2")
     assert [json.loads(line)["hit_no"] for line in lines] == [6, 7]

@@ -4,7 +4,8 @@ import pytest
 
 from firstlight.dau.rows import dau_table
 from firstlight.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
-from firstlight.sources.datasets import COMMIT, RECORD, small_frame, stream_folder
+from firstlight.logs.collector import Collector
+from firstlight.sources.datasets import COMMIT, small_frame, stream_records
 from firstlight.sources.table import BatchOutput
 from firstlight.streaming import queries, sql
 from firstlight.streaming.behavior import Sessions, StartupFollowups
@@ -110,10 +111,11 @@ def test_dau_job_resumes_quarantines_and_recovers_from_a_crash(spark, tmp_path):
 def test_dau_job_keeps_running_on_an_interval(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     job = DauJob(spark, DauLocations.under(str(tmp_path)))
-    query = job.start(stream_folder(spark, inbox, RECORD), interval="100 milliseconds")
+    query = job.start(stream_records(spark, inbox), interval="100 milliseconds")
     try:
         for offset, mid in enumerate("aba"):
-            records(spark, record(offset, NOON, mid)).write.mode("append").parquet(inbox)
+            landing = records(spark, record(offset, NOON, mid)).write.mode("append")
+            landing.partitionBy("topic", "partition_id").parquet(inbox)
             query.processAllAvailable()
     finally:
         query.stop()
@@ -136,6 +138,17 @@ def test_landing_needs_only_its_positions_to_resume(spark, tmp_path):
     assert commits == [(40, 1, 0), (41, 5, 2)]
 
 
+def test_the_collector_continues_without_loss_or_repeats(spark, build, tmp_path):
+    inbox, bodies = str(tmp_path / "inbox"), [' {\n"start": 0 }', None, "{}"]
+    for body in bodies:
+        requests(spark, (NOON, body)).write.mode("append").parquet(inbox)
+        await_all(build(Collector).watch(inbox, interval=None))
+    collector = build(Collector)
+    assert tuples(collector.archived(), "body") == tuples(collector.routed(), "body")
+    routes = dict(zip(["app_start", "rejected", "app_event"], bodies))
+    assert tuples(collector.routed(), "route", "body") == sorted(routes.items())
+
+
 def test_the_chain_keeps_every_request_once_in_each_stage(spark, build):
     startup, event = log_text("a", NOON), log_text("a", NOON, start=False)
     bodies = [startup, None, event, log_text("", 1), startup]
