@@ -1,7 +1,5 @@
 """Building and maintaining the daily-active table, run over the tables of a data folder."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,10 +123,9 @@ def device_profile_merge(spark: SparkSession, data_dir: str, loads: int = 3) ->
     profiles = DeviceProfiles(spark, scratch_folder(spark, "profiles"))
     stored = read_stored(spark, data_dir)
     days = sorted(row.index_day for row in stored.select("index_day").distinct().collect())
-    days_per_load = max(1, math.ceil(len(days) / loads))
-    for start in range(0, len(days), days_per_load):
-        load = days[start : start + days_per_load]
-        profiles.merge(stored.where(F.col("index_day").between(load[0], load[-1])))
+    for number in range(loads):
+        if load := days[number * len(days) // loads : (number + 1) * len(days) // loads]:
+            profiles.merge(stored.where(F.col("index_day").between(load[0], load[-1])))
     return profiles.read()
 
 

@@ -32,11 +32,12 @@ def habit_segments(stored: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     features = array_to_vector(F.col("shares"))
     profiles = stage(day_part_profiles(stored))
     distinct = measure(profiles.groupBy("shares").count())
-    if distinct.count < 2:
+    if not distinct.count:
         return profiles.select("mid", "active_days", F.lit(0).alias("segment"))
 
     points = distinct.rows.withColumn("features", features)
-    learner = KMeans(k=min(segments, distinct.count), weightCol="count", maxIter=50, tol=1e-3)
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    learner = KMeans(k=segments, weightCol="count", maxIter=50, tol=1e-3, solver="row")
     fits = (learner.setSeed(seed).fit(points) for seed in SEEDS)
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
 

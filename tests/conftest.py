@@ -14,8 +14,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
-        # Tests run thousands of tiny jobs, which end before optimizing or recompiling pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Lets all the sessions and streams that tests start share their generated code.
         "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("firstlight-tests", "local[*]", settings)

@@ -1,5 +1,7 @@
 """Every query with a fixed result, compared with its statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from firstlight.dau import queries as dau
@@ -106,9 +108,30 @@ STATEMENTS = {
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The results of the selected comparisons, each from a session of its own.
+
+    Queries over small tables mostly wait for the scheduler, so several run at once.
+    """
+
+    def run(query, folder):
+        return query(spark.newSession(), folder)
+
+    selected = [
+        (item.callspec.params["query"], item.callspec.params["data_dir"])
+        for item in request.session.items
+        if getattr(item, "function", None) is test_query_matches_its_sql
+    ]
+    cases = [(query, request.getfixturevalue(f"{tables}_dir")) for query, tables in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    result = query(spark, data_dir)
+def test_query_matches_its_sql(results, data_dir, query):
+    result = results[query, data_dir].result()
     assert_matches_sql(result, STATEMENTS[query], data_dir)
     plan = plan_of(result)
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
