@@ -49,7 +49,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, key: str, bytes_per_core: int = MIN_BYTES_PER_CORE) -> DataFrame:
     """Deal out a file scan that is too small for Spark to split, so that all cores parse it."""
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -57,7 +57,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     if len(files) >= cores:
         return scan
     size = sum(folders.size_in_bytes(spark, unquote(file)) for file in files)
-    return scan.repartition(cores, key) if size < cores * MIN_BYTES_PER_CORE else scan
+    return scan.repartition(cores, key) if size < cores * bytes_per_core else scan
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from firstlight.sources.folders import scratch_folder
 from firstlight.streaming.runner import await_all
 
 DEFAULT_LOADS = 2
+# Up to here a scan has one task per core, and a load of a time-ordered table fills only some.
+SPLIT_BYTES = 128 * 2**20
 
 StartJob = Callable[[DataFrame, None], StreamingQuery | Sequence[StreamingQuery]]
 
@@ -23,7 +25,7 @@ StartJob = Callable[[DataFrame, None], StreamingQuery | Sequence[StreamingQuery]
 def request_loads(requests: DataFrame, count: int = DEFAULT_LOADS) -> list[DataFrame]:
     """Cut the collector's requests into loads of about equal size, oldest first."""
     cuts = _cuts(requests, "received_at", count)
-    return _split(spread(requests, "request_id"), "received_at", cuts)
+    return _split(spread(requests, "request_id", SPLIT_BYTES), "received_at", cuts)
 
 
 def record_loads(records: DataFrame, count: int = DEFAULT_LOADS) -> list[DataFrame]:
@@ -34,7 +36,7 @@ def record_loads(records: DataFrame, count: int = DEFAULT_LOADS) -> list[DataFra
     cuts = _cuts(records, "appended_at", count)
     if cuts and _cuts_break_offset_order(records, cuts):
         cuts = []
-    return _split(spread(records, "record_offset"), "appended_at", cuts)
+    return _split(spread(records, "record_offset", SPLIT_BYTES), "appended_at", cuts)
 
 
 def arrivals(loads: Sequence[DataFrame]) -> Iterator[DataFrame]:

@@ -16,7 +16,7 @@ DEFAULT_INTERVAL_MS = 5_000
 DEFAULT_INTERVAL = f"{DEFAULT_INTERVAL_MS // 1000} seconds"
 
 # A query copies these as it starts, unless the session makes its own choice.
-STREAM_SETTINGS = {
+STATE_SETTINGS = {
     # State for billions of devices belongs on disk, not on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,8 +24,6 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A hot device's records merge into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # A task writes to a few folders at once, rather than sorting all its texts by folder first.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
 
@@ -61,7 +59,7 @@ def start_writer(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    settings = dict(STREAM_SETTINGS)
+    settings = dict(STATE_SETTINGS)
     if spark.sparkContext.master.startswith("local"):
         # On one machine, opening Spark's default of 200 state stores takes longer than a batch.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
