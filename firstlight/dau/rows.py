@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from firstlight.functions.times import UTC, day_of, day_of_millis, hour_of_millis
 from firstlight.logs.parse import REQUEST_ORDER
 from firstlight.operators.picks import first_per_key, nulls_last
+from firstlight.sources import folders
 from firstlight.sources.datasets import DAU_ROW
 from firstlight.sources.table import Table
 
@@ -27,6 +28,16 @@ def dau_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, f"{DAU_ROW}, {origin}", "index_day", tuple(DEVICE_DAY), ORIGIN)
 
 
+def mark_revised(table: Table) -> None:
+    """Record that something other than the streaming job changes which devices the table holds."""
+    folders.leave_marker(table.spark, f"{table.path}/_revisions/{revision(table) + 1}")
+
+
+def revision(table: Table) -> int:
+    """How often the table was revised. An index of its devices holds for one revision only."""
+    return len(folders.children(table.spark, f"{table.path}/_revisions"))
+
+
 def doc_id() -> Column:
     """A row's id, which is the same whenever and however often the row is built."""
     return F.concat("dt", F.lit("_"), "mid").alias("doc_id")

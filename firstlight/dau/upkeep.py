@@ -5,7 +5,14 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.dau.rows import DETAILS, DEVICE_DAY, device_days, first_arrivals, not_stored
+from firstlight.dau.rows import (
+    DETAILS,
+    DEVICE_DAY,
+    device_days,
+    first_arrivals,
+    mark_revised,
+    not_stored,
+)
 from firstlight.functions.times import UTC, parse_day
 from firstlight.logs.parse import is_usable, parse_logs, startups
 from firstlight.operators.merge import UpsertReport, upsert
@@ -24,6 +31,8 @@ REFILED_ROW = (
 
 def apply_writes(table: Table, writes: DataFrame) -> UpsertReport:
     """Merge a bulk of rows into the table. The greatest `write_id` of an id replaces its row."""
+    if not writes.isEmpty():
+        mark_revised(table)
     report = upsert(table, writes, ["index_day", "doc_id"], "write_id")
     log.info("applied %d writes to %d days", report.writes_applied, report.partitions_rewritten)
     return report
@@ -46,6 +55,7 @@ def backfill(
         return
     kept = table.read({*losing, *gaining}).where(~in_range)
     emptied = losing.keys() - gaining.keys() - table.partitions_of(kept).keys()
+    mark_revised(table)
     table.rewrite(kept.unionByName(rebuilt, allowMissingColumns=True), emptied)
 
 

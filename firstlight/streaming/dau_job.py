@@ -23,10 +23,10 @@ BATCH_LOG = (
 
 @dataclass(frozen=True)
 class DauLocations:
-    """Where the job writes.
+    """Where the job writes. No other job may write there while it runs.
 
-    `progress` holds the checkpoint and the index of seen devices. Both can be rebuilt from the
-    positions and the table, so after changing the table by other means, name a new `progress`.
+    `progress` holds the checkpoint and the index of seen devices. If it is lost, the job rebuilds
+    both from the positions and the table.
     """
 
     table: str

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.dau.rows import DAU_FIELDS, DEVICE_DAY, dau_table, first_arrivals
+from firstlight.dau.rows import DAU_FIELDS, DEVICE_DAY, dau_table, first_arrivals, revision
 from firstlight.logs.parse import defect, parse_logs
 from firstlight.plans.concurrency import concurrently
 from firstlight.plans.shaping import cached
@@ -45,6 +45,7 @@ class DauWriter:
 
     The table is laid out by arrival day, but devices are looked up by event day. So the writer
     keeps an index of seen devices by event day, and a batch never scans the table's history.
+    After a backfill or a bulk upsert, the next run builds the index anew from the table.
     """
 
     def __init__(
@@ -55,12 +56,14 @@ class DauWriter:
         ids = ", ".join(f"{name} BIGINT" for name in feed.ids)
         rejected = f"{feed.arrival} TIMESTAMP, {ids}, reason STRING, {feed.text} STRING"
         self.quarantine = BatchOutput(spark, quarantine, rejected)
-        self._seen = SeenDevices(spark, seen)
+        self._seen_root = seen
+        self._seen: SeenDevices | None = None
         self._may_be_replay = True
 
     def open(self) -> None:
         """Get ready for a run, whose first batch may be one that the last run left unfinished."""
         self.table.recover()
+        self._seen = SeenDevices(self.table.spark, f"{self._seen_root}/{revision(self.table)}")
         self._seen.seed_once(self.table)
         self._may_be_replay = True
 
@@ -74,17 +77,16 @@ class DauWriter:
     def write(self, parsed: DataFrame, batch_no: int) -> BatchCounts:
         """Store one cached batch. Doing it again under the same number adds nothing.
 
-        Each of the three writes tolerates a repeat by itself, so their order does not matter.
+        Each of the three writes tolerates a repeat by itself, so a crash may fall anywhere.
         """
         usable, unusable = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
         known = self._seen.before(usable, batch_no)
         with cached(known.exclude(first_arrivals(usable, self.feed.order, self.zone))) as new:
             index_days = self.table.partitions_of(new)
-            rejected, written, _ = concurrently(
+            rejected, written = concurrently(
                 self.table.spark,
                 lambda: self._set_aside(unusable, batch_no),
-                lambda: self._append(new, index_days),
-                lambda: self._seen.remember(new, batch_no),
+                lambda: self._store(new, index_days, batch_no),
             )
         self._may_be_replay = False
         return BatchCounts(rejected, sum(index_days.values()), written, known.stored_bytes())
@@ -94,11 +96,13 @@ class DauWriter:
             self.quarantine.write(unusable, batch_no)
         return count
 
-    def _append(self, new: DataFrame, index_days: dict[str, int]) -> int:
-        count = sum(index_days.values())
+    def _store(self, new: DataFrame, index_days: dict[str, int], batch_no: int) -> int:
+        unwritten, count = new, sum(index_days.values())
         if self._may_be_replay and self.table.folders_of(index_days):
-            new = new.join(self.table.read(index_days), DEVICE_DAY, "left_anti")
-            count = new.count()
+            unwritten = new.join(self.table.read(index_days), DEVICE_DAY, "left_anti")
+            count = unwritten.count()
         if count:
-            self.table.append(new)
+            self.table.append(unwritten)
+        # This comes last because `new` derives from the index, and a write there drops its cache.
+        self._seen.remember(new, batch_no)
         return count

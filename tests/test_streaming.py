@@ -3,9 +3,10 @@
 import pytest
 
 from firstlight.dau.rows import dau_table
+from firstlight.dau.upkeep import apply_writes
 from firstlight.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from firstlight.logs.collector import Collector
-from firstlight.sources.datasets import COMMIT, small_frame, stream_records
+from firstlight.sources.datasets import COMMIT, SCHEMAS, small_frame, stream_records
 from firstlight.sources.table import BatchOutput
 from firstlight.streaming import queries, sql
 from firstlight.streaming.behavior import Sessions, StartupFollowups
@@ -108,6 +109,18 @@ def test_dau_job_resumes_quarantines_and_recovers_from_a_crash(spark, tmp_path):
     assert tuples(latency, "batch_no", "backlog_records") == [(41, 3), (42, 1)]
 
 
+def test_dau_job_notices_devices_that_were_added_while_it_was_stopped(spark, tmp_path):
+    job = DauJob(spark, DauLocations.under(str(tmp_path)))
+    late = [record(n, NOON + DAY_MS, mid, NOON) for n, mid in enumerate("abc", start=1)]
+    streams = arrivals([records(spark, record(0, NOON, "a")), records(spark, *late)])
+
+    await_all(job.start(next(streams), None))
+    bulk = small_frame(spark, [(1, *dau_row("b", DAY))], SCHEMAS["dau_writes"])
+    apply_writes(job.writer.table, bulk)
+    await_all(job.start(next(streams), None))
+    assert tuples(job.rows(), "mid", "record_offset") == [("a", 0), ("b", None), ("c", 3)]
+
+
 def test_dau_job_keeps_running_on_an_interval(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     job = DauJob(spark, DauLocations.under(str(tmp_path)))
