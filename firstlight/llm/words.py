@@ -104,3 +104,9 @@ class Words:
         """For each run of `width` words within one text: the text and the run's first word."""
         counts = np.maximum(self.counts - width + 1, 0)
         return np.repeat(np.arange(len(counts)), counts), ranges(self.bounds[:-1], counts)
+
+    def spaced(self) -> tuple[memoryview, np.ndarray]:
+        """All words as one line with a space after each, and where in it each word begins."""
+        space, nothing = (pa.scalar(text, self.values.type) for text in (" ", ""))
+        line, places = raw_bytes(pc.binary_join_element_wise(self.values, nothing, space))
+        return memoryview(line), places
