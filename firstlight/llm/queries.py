@@ -1,16 +1,50 @@
 """The corpus operators applied to a folder of tables, each with a compact account of its result."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.llm import licenses, mixing, packing, token_shards
+from firstlight.llm import (
+    embeddings,
+    licenses,
+    minhash,
+    mixing,
+    packing,
+    substrings,
+    token_shards,
+    toxicity,
+)
 from firstlight.llm.tables import read_table
 from firstlight.llm.tokenizer import tokenizer_path
+from firstlight.llm.words import WORD_PATTERN
 from firstlight.sources.folders import scratch_folder
 
 SHARD_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
+FOLDS = 5
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the passages that earlier documents hold too, and digest the words that are left."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = substrings.cut_spans(docs, substrings.find_repeats(docs))
+    kept_words = F.regexp_extract_all(F.coalesce("kept_text", F.lit("")), F.lit(WORD_PATTERN), 0)
+    return cut.withColumn("kept_words", kept_words).select(
+        "row.doc_id",
+        (F.size("kept_words") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("kept_words", " "), 256).alias("kept_sha256"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and its group of near duplicates."""
+    return embeddings.group_similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates."""
+    return minhash.group_near_duplicates(read_table(spark, data_dir, "documents")).drop("text_hash")
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +78,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.plan_mix(docs, mixing.cycled_weights(SOURCE_WEIGHTS), mixing.line_quality())
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the `held_out` fifth."""
+    score = fit_toxicity(spark, data_dir).score().alias("score")
+    docs = read_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", _is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def fit_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Train on a folder's labelled documents, except those that are held out for measuring."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
