@@ -101,6 +101,9 @@ class Fingerprinter:
         An expression cannot loop until a probe hits. After a few probes the sequence therefore
         goes on through all bins in the order of a hash, whose first hit is a minimum over the
         filled bins. Either way, every filled bin is equally likely to be the donor.
+
+        A borrowed value is hashed with its new bin. Otherwise two values whose stored bits agree
+        by chance would do so in all the bins that borrow them.
         """
 
         def borrowed(empty: Column, filled: Column) -> Column:
@@ -111,12 +114,13 @@ class Fingerprinter:
                 return F.array(F.xxhash64(empty, self._bin_of(value) + PROBES), value)
 
             probed = F.aggregate(_indices(PROBES), F.lit(None).cast("long"), probe)
-            return F.coalesce(probed, F.array_min(F.transform(filled, ranked))[1])
+            donated = F.coalesce(probed, F.array_min(F.transform(filled, ranked))[1])
+            return F.xxhash64(empty, donated)
 
-        return _once(
-            F.array_compact(values),
-            lambda filled: F.transform(values, lambda own, at: F.coalesce(own, borrowed(at, filled))),
-        )
+        def fill(filled: Column) -> Column:
+            return F.transform(values, lambda own, at: F.coalesce(own, borrowed(at, filled)))
+
+        return _once(F.array_compact(values), fill)
 
     def _packed(self, values: Column) -> Column:
         per_long = 64 // self.bits
