@@ -135,7 +135,7 @@ ADDRESSES = (
 )
 
 EXACT_NAMES = (
-    ("0bsd", "clause", f"(?:(?:zero|0) clause bsd|bsd (?:zero|0) clause)(?: {LICENSE})?"),
+    ("0bsd", "clause", "(?:zero|0) clause bsd|bsd (?:zero|0) clause"),
     ("afl-3.0", "academic", f"academic free {LICENSE} (?:afl )?{V}3(?: 0)?"),
     ("agpl-3.0", "affero", f"(?:gnu )?affero {GPL} (?:agpl )?{V}3(?: 0)?"),
     ("agpl-3.0", "agpl", f"(?:gnu )?agpl {V}3(?: 0)?"),
@@ -145,12 +145,12 @@ EXACT_NAMES = (
     ("apache-2.0", "apache", f"apache {V}2(?: 0)? {LICENSE}d?"),
     ("artistic-2.0", "artistic", f"artistic {LICENSE} {V}2(?: 0)?"),
     ("blueoak-1.0", "oak", f"blue oak model {LICENSE}"),
-    ("bsd-2-clause", "clause", f"(?:(?:two|2) clause bsd|bsd (?:two|2) clause)(?: {LICENSE})?"),
+    ("bsd-2-clause", "clause", "(?:two|2) clause bsd|bsd (?:two|2) clause"),
     ("bsd-2-clause", "simplified", f"simplified bsd {LICENSE}"),
     ("bsd-2-clause", "freebsd", f"freebsd {LICENSE}"),
-    ("bsd-3-clause", "clause", f"(?:(?:three|3) clause bsd|bsd (?:three|3) clause)(?: {LICENSE})?"),
+    ("bsd-3-clause", "clause", "(?:three|3) clause bsd|bsd (?:three|3) clause"),
     ("bsd-3-clause", "bsd", f"(?:new|modified|revised) bsd {LICENSE}"),
-    ("bsd-4-clause", "clause", f"(?:(?:four|4) clause bsd|bsd (?:four|4) clause)(?: {LICENSE})?"),
+    ("bsd-4-clause", "clause", "(?:four|4) clause bsd|bsd (?:four|4) clause"),
     ("bsd-4-clause", "bsd", f"(?:original|old) bsd {LICENSE}"),
     ("bsl-1.0", "boost", f"boost software {LICENSE}(?: {V}1 0)?"),
     ("busl-1.1", "business", f"business source {LICENSE}(?: {V}1 1)?"),
@@ -163,9 +163,9 @@ EXACT_NAMES = (
     ("cc-by-nc", "namensnennung", "creative commons namensnennung nicht ?kommerziell"),
     ("cc-by-nc", "commerciale", f"{CC} pas d.utilisation commerciale"),
     ("cc-by-nc", "commons", "creative commons (?:atribución|reconocimiento) no ?comercial"),
-    ("cc-by-nc-nd", "nc", f"cc by (?:nc nd|nd nc){CC_VERSION}"),
+    ("cc-by-nc-nd", "cc", f"cc by (?:nc nd|nd nc){CC_VERSION}"),
     ("cc-by-nc-nd", "attribution", f"{CC} {NC} {ND}{CC_VERSION}"),
-    ("cc-by-nc-sa", "nc", f"cc by (?:nc sa|sa nc){CC_VERSION}"),
+    ("cc-by-nc-sa", "cc", f"cc by (?:nc sa|sa nc){CC_VERSION}"),
     ("cc-by-nc-sa", "attribution", f"{CC} {NC} {SA}{CC_VERSION}"),
     ("cc-by-nd", "cc", f"cc by nd{CC_VERSION}"),
     ("cc-by-nd", "attribution", f"{CC} {ND}{CC_VERSION}"),

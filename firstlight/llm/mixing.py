@@ -101,7 +101,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """
     keys = [*DOCUMENT_KEY, "source"]
     # Rows that repeat a key would multiply in the join, so one of them stands for all.
-    rows = keyed_rows(docs).withColumn("source", F.col("row.source")).dropDuplicates(keys)
+    rows = keyed_rows(docs, "source").dropDuplicates(keys)
     taken = plan.where(F.col("copies") > 0).groupBy(*keys).agg(F.sum("copies").alias("copies"))
     copy = F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
     copies = join_null_safe(rows, taken, keys).withColumn("copy", copy)

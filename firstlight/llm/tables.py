@@ -20,9 +20,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def keyed_rows(docs: DataFrame) -> DataFrame:
-    """Each document's key and its whole `row`, in which no column's name can clash with ours."""
-    return docs.select(*document_key(), F.struct("*").alias("row"))
+def keyed_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """Each document's key, `columns` and whole `row`, in which no name can clash with ours."""
+    return docs.select(*document_key(), *columns, F.struct("*").alias("row"))
 
 
 def join_null_safe(
