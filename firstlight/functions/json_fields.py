@@ -17,6 +17,14 @@ JSON_TYPES = {
     "VOID": "null",
 }
 
+# A VARIANT keeps a number's value, not its text. Only integers of up to 18 digits, other than -0,
+# print as they were written.
+MAY_LOSE_TEXT = r":\s*+(?:-0|-?\d++[.eE]|-?\d{19})"
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
+NUMBER_VALUE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
+NEXT_OTHER_NUMBER = rf'\G((?:{STRING}|[^"\d-]++|{PLAIN_INTEGER})*+)({NUMBER_VALUE})'
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let a repeated key take its last value. By default Spark rejects the whole text."""
@@ -32,13 +40,22 @@ def may_have_key(text: Column, key: str) -> Column:
     return text.contains(f'"{key}"') | text.contains("\\u")
 
 
-def enclose(text: Column) -> Column:
+def numbers_as_written(text: Column) -> Column:
+    """Quote the numbers whose text parsing would change. Malformed JSON stays malformed."""
+    quoted = F.regexp_replace(text, NEXT_OTHER_NUMBER, '$1"$2"')
+    return F.when(text.rlike(MAY_LOSE_TEXT), quoted).otherwise(text)
+
+
+def enclose(text: Column, typed_numbers: bool = False) -> Column:
     """Parse `text` as the first item of a VARIANT array whose second item is the text's hash.
 
     Spark's parser stops after the first complete value, so alone it would accept `{} junk`.
     The hash can only come out as the second item if `text` was exactly one value.
+
+    Numbers read as they were written, unless `typed_numbers` asks that they all keep their type.
     """
-    array = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    value = text if typed_numbers else numbers_as_written(text)
+    array = F.concat(F.lit("["), value, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
     return F.try_parse_json(array)
 
 
@@ -58,20 +75,29 @@ def text_field(enclosed: Column, path: str) -> Column:
     return _field(enclosed, path, "string")
 
 
+def has_object(enclosed: Column, path: str) -> Column:
+    return _field(enclosed, path, "struct<>").isNotNull()
+
+
+def items(enclosed: Column, path: str) -> Column:
+    """The items of an array field, each enclosed as the field `item`; null if it is no array."""
+    return F.transform(
+        _field(enclosed, path, "array<variant>"),
+        lambda value: F.to_variant_object(F.array(F.struct(value.alias("item")))),
+    )
+
+
 def has_content(enclosed: Column, path: str) -> Column:
     """Whether a field holds anything but JSON null or the empty string."""
     # Objects are told apart first, because reading one as text would print it in full.
-    is_object = _field(enclosed, path, "struct<>").isNotNull()
-    return is_object | F.coalesce(text_field(enclosed, path) != "", F.lit(False))
+    return has_object(enclosed, path) | F.coalesce(text_field(enclosed, path) != "", F.lit(False))
 
 
 def integer_field(enclosed: Column, path: str, max_digits: int, signed: bool = False) -> Column:
     """A field that is written as 1 to `max_digits` digits, quoted or not; otherwise null."""
     text = text_field(enclosed, path)
     digits = text.rlike(rf"\A{'-?' if signed else ''}[0-9]{{1,{max_digits}}}\z")
-    # A VARIANT prints 12.0 as 12, so only its type shows that it was written with a fraction.
-    kind = F.schema_of_variant(_field(enclosed, path, "variant"))
-    return F.when(digits & kind.isin("BIGINT", "STRING"), text.try_cast("bigint"))
+    return F.when(digits, text.try_cast("bigint"))
 
 
 def members(value: Column) -> Column:

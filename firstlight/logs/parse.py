@@ -25,11 +25,11 @@ LAUNCH_NUMBERS = ("loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms")
 TS_DIGITS = 13
 
 
-def with_log(rows: DataFrame, text: str) -> DataFrame:
+def with_log(rows: DataFrame, text: str, typed_numbers: bool = False) -> DataFrame:
     """Add `log`: the column `text` parsed for `json_fields`, or null if it is not one object."""
     json_fields.allow_repeated_keys(rows.sparkSession)
     log = F.col("log")
-    parsed = compute_once(rows, "log", json_fields.enclose(F.col(text)))
+    parsed = compute_once(rows, "log", json_fields.enclose(F.col(text), typed_numbers))
     return compute_once(parsed, "log", F.when(json_fields.is_one_object(log, F.col(text)), log))
 
 
@@ -64,6 +64,11 @@ def is_usable() -> Column:
     return F.col("ts").isNotNull() & has_device()
 
 
+def is_bad() -> Column:
+    """Whether the text is no log or an unusable start-up. No job needs an event's fields."""
+    return (~is_object() | is_startup()) & ~is_usable()
+
+
 def route() -> Column:
     """The topic that the log belongs on, or `rejected`."""
     return F.when(is_startup(), START_TOPIC).when(is_object(), EVENT_TOPIC).otherwise(REJECTED)
@@ -115,11 +120,7 @@ def flat_logs(requests: DataFrame) -> DataFrame:
 
 
 def bad_logs(requests: DataFrame) -> DataFrame:
-    """The requests that the collector or the daily-active job cannot take, with a `reason`.
-
-    Neither reads the fields of an event log, so any object without a start passes.
-    """
-    checked = parse_logs(with_ingest_date(requests), "body").where(~is_object() | is_startup())
-    return checked.where(~is_usable()).select(
-        "request_id", "ingest_date", defect("body").alias("reason"), "body"
-    )
+    """The requests that the collector or the daily-active job cannot take, with a `reason`."""
+    bad = parse_logs(with_ingest_date(requests), "body").where(is_bad())
+    reason = defect("body").alias("reason")
+    return bad.select("request_id", "ingest_date", reason, "body", "received_at")

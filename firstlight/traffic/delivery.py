@@ -56,7 +56,7 @@ def field_drift(requests: DataFrame) -> DataFrame:
     Most logs share one of a few shapes. So logs are first counted per shape, and only one
     example of each shape is taken apart.
     """
-    objects = with_log(with_ingest_date(requests), "body").where(is_object())
+    objects = with_log(with_ingest_date(requests), "body", typed_numbers=True).where(is_object())
     log = whole_value(F.col("log"))
     by_shape = objects.groupBy("ingest_date", F.schema_of_variant(log).alias("shape"))
     shapes = stage(
@@ -68,7 +68,8 @@ def field_drift(requests: DataFrame) -> DataFrame:
         field = F.explode(members(F.col("value"))).alias("field_key", "value")
         return rows.select("ingest_date", "logs", parent_key.alias("parent_key"), field)
 
-    outer = fields_of(with_log(shapes, "body").withColumn("value", log), F.lit(None).cast("string"))
+    typed = with_log(shapes, "body", typed_numbers=True)
+    outer = fields_of(typed.withColumn("value", log), F.lit(None).cast("string"))
     fields = outer.unionByName(fields_of(outer, F.col("field_key")))
     typed = fields.withColumn("json_type", json_type(F.col("value")))
     counted = typed.groupBy("ingest_date", "parent_key", "field_key", "json_type").agg(

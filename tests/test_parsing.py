@@ -146,3 +146,17 @@ def test_arguments_and_columns_reject_the_same_dates(spark):
     for text in bad:
         with pytest.raises(ValueError, match="yyyy-MM-dd"):
             parse_day(text)
+
+
+def test_numbers_keep_the_text_that_they_were_written_with(spark):
+    numbers = ["2.10", "12", "12.0", "1e3", "-0", "-1.0E+2", "1" * 40, "1" * 39 + "2", "9" * 19]
+    decoy = json.dumps('\\":1.50,' * 30_000)
+    texts = [f'{{"x":{decoy},"y":[0,-7,1.5],"common":{{"mid" :\n{n} }},"ts":{n}}}' for n in numbers]
+    parsed = flat_logs(requests(spark, *((0, text) for text in texts)))
+    expected = [(number, 12 if number == "12" else None) for number in numbers]
+    assert [row[1:] for row in tuples(parsed, "request_id", "mid", "ts")] == expected
+
+
+def test_keeping_numbers_mends_no_malformed_text(spark):
+    texts = ['{"a":1.5,2.5:1}', '{"a":01.5}', '{"a":1.}', '{"a":1.5.2}', '{"a":--0}', '{"a":1e}']
+    assert flat_logs(requests(spark, *((0, text) for text in texts))).isEmpty()
