@@ -16,7 +16,7 @@ HORIZON_DAYS = 7
 
 HABITS = ("days_away", "days_known", "last_week", "last_fortnight", "active_days")
 # Habits, label and weight of two assumed devices: a daily one returns, and one that is long gone
-# does not. They keep the fit defined while there is no history, or only one outcome in it.
+# does not. They are used only while there is no history, or only one outcome in it.
 PRIOR = [(0, 27, 7, 14, 28, 1.0, 1), (27, 27, 0, 0, 1, 0.0, 1)]
 
 
@@ -46,10 +46,11 @@ def train(stored: DataFrame, cutoff: date, model_path: str) -> None:
     for any number of devices.
     """
     habits = recent_habits(_known_by(stored, cutoff), cutoff - timedelta(HORIZON_DAYS))
-    observed = habits.groupBy(*HABITS, "label").count()
-    prior = small_frame(stored.sparkSession, PRIOR, observed.schema.toDDL())
+    examples = stage(habits.groupBy(*HABITS, "label").count())
+    if examples.select("label").distinct().count() < 2:
+        examples = examples.union(small_frame(stored.sparkSession, PRIOR, examples.schema.toDDL()))
     learner = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4, family="binomial")
-    learner.fit(_with_features(stage(observed.union(prior)))).save(model_path)
+    learner.fit(_with_features(examples)).save(model_path)
 
 
 def score(stored: DataFrame, cutoff: date, model_path: str) -> DataFrame:
