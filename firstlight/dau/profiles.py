@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from firstlight.dau.rows import device_days
 from firstlight.functions.text import non_empty
 from firstlight.functions.times import day_number, day_text
-from firstlight.sources.table import Table, hash_bucket
+from firstlight.plans.shaping import measure
+from firstlight.sources.buckets import BucketedTable
+from firstlight.sources.table import unshuffled
 
 STORED_PROFILE = (
     "mid STRING, days ARRAY<INT>, first_ch STRING, last_vc STRING, last_uid STRING,"
-    " last_uid_day INT, bucket INT"
+    " last_uid_day INT"
 )
 
 
@@ -22,14 +24,18 @@ class DeviceProfiles:
     and a later copy of a device-day harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
-        self.table = Table(spark, path, STORED_PROFILE, "bucket", ("mid",))
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, path: str):
+        self._profiles = BucketedTable(spark, path, STORED_PROFILE, ("mid",))
 
     def merge(self, load: DataFrame) -> None:
-        """Merge daily-active rows that were written no earlier than those of the last load."""
-        self.table.recover()
-        stored = self.table.read().drop("bucket")
+        """Merge daily-active rows that were written no earlier than those of the last load.
+
+        Only the load's devices are regrouped, and only their buckets are rewritten.
+        """
+        table = self._profiles.table
+        devices = measure(self._profiles.with_bucket(load.select("mid").distinct()))
+        neighbors = table.read(table.partitions_of(devices.rows))
+        stored = neighbors.join(devices.for_join(), "mid", "left_semi").drop("bucket")
         day = day_number("dt")
         unseen = (
             device_days(load, "ch", "vc", "uid")
@@ -51,10 +57,13 @@ class DeviceProfiles:
             F.max_by("last_uid", "last_uid_day").alias("last_uid"),
             F.max("last_uid_day").alias("last_uid_day"),
         )
-        self.table.rewrite(merged.withColumn("bucket", hash_bucket(["mid"], self.buckets)))
+        unchanged = neighbors.join(devices.for_join(), "mid", "left_anti")
+        changed = self._profiles.with_bucket(merged).hint("rebalance", "bucket")
+        table.rewrite(unchanged.unionByName(changed), layout=unshuffled)
+        self._profiles.split_if_full()
 
     def read(self) -> DataFrame:
-        return self.table.read().select(
+        return self._profiles.read().select(
             "mid",
             day_text(F.array_min("days")).alias("first_dt"),
             day_text(F.array_max("days")).alias("last_dt"),

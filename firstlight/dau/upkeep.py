@@ -54,9 +54,8 @@ def backfill(
     if not losing and not gaining:
         return
     kept = table.read({*losing, *gaining}).where(~in_range)
-    emptied = losing.keys() - gaining.keys() - table.partitions_of(kept).keys()
     mark_revised(table)
-    table.rewrite(kept.unionByName(rebuilt, allowMissingColumns=True), emptied)
+    table.rewrite(kept.unionByName(rebuilt, allowMissingColumns=True), losing)
 
 
 def reconcile(
@@ -109,6 +108,14 @@ def lost_writes(consumed: DataFrame, stored: DataFrame) -> DataFrame:
     return not_stored(read, stored)
 
 
+def rewind_offsets(records: DataFrame, stored: DataFrame) -> dict[int, int]:
+    """For each partition with records of unstored device-days: the offset of the first such one."""
+    usable = parse_logs(records, "payload").where(is_usable())
+    first_offset = F.min("record_offset").alias("at")
+    firsts = stage(usable.groupBy(*DEVICE_DAY, "partition_id").agg(first_offset))
+    return dict(not_stored(firsts, stored).groupBy("partition_id").agg(F.min("at")).collect())
+
+
 def _event_days(first_day: str, last_day: str) -> Column:
     if parse_day(first_day) > parse_day(last_day):
         raise ValueError(f"the range {first_day} to {last_day} ends before it begins")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.operators.merge import UpsertReport, upsert
-from firstlight.sources.table import Table, hash_bucket
+from firstlight.sources.buckets import BucketedTable
 
 DOCUMENT_KEY = ("index_name", "doc_id")
 ACCESS_FIELDS = "ip STRING, http_method STRING"
@@ -13,30 +13,29 @@ ACCESS_FIELDS = "ip STRING, http_method STRING"
 class DocumentStore:
     """Documents with the given `fields`, and a side table of the puts that had no id.
 
-    Both are laid out by a hash, which spreads a large collection evenly and lets a small write
-    leave most buckets alone. Documents keep their `put_id`, so writes may repeat or overlap.
+    Both are laid out in buckets of bounded size, so a put costs the same however large they grow.
+    Documents keep their `put_id`, so writes may repeat or overlap.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, fields: str = ACCESS_FIELDS, buckets: int = 8
-    ):
-        schema = f"index_name STRING, doc_id STRING, {fields}, put_id BIGINT, bucket INT"
-        self._documents = Table(spark, f"{path}/documents", schema, "bucket", DOCUMENT_KEY)
-        self._rejects = Table(spark, f"{path}/rejects", schema, "bucket", ("put_id",))
-        self._buckets = buckets
+    def __init__(self, spark: SparkSession, path: str, fields: str = ACCESS_FIELDS):
+        schema = f"index_name STRING, doc_id STRING, {fields}, put_id BIGINT"
+        self._documents = BucketedTable(spark, f"{path}/documents", schema, DOCUMENT_KEY)
+        self._rejects = BucketedTable(spark, f"{path}/rejects", schema, ("put_id",))
 
     def put(self, puts: DataFrame) -> UpsertReport:
         """Apply rows of `index_name`, `doc_id`, the fields and `put_id`, the order of writing."""
         has_id = F.coalesce("doc_id", F.lit("")) != ""
-        self._merge(self._rejects, puts.where(~has_id), ("put_id",))
-        return self._merge(self._documents, puts.where(has_id), DOCUMENT_KEY)
+        _merge(self._rejects, puts.where(~has_id))
+        return _merge(self._documents, puts.where(has_id))
 
     def documents(self) -> DataFrame:
-        return self._documents.read().drop("bucket")
+        return self._documents.read()
 
     def rejects(self) -> DataFrame:
-        return self._rejects.read().drop("bucket")
+        return self._rejects.read()
 
-    def _merge(self, table: Table, puts: DataFrame, keys: tuple[str, ...]) -> UpsertReport:
-        bucketed = puts.withColumn("bucket", hash_bucket(keys, self._buckets))
-        return upsert(table, bucketed, keys, "put_id")
+
+def _merge(target: BucketedTable, puts: DataFrame) -> UpsertReport:
+    report = upsert(target.table, target.with_bucket(puts), target.keys, "put_id")
+    target.split_if_full()
+    return report

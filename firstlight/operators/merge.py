@@ -4,7 +4,7 @@ All of them rewrite only the partitions they touch, and can be run again after a
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from firstlight.operators.ordered import Combine
 from firstlight.operators.picks import last_per_key
-from firstlight.plans.shaping import CONTROL_ROW_BYTES, broadcast_within_limit, cached
+from firstlight.plans.shaping import CONTROL_ROW_BYTES, broadcast_within_limit, cached, measure
 from firstlight.sources.datasets import small_frame
-from firstlight.sources.table import Table, in_batch
+from firstlight.sources.table import Table, in_batch, unshuffled
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -29,15 +29,31 @@ def upsert(table: Table, writes: DataFrame, keys: Sequence[str], sequence: str)
     """Give each key the whole row of its write with the greatest `sequence`, nulls included.
 
     If the table stores `sequence` too, a write that is older than the stored row is ignored.
+    While the written keys measure small, the stored rows pass through without any shuffle.
     """
     table.recover()
     touched = table.partitions_of(writes)
     if touched:
-        versions = table.read(touched).unionByName(writes, allowMissingColumns=True)
-        table.rewrite(last_per_key(versions, keys, [sequence]))
+        stored, latest = table.read(touched), measure(last_per_key(writes, keys, [sequence]))
+        winners, written_keys = latest.rows, latest.for_join().select(*keys)
+        if sequence in table.columns:
+            contested = stored.join(written_keys, list(keys), "left_semi")
+            winners = last_per_key(contested.unionByName(winners), keys, [sequence])
+        unchanged = stored.join(written_keys, list(keys), "left_anti")
+        changed = winners.hint("rebalance", table.partition_by)
+        table.rewrite(unchanged.unionByName(changed, allowMissingColumns=True), layout=unshuffled)
     return UpsertReport(sum(touched.values()), len(touched))
 
 
+def delete(table: Table, marked: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
+    """Remove the rows for which `marked` adds a true `is_deleted`, and count them by partition."""
+    table.recover()
+    hits = table.partitions_of(marked(table.read()).where("is_deleted"))
+    if hits:
+        table.rewrite(marked(table.read(hits)).where("is_deleted IS NOT TRUE"), hits, unshuffled)
+    return hits
+
+
 def accumulate(
     table: Table,
     changes: DataFrame,

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Collection
 from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
+FEW_NAMES = 64
+
 
 @lru_cache(maxsize=1024)
 def _locate(spark: SparkSession, path: str):
@@ -27,6 +30,13 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def present(spark: SparkSession, path: str, names: Collection[str]) -> list[str]:
+    """Those of `names` that are in a folder. A few are asked for; for many, it is listed once."""
+    if len(names) > FEW_NAMES:
+        return sorted(set(names).intersection(children(spark, path)))
+    return sorted(name for name in names if exists(spark, f"{path}/{name}"))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
@@ -43,6 +53,11 @@ def leave_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, millis, -1)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder for intermediate data that all executors share: `spark.checkpoint.dir`.
 

@@ -4,11 +4,11 @@ Tables are plain Hive-style folders that any engine can read. Each has one write
 """
 
 import secrets
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,7 @@ from firstlight.sources import folders
 from firstlight.sources.datasets import small_frame
 
 # Spark overwrites only the partitions that get a row. One that loses all its rows therefore
-# gets a single placeholder with this column set, which `read` skips. Other files lack the column.
+# gets a single placeholder with this column set, which `read` skips.
 VACANT = "_vacant"
 
 Layout = Callable[[DataFrame], DataFrame]
@@ -37,11 +37,6 @@ def even_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
-def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """A partition value for a table without a day. A table's number of buckets must not change."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
 @dataclass(frozen=True)
 class Table:
     """Rows of `schema` under `path`, in one folder per value of `partition_by`.
@@ -73,22 +68,19 @@ class Table:
         """How many of `rows` fall into each partition."""
         return dict(rows.groupBy(self.partition_by).count().collect())
 
-    def folders_of(self, partitions: Iterable) -> list[str]:
-        """The folders of those `partitions` that exist."""
-        paths = (f"{self.path}/{self.partition_by}={value}" for value in set(partitions))
-        return sorted(path for path in paths if folders.exists(self.spark, path))
-
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """Read the table, or only some `partitions` without even listing the others."""
-        if partitions is not None:
-            paths = self.folders_of(partitions)
-        else:
-            paths = [self.path] if folders.exists(self.spark, self.path) else []
-        if not paths:
-            return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, {VACANT} BOOLEAN")
-        stored = reader.option("basePath", self.path).parquet(*paths)
-        return stored.where(F.col(VACANT).isNull()).select(*self.columns)
+        """Read the table, or only some `partitions` without listing the files of the others.
+
+        While a rewrite is unfinished, its partitions come from its staged copy. So a reader sees
+        all of a rewrite or none of it, also after a crash, and never has to change anything.
+        """
+        wanted = None if partitions is None else set(map(str, partitions))
+        pending = next(self._unfinished_rewrites(), None)
+        if pending is None:
+            return self._read_folders(wanted)
+        replaced = set(pending.partitions())
+        wanted = {*self.partitions(), *replaced} if wanted is None else wanted
+        return self._read_folders(wanted - replaced).union(pending._read_folders(wanted & replaced))
 
     def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add rows, leaving all existing files as they are."""
@@ -109,29 +101,56 @@ class Table:
     def clear(self, partitions: Iterable[str]) -> None:
         """Drop all rows of some partitions."""
         if partitions := list(partitions):
-            self._publish(self._with_placeholders(self.read([]), partitions))
+            self._publish(self._placeholders(partitions))
 
     def rewrite(
-        self, rows: DataFrame, emptied: Iterable[str] = (), layout: Layout | None = None
+        self, rows: DataFrame, replaced: Iterable[str] = (), layout: Layout | None = None
     ) -> None:
-        """Replace partitions with `rows` that derive from the table, and clear `emptied` ones.
+        """Replace partitions with `rows` that derive from the table.
 
-        An overwrite that stops halfway has destroyed part of its own input. So the rows are
-        first staged inside the table's folder, where `recover` finds them after a crash.
+        Those of `replaced` that get no row are cleared. An overwrite that stops halfway has
+        destroyed part of its own input. So the rows are first staged inside the table's folder,
+        where readers and `recover` find them after a crash.
         """
         staging = folders.OwnFolder(self.spark, self._staging_root, "rewrite")
-        self._with_placeholders(rows, list(emptied)).write.parquet(staging.path)
-        folders.leave_marker(self.spark, f"{staging.path}/_READY")
-        self._publish_staged(staging.path, layout)
+        copy = replace(self, path=staging.path)
+        self._writer(self._own_columns(rows), unshuffled).parquet(copy.path)
+        if emptied := sorted(set(replaced) - set(copy.partitions())):
+            self._writer(self._placeholders(emptied), one_file).mode("append").parquet(copy.path)
+        folders.leave_marker(self.spark, f"{copy.path}/_READY")
+        self._publish_staged(copy, layout)
         staging.remove()
 
     def recover(self) -> None:
         """Finish a rewrite that was interrupted. Writers call this before they read the table."""
-        for name in folders.children(self.spark, self._staging_root):
-            path = f"{self._staging_root}/{name}"
-            ready = folders.exists(self.spark, f"{path}/_READY")
-            if ready and not folders.exists(self.spark, f"{path}/_PUBLISHED"):
-                self._publish_staged(path)
+        for copy in self._unfinished_rewrites():
+            self._publish_staged(copy)
+
+    def staged_copies(self) -> list["Table"]:
+        """The rows that running or interrupted rewrites have staged."""
+        names = folders.children(self.spark, self._staging_root)
+        return [replace(self, path=f"{self._staging_root}/{name}") for name in names]
+
+    def _unfinished_rewrites(self) -> Iterator["Table"]:
+        for copy in self.staged_copies():
+            ready = folders.exists(self.spark, f"{copy.path}/_READY")
+            if ready and not folders.exists(self.spark, f"{copy.path}/_PUBLISHED"):
+                yield copy
+
+    def _read_folders(self, partitions: set[str] | None) -> DataFrame:
+        if partitions is None:
+            paths = [self.path] if folders.exists(self.spark, self.path) else []
+        else:
+            names = [f"{self.partition_by}={value}" for value in partitions]
+            found = folders.present(self.spark, self.path, names)
+            paths = [f"{self.path}/{name}" for name in found]
+        if not paths:
+            return small_frame(self.spark, [], self.schema)
+        return self._scan(paths).where(F.col(VACANT).isNull()).select(*self.columns)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, {VACANT} BOOLEAN")
+        return reader.option("basePath", self.path).parquet(*paths)
 
     @property
     def _staging_root(self) -> str:
@@ -141,13 +160,10 @@ class Table:
         absent = set(self.optional) - set(rows.columns)
         return rows.select(*(name for name in self.columns if name not in absent))
 
-    def _with_placeholders(self, rows: DataFrame, partitions: list[str]) -> DataFrame:
-        rows = self._own_columns(rows)
-        if not partitions:
-            return rows
+    def _placeholders(self, partitions: list[str]) -> DataFrame:
         schema = f"{self.partition_by} STRING, {VACANT} BOOLEAN"
         placeholders = small_frame(self.spark, [(value, True) for value in partitions], schema)
-        return rows.unionByName(placeholders, allowMissingColumns=True)
+        return self._read_folders(set()).unionByName(placeholders, allowMissingColumns=True)
 
     def _writer(self, rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
@@ -159,9 +175,10 @@ class Table:
         writer = self._writer(rows, layout).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def _publish_staged(self, path: str, layout: Layout | None = None) -> None:
-        self._publish(self.spark.read.parquet(path), layout)
-        folders.leave_marker(self.spark, f"{path}/_PUBLISHED")
+    def _publish_staged(self, copy: "Table", layout: Layout | None = None) -> None:
+        if copy.partitions():
+            self._publish(copy._scan([copy.path]), layout)
+        folders.leave_marker(self.spark, f"{copy.path}/_PUBLISHED")
 
 
 def in_batch(rows: DataFrame, batch_no: int) -> DataFrame:
