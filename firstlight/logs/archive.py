@@ -1,4 +1,4 @@
-"""A plain-text archive of raw logs, for tools that read lines, and the quarantine table."""
+"""The archive of raw logs, as a table or as plain text for other tools, and the quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,19 @@ from firstlight.logs.parse import (
     with_ingest_date,
     with_log,
 )
+from firstlight.plans.shaping import stage
 from firstlight.sources import folders
-from firstlight.sources.datasets import small_frame
+from firstlight.sources.datasets import REQUEST, small_frame
 from firstlight.sources.table import Table
 
-BAD_LOG = "request_id BIGINT, ingest_date STRING, reason STRING, body STRING"
+BAD_LOG = "request_id BIGINT, ingest_date STRING, reason STRING, body STRING, received_at TIMESTAMP"
+BYTE_ORDER_MARK = "\ufeff"
+# Each task numbers its rows from a multiple of this.
+IDS_PER_TASK = 2**33
+
+
+def archive_table(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, f"{REQUEST}, ingest_date STRING", "ingest_date")
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:
@@ -25,11 +33,25 @@ def quarantine_table(spark: SparkSession, path: str) -> Table:
 def write_text_archive(requests: DataFrame, path: str) -> None:
     """Write each body as one line, in a folder per arrival day; line breaks become spaces.
 
-    The days in `requests` are replaced whole, so archiving a day again does not double it.
+    The days in `requests` are replaced whole, so archiving a day again does not double it. Readers
+    drop a byte-order mark at the start of a file. If the first line begins with one, the file
+    therefore gets a mark of its own before it.
     """
     line = F.replace(F.replace("body", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
     bodies = with_ingest_date(requests).where(F.col("body").isNotNull())
-    writer = bodies.select(line.alias("value"), "ingest_date").write.partitionBy("ingest_date")
+    lines = bodies.select(line.alias("value"), "ingest_date", F.lit(False).alias("opens_file"))
+    has_mark = F.col("value").startswith(BYTE_ORDER_MARK)
+    marked, lines = stage(lines.where(has_mark)), lines.where(~has_mark)
+
+    # A task that reads only one day's lines writes one file, which its first line opens.
+    opens_file = F.monotonically_increasing_id() % IDS_PER_TASK == 0
+    guarded = F.concat(F.when(opens_file, BYTE_ORDER_MARK).otherwise(""), "value")
+    for (day,) in marked.select("ingest_date").distinct().collect():
+        own = marked.where(F.col("ingest_date") == day)
+        lines = lines.union(own.select(guarded, "ingest_date", opens_file))
+
+    ordered = lines.sortWithinPartitions("ingest_date", F.desc("opens_file")).drop("opens_file")
+    writer = ordered.write.partitionBy("ingest_date").option("maxRecordsPerFile", 0)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(path)
 
 

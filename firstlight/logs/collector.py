@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions.times import UTC
+from firstlight.logs.archive import archive_table
 from firstlight.logs.parse import REJECTED, route, text_defect, with_ingest_date, with_log
 from firstlight.sources import kafka
 from firstlight.sources.datasets import REQUEST, stream_folder
-from firstlight.streaming.runner import DEFAULT_INTERVAL, start_files, start_writer
+from firstlight.sources.table import Table, unshuffled
+from firstlight.streaming.runner import (
+    DEFAULT_INTERVAL,
+    has_unfinished_batch,
+    start_batches,
+    start_files,
+    start_writer,
+)
 
-ARCHIVED = f"{REQUEST}, ingest_date STRING"
 ROUTED = f"{REQUEST}, reason STRING, route STRING, ingest_date STRING"
 
 
@@ -45,9 +52,10 @@ class Collector:
         self, requests: DataFrame, interval: str | None = DEFAULT_INTERVAL
     ) -> list[StreamingQuery]:
         routed = route_requests(requests, self.zone)
+        path, checkpoint = f"{self.output}/routed", f"{self.progress}/routed"
         queries = [
             self.start_archive(requests, interval),
-            self._write("routed", routed, ["route", "ingest_date"], interval),
+            start_files(routed, path, ["route", "ingest_date"], checkpoint, interval),
         ]
         if self.kafka_servers:
             messages = kafka.as_messages(routed.where(F.col("route") != REJECTED), "route", "body")
@@ -59,15 +67,30 @@ class Collector:
         self, requests: DataFrame, interval: str | None = DEFAULT_INTERVAL
     ) -> StreamingQuery:
         """Start the archive alone. Routing catches up when the whole job is next started."""
-        dated = with_ingest_date(requests, self.zone)
-        return self._write("archive", dated, ["ingest_date"], interval)
+        checkpoint = f"{self.progress}/archive"
+        is_replay = has_unfinished_batch(self.spark, checkpoint)
+
+        def store(batch: DataFrame, _: int) -> None:
+            nonlocal is_replay
+            if is_replay:
+                stored = self.archive.read(self.archive.partitions_of(batch))
+                batch = batch.join(stored, "request_id", "left_anti")
+            self.archive.append(batch, unshuffled)
+            is_replay = False
+
+        return start_batches(with_ingest_date(requests, self.zone), store, checkpoint, interval)
 
     def watch(self, inbox: str, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
         """Start on the requests that land as Parquet files in the folder `inbox`."""
         return self.start(stream_folder(self.spark, inbox, REQUEST), interval)
 
+    @property
+    def archive(self) -> Table:
+        """The archive is a plain table, so that it can be compacted and devices erased from it."""
+        return archive_table(self.spark, f"{self.output}/archive")
+
     def archived(self) -> DataFrame:
-        return self.spark.read.schema(ARCHIVED).parquet(f"{self.output}/archive")
+        return self.archive.read()
 
     def routed(self) -> DataFrame:
         return self.spark.read.schema(ROUTED).parquet(f"{self.output}/routed")
@@ -76,9 +99,3 @@ class Collector:
         """Follow one of the written topics as a stream."""
         routed = stream_folder(self.spark, f"{self.output}/routed", ROUTED)
         return routed.where(F.col("route") == topic)
-
-    def _write(
-        self, name: str, rows: DataFrame, partition_by: list[str], interval: str | None
-    ) -> StreamingQuery:
-        path, checkpoint = f"{self.output}/{name}", f"{self.progress}/{name}"
-        return start_files(rows, path, partition_by, checkpoint, interval)

@@ -7,7 +7,8 @@ from firstlight.logs import archive, parse
 from firstlight.logs.collector import Collector, route_requests
 from firstlight.sources.datasets import read_requests, read_table, stream_table
 from firstlight.sources.folders import scratch_folder
-from firstlight.streaming.runner import await_all
+from firstlight.sources.lines import stream_log_lines
+from firstlight.streaming.runner import await_all, start_files
 
 
 def collect_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,15 +28,20 @@ def raw_archive_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_log_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the bodies as daily text files, and take them in again, one record per line."""
-    path = scratch_folder(spark, "text-archive")
-    archive.write_text_archive(read_requests(spark, data_dir), path)
-    return archive.read_text_archive(spark, path)
+    """Land the bodies as daily text files, and stream them in again, one request per line."""
+    folder = scratch_folder(spark, "intake")
+    archive.write_text_archive(read_requests(spark, data_dir), f"{folder}/landed")
+    day = F.regexp_extract("file", r"ingest_date=([^/]+)/[^/]+$", 1).alias("ingest_date")
+    lines = stream_log_lines(spark, f"{folder}/landed").select(day, "body")
+    await_all(start_files(lines, f"{folder}/taken", [], f"{folder}/progress", interval=None))
+    return spark.read.schema(lines.schema).parquet(f"{folder}/taken")
 
 
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line of the daily text files."""
-    return archive.account_for_lines(raw_log_source(spark, data_dir))
+    """Write the bodies as daily text files, and account for every line of those."""
+    path = scratch_folder(spark, "text-archive")
+    archive.write_text_archive(read_requests(spark, data_dir), path)
+    return archive.account_for_lines(archive.read_text_archive(spark, path))
 
 
 def log_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +81,4 @@ def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the bad logs aside in a quarantine table by arrival day, and read it back."""
     quarantine = archive.quarantine_table(spark, scratch_folder(spark, "quarantine"))
     quarantine.overwrite(parse.bad_logs(read_requests(spark, data_dir)))
-    return quarantine.read()
+    return quarantine.read().drop("received_at")

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from firstlight.sources import folders
@@ -39,6 +40,7 @@ SCHEMAS = {
         "search_id BIGINT, match_text STRING, actor_name STRING, page_from INT, page_size INT"
     ),
     "doc_puts": "put_id BIGINT, index_name STRING, doc_id STRING, ip STRING, http_method STRING",
+    "log_repairs": "repair_id BIGINT, request_id BIGINT, repaired_at TIMESTAMP, body STRING",
 }
 
 # Spark gives a scan task at least twice this much, so with less per core half of them idle.
@@ -76,33 +78,31 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Stream the Parquet files that land in a folder, which may still be empty."""
+def file_stream(spark: SparkSession, path: str, max_files: int | None) -> DataStreamReader:
+    """A reader for a folder that may still be empty. A batch takes the `max_files` oldest files."""
     folders.make_folder(spark, path)
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
 
 
-def stream_records(spark: SparkSession, path: str) -> DataFrame:
+def stream_folder(
+    spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files that land in a folder."""
+    return file_stream(spark, path, max_files).schema(schema).parquet(path)
+
+
+def stream_records(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Stream landed topic records, which may lie in folders by topic and partition."""
     record = StructType.fromDDL(RECORD)
     # Spark lists the columns that come from folder names last, and a stream's order is fixed.
     folders_last = StructType(record.fields[2:] + record.fields[:2])
-    return stream_folder(spark, path, folders_last).select(*record.names)
+    return stream_folder(spark, path, folders_last, max_files).select(*record.names)
 
 
-def stream_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Stream landed text files as requests, one per line.
-
-    A line counts as received when its file was written. Its id is a hash of the file's name and
-    the line, so a line that one file holds twice gives two requests with the same id.
-    """
-    folders.make_folder(spark, path)
-    return spark.readStream.text(path).select(
-        F.xxhash64("_metadata.file_path", "value").alias("request_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.lit(None).cast("string").alias("client_ip"),
-        F.col("value").alias("body"),
-    )
+def stream_requests(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Stream landed requests from a folder and the folders below it, such as an archive's days."""
+    reader = file_stream(spark, path, max_files).option("recursiveFileLookup", True)
+    return reader.schema(REQUEST).parquet(path)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -15,18 +15,30 @@ EARLIEST = -2
 
 
 def source_options(
-    servers: str, topic: str, positions: Mapping[int, int] | None = None, partitions: int = 0
+    servers: str,
+    topic: str,
+    positions: Mapping[int, int] | None = None,
+    partitions: int = 0,
+    max_records: int | None = None,
 ) -> dict[str, str]:
     """Options that subscribe to `topic` from its beginning, or from saved `positions`.
 
     Spark wants an offset for every partition, so seeking needs the number of `partitions`.
-    A checkpoint, once there is one, takes precedence over both.
+    A batch takes at most `max_records`.
     """
-    starting = "earliest"
-    if positions and partitions:
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
+    options["startingOffsets"] = "earliest"
+    if positions:
+        if max(positions) >= partitions:
+            raise ValueError(
+                f"partition {max(positions)} of {topic} has a saved position;"
+                f" give the topic's number of partitions, which cannot be {partitions}"
+            )
         offsets = {str(number): positions.get(number, EARLIEST) for number in range(partitions)}
-        starting = json.dumps({topic: offsets})
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting}
+        options["startingOffsets"] = json.dumps({topic: offsets})
+    if max_records:
+        options["maxOffsetsPerTrigger"] = str(max_records)
+    return options
 
 
 def as_records(messages: DataFrame) -> DataFrame:

@@ -15,10 +15,9 @@ from firstlight.functions.times import HOUR_MS, MINUTE_MS, floor_to
 from firstlight.logs.parse import EVENT_TOPIC, START_TOPIC
 from firstlight.operators.ordered import trailing_totals
 from firstlight.plans.shaping import cached
-from firstlight.sources import folders
 from firstlight.sources.table import BatchOutput
 from firstlight.streaming.feeds import is_timely, usable_records, with_event_time
-from firstlight.streaming.runner import DEFAULT_INTERVAL, start_batches
+from firstlight.streaming.runner import DEFAULT_INTERVAL, last_finished_batch, start_batches
 from firstlight.topics.records import RECORD_ID
 
 SESSION_GAP_MS = 30 * MINUTE_MS
@@ -47,8 +46,7 @@ class SettlingJob(ABC):
         The open ones are read from the checkpoint and stored beside the final ones. The state is
         left as it is, so the job can go on afterwards or meanwhile.
         """
-        commits = folders.children(self._spark, f"{self._checkpoint}/commits")
-        last = max((int(name) for name in commits if name.isdigit()), default=None)
+        last = last_finished_batch(self._spark, self._checkpoint)
         if last is None:
             return self.final.read([])
         state = self._spark.read.format("statestore").option("batchId", last).load(self._checkpoint)

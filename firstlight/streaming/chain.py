@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from firstlight.functions.times import UTC
 from firstlight.logs.collector import Collector
 from firstlight.logs.parse import START_TOPIC
-from firstlight.plans.shaping import cached
 from firstlight.reports.answers import daily_reports
 from firstlight.streaming.dau_writer import COLLECTED_REQUESTS, DauWriter
-from firstlight.streaming.runner import DEFAULT_INTERVAL, await_all, start_batches
+from firstlight.streaming.runner import DEFAULT_INTERVAL, await_all, start_updates
+from firstlight.streaming.seen import rows_and_verdicts
 
 
 class LogsToReports:
@@ -22,24 +22,24 @@ class LogsToReports:
 
     def __init__(self, spark: SparkSession, output: str, progress: str, zone: str = UTC):
         self.collector = Collector(spark, output, f"{progress}/collector", zone)
-        table, quarantine, seen = f"{output}/dau", f"{output}/bad_startups", f"{progress}/seen"
-        self.writer = DauWriter(spark, COLLECTED_REQUESTS, zone, table, quarantine, seen)
-        self._checkpoint = f"{progress}/dau"
+        table, quarantine = f"{output}/dau", f"{output}/bad_startups"
+        self.writer = DauWriter(spark, COLLECTED_REQUESTS, zone, table, quarantine)
+        self._seen, self._checkpoint = f"{progress}/seen", f"{progress}/dau"
 
     def start(
         self, requests: DataFrame, interval: str | None = DEFAULT_INTERVAL
     ) -> list[StreamingQuery]:
-        self.writer.open()
         collecting = self.collector.start(requests, interval)
         if interval is None:
             await_all(collecting)
-        startups = self.writer.parse(self.collector.stream(START_TOPIC))
-        return [*collecting, start_batches(startups, self._store, self._checkpoint, interval)]
+        routed = self.collector.stream(START_TOPIC)
+        startups = self.writer.open(routed, self._seen, self._checkpoint)
+        return [*collecting, start_updates(startups, self._store, self._checkpoint, interval)]
 
     def reports(self) -> DataFrame:
         """The total and the hourly report of every stored day."""
         return daily_reports(self.writer.table.read())
 
     def _store(self, startups: DataFrame, batch_id: int) -> None:
-        with cached(startups):
-            self.writer.write(startups, batch_id)
+        with rows_and_verdicts(startups) as (parsed, verdicts):
+            self.writer.write(parsed, verdicts, batch_id)

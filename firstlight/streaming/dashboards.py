@@ -99,7 +99,7 @@ class ActiveWindows:
 class ChannelEstimates:
     """Estimated devices and exact records per event day and channel.
 
-    All it remembers is one sketch per row of the table and one position per partition.
+    It remembers no device: only one sketch per row of the table, and which offsets it has read.
     """
 
     def __init__(self, spark: SparkSession, output: str, progress: str):

@@ -4,20 +4,26 @@ from collections.abc import Callable
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firstlight.functions.times import UTC
+from firstlight.dau.rows import revision
+from firstlight.functions.times import UTC, day_of
 from firstlight.logs.parse import START_TOPIC
+from firstlight.operators.merge import compact
+from firstlight.operators.picks import last_per_key
 from firstlight.sources.datasets import small_frame
-from firstlight.sources.table import BatchOutput, one_file
+from firstlight.sources.table import Table, one_file
 from firstlight.streaming.dau_writer import TOPIC_RECORDS, DauWriter
 from firstlight.streaming.runner import DEFAULT_INTERVAL
-from firstlight.topics.consumer import Batch, Consumer, PositionStore
+from firstlight.streaming.seen import index_table
+from firstlight.topics.consumer import Batch, Consumer
 from firstlight.topics.positions import DAU_GROUP
+from firstlight.topics.store import PositionStore
 
 BATCH_LOG = (
-    "records_read BIGINT, rejected BIGINT, kept BIGINT, written BIGINT, seen_bytes BIGINT,"
-    " oldest_ms BIGINT, newest_ms BIGINT, duration_ms BIGINT"
+    "batch_no BIGINT, spark_id BIGINT, records_read BIGINT, rejected BIGINT, kept BIGINT,"
+    " written BIGINT, oldest_ms BIGINT, newest_ms BIGINT"
 )
 
 
@@ -46,7 +52,8 @@ class DauJob:
 
     It resumes from the group's saved positions, or from the earliest records where there are
     none. A batch writes its rows, then its counts, and saves its positions last. A crash at any
-    point replays that batch, which then writes only what is missing.
+    point replays that batch, which then writes only what is missing. After a rewind by
+    `PositionStore.seek`, it reads from there again and adds the devices that the table lacks.
 
     Days and hours are those of `zone`, which must stay the same for a table. `before_commit` runs
     between the writes and the save; if it raises, the job stops there.
@@ -62,28 +69,43 @@ class DauJob:
         before_commit: Callable[[Batch], None] = lambda batch: None,
     ):
         self.spark = spark
-        store, seen = PositionStore(spark, locations.positions), f"{locations.progress}/seen"
+        store = PositionStore(spark, locations.positions)
         self.consumer = Consumer(store, topic, group, locations.progress)
-        self.writer = DauWriter(
-            spark, TOPIC_RECORDS, zone, locations.table, locations.quarantine, seen
-        )
-        self._batch_log = BatchOutput(spark, locations.batch_log, BATCH_LOG)
+        self.writer = DauWriter(spark, TOPIC_RECORDS, zone, locations.table, locations.quarantine)
+        logged = f"{BATCH_LOG}, logged_at TIMESTAMP, log_day STRING"
+        self._batch_log = Table(spark, locations.batch_log, logged, "log_day")
         self._before_commit = before_commit
 
     def start(self, records: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        self.writer.open()
-        return self.consumer.start(records, self._write, interval, prepare=self.writer.parse)
+        def prepare(stream: DataFrame) -> DataFrame:
+            return self.writer.open(stream, self._seen_folder, self.consumer.checkpoint)
+
+        return self.consumer.start(records, self._write, interval, prepare)
 
     def rows(self) -> DataFrame:
         """The stored table. Rows that this job added name their partition and offset."""
-        return self.writer.table.read().drop("request_id")
+        return self.writer.table.read().drop("request_id", "repair_id")
 
     def batch_log(self) -> DataFrame:
-        """One row per `batch_no`: its counts, the span of its arrivals and how long it took."""
-        return self._batch_log.table.read()
+        """One row per `batch_no`: the counts of its last try, and the span of its arrivals."""
+        return last_per_key(self._batch_log.read().drop("log_day"), ["batch_no"], ["logged_at"])
+
+    def tidy(self) -> None:
+        """While the job is stopped, merge the small files that its batches have left."""
+        self.consumer.store.compact()
+        self.consumer.load()
+        index = index_table(self.spark, self._seen_folder, revision(self.writer.table))
+        for table in (self.writer.table, index, self._batch_log):
+            compact(table)
+
+    @property
+    def _seen_folder(self) -> str:
+        return f"{self.consumer.progress}/seen"
 
     def _write(self, batch: Batch) -> None:
-        counts = self.writer.write(batch.rows, batch.number)
-        entry = (batch.size, *astuple(counts), *batch.arrival_span_ms, batch.elapsed_ms)
-        self._batch_log.write(small_frame(self.spark, [entry], BATCH_LOG), batch.number, one_file)
+        counts = self.writer.write(batch.rows, batch.notes, batch.number)
+        entry = (batch.number, batch.spark_id, batch.size, *astuple(counts), *batch.arrival_span_ms)
+        stamp = {"logged_at": F.current_timestamp(), "log_day": day_of(F.current_timestamp())}
+        logged = small_frame(self.spark, [entry], BATCH_LOG).withColumns(stamp)
+        self._batch_log.append(logged, one_file)
         self._before_commit(batch)

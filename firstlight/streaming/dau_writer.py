@@ -5,28 +5,31 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.dau.rows import DAU_FIELDS, DEVICE_DAY, dau_table, first_arrivals, revision
+from firstlight.dau.rows import DAU_FIELDS, dau_table, first_arrivals, revision
 from firstlight.logs.parse import defect, parse_logs
 from firstlight.plans.concurrency import concurrently
-from firstlight.plans.shaping import cached
 from firstlight.sources.table import BatchOutput
 from firstlight.streaming.seen import SeenDevices
 
 
 @dataclass(frozen=True)
 class Feed:
-    """What a source calls the log `text` and its `arrival` time, and the `ids` that break ties."""
+    """What a source calls the log `text` and its `arrival` time, and the `ids` that break ties.
+
+    Its reader needs the `passed` columns after parsing too.
+    """
 
     text: str
     arrival: str
     ids: tuple[str, ...]
+    passed: tuple[str, ...] = ()
 
     @property
     def order(self) -> list[str]:
         return [self.arrival, *self.ids]
 
 
-TOPIC_RECORDS = Feed("payload", "appended_at", ("partition_id", "record_offset"))
+TOPIC_RECORDS = Feed("payload", "appended_at", ("partition_id", "record_offset"), ("topic",))
 COLLECTED_REQUESTS = Feed("body", "received_at", ("request_id",))
 
 
@@ -37,72 +40,56 @@ class BatchCounts:
     rejected: int
     kept: int
     written: int
-    seen_bytes: int
 
 
 class DauWriter:
     """Quarantines unusable logs and stores each device-day's first one, with where it came from.
 
-    The table is laid out by arrival day, but devices are looked up by event day. So the writer
-    keeps an index of seen devices by event day, and a batch never scans the table's history.
-    After a backfill or a bulk upsert, the next run builds the index anew from the table.
+    Devices are looked up in `SeenDevices`, so a batch does not read the table. After a backfill
+    or a bulk upsert, the next run seeds that memory anew from the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, feed: Feed, zone: str, table: str, quarantine: str, seen: str
-    ):
+    def __init__(self, spark: SparkSession, feed: Feed, zone: str, table: str, quarantine: str):
         self.feed, self.zone = feed, zone
         self.table = dau_table(spark, table)
         ids = ", ".join(f"{name} BIGINT" for name in feed.ids)
         rejected = f"{feed.arrival} TIMESTAMP, {ids}, reason STRING, {feed.text} STRING"
         self.quarantine = BatchOutput(spark, quarantine, rejected)
-        self._seen_root = seen
         self._seen: SeenDevices | None = None
-        self._may_be_replay = True
 
-    def open(self) -> None:
-        """Get ready for a run, whose first batch may be one that the last run left unfinished."""
+    def open(self, stream: DataFrame, seen: str, checkpoint: str) -> DataFrame:
+        """Get ready for a run, and give the stream to run: parsed rows, and verdicts on them.
+
+        Only rows with a `reason` for rejection keep their text.
+        """
         self.table.recover()
-        self._seen = SeenDevices(self.table.spark, f"{self._seen_root}/{revision(self.table)}")
+        self._seen = SeenDevices(self.table.spark, seen, checkpoint, edition=revision(self.table))
         self._seen.seed_once(self.table)
-        self._may_be_replay = True
 
-    def parse(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows to what `write` needs. Only those with a `reason` keep their text."""
-        text = self.feed.text
-        judged = parse_logs(rows, text, self.zone).withColumn("reason", defect(text))
-        rejected_text = F.when(F.col("reason").isNotNull(), F.col(text)).alias(text)
-        return judged.select(*self.feed.order, *DAU_FIELDS, "reason", rejected_text)
+        feed, is_usable = self.feed, F.col("reason").isNull()
+        judged = parse_logs(stream, feed.text, self.zone).withColumn("reason", defect(feed.text))
+        rejected_text = F.when(~is_usable, F.col(feed.text)).alias(feed.text)
+        parsed = judged.select(*feed.passed, *feed.order, *DAU_FIELDS, "reason", rejected_text)
+        return self._seen.with_verdicts(parsed, is_usable, feed.arrival)
 
-    def write(self, parsed: DataFrame, batch_no: int) -> BatchCounts:
+    def write(self, parsed: DataFrame, verdicts: DataFrame, batch_no: int) -> BatchCounts:
         """Store one cached batch. Doing it again under the same number adds nothing.
 
         Each of the three writes tolerates a repeat by itself, so a crash may fall anywhere.
         """
-        usable, unusable = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
-        known = self._seen.before(usable, batch_no)
-        with cached(known.exclude(first_arrivals(usable, self.feed.order, self.zone))) as new:
-            index_days = self.table.partitions_of(new)
-            rejected, written = concurrently(
-                self.table.spark,
-                lambda: self._set_aside(unusable, batch_no),
-                lambda: self._store(new, index_days, batch_no),
-            )
-        self._may_be_replay = False
-        return BatchCounts(rejected, sum(index_days.values()), written, known.stored_bytes())
+        rejected, (kept, written) = concurrently(
+            self.table.spark,
+            lambda: self._set_aside(parsed.where("reason IS NOT NULL"), batch_no),
+            lambda: self._store(parsed.where("reason IS NULL"), verdicts, batch_no),
+        )
+        return BatchCounts(rejected, kept, written)
 
     def _set_aside(self, unusable: DataFrame, batch_no: int) -> int:
         if count := unusable.count():
             self.quarantine.write(unusable, batch_no)
         return count
 
-    def _store(self, new: DataFrame, index_days: dict[str, int], batch_no: int) -> int:
-        unwritten, count = new, sum(index_days.values())
-        if self._may_be_replay and self.table.folders_of(index_days):
-            unwritten = new.join(self.table.read(index_days), DEVICE_DAY, "left_anti")
-            count = unwritten.count()
-        if count:
-            self.table.append(unwritten)
-        # This comes last because `new` derives from the index, and a write there drops its cache.
-        self._seen.remember(new, batch_no)
-        return count
+    def _store(self, usable: DataFrame, verdicts: DataFrame, batch_no: int) -> tuple[int, int]:
+        firsts = first_arrivals(usable, self.feed.order, self.zone)
+        with self._seen.new_among(firsts, verdicts, batch_no) as new:
+            return self._seen.store(new, self.table, batch_no)

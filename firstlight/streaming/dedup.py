@@ -2,17 +2,18 @@
 
 - `StateDedup`: never, at the price of state that grows with the history.
 - `TimelyDedup`: after a day; later records go to a side output, and state stays bounded.
-- `EventDayStore`: never, and there is no state: the stored table is the memory.
+- `EventDayStore`: never, and state stays bounded: an index table remembers the older days.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firstlight.dau.rows import DEVICE_DAY, first_arrivals
+from firstlight.dau.rows import DAU_FIELDS, DEVICE_DAY, first_arrivals
 from firstlight.functions.times import DAY_MS, day_number, day_of, floor_to
 from firstlight.logs.parse import START_TOPIC
-from firstlight.plans.shaping import cached
 from firstlight.sources.datasets import DAU_ROW, RECORD
 from firstlight.sources.table import BatchOutput, Table
 from firstlight.streaming.feeds import (
@@ -22,8 +23,8 @@ from firstlight.streaming.feeds import (
     usable_records,
     with_event_time,
 )
-from firstlight.streaming.runner import DEFAULT_INTERVAL, start_batches, start_files
-from firstlight.streaming.seen import known_devices
+from firstlight.streaming.runner import DEFAULT_INTERVAL, start_batches, start_files, start_updates
+from firstlight.streaming.seen import SeenDevices, rows_and_verdicts
 from firstlight.topics.records import RECORD_ORDER
 
 
@@ -80,18 +81,19 @@ class TimelyDedup:
 
 
 class EventDayStore:
-    """Stores first start-ups under their event day, so that a late one revises that day.
-
-    A batch appends only what its days' folders lack, which also makes a replay harmless.
-    """
+    """Stores first start-ups under their event day, so that a late one revises that day."""
 
     def __init__(self, spark: SparkSession, output: str, progress: str):
         self.table = Table(spark, output, DAU_ROW, "dt", ("mid",))
-        self._checkpoint = progress
+        self._progress = progress
 
     def start(self, records: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        startups = records.where(F.col("topic") == START_TOPIC)
-        return start_batches(startups, self._store, self._checkpoint, interval)
+        checkpoint = f"{self._progress}/checkpoint"
+        seen = SeenDevices(self.table.spark, f"{self._progress}/seen", checkpoint)
+        seen.seed_once(self.table)
+        startups = usable_records(records, START_TOPIC).select(*RECORD_ORDER, *DAU_FIELDS)
+        judged = seen.with_verdicts(startups, F.lit(True), "appended_at")
+        return start_updates(judged, partial(self._store, seen), checkpoint, interval)
 
     def revisions(self) -> DataFrame:
         """How many devices each arrival day `added` to each event day, and its total by then."""
@@ -105,6 +107,9 @@ class EventDayStore:
             so_far.alias("dau_so_far"),
         )
 
-    def _store(self, records: DataFrame, _: int) -> None:
-        with cached(first_arrivals(usable_records(records, START_TOPIC), RECORD_ORDER)) as first:
-            self.table.append(known_devices(self.table, first).exclude(first))
+    def _store(self, seen: SeenDevices, batch: DataFrame, batch_id: int) -> None:
+        with (
+            rows_and_verdicts(batch) as (startups, verdicts),
+            seen.new_among(first_arrivals(startups, RECORD_ORDER), verdicts, batch_id) as new,
+        ):
+            seen.store(new, self.table, batch_id)

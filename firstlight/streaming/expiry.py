@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from firstlight.dau.rows import DEVICE_DAY
 from firstlight.functions.times import DAY_MS, floor_to
 from firstlight.logs.parse import START_TOPIC
-from firstlight.operators.picks import first_per_key
-from firstlight.plans.shaping import CONTROL_ROW_BYTES, broadcast_within_limit, cached
+from firstlight.operators.picks import first_per_key, last_per_key
+from firstlight.plans.shaping import CONTROL_ROW_BYTES, broadcast_within_limit
 from firstlight.sources.table import BatchOutput, one_file
 from firstlight.streaming.feeds import parsing
 from firstlight.streaming.runner import DEFAULT_INTERVAL
@@ -24,8 +24,10 @@ from firstlight.topics.records import RECORD_ORDER
 EMITTED = (
     "dt STRING, mid STRING, set_no BIGINT, partition_id BIGINT, record_offset BIGINT, ts BIGINT"
 )
-# The first and the last arrival in each set of each day, in epoch microseconds.
+# The first and the last arrival in a set, in epoch microseconds.
 CLOCK = "dt STRING, set_no BIGINT, first_us BIGINT, last_us BIGINT"
+# A batch reads the clocks that the last one left and writes its own, so two copies are enough.
+CLOCK_COPIES = 2
 
 
 class ExpiringDedup:
@@ -34,48 +36,64 @@ class ExpiringDedup:
     def __init__(self, spark: SparkSession, output: str, progress: str, idle_ms: int = DAY_MS):
         self._output = BatchOutput(spark, output, EMITTED)
         self._clocks = BatchOutput(spark, f"{progress}/clocks", CLOCK)
-        self.seen = SeenDevices(spark, f"{progress}/seen", period="day_set")
         self._consumer = Consumer.alone(spark, START_TOPIC, progress)
         self._idle_us = idle_ms * 1000
+        self._stored_sets: set[str] = set()
+        self.seen: SeenDevices | None = None
 
     def start(self, records: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        prepare = parsing(*DEVICE_DAY, "ts")
-        return self._consumer.start(records, self._emit, interval, prepare, self._release)
+        def after_commit(batch: Batch) -> None:
+            self._release(batch.number)
+
+        return self._consumer.start(records, self._emit, interval, self._open, after_commit)
 
     def read(self) -> DataFrame:
         return self._output.read()
 
+    def _open(self, records: DataFrame) -> DataFrame:
+        """Begin a run by releasing what the last one may have stopped short of."""
+        consumer, spark = self._consumer, records.sparkSession
+        self.seen = SeenDevices(spark, f"{consumer.progress}/seen", consumer.checkpoint, "day_set")
+        self._stored_sets = self.seen.periods()
+        self._release(consumer.last_commit)
+        parsed = parsing(*DEVICE_DAY, "ts")(records)
+        return self.seen.with_verdicts(parsed, F.col("usable"), "appended_at")
+
     def _emit(self, batch: Batch) -> None:
         startups = batch.rows.where("usable")
-        advanced = self._advanced(self._clocks.read([batch.number - 1]), startups)
-        self._clocks.write(advanced, batch.number, one_file)
-        clocks = self._clocks.read([batch.number])
-        is_live = self._liveness(batch.number)
+        latest = last_per_key(self._clocks_after(batch.number - 1), ["dt"], ["set_no"])
+        self._clocks.write(self._advanced(latest, startups), batch.number % CLOCK_COPIES, one_file)
+        clocks = self._clocks_after(batch.number)
 
-        sets = broadcast_within_limit(clocks, len(is_live) * CONTROL_ROW_BYTES)
+        sets = broadcast_within_limit(clocks, clocks.count() * CONTROL_ROW_BYTES)
         in_set = F.unix_micros("appended_at").between(F.col("first_us"), F.col("last_us"))
         placed = startups.join(sets, "dt").where(in_set)
-        named = placed.select(_day_set(), "set_no", *DEVICE_DAY, *RECORD_ORDER, "ts")
+        named = placed.select(_day_set(), "set_no", "first_us", *DEVICE_DAY, *RECORD_ORDER, "ts")
         first = first_per_key(named, ["day_set", "mid"], RECORD_ORDER)
-        with cached(self.seen.before(named, batch.number).exclude(first)) as new:
+        with self.seen.new_among(first, batch.notes, batch.number, F.col("first_us")) as new:
             self._output.write(new, batch.number)
-            live = [name for name in is_live if is_live[name]]
+            live = sorted(self._live_sets(batch.number))
             self.seen.remember(new.where(F.col("day_set").isin(live)), batch.number)
 
-    def _release(self, batch: Batch) -> None:
-        """Drop the sets that a batch ended. Until it was committed, a replay would need them."""
-        was_live, is_live = self._liveness(batch.number - 1), self._liveness(batch.number)
-        ended = (name for name in was_live if was_live[name] and not is_live.get(name))
-        self.seen.table.clear(ended)
+    def _release(self, committed: int) -> None:
+        """Drop the sets that have ended. Until a batch was committed, a replay would need them."""
+        live = self._live_sets(committed)
+        self.seen.forget(self._stored_sets - live)
+        self._stored_sets = live
+
+    def _clocks_after(self, batch_no: int) -> DataFrame:
+        """Each day's latest set, and any that the batch itself ended."""
+        return self._clocks.read([batch_no % CLOCK_COPIES])
 
-    def _liveness(self, batch_no: int) -> dict[str, bool]:
-        """For each set, whether a record could still renew it after a batch."""
-        renewals = dict(self._clocks.read([batch_no]).select(_day_set(), "last_us").collect())
-        now = max(renewals.values(), default=0)
-        return {name: now - last <= self._idle_us for name, last in renewals.items()}
+    def _live_sets(self, batch_no: int) -> set[str]:
+        """The sets that a record could still renew after a batch."""
+        clocks = self._clocks_after(batch_no)
+        silence = F.lit(clocks.agg(F.max("last_us")).first()[0]) - F.col("last_us")
+        live = clocks.where(silence <= self._idle_us).select(_day_set())
+        return {row.day_set for row in live.collect()}
 
     def _advanced(self, clocks: DataFrame, startups: DataFrame) -> DataFrame:
-        """The clocks after a batch.
+        """The clocks after a batch, given each day's latest one before it.
 
         No silence long enough can lie inside a stretch as long as the limit, so the records are
         reduced to the first and last arrival of each stretch before any of them is ordered.
@@ -84,11 +102,12 @@ class ExpiringDedup:
         stretches = startups.groupBy("dt", floor_to(arrival, self._idle_us).alias("stretch")).agg(
             F.min(arrival).alias("first_us"), F.max(arrival).alias("last_us")
         )
-        spans = clocks.drop("set_no").unionByName(stretches.drop("stretch"))
+        spans = clocks.unionByName(stretches.drop("stretch"), allowMissingColumns=True)
         in_order = Window.partitionBy("dt").orderBy("first_us", "last_us")
         renewed_at = F.max("last_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         marked = spans.withColumn("expired", F.col("first_us") - renewed_at > self._idle_us)
-        numbered = marked.withColumn("set_no", F.count_if("expired").over(in_order) + 1)
+        earlier_sets = F.coalesce(F.max("set_no").over(Window.partitionBy("dt")), F.lit(1))
+        numbered = marked.withColumn("set_no", earlier_sets + F.count_if("expired").over(in_order))
         return numbered.groupBy("dt", "set_no").agg(
             F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us")
         )

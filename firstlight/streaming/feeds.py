@@ -26,7 +26,7 @@ def parsing(*fields: str) -> Callable[[DataFrame], DataFrame]:
 
     def prepare(records: DataFrame) -> DataFrame:
         parsed = parse_logs(records, "payload")
-        return parsed.select(*RECORD_ORDER, *fields, is_usable().alias("usable"))
+        return parsed.select("topic", *RECORD_ORDER, *fields, is_usable().alias("usable"))
 
     return prepare
 

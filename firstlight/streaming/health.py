@@ -1,16 +1,19 @@
 """Watching the daily-active job: counts per interval, whether it keeps up, and a crash drill."""
 
+from collections.abc import Sequence
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from firstlight.dau.rows import DEVICE_DAY
 from firstlight.functions.times import DAY_MS, SECOND_MS, floor_to
 from firstlight.logs.parse import START_TOPIC
 from firstlight.operators.ordered import running
 from firstlight.operators.picks import first_per_key
-from firstlight.plans.shaping import cached
+from firstlight.sources.datasets import small_frame
 from firstlight.sources.table import BatchOutput
 from firstlight.streaming.dau_job import DauJob, DauLocations
 from firstlight.streaming.feeds import parsing
@@ -34,22 +37,28 @@ class SlotMetrics:
         counts = ", ".join(f"{name} BIGINT" for name in SLOT_COUNTS)
         self._output = BatchOutput(spark, output, f"batch_ms BIGINT, {counts}")
         self._consumer = Consumer.alone(spark, START_TOPIC, progress)
-        self._seen = SeenDevices(spark, f"{progress}/seen")
+        self._seen: SeenDevices | None = None
 
     def start(self, records: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        return self._consumer.start(records, self._count, interval, parsing(*DEVICE_DAY))
+        return self._consumer.start(records, self._count, interval, self._open)
 
     def read(self) -> DataFrame:
         """One row per slot. A slot that spans two batches is stored in two parts."""
         slots = self._output.read().groupBy("batch_ms")
         return slots.agg(*(F.sum(name).alias(name) for name in SLOT_COUNTS))
 
+    def _open(self, records: DataFrame) -> DataFrame:
+        consumer, parsed = self._consumer, parsing(*DEVICE_DAY)(records)
+        folder = f"{consumer.progress}/seen"
+        self._seen = SeenDevices(records.sparkSession, folder, consumer.checkpoint)
+        return self._seen.with_verdicts(parsed, F.col("usable"), "appended_at")
+
     def _count(self, batch: Batch) -> None:
-        usable = batch.rows.where("usable")
-        first = first_per_key(usable, DEVICE_DAY, RECORD_ORDER)
-        with cached(self._seen.before(usable, batch.number).exclude(first)) as new:
-            marks = batch.rows.withColumn("kept", F.lit(False))
-            marks = marks.unionByName(new.withColumn("kept", F.lit(True)))
+        records = batch.rows.select(*DEVICE_DAY, *RECORD_ORDER, "usable")
+        first = first_per_key(records.where("usable"), DEVICE_DAY, RECORD_ORDER)
+        with self._seen.new_among(first, batch.notes, batch.number) as new:
+            marks = records.withColumn("kept", F.lit(False))
+            marks = marks.union(new.select(*records.columns, F.lit(True)))
             records_in, kept = F.count_if(~F.col("kept")), F.count_if("kept")
             rejected = F.count_if(~F.col("usable"))
             slots = marks.groupBy(batch_slot()).agg(
@@ -63,19 +72,37 @@ class SlotMetrics:
 
 
 def batch_latency(
-    job: DauJob, retained: DataFrame, interval_ms: int = DEFAULT_INTERVAL_MS
+    job: DauJob,
+    progress: Sequence[StreamingQueryProgress],
+    retained: DataFrame,
+    interval_ms: int = DEFAULT_INTERVAL_MS,
 ) -> DataFrame:
-    """For each batch of a job: its duration, rates, backlog and memory, and whether it kept up.
+    """For each batch in the recent `progress` of a job's query: duration, rates, backlog, memory.
 
-    The backlog counts the topic's `retained` records that were still to come after the batch.
-    A batch keeps up if it took no longer than the interval, or than its records took to arrive.
+    Duration and memory are Spark's own figures for the whole batch and for its state. A batch
+    keeps up if it took no longer than the interval. The backlog counts the topic's `retained`
+    records that were still to come after it.
     """
+    figures = [
+        (
+            batch.batchId,
+            batch.durationMs["triggerExecution"],
+            sum(state.memoryUsedBytes for state in batch.stateOperators),
+            sum(state.numRowsTotal for state in batch.stateOperators),
+        )
+        for batch in progress
+        if "addBatch" in batch.durationMs
+    ]
+    schema = "spark_id BIGINT, duration_ms BIGINT, memory_bytes BIGINT, devices_in_state BIGINT"
+    measured = small_frame(job.spark, figures, schema)
+
     consumer = job.consumer
     ids, commits = retained.select(*RECORD_ID), consumer.store.commits()
-    unread = unread_records(ids, commits, consumer.topic, consumer.group).count()
+    unread = unread_records(ids, commits, *consumer.topics, consumer.group).count()
     newest_first = -F.col("batch_no")
+    logged = job.batch_log().where(F.col("batch_no") > consumer.start_commit)
     batches = running(
-        job.batch_log().withColumn("read_since", F.col("records_read")),
+        logged.withColumn("read_since", F.col("records_read")),
         keys=[],
         position=newest_first,
         block=floor_to(newest_first, BATCHES_PER_BLOCK),
@@ -83,7 +110,7 @@ def batch_latency(
     )
     read, duration_ms = F.col("records_read"), F.col("duration_ms")
     arrival_ms = F.greatest(F.col("newest_ms") - F.col("oldest_ms"), F.lit(interval_ms))
-    return batches.select(
+    return batches.join(measured, "spark_id").select(
         "batch_no",
         "records_read",
         "kept",
@@ -91,9 +118,9 @@ def batch_latency(
         (read * SECOND_MS / arrival_ms).alias("input_per_second"),
         F.try_divide(read * SECOND_MS, duration_ms).alias("processed_per_second"),
         (F.col("read_since") - read + unread).alias("backlog_records"),
-        F.col("seen_bytes").alias("memory_bytes"),
-        (duration_ms <= interval_ms).alias("within_interval"),
-        (duration_ms <= arrival_ms).alias("keeps_up"),
+        "memory_bytes",
+        "devices_in_state",
+        (duration_ms <= interval_ms).alias("keeps_up"),
     )
 
 

@@ -1,41 +1,52 @@
 """The streaming jobs, run over the tables of a data folder.
 
-Each replays its input in several loads, and restarts the job from its checkpoint for each.
+Most replay their input in several loads, and restart the job from its checkpoint for each.
 """
 
 from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firstlight.dau.rows import dau_table
+from firstlight.dau.rows import DEVICE_DAY, dau_table
+from firstlight.dau.upkeep import rewind_offsets
 from firstlight.logs.parse import EVENT_TOPIC, START_TOPIC
-from firstlight.sources.datasets import read_stored, read_table
+from firstlight.plans.concurrency import concurrently
+from firstlight.plans.shaping import stage
+from firstlight.sources.datasets import read_stored, read_table, small_frame
 from firstlight.sources.folders import scratch_folder
 from firstlight.streaming.behavior import Sessions, StartupFollowups
 from firstlight.streaming.chain import LogsToReports
 from firstlight.streaming.dashboards import ActiveWindows, ChannelEstimates, HourlyDashboard
 from firstlight.streaming.dau_job import DauJob, DauLocations
 from firstlight.streaming.dedup import EventDayStore, StateDedup, TimelyDedup
+from firstlight.streaming.events import EventTables
 from firstlight.streaming.expiry import ExpiringDedup
 from firstlight.streaming.health import SlotMetrics, batch_latency, crash_before_commit
-from firstlight.streaming.replay import arrivals, record_loads, replay, request_loads
+from firstlight.streaming.replay import arrivals, backlog, record_loads, replay, request_loads
 from firstlight.streaming.runner import await_all
-from firstlight.topics.consumer import PositionStore
+from firstlight.topics.positions import DAU_GROUP
 from firstlight.topics.records import read_topic
+from firstlight.topics.store import PositionStore
 
 Job = TypeVar("Job")
 
 
 def stream_dau_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after the daily-active job has resumed from its saved positions."""
-    locations = DauLocations.under(scratch_folder(spark, "dau-job"))
-    stored = read_stored(spark, data_dir)
-    dau_table(spark, locations.table).append(stored)
-    PositionStore(spark, locations.positions).seed(read_table(spark, data_dir, "offset_commits"))
-    job = DauJob(spark, locations)
+    job = _stopped_dau_job(spark, data_dir)
     replay(record_loads(read_topic(spark, data_dir, START_TOPIC)), job.start)
-    return job.rows().select(*stored.columns)
+    return job.rows().drop("partition_id", "record_offset")
+
+
+def stream_dau_rewind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the daily-active job adds when it resumes, and after a rewind to lost ones."""
+    job, records = _stopped_dau_job(spark, data_dir), read_topic(spark, data_dir, START_TOPIC)
+    stream = backlog(records, batches=3)
+    resumed = _added_by_run(job, stream, run_no=1)
+    job.consumer.store.seek(START_TOPIC, DAU_GROUP, rewind_offsets(records, job.rows()))
+    return resumed.union(_added_by_run(job, stream, run_no=2))
 
 
 def stream_dau_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +65,9 @@ def stream_batch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration, rates, backlog and memory of each batch while the daily-active job catches up."""
     records = read_topic(spark, data_dir, START_TOPIC)
     job = DauJob(spark, DauLocations.under(scratch_folder(spark, "dau-job")))
-    replay(record_loads(records, count=3), job.start)
-    return batch_latency(job, records)
+    query = job.start(backlog(records, batches=8), interval=None)
+    await_all(query)
+    return batch_latency(job, query.recentProgress, records)
 
 
 def logs_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +127,36 @@ def stream_startup_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, StartupFollowups, START_TOPIC, EVENT_TOPIC).snapshot()
 
 
+def stream_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every screen view, tap and fault of both topics, from the event job's three tables."""
+    return _run(spark, data_dir, EventTables, START_TOPIC, EVENT_TOPIC).read()
+
+
+def _stopped_dau_job(spark: SparkSession, data_dir: str) -> DauJob:
+    """The daily-active job over copies of the stored table and of the saved positions."""
+    locations = DauLocations.under(scratch_folder(spark, "dau-job"))
+    commits = read_table(spark, data_dir, "offset_commits")
+    concurrently(
+        spark,
+        lambda: dau_table(spark, locations.table).append(read_stored(spark, data_dir)),
+        lambda: PositionStore(spark, locations.positions).seed(commits),
+    )
+    return DauJob(spark, locations)
+
+
+def _added_by_run(job: DauJob, records: DataFrame, run_no: int) -> DataFrame:
+    """Run the job to the end of its stream; list the rows that it added and where it began."""
+    starts = job.consumer.positions(START_TOPIC).items()
+    starts = small_frame(job.spark, starts, "partition_id BIGINT, start_offset BIGINT")
+    is_streamed = F.col("record_offset").isNotNull()
+    earlier = stage(job.rows().where(is_streamed).select(*DEVICE_DAY))
+    await_all(job.start(records, interval=None))
+    added = job.rows().where(is_streamed).join(earlier, DEVICE_DAY, "left_anti")
+    source = F.lit(run_no).alias("run_no"), "partition_id", "record_offset", "start_offset"
+    described = added.join(starts, "partition_id", "left")
+    return stage(described.select(*DEVICE_DAY, "index_day", "hr", "ts", *source))
+
+
 def _in_scratch(spark: SparkSession, job_type: Callable[..., Job]) -> Job:
     folder = scratch_folder(spark, "stream")
     return job_type(spark, f"{folder}/output", f"{folder}/progress")

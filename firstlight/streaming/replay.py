@@ -1,21 +1,27 @@
 """Running a streaming job over a retained table, as if the rows were arriving now.
 
-A table's files are in no order, while watermarks and read positions depend on one. So the table
+A table's files are in no order, while watermarks and first arrivals depend on one. So the table
 is cut along its arrival time into a few loads. Each load lands in an inbox, and the job is then
 started anew from its checkpoint to work it off.
 """
 
+import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from firstlight.functions.times import SECOND_MS
+from firstlight.sources import folders
 from firstlight.sources.datasets import spread, stream_folder
 from firstlight.sources.folders import scratch_folder
 from firstlight.streaming.runner import await_all
+from firstlight.topics.records import RECORD_ORDER
 
 DEFAULT_LOADS = 2
+MAX_BATCH_RECORDS = 10_000_000
 # Up to here a scan has one task per core, and a load of a time-ordered table fills only some.
 SPLIT_BYTES = 128 * 2**20
 
@@ -29,16 +35,28 @@ def request_loads(requests: DataFrame, count: int = DEFAULT_LOADS) -> list[DataF
 
 
 def record_loads(records: DataFrame, count: int = DEFAULT_LOADS) -> list[DataFrame]:
-    """Cut topic records into loads that are in order of both arrival and offset.
-
-    If a broker's clock jumped back across a cut, the two orders disagree and all is one load.
-    """
+    """Cut topic records into loads of about equal size, oldest first."""
     cuts = _cuts(records, "appended_at", count)
-    if cuts and _cuts_break_offset_order(records, cuts):
-        cuts = []
     return _split(spread(records, "record_offset", SPLIT_BYTES), "appended_at", cuts)
 
 
+def backlog(records: DataFrame, batches: int, max_records: int = MAX_BATCH_RECORDS) -> DataFrame:
+    """Land all records at once, as a stream that yields them in order of arrival.
+
+    It takes about `batches` batches, and more where one would exceed `max_records`.
+    """
+    spark = records.sparkSession
+    inbox, files = scratch_folder(spark, "inbox"), spark.sparkContext.defaultParallelism
+    per_file = max(min(math.ceil(records.count() / batches / files), max_records // files), 1)
+    ordered = records.orderBy(*RECORD_ORDER).write.option("maxRecordsPerFile", per_file)
+    ordered.mode("append").parquet(inbox)
+    # A stream takes files by their age, but tasks wrote them side by side.
+    parts = [name for name in folders.children(spark, inbox) if name.startswith("part-")]
+    for place, name in enumerate(sorted(parts, key=_task_and_file_number), start=1):
+        folders.set_modified(spark, f"{inbox}/{name}", place * SECOND_MS)
+    return stream_folder(spark, inbox, records.schema, max_files=files)
+
+
 def arrivals(loads: Sequence[DataFrame]) -> Iterator[DataFrame]:
     """Land the loads in a new inbox one at a time, yielding the inbox's stream after each."""
     spark = loads[0].sparkSession
@@ -71,10 +89,5 @@ def _split(rows: DataFrame, arrival: str, cuts: list[Column]) -> list[DataFrame]
     return [*loads, rest]
 
 
-def _cuts_break_offset_order(records: DataFrame, cuts: list[Column]) -> bool:
-    load = sum((F.col("appended_at") > cut).cast("int") for cut in cuts).alias("load")
-    ranges = records.groupBy("topic", "partition_id", load).agg(
-        F.min("record_offset").alias("least"), F.max("record_offset").alias("greatest")
-    )
-    before = F.lag("greatest").over(Window.partitionBy("topic", "partition_id").orderBy("load"))
-    return not ranges.withColumn("before", before).where("before > least").isEmpty()
+def _task_and_file_number(name: str) -> list[int]:
+    return [int(number) for number in re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups()]

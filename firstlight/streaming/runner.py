@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from firstlight.plans.settings import fallback_settings
+from firstlight.sources import folders
 
 DEFAULT_INTERVAL_MS = 5_000
 DEFAULT_INTERVAL = f"{DEFAULT_INTERVAL_MS // 1000} seconds"
@@ -47,6 +48,15 @@ def start_batches(
     return start_writer(spark, writer, checkpoint, interval)
 
 
+def start_updates(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """`start_batches` in update mode, where old state can wait for the next records to be freed."""
+    no_empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with fallback_settings(rows.sparkSession, no_empty_batches):
+        return start_batches(rows, handle, checkpoint, interval, "update")
+
+
 def start_files(
     rows: DataFrame, path: str, partition_by: Sequence[str], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
@@ -67,6 +77,15 @@ def start_writer(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def last_finished_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    return _last_entry(spark, f"{checkpoint}/commits")
+
+
+def has_unfinished_batch(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether the next run will begin by replaying a batch."""
+    return _last_entry(spark, f"{checkpoint}/offsets") != last_finished_batch(spark, checkpoint)
+
+
 def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
     """Wait for a job's queries to end. If one fails, stop the others and raise its error."""
     waiting = [queries] if isinstance(queries, StreamingQuery) else list(queries)
@@ -76,3 +95,7 @@ def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
     finally:
         for query in waiting:
             query.stop()
+
+
+def _last_entry(spark: SparkSession, log: str) -> int | None:
+    return max((int(name) for name in folders.children(spark, log) if name.isdigit()), default=None)

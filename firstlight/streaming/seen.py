@@ -1,69 +1,178 @@
-"""Remembering devices in a table instead of in Spark's state, so that no record is too late."""
+"""Remembering devices, so that a batch costs what it holds and yet no record is too late.
 
-from dataclasses import dataclass
+The last two weeks are kept in Spark's keyed state, where each of a batch's devices is one lookup.
+Every new device is also appended to an index table, in which a day has two shelves:
 
-from pyspark.sql import DataFrame, SparkSession
+- The main shelf has the devices that the state holds. It is read only for a record that the state
+  cannot judge, because its day has left the state or lies in the future.
+- The side shelf has the few that were first seen in such a record. It is read for every batch.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.plans.shaping import ROW_OVERHEAD_BYTES, fits_broadcast
+from firstlight.dau.rows import DEVICE_DAY
+from firstlight.functions.times import DAY_MS, day_number, day_of
+from firstlight.plans.concurrency import concurrently
+from firstlight.plans.shaping import ROW_OVERHEAD_BYTES, cached, fits_broadcast
 from firstlight.sources import folders
-from firstlight.sources.table import Table, in_batch
-
+from firstlight.sources.datasets import stream_folder
+from firstlight.sources.table import Table, even_files, in_batch
+from firstlight.streaming.runner import has_unfinished_batch
+
+STATE_DAYS = 14
+# A clock further ahead than this would push the watermark on and empty the state.
+MAX_DAYS_AHEAD = 1
+SIDE_SHELF = "-side"
 BEFORE_ANY_BATCH = -(2**63)
-
-
-@dataclass(frozen=True)
-class Known:
-    """The stored keys that matter to one batch, and the folders that they are read from."""
-
-    keys: DataFrame
-    paths: list[str]
-
-    def exclude(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.keys, self.keys.columns, "left_anti")
-
-    def stored_bytes(self) -> int:
-        return sum(folders.size_in_bytes(self.keys.sparkSession, path) for path in self.paths)
-
-
-def known_devices(table: Table, batch: DataFrame, before_batch: int | None = None) -> Known:
-    """Look up the `mid`s of a cached `batch` in their partitions of `table`.
-
-    Only the touched partitions are read. If the batch's keys measure small they are broadcast to
-    that scan, so that a day's many stored keys are not shuffled for a few new ones.
-    """
-    keys = [table.partition_by, "mid"]
-    key_bytes = F.sum(F.octet_length(F.concat(*keys)) + ROW_OVERHEAD_BYTES)
-    touched = dict(batch.groupBy(table.partition_by).agg(key_bytes).collect())
-    stored = table.read(touched)
-    if before_batch is not None:
-        stored = stored.where(F.col("batch_no") < before_batch)
-    if fits_broadcast(sum(touched.values())):
-        stored = stored.join(F.broadcast(batch.select(*keys)), keys, "left_semi")
-    return Known(stored.select(*keys), table.folders_of(touched))
+SEED = "dt STRING, mid STRING, edition INT"
 
 
 class SeenDevices:
-    """The devices seen in each day, or other `period`, and the batch that saw them.
+    """The devices seen in each day, or other `period`, by the stream with a given `checkpoint`.
 
-    A batch only asks about earlier batches. If it is replayed, it therefore finds exactly the
-    same devices new, however much of its first try was written.
+    Make one for each run. A batch only asks about earlier batches. If it is replayed, it therefore
+    finds exactly the same devices new, however much of its first try was written. A new `edition`
+    forgets all that the earlier ones saw.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "dt"):
-        schema = f"{period} STRING, mid STRING, batch_no BIGINT"
-        self.table = Table(spark, path, schema, period, ("mid",))
+    def __init__(
+        self, spark: SparkSession, path: str, checkpoint: str, period: str = "dt", edition: int = 0
+    ):
+        self.index = index_table(spark, path, edition)
+        self._spark, self._period, self._edition = spark, period, edition
+        self._seeds = f"{path}/seeds"
+        # A replayed batch has its old input, so it cannot take in seeds that were added since.
+        self._is_replay = has_unfinished_batch(spark, checkpoint)
 
     def seed_once(self, source: Table) -> None:
-        """Before the first batch ever, take over the devices that `source` already holds."""
-        marker = f"{self.table.path}/_SEEDED"
-        if not folders.exists(self.table.spark, marker):
-            if source.partitions():
-                self.remember(source.read(), BEFORE_ANY_BATCH)
-            folders.leave_marker(self.table.spark, marker)
-
-    def before(self, batch: DataFrame, batch_no: int) -> Known:
-        return known_devices(self.table, batch, batch_no)
-
-    def remember(self, rows: DataFrame, batch_no: int) -> None:
-        self.table.append(in_batch(rows, batch_no))
+        """Before an edition's first batch, take over the devices that `source` already holds."""
+        marker = f"{self.index.path}/_SEEDED"
+        if folders.exists(self._spark, marker):
+            return
+        if source.partitions():
+            stored = source.read()
+            today = stored.agg(day_number(F.max("index_day"))).first()[0] or 0
+            is_held = day_number("dt").between(today - STATE_DAYS, today + MAX_DAYS_AHEAD)
+            seeds = stored.where(is_held).select(*DEVICE_DAY, F.lit(self._edition).alias("edition"))
+            concurrently(
+                self._spark,
+                lambda: even_files(seeds).write.mode("append").parquet(self._seeds),
+                lambda: self._append(stored.withColumn("shelf", self._shelf(is_held))),
+            )
+        folders.leave_marker(self._spark, marker)
+
+    def with_verdicts(self, stream: DataFrame, is_usable: Column, arrival: str) -> DataFrame:
+        """Add to each batch one row, without an `arrival`, per device-day that the state can judge.
+
+        It tells whether that `is_new`, and when it was first seen, as `seen_us`. The lookup is an
+        aggregation, so a flooding device is reduced inside each task. Run it in update mode.
+        """
+        is_plausible = day_number("dt") <= day_number(day_of(arrival)) + MAX_DAYS_AHEAD
+        # Within a micro-batch the current time is fixed, and a replay of the batch gets the same.
+        sightings = stream.where(is_usable & is_plausible).select(
+            *DEVICE_DAY,
+            F.lit(self._edition).alias("edition"),
+            F.unix_micros(F.current_timestamp()).alias("batch_us"),
+            F.unix_micros(arrival).alias("seen_us"),
+        )
+        seeds = stream_folder(self._spark, self._seeds, SEED).withColumn("batch_us", F.lit(0))
+        # By itself the edition would be nullable only in batches with seeds, which state forbids.
+        edition = F.when(F.col("dt") != "", F.col("edition")).alias("edition")
+        verdicts = (
+            sightings.unionByName(seeds, allowMissingColumns=True)
+            .withColumn("day", F.timestamp_millis(day_number("dt").cast("bigint") * DAY_MS))
+            .withWatermark("day", f"{STATE_DAYS + MAX_DAYS_AHEAD} days")
+            .groupBy("day", edition, *DEVICE_DAY)
+            .agg(
+                F.min("batch_us").alias("first_batch"),
+                F.max("batch_us").alias("last_batch"),
+                F.min("seen_us").alias("seen_us"),
+            )
+            .where(F.col("seen_us").isNotNull())
+            .select(*DEVICE_DAY, "seen_us", F.expr("first_batch = last_batch").alias("is_new"))
+        )
+        return stream.unionByName(verdicts, allowMissingColumns=True)
+
+    @contextmanager
+    def new_among(
+        self, firsts: DataFrame, verdicts: DataFrame, batch_no: int, since_us: Column | None = None
+    ) -> Iterator[DataFrame]:
+        """Of one row per period and device, cache those that no earlier batch saw.
+
+        If a period began at `since_us`, a sighting from before says nothing about it.
+        """
+        judged = firsts.join(verdicts.select(*DEVICE_DAY, "seen_us", "is_new"), DEVICE_DAY, "left")
+        is_judged = F.col("is_new").isNotNull()
+        is_held = is_judged if since_us is None else is_judged & (F.col("seen_us") >= since_us)
+        unseen = judged.where(~is_held | F.col("is_new")).withColumn("shelf", self._shelf(is_held))
+
+        main, side = self._shelf(F.lit(True)), self._shelf(F.lit(False))
+        is_trusted = is_judged & F.lit(not self._is_replay)
+        shelves = F.when(is_trusted, F.array(side)).otherwise(F.array(main, side))
+        with cached(unseen):
+            known = self._known(unseen.select(F.explode(shelves).alias("shelf"), "mid"), batch_no)
+            with cached(unseen.join(known, known.columns, "left_anti")) as new:
+                yield new
+
+    def remember(self, new: DataFrame, batch_no: int) -> None:
+        """Do this last: `new` derives from the index, and a write there drops its cache."""
+        self._append(new, batch_no)
+        self._is_replay = False
+
+    def store(self, new: DataFrame, table: Table, batch_no: int) -> tuple[int, int]:
+        """Append `new` to `table` and remember it. Count its rows, and those that were missing."""
+        partitions = table.partitions_of(new)
+        missing, kept = new, sum(partitions.values())
+        written = kept
+        if self._is_replay:
+            missing = new.join(table.read(partitions), DEVICE_DAY, "left_anti")
+            written = missing.count()
+        if written:
+            table.append(missing)
+        self.remember(new, batch_no)
+        return kept, written
+
+    def periods(self) -> set[str]:
+        """The periods of which the index holds devices."""
+        shelves = self.index.partitions_of(self.index.read())
+        return {shelf.removesuffix(SIDE_SHELF) for shelf in shelves}
+
+    def forget(self, periods: set[str]) -> None:
+        """Drop periods that have ended from the index. The state lets go of them by itself."""
+        self.index.clear(periods | {period + SIDE_SHELF for period in periods})
+
+    def _append(self, rows: DataFrame, batch_no: int = BEFORE_ANY_BATCH) -> None:
+        self.index.append(in_batch(rows, batch_no))
+
+    def _shelf(self, is_held: Column) -> Column:
+        return F.concat(self._period, F.when(is_held, "").otherwise(SIDE_SHELF))
+
+    def _known(self, lookups: DataFrame, batch_no: int) -> DataFrame:
+        """The periods and devices on the shelves of `lookups`.
+
+        If the lookups measure small they are broadcast to that scan, so that an old day's many
+        devices are not shuffled for one late record.
+        """
+        key_bytes = F.sum(F.octet_length(F.concat("shelf", "mid")) + ROW_OVERHEAD_BYTES)
+        touched = dict(lookups.groupBy("shelf").agg(key_bytes).collect())
+        stored = self.index.read(touched).where(F.col("batch_no") < batch_no)
+        if fits_broadcast(sum(touched.values())):
+            stored = stored.join(F.broadcast(lookups), lookups.columns, "left_semi")
+        return stored.select(F.replace("shelf", F.lit(SIDE_SHELF)).alias(self._period), "mid")
+
+
+@contextmanager
+def rows_and_verdicts(batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Split a batch of `with_verdicts`. It is computed once first, since that updates the state."""
+    with cached(batch):
+        batch.count()
+        yield batch.where("is_new IS NULL"), batch.where("is_new IS NOT NULL")
+
+
+def index_table(spark: SparkSession, path: str, edition: int = 0) -> Table:
+    schema = "shelf STRING, mid STRING, batch_no BIGINT"
+    return Table(spark, f"{path}/index-{edition}", schema, "shelf", ("mid",))

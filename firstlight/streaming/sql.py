@@ -1,7 +1,7 @@
 """What the streaming jobs end up with, stated in DuckDB SQL for the tests to compare with."""
 
 from firstlight.dau.sql import DAU_COLUMNS, FIRST_SEEN
-from firstlight.logs.sql import parsed_sql
+from firstlight.logs.sql import integer_sql, parsed_sql
 from firstlight.reports.sql import daily_reports_sql
 from firstlight.topics.sql import BATCH_MS, RECORDS, unread_sql
 
@@ -100,3 +100,44 @@ STARTUP_FOLLOWUPS = f"""
         ON e.mid = s.mid AND e.ts BETWEEN s.ts AND s.ts + 60000
     GROUP BY ALL
 """
+
+ADDED_AROUND_REWIND = f"""
+    WITH resumed AS (
+        SELECT * FROM {parsed_sql(unread_sql("dau_group"), "payload")}
+        ANTI JOIN dau_store USING (dt, mid) WHERE usable QUALIFY {IS_FIRST}
+    ), rewound AS (
+        SELECT *, min(record_offset) OVER (PARTITION BY partition_id) AS next_offset
+        FROM {START_RECORDS} ANTI JOIN dau_store USING (dt, mid) ANTI JOIN resumed USING (dt, mid)
+        WHERE usable QUALIFY {IS_FIRST}
+    )
+    SELECT dt, mid, ingest_date AS index_day, hr, ts, run_no, partition_id, record_offset,
+        next_offset AS start_offset
+    FROM (SELECT *, 1 AS run_no FROM resumed UNION ALL BY NAME SELECT *, 2 AS run_no FROM rewound)
+"""
+
+SIGNED = "-?[0-9]{1,18}"
+EVENT_ITEMS = f"""
+    WITH logs AS (
+        SELECT topic, partition_id, record_offset, mid, dt, ts, log FROM {PARSED_RECORDS}
+        WHERE topic IN ('app_start', 'app_event') AND usable
+    ), taps AS (
+        SELECT * EXCLUDE (log, taps), unnest(taps) AS log,
+            generate_subscripts(taps, 1)::INT AS item_no
+        FROM (SELECT *, json_extract(log, '$.taps[*]') AS taps FROM logs)
+    ), items AS (
+        SELECT * EXCLUDE (log), 'screen' AS kind, 1 AS item_no, log ->> '$.screen.label' AS label,
+            {integer_sql("screen.stay_ms", SIGNED)} AS stay_ms
+        FROM logs WHERE json_type(log, '$.screen') = 'OBJECT'
+        UNION ALL BY NAME
+        SELECT * EXCLUDE (log), 'tap' AS kind, {integer_sql("slot", SIGNED)} AS slot,
+            {integer_sql("ts", SIGNED)} AS tap_ts
+        FROM taps WHERE json_type(log) = 'OBJECT'
+        UNION ALL BY NAME
+        SELECT * EXCLUDE (log), 'fault' AS kind, 1 AS item_no, log ->> '$.fault.trace' AS trace,
+            {integer_sql("fault.code", SIGNED)} AS code
+        FROM logs WHERE json_type(log, '$.fault') = 'OBJECT'
+    )
+    SELECT topic, partition_id, record_offset, kind, item_no, mid, dt, ts,
+        label, stay_ms, slot, tap_ts, code, trace
+    FROM items
+"""

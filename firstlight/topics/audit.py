@@ -112,7 +112,7 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
 
 def rewinds(records: DataFrame, commits: DataFrame) -> DataFrame:
     """The commits that moved a position backwards, and how many records each `replayed`."""
-    moves = _with_previous_offset(commits)
+    moves = with_previous_commit(commits).drop("previous_commit")
     backwards = stage(moves.where(F.col("next_offset") < F.col("previous_offset")))
     both_ends = F.explode(F.array("next_offset", "previous_offset")).alias("next_offset")
     ahead = backlogs(records, backwards.select(*PARTITION, both_ends))
@@ -126,11 +126,28 @@ def rewinds(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous_offset(commits: DataFrame) -> DataFrame:
+def commit_roles(commits: DataFrame) -> DataFrame:
+    """Each commit, and whether it is the one `in_force` in its partition and `is_rewind`."""
+    last = commits.groupBy(*POSITION_KEY).agg(F.max("commit_id").alias("last_commit"))
+    moves = with_previous_commit(commits).join(broadcast_if_small(last), list(POSITION_KEY))
+    return commits.join(moves, [*POSITION_KEY, "commit_id", "next_offset"]).select(
+        "commit_id",
+        F.unix_millis("committed_at").alias("committed_ms"),
+        *POSITION_KEY,
+        "next_offset",
+        (F.col("commit_id") == F.col("last_commit")).alias("in_force"),
+        F.expr("(next_offset < previous_offset) IS TRUE").alias("is_rewind"),
+    )
+
+
+def with_previous_commit(commits: DataFrame) -> DataFrame:
+    """Each commit beside the id and the offset of the one before it in its partition."""
     saves = commits.select(*POSITION_KEY, "commit_id", "next_offset")
     blocks = sorted_blocks(saves, [*POSITION_KEY, "commit_id"])
     tagged = blocks.withColumn("previous", F.struct("commit_id", "next_offset"))
     order, block = F.col("commit_id"), F.col("block")
     lagged = running(tagged, POSITION_KEY, order, block, {"previous": F.max}, include_own=False)
     previous_offset = F.col("previous.next_offset").alias("previous_offset")
-    return lagged.select("commit_id", *POSITION_KEY, previous_offset, "next_offset")
+    previous_commit = F.col("previous.commit_id").alias("previous_commit")
+    move = previous_offset, "next_offset", previous_commit
+    return lagged.select("commit_id", *POSITION_KEY, *move)

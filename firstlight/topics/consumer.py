@@ -1,52 +1,41 @@
 """A consumer group that keeps its read positions in a table that anyone can query.
 
 Spark's checkpoint decides which rows a micro-batch holds. The positions table adds what the
-checkpoint cannot: taking over from another reader, dropping records that were fetched twice,
-and showing the group's progress to the audits in `firstlight.topics.audit`.
+checkpoint cannot: taking over from another reader, rewinding, dropping records that were fetched
+twice, and showing the group's progress to the audits in `firstlight.topics.audit`.
 """
 
-import time
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firstlight.functions.times import day_of
 from firstlight.operators.picks import last_per_key
 from firstlight.plans.shaping import cached
-from firstlight.sources.datasets import COMMIT, small_frame
-from firstlight.sources.table import Table, one_file
-from firstlight.streaming.runner import start_batches
-from firstlight.topics.positions import DEFAULT_GROUP, POSITION_KEY, commits_of
+from firstlight.sources.datasets import small_frame
+from firstlight.streaming.runner import start_updates
+from firstlight.topics.positions import DEFAULT_GROUP
+from firstlight.topics.records import PARTITION
+from firstlight.topics.store import WORD_SHIFT, PositionStore, offset_bit, offset_word, start_commit
 
+Partition = tuple[str, int]
 
-class PositionStore:
-    """An append-only table of commits, each with the number of records that it covers."""
+SAVED = (
+    "topic STRING, partition_id BIGINT, start_offset BIGINT, next_offset BIGINT, consumed BIGINT,"
+    " start_commit BIGINT"
+)
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"{COMMIT}, consumed BIGINT, commit_day STRING"
-        self.table = Table(spark, path, schema, "commit_day")
 
-    def seed(self, commits: DataFrame) -> None:
-        """Take over the positions in force from commits that were saved elsewhere."""
-        in_force = last_per_key(commits, POSITION_KEY, ["commit_id"])
-        self.append(in_force.withColumn("consumed", F.lit(0).cast("bigint")))
-
-    def append(self, commits: DataFrame) -> None:
-        """Save commits, at most one per partition and group. One file makes that atomic."""
-        self.table.append(commits.withColumn("commit_day", day_of(F.current_timestamp())), one_file)
-
-    def commits(self) -> DataFrame:
-        return self.table.read().drop("commit_day")
+@dataclass(frozen=True)
+class Standing:
+    """Where reading a partition began, if not at its beginning, and how far it has come."""
 
-    def positions(self) -> DataFrame:
-        """Every position in force, and how many records were `consumed` since it was seeded."""
-        return self.commits().groupBy(*POSITION_KEY).agg(
-            F.max_by("next_offset", "commit_id").alias("next_offset"),
-            F.sum("consumed").alias("consumed"),
-        )
+    start_offset: int | None
+    next_offset: int
+    consumed: int = 0
 
 
 @dataclass(frozen=True)
@@ -54,49 +43,66 @@ class Batch:
     """The unread records of a micro-batch, each once.
 
     `number` is the id that the batch's commit will get, so it is the same when a failed batch is
-    tried again. `ends` has a row for each partition: its new `next_offset`, the number of records
-    `consumed` there, and the `oldest_ms` and `newest_ms` of their arrivals.
+    tried again; `spark_id` is the one in the query's progress. `ends` has a row for each partition:
+    its `first_offset` and `next_offset`, the number of records `consumed` there, and the
+    `oldest_ms` and `newest_ms` of their arrivals. `may_repeat` is set if a crashed run or one
+    before a rewind could have written some of the records.
     """
 
     number: int
+    spark_id: int
     rows: DataFrame
+    notes: DataFrame
     ends: list[Row]
-    began: float
+    may_repeat: bool
 
     @property
     def size(self) -> int:
         return sum(end.consumed for end in self.ends)
 
-    @property
-    def elapsed_ms(self) -> int:
-        return int((time.monotonic() - self.began) * 1000)
-
     @property
     def arrival_span_ms(self) -> tuple[int, int]:
         return min(end.oldest_ms for end in self.ends), max(end.newest_ms for end in self.ends)
 
 
 class Consumer:
-    """One group reading one topic, whose partitions each deliver in order and at least once.
+    """One group reading some topics, whose records may come in any order and more than once.
 
-    It holds one number per partition, as any Kafka client does, and nothing per record. Every
-    group gets a checkpoint of its own under `progress`, so several can share that folder.
+    Each commit marks the offsets that its batch read, at one bit per record. Only a batch that
+    reaches back behind a position consults those marks, and it drops only what they list.
     """
 
-    def __init__(self, store: PositionStore, topic: str, group: str, progress: str):
-        self.store, self.topic, self.group = store, topic, group
-        self._checkpoint = f"{progress}/checkpoints/{topic}/{group}"
-        own = commits_of(store.commits(), topic, group)
-        own = own.select("partition_id", "commit_id", "next_offset")
-        saved = last_per_key(own, ["partition_id"], ["commit_id"]).collect()
-        self.positions = {row.partition_id: row.next_offset for row in saved}
-        self._last_commit = max((row.commit_id for row in saved), default=0)
+    def __init__(
+        self, store: PositionStore, topics: str | Sequence[str], group: str, progress: str
+    ):
+        self.store, self.group = store, group
+        self.topics = [topics] if isinstance(topics, str) else sorted(topics)
+        self._progress_root = progress
+        self._standings: dict[Partition, Standing] = {}
+        self._furthest: dict[Partition, int] = {}
+        self.last_commit = self.start_commit = 0
+        self._is_first_batch = True
 
     @classmethod
     def alone(cls, spark: SparkSession, topic: str, progress: str) -> "Consumer":
         """A consumer that shares its positions with nobody, and keeps them under `progress`."""
         return cls(PositionStore(spark, f"{progress}/positions"), topic, DEFAULT_GROUP, progress)
 
+    @property
+    def progress(self) -> str:
+        """The loaded group's own folder. Moving the group gives it a new one, so the move wins."""
+        topics = "+".join(self.topics)
+        return f"{self._progress_root}/{topics}/{self.group}/since-{self.start_commit}"
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.progress}/checkpoint"
+
+    def positions(self, topic: str) -> dict[int, int]:
+        """The saved next offset of each partition that has one."""
+        saved = self.store.positions().where(self._is_own() & (F.col("topic") == topic))
+        return dict(saved.select("partition_id", "next_offset").collect())
+
     def start(
         self,
         records: DataFrame,
@@ -107,47 +113,105 @@ class Consumer:
     ) -> StreamingQuery:
         """Pass each batch to `write`, and then save the positions. Empty batches are skipped.
 
-        `prepare` runs row by row before repeats are dropped, so that a job can parse there and
-        keep the payloads out of the shuffle. It must keep the columns of `RECORD_ORDER`.
+        `prepare` gets the stream once the positions are loaded, so that a job can parse there and
+        keep the payloads out of the shuffle. It must keep each record's id and `appended_at`.
+        Rows that it adds without a topic reach the job as the batch's `notes`.
         """
 
-        def handle(fetched: DataFrame, _: int) -> None:
-            began = time.monotonic()
-            with cached(self._unread(fetched).distinct()) as rows:
-                batch = Batch(self._last_commit + 1, rows, _partition_ends(rows), began)
+        def handle(fetched: DataFrame, spark_id: int) -> None:
+            with ExitStack() as caches:
+                batch = self._batch_of(fetched, spark_id, caches)
                 if batch.size:
                     write(batch)
                     self.commit(batch)
                     after_commit(batch)
 
-        # What was read before this start is skipped at the source, without being prepared.
-        subscribed = prepare(self._unread(records.where(F.col("topic") == self.topic)))
-        return start_batches(subscribed, handle, self._checkpoint, interval)
+        self.load()
+        subscribed = prepare(records.where(F.col("topic").isin(self.topics) & self._is_in_run()))
+        return start_updates(subscribed, handle, self.checkpoint, interval)
 
     def commit(self, batch: Batch) -> None:
-        """Save the positions after a batch. Idle partitions keep theirs."""
-        schema = "partition_id BIGINT, next_offset BIGINT, consumed BIGINT"
-        stamp = {
-            "commit_id": F.lit(batch.number).cast("bigint"),
-            "committed_at": F.current_timestamp(),
-            "topic": F.lit(self.topic),
-            "group_id": F.lit(self.group),
+        """Save the positions after a batch, and mark its offsets. Idle partitions keep theirs."""
+        moved = {}
+        for end in batch.ends:
+            old = self._standings.get(_partition(end), Standing(None, end.next_offset))
+            position = max(old.next_offset, end.next_offset)
+            consumed = old.consumed + end.consumed
+            moved[_partition(end)] = Standing(old.start_offset, position, consumed)
+        saved = [(*key, *astuple(standing), self.start_commit) for key, standing in moved.items()]
+        commits = small_frame(self.store.table.spark, saved, SAVED)
+        bits = F.bit_or(offset_bit()).alias("bits")
+        marks = batch.rows.groupBy(*PARTITION, offset_word()).agg(bits)
+        rows = commits.unionByName(marks, allowMissingColumns=True)
+        self.store.save(rows, self.group, batch.number)
+        self._standings |= moved
+        self.last_commit, self._is_first_batch = batch.number, False
+
+    def load(self) -> None:
+        """Take up the saved positions, as every start does."""
+        own = self.store.commits().where(self._is_own()).drop("committed_at")
+        extremes = {"furthest": F.max("next_offset"), "start": F.max(start_commit())}
+        saved = last_per_key(own, PARTITION, ["commit_id"], **extremes).collect()
+        self.last_commit = max((row.commit_id for row in saved), default=0)
+        self.start_commit = max((row.start for row in saved), default=0)
+        self._furthest = {_partition(row): row.furthest for row in saved}
+        self._standings = {
+            _partition(row): Standing(row.start_offset, row.next_offset, row.consumed)
+            if row.start_commit == self.start_commit
+            else Standing(row.next_offset, row.next_offset)
+            for row in saved
         }
-        ends = [(end.partition_id, end.next_offset, end.consumed) for end in batch.ends]
-        self.store.append(small_frame(self.store.table.spark, ends, schema).withColumns(stamp))
-        self.positions.update({end.partition_id: end.next_offset for end in batch.ends})
-        self._last_commit = batch.number
+        self._is_first_batch = True
+
+    def _batch_of(self, fetched: DataFrame, spark_id: int, caches: ExitStack) -> Batch:
+        distinct = caches.enter_context(cached(fetched.distinct()))
+        rows, notes = distinct.where("topic IS NOT NULL"), distinct.where("topic IS NULL")
+        ends = _partition_ends(rows)
+        positions = {key: standing.next_offset for key, standing in self._standings.items()}
+        if behind := _reaching_behind(ends, positions):
+            rows = caches.enter_context(cached(self._unmarked(rows, behind)))
+            ends = _partition_ends(rows)
+        may_repeat = self._is_first_batch or bool(_reaching_behind(ends, self._furthest))
+        return Batch(self.last_commit + 1, spark_id, rows, notes, ends, may_repeat)
+
+    def _unmarked(self, rows: DataFrame, first_offsets: dict[Partition, int]) -> DataFrame:
+        first_words = {key: offset >> WORD_SHIFT for key, offset in first_offsets.items()}
+        is_current = self._is_own() & (F.col("commit_id") > self.start_commit)
+        marks = self.store.marks().where(is_current & (F.col("word") >= _lookup(first_words)))
+        read = marks.groupBy(*PARTITION, "word").agg(F.bit_or("bits").alias("bits"))
+        marked = rows.select("*", offset_word()).join(read, [*PARTITION, "word"], "left")
+        is_unread = F.coalesce(F.col("bits").bitwiseAND(offset_bit()), F.lit(0)) == 0
+        return marked.where(is_unread).select(*rows.columns)
+
+    def _is_own(self) -> Column:
+        return F.col("topic").isin(self.topics) & (F.col("group_id") == self.group)
+
+    def _is_in_run(self) -> Column:
+        starts = {key: standing.start_offset for key, standing in self._standings.items()}
+        return F.coalesce(F.col("record_offset") >= _lookup(starts), F.lit(True))
+
+
+def _partition(row: Row) -> Partition:
+    return row.topic, row.partition_id
+
+
+def _lookup(values: dict[Partition, int | None]) -> Column:
+    """The value for a row's partition, or null."""
+    entries = ((f"{number}/{topic}", value) for (topic, number), value in values.items())
+    table = F.create_map(*(F.lit(part) for entry in entries for part in entry))
+    name = F.concat_ws("/", "partition_id", "topic")
+    return F.try_element_at(table.cast("map<string, bigint>"), name)
+
 
-    def _unread(self, records: DataFrame) -> DataFrame:
-        if not self.positions:
-            return records
-        entries = ", ".join(f"{key}L, {offset}L" for key, offset in self.positions.items())
-        position = F.expr(f"try_element_at(map({entries}), partition_id)")
-        return records.where(F.coalesce(F.col("record_offset") >= position, F.lit(True)))
+def _reaching_behind(ends: list[Row], limits: dict[Partition, int]) -> dict[Partition, int]:
+    """The first offset of each partition in which a batch begins below the limit."""
+    firsts = {_partition(end): end.first_offset for end in ends}
+    return {key: first for key, first in firsts.items() if first < limits.get(key, first)}
 
 
 def _partition_ends(rows: DataFrame) -> list[Row]:
-    ends = rows.groupBy("partition_id").agg(
+    ends = rows.groupBy(*PARTITION).agg(
+        F.min("record_offset").alias("first_offset"),
         (F.max("record_offset") + 1).alias("next_offset"),
         F.count("*").alias("consumed"),
         F.unix_millis(F.min("appended_at")).alias("oldest_ms"),

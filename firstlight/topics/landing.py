@@ -1,17 +1,27 @@
 """Landing a topic in a table, so that its records outlive the broker's retention."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions.times import day_of
-from firstlight.sources.table import Table, in_batch, unshuffled
+from firstlight.sources.table import Table, unshuffled
 from firstlight.streaming.runner import DEFAULT_INTERVAL
 from firstlight.topics.consumer import Batch, Consumer
 
-LANDED = (
-    "partition_id BIGINT, record_offset BIGINT, ingest_date STRING, payload STRING, batch_no BIGINT"
-)
+LANDED = "partition_id BIGINT, record_offset BIGINT, ingest_date STRING, payload STRING"
+PLACE = ("partition_id", "record_offset")
+
+
+def unwritten(rows: DataFrame, table: Table, keys: Sequence[str], batch: Batch) -> DataFrame:
+    """Those of a batch's `rows` that `table` lacks. It is read only if the batch may repeat."""
+    if not batch.may_repeat or not table.partitions():
+        return rows
+    stored = table.read(table.partitions_of(rows))
+    is_recent = F.col("record_offset") >= min(end.first_offset for end in batch.ends)
+    return rows.join(stored.where(is_recent), list(keys), "left_anti")
 
 
 class TopicLanding:
@@ -19,22 +29,14 @@ class TopicLanding:
 
     def __init__(self, spark: SparkSession, consumer: Consumer, table: str):
         self.consumer = consumer
-        self.table = Table(spark, table, LANDED, "ingest_date", ("partition_id", "record_offset"))
-        self._may_be_replay = True
+        self.table = Table(spark, table, LANDED, "ingest_date", PLACE)
 
     def start(self, records: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        self._may_be_replay = True
         return self.consumer.start(records, self._write, interval)
 
     def landed(self) -> DataFrame:
-        return self.table.read().drop("batch_no")
+        return self.table.read()
 
     def _write(self, batch: Batch) -> None:
-        rows = in_batch(batch.rows.withColumn("ingest_date", day_of("appended_at")), batch.number)
-        if self._may_be_replay and self.table.partitions():
-            # Only the first batch after a start can have been written before, wholly or in part.
-            stored = self.table.read(self.table.partitions_of(rows))
-            earlier_try = stored.where(F.col("batch_no") == batch.number)
-            rows = rows.join(earlier_try, ["partition_id", "record_offset"], "left_anti")
-        self.table.append(rows, unshuffled)
-        self._may_be_replay = False
+        rows = batch.rows.withColumn("ingest_date", day_of("appended_at"))
+        self.table.append(unwritten(rows, self.table, PLACE, batch), unshuffled)

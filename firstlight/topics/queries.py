@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from firstlight.logs.parse import EVENT_TOPIC, START_TOPIC
 from firstlight.sources.datasets import read_requests, read_table, spread
 from firstlight.sources.folders import scratch_folder
+from firstlight.sources.table import even_files
 from firstlight.streaming.replay import record_loads, replay
 from firstlight.topics import audit
-from firstlight.topics.consumer import Consumer, PositionStore
+from firstlight.topics.consumer import Consumer
 from firstlight.topics.landing import TopicLanding
 from firstlight.topics.positions import DAU_GROUP, DEFAULT_GROUP, unread_records
 from firstlight.topics.records import RECORD_ID, publish, read_published, read_topic
+from firstlight.topics.store import PositionStore
 
 
 def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +75,16 @@ def offset_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.rewinds(*_records_and_commits(spark, data_dir))
 
 
+def offset_commits_compact(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
+    """The commit history after it was stored in several appends and then compacted."""
+    store = PositionStore(spark, scratch_folder(spark, "positions"))
+    commits = read_table(spark, data_dir, "offset_commits")
+    for part in range(appends):
+        store.append(commits.where(F.pmod("commit_id", F.lit(appends)) == part), even_files)
+    store.compact()
+    return audit.commit_roles(store.commits())
+
+
 def _records_and_commits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     records = read_table(spark, data_dir, "topic_records")
     return records, read_table(spark, data_dir, "offset_commits")

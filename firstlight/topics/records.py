@@ -2,20 +2,23 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions.times import floor_to
 from firstlight.logs.parse import REQUEST_ORDER, is_object, route, with_log
 from firstlight.operators.ordered import number_ranges
-from firstlight.plans.shaping import broadcast_if_small
+from firstlight.plans.shaping import broadcast_if_small, cached
 from firstlight.sources import folders
 from firstlight.sources.datasets import RECORD, read_table
-from firstlight.streaming.runner import DEFAULT_INTERVAL_MS
+from firstlight.sources.table import Table
+from firstlight.streaming.runner import DEFAULT_INTERVAL, DEFAULT_INTERVAL_MS, start_batches
 
 PARTITION = ("topic", "partition_id")
 RECORD_ID = (*PARTITION, "record_offset")
 RECORD_ORDER = ("appended_at", "partition_id", "record_offset")
 
 PUBLISHED = f"request_id BIGINT, {RECORD}"
+PARTITION_END = "topic STRING, partition_id BIGINT, end_offset BIGINT"
 DEFAULT_PARTITIONS = 4
 
 
@@ -33,31 +36,62 @@ def publish(requests: DataFrame, path: str, partitions: int = DEFAULT_PARTITIONS
 
     Records have no key. The request id picks the partition, which keeps a hot device from
     filling one. Offsets follow the order of arrival and go on where each partition ended.
+
+    A request that is on a topic already is skipped, so a run can be repeated. Offsets are reserved
+    before they are used: a crash may leave a gap, but never two records at one offset.
     """
     spark = requests.sparkSession
-    logs = with_log(requests.repartitionByRange(*REQUEST_ORDER), "body").where(is_object())
-    placed = logs.select(
+    logs = with_log(_unpublished(requests, path).repartitionByRange(*REQUEST_ORDER), "body")
+    placed = logs.where(is_object()).select(
         *REQUEST_ORDER,
         route().alias("topic"),
         F.pmod(F.xxhash64("request_id"), F.lit(partitions)).alias("partition_id"),
         F.col("body").alias("payload"),
     )
     numbered = number_ranges(placed, PARTITION, REQUEST_ORDER, "number")
-    last_offset = F.lit(-1)
-    if folders.children(spark, path):
-        ends = read_published(spark, path).groupBy(*PARTITION)
-        ends = ends.agg(F.max("record_offset").alias("last_offset"))
-        numbered = numbered.join(broadcast_if_small(ends), list(PARTITION), "left")
-        last_offset = F.coalesce("last_offset", last_offset)
-    records = numbered.select(
+
+    ends = Table(spark, f"{path}/_ends", PARTITION_END, "topic")
+    old_ends = broadcast_if_small(ends.read())
+    offset = F.coalesce("end_offset", F.lit(0)) + F.col("number") - 1
+    records = numbered.join(old_ends, list(PARTITION), "left").select(
         "request_id",
         *PARTITION,
-        (last_offset + F.col("number")).alias("record_offset"),
+        offset.alias("record_offset"),
         F.col("received_at").alias("appended_at"),
         "payload",
     )
+    all_ends = ends.read().union(records.select(*PARTITION, F.col("record_offset") + 1))
+    ends.rewrite(all_ends.groupBy(*PARTITION).agg(F.max("end_offset").alias("end_offset")))
     records.write.mode("append").partitionBy(*PARTITION).parquet(path)
 
 
+def start_publishing(
+    requests: DataFrame,
+    path: str,
+    partitions: int = DEFAULT_PARTITIONS,
+    interval: str | None = DEFAULT_INTERVAL,
+) -> StreamingQuery:
+    """Publish a stream of requests. It keeps its progress, so a run reads only the new ones."""
+
+    def handle(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            publish(batch, path, partitions)
+
+    return start_batches(requests, handle, f"{path}/_progress", interval)
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PUBLISHED).parquet(path)
+
+
+def _unpublished(requests: DataFrame, path: str) -> DataFrame:
+    """The requests that no topic holds. Only the ids of their span of arrival times are read."""
+    spark = requests.sparkSession
+    if not any(name.startswith("topic=") for name in folders.children(spark, path)):
+        return requests
+    span = requests.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at")))
+    oldest, newest = (F.timestamp_micros(F.lit(micros)) for micros in span.first())
+    in_span = F.col("appended_at").between(oldest, newest)
+    published = read_published(spark, path).where(in_span).select("appended_at", "request_id")
+    known = broadcast_if_small(published.toDF(*REQUEST_ORDER))
+    return requests.join(known, list(REQUEST_ORDER), "left_anti")

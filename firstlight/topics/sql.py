@@ -107,3 +107,12 @@ REWINDS = f"""
     ) AS replayed
     FROM moves m WHERE next_offset < previous_offset
 """
+
+COMPACTED_COMMITS = """
+    SELECT commit_id, epoch_us(committed_at) // 1000 AS committed_ms, topic, group_id,
+        partition_id, next_offset, lead(commit_id) OVER saves IS NULL AS in_force,
+        coalesce(next_offset < lag(next_offset) OVER saves, false) AS is_rewind
+    FROM offset_commits
+    WINDOW saves AS (PARTITION BY topic, group_id, partition_id ORDER BY commit_id)
+    QUALIFY in_force OR is_rewind OR lead(next_offset) OVER saves < next_offset
+"""
