@@ -9,32 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.catalog import STREAMING_JOBS, all_queries
-from firstlight.dau import upkeep
+from firstlight.dau import erasure, repairs, upkeep
 from firstlight.dau.rows import dau_table
 from firstlight.functions import payloads
 from firstlight.functions.times import UTC
+from firstlight.logs.archive import archive_table, quarantine_table
 from firstlight.logs.collector import Collector
-from firstlight.logs.parse import START_TOPIC
+from firstlight.logs.parse import EVENT_TOPIC, START_TOPIC, bad_logs
 from firstlight.operators import merge
 from firstlight.reports.answers import hourly_report, total_report
 from firstlight.search import single
 from firstlight.session import build_session
 from firstlight.sources import kafka
-from firstlight.sources.datasets import (
-    REQUEST,
-    SCHEMAS,
-    stream_folder,
-    stream_log_lines,
-    stream_records,
-)
+from firstlight.sources.datasets import RECORD, REQUEST, SCHEMAS, stream_records, stream_requests
+from firstlight.sources.lines import stream_log_lines
+from firstlight.streaming.behavior import SettlingJob
 from firstlight.streaming.chain import LogsToReports
 from firstlight.streaming.dau_job import DauJob, DauLocations
+from firstlight.streaming.events import EventTables
 from firstlight.streaming.runner import DEFAULT_INTERVAL, await_all
 from firstlight.topics import records
-from firstlight.topics.positions import DAU_GROUP
+from firstlight.topics.positions import DAU_GROUP, DEFAULT_GROUP
+from firstlight.topics.store import PositionStore
 
 Options = argparse.Namespace
 
+MAX_FILES = 1000
+MAX_RECORDS = 5_000_000
+BATCH_HELP = "in one batch; default: %(default)s"
 LINES_HELP = "the inbox holds text files with one log per line, not Parquet files of requests"
 
 
@@ -47,26 +49,40 @@ def collect(spark: SparkSession, options: Options) -> None:
 
 
 def publish(spark: SparkSession, options: Options) -> None:
-    """Append requests to the two topics as files of records with offsets."""
-    requests = spark.read.schema(REQUEST).parquet(options.requests)
-    records.publish(requests, options.output, options.partitions)
+    """Append the requests that are new since the last run to the two topics, as files."""
+    requests = stream_requests(spark, options.requests, options.max_files)
+    await_all(records.start_publishing(requests, options.output, options.partitions, interval=None))
 
 
 def dau(spark: SparkSession, options: Options) -> None:
     """Keep the daily-active table current from a topic."""
-    locations = DauLocations.under(options.folder)
-    locations = replace(locations, table=options.table or locations.table)
-    job = DauJob(spark, locations, options.topic, options.group, options.zone)
+    job = _dau_job(spark, options)
     if options.inbox:
-        topic = stream_records(spark, options.inbox)
+        topic = stream_records(spark, options.inbox, options.max_files)
     else:
+        positions = job.consumer.positions(options.topic)
         source = kafka.source_options(
-            options.kafka_servers, options.topic, job.consumer.positions, options.partitions
+            options.kafka_servers, options.topic, positions, options.partitions, options.max_records
         )
         topic = kafka.stream_topic(spark, source)
     await_all(job.start(topic, options.interval))
 
 
+def rewind(spark: SparkSession, options: Options) -> None:
+    """Move the stopped daily-active job to given offsets, or back to the writes that it lost."""
+    job, offsets = _dau_job(spark, options), dict(options.to or [])
+    if options.to_lost_writes:
+        retained = spark.read.schema(RECORD).parquet(options.to_lost_writes)
+        offsets = upkeep.rewind_offsets(retained.where(F.col("topic") == options.topic), job.rows())
+    job.consumer.store.seek(options.topic, options.group, offsets)
+    print(f"moved {len(offsets)} partitions")
+
+
+def tidy(spark: SparkSession, options: Options) -> None:
+    """Compact the stopped daily-active job's table, commit history, index and batch log."""
+    _dau_job(spark, options).tidy()
+
+
 def chain(spark: SparkSession, options: Options) -> None:
     """Run the collector and the daily-active stage together."""
     stages = LogsToReports(spark, options.output, options.progress, options.zone)
@@ -76,7 +92,15 @@ def chain(spark: SparkSession, options: Options) -> None:
 def stream(spark: SparkSession, options: Options) -> None:
     """Run one of the other streaming jobs over landed topic records."""
     job = STREAMING_JOBS[options.job](spark, options.output, options.progress)
-    await_all(job.start(stream_records(spark, options.inbox), options.interval))
+    await_all(job.start(stream_records(spark, options.inbox, options.max_files), options.interval))
+    if isinstance(job, SettlingJob):
+        job.snapshot()
+
+
+def events(spark: SparkSession, options: Options) -> None:
+    """Unpack landed topic records into tables of screen views, taps and faults."""
+    job = EventTables(spark, options.output, options.progress, options.topics, options.group)
+    await_all(job.start(stream_records(spark, options.inbox, options.max_files), options.interval))
 
 
 def total(spark: SparkSession, options: Options) -> None:
@@ -111,6 +135,32 @@ def compact(spark: SparkSession, options: Options) -> None:
     print(f"{before or 0} files before, {after or 0} after")
 
 
+def prune(spark: SparkSession, options: Options) -> None:
+    """Shrink a commit history to the positions in force and their rewinds."""
+    PositionStore(spark, options.positions).compact()
+
+
+def replay(spark: SparkSession, options: Options) -> None:
+    """Feed repaired logs from the quarantine into the daily-active table."""
+    mended = spark.read.schema(SCHEMAS["log_repairs"]).parquet(options.repairs)
+    quarantine, table = quarantine_table(spark, options.quarantine), dau_table(spark, options.table)
+    report = repairs.replay_repairs(quarantine, mended, table, options.zone)
+    print(f"released {report.released} requests and added {report.added} rows")
+
+
+def validate(spark: SparkSession, options: Options) -> None:
+    """Write the bad logs among archived requests to a quarantine, replacing its same days."""
+    requests = spark.read.schema(REQUEST).parquet(options.requests)
+    quarantine_table(spark, options.quarantine).overwrite(bad_logs(requests))
+
+
+def erase(spark: SparkSession, options: Options) -> None:
+    """Erase devices from the raw archive and the daily-active table."""
+    archive, table = archive_table(spark, options.archive), dau_table(spark, options.table)
+    for day in sorted(erasure.erase_devices(options.devices, archive, table).collect()):
+        print(f"{day.dataset} {day.stored_day}: erased {day.erased} of {day.rows_before} rows")
+
+
 def search(spark: SparkSession, options: Options) -> None:
     """Print one page of matching films as JSON lines."""
     films = spark.read.schema(SCHEMAS["films"]).parquet(options.films)
@@ -153,15 +203,26 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(publish, "--requests", "--output")
     sub.add_argument("--partitions", type=int, default=records.DEFAULT_PARTITIONS)
+    sub.add_argument("--max-files", type=int, default=MAX_FILES, help=BATCH_HELP)
 
     sub = command(dau, "--folder", streams=True)
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--inbox", help="a folder in which topic records land as Parquet files")
     source.add_argument("--kafka-servers")
-    sub.add_argument("--partitions", type=int, default=0, help="lets Kafka seek to saved positions")
-    sub.add_argument("--table", help="default: `table` under --folder")
-    sub.add_argument("--topic", default=START_TOPIC)
-    sub.add_argument("--group", default=DAU_GROUP)
+    sub.add_argument("--partitions", type=int, default=0, help="needed to resume from Kafka")
+    sub.add_argument("--max-records", type=int, default=MAX_RECORDS, help=f"of Kafka {BATCH_HELP}")
+    _add_dau_job(sub)
+
+    sub = command(rewind, "--folder")
+    target = sub.add_mutually_exclusive_group(required=True)
+    target.add_argument("--to", type=int, nargs=2, action="append", metavar=("PARTITION", "OFFSET"))
+    target.add_argument("--to-lost-writes", metavar="RECORDS", help="a folder of retained records")
+    _add_dau_job(sub)
+    _add_dau_job(command(tidy, "--folder"))
+
+    sub = command(events, "--inbox", "--output", "--progress", streams=True)
+    sub.add_argument("--topics", nargs="+", default=[START_TOPIC, EVENT_TOPIC])
+    sub.add_argument("--group", default=DEFAULT_GROUP)
 
     sub = command(chain, "--inbox", "--output", "--progress", streams=True)
     sub.add_argument("--lines", action="store_true", help=LINES_HELP)
@@ -178,6 +239,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(upsert, "--table", "--writes")
     command(backfill, "--table", "--requests", "--first-day", "--last-day")
     command(compact, "--table")
+    command(prune, "--positions")
+    command(validate, "--requests", "--quarantine")
+    command(replay, "--quarantine", "--repairs", "--table")
+    command(erase, "--archive", "--table").add_argument("devices", nargs="+")
 
     sub = command(search, "--films")
     sub.add_argument("--text")
@@ -197,7 +262,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(SparkSession.getActiveSession() or build_session(), options)
 
 
+def _add_dau_job(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--table", help="default: `table` under --folder")
+    parser.add_argument("--topic", default=START_TOPIC)
+    parser.add_argument("--group", default=DAU_GROUP)
+
+
+def _dau_job(spark: SparkSession, options: Options) -> DauJob:
+    locations = DauLocations.under(options.folder)
+    locations = replace(locations, table=options.table or locations.table)
+    return DauJob(spark, locations, options.topic, options.group, options.zone)
+
+
 def _add_pace(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--max-files", type=int, default=MAX_FILES, help=BATCH_HELP)
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--interval", default=DEFAULT_INTERVAL, help="default: %(default)s")
     pace.add_argument(
@@ -207,8 +285,8 @@ def _add_pace(parser: argparse.ArgumentParser) -> None:
 
 def _requests(spark: SparkSession, options: Options) -> DataFrame:
     if options.lines:
-        return stream_log_lines(spark, options.inbox)
-    return stream_folder(spark, options.inbox, REQUEST)
+        return stream_log_lines(spark, options.inbox, options.max_files).drop("file")
+    return stream_requests(spark, options.inbox, options.max_files)
 
 
 def _print_payloads(answers: DataFrame) -> None:

@@ -1,19 +1,23 @@
 """Building and maintaining the daily-active table, run over the tables of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.dau import rows, upkeep
+from firstlight.dau import erasure, repairs, rows, upkeep
 from firstlight.dau.profiles import DeviceProfiles
-from firstlight.logs.parse import START_TOPIC, startups
+from firstlight.logs.archive import archive_table, quarantine_table
+from firstlight.logs.parse import START_TOPIC, bad_logs, startups, with_ingest_date
 from firstlight.operators.merge import compact
 from firstlight.plans.shaping import stage
 from firstlight.sources.datasets import read_requests, read_stored, read_table
 from firstlight.sources.folders import scratch_folder
-from firstlight.sources.table import Table
+from firstlight.sources.table import Table, unshuffled
 from firstlight.topics.positions import DAU_GROUP, consumed_records
 
 ZONES = ("UTC", "Asia/Shanghai", "America/New_York")
+DEVICES_TO_ERASE = ("dv01f3d5b79b", "dv0123456789", "dvffffffffff")
 
 
 def dau_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +133,25 @@ def device_profile_merge(spark: SparkSession, data_dir: str, loads: int = 3) ->
     return profiles.read()
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after the good logs were added, and then the repaired ones."""
+    table, requests = _working_copy(spark, data_dir), read_requests(spark, data_dir)
+    repairs.add_missing(table, rows.first_arrivals(startups(requests)))
+    quarantine = quarantine_table(spark, scratch_folder(spark, "quarantine"))
+    quarantine.append(bad_logs(requests))
+    repairs.replay_repairs(quarantine, read_table(spark, data_dir, "log_repairs"), table)
+    return table.read().drop("request_id", "partition_id", "record_offset")
+
+
+def device_erasure(
+    spark: SparkSession, data_dir: str, devices: Sequence[str] = DEVICES_TO_ERASE
+) -> DataFrame:
+    """The rows of each day of the archive and the table, before and after devices were erased."""
+    archive = archive_table(spark, scratch_folder(spark, "archive"))
+    archive.append(with_ingest_date(read_table(spark, data_dir, "app_logs")), unshuffled)
+    return erasure.erase_devices(devices, archive, _working_copy(spark, data_dir))
+
+
 def _startups(spark: SparkSession, data_dir: str) -> DataFrame:
     return startups(read_requests(spark, data_dir))
 

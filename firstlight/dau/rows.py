@@ -19,11 +19,11 @@ from firstlight.sources.table import Table
 DEVICE_DAY = ["dt", "mid"]
 DETAILS = ("uid", "ar", "ch", "vc")
 DAU_FIELDS = ("mid", *DETAILS, "dt", "hr", "ts")
-ORIGIN = ("request_id", "partition_id", "record_offset")
+ORIGIN = ("request_id", "partition_id", "record_offset", "repair_id")
 
 
 def dau_table(spark: SparkSession, path: str) -> Table:
-    """The daily-active table. A row may name the request or the topic record that it came from."""
+    """The daily-active table. A row may name the request, record or repair that it came from."""
     origin = ", ".join(f"{name} BIGINT" for name in ORIGIN)
     return Table(spark, path, f"{DAU_ROW}, {origin}", "index_day", tuple(DEVICE_DAY), ORIGIN)
 

@@ -1,6 +1,6 @@
 """What the daily-active queries return, stated in DuckDB SQL for the tests to compare with."""
 
-from firstlight.logs.sql import STARTUPS, parsed_sql
+from firstlight.logs.sql import LOGS, STARTUPS, day_sql, parsed_sql
 from firstlight.topics.sql import positioned_sql
 
 DAU_COLUMNS = (
@@ -113,3 +113,36 @@ DEVICE_PROFILES = f"""
         last(uid ORDER BY dt) FILTER (uid <> '') AS last_uid
     FROM {DEVICE_DAYS} GROUP BY mid
 """
+
+REPAIRED_REQUESTS = f"""(
+    SELECT request_id, received_at, repair_id, r.body, {day_sql("repaired_at")} AS ingest_date
+    FROM {LOGS} JOIN log_repairs r USING (request_id)
+    WHERE route <> 'app_event' AND NOT usable
+    QUALIFY repair_id = max(repair_id) OVER (PARTITION BY request_id)
+)"""
+
+AFTER_REPAIRS = f"""
+    WITH with_good_logs AS (
+        SELECT * FROM dau_store
+        UNION ALL SELECT {DAU_COLUMNS} FROM {FIRST_STARTUPS} ANTI JOIN dau_store USING (dt, mid)
+    )
+    SELECT *, NULL::BIGINT AS repair_id FROM with_good_logs
+    UNION ALL
+    SELECT {DAU_COLUMNS}, repair_id
+    FROM {parsed_sql(REPAIRED_REQUESTS, "body")} ANTI JOIN with_good_logs USING (dt, mid)
+    WHERE usable AND startup
+    QUALIFY row_number() OVER (PARTITION BY dt, mid ORDER BY received_at, request_id) = 1
+"""
+
+ERASED_ID = "(dv01f3d5b79b|dv0123456789|dvffffffffff)"
+ERASURE_ACCOUNTS = f"""
+    SELECT dataset, stored_day, count(*) AS rows_before, count(*) FILTER (goes) AS erased,
+        count(*) FILTER (goes IS NOT TRUE) AS rows_after
+    FROM (
+        SELECT 'archive' AS dataset, ingest_date AS stored_day,
+            CASE WHEN log IS NULL THEN regexp_matches(body, '"{ERASED_ID}"')
+                ELSE regexp_full_match(mid, '{ERASED_ID}') END AS goes
+        FROM {LOGS}
+        UNION ALL SELECT 'dau', index_day, regexp_full_match(mid, '{ERASED_ID}') FROM dau_store
+    ) GROUP BY dataset, stored_day
+"""

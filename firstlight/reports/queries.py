@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.reports import answers, counts
+from firstlight.dau.rows import dau_table
+from firstlight.reports import answers, counts, drill
 from firstlight.sources.datasets import read_stored, read_table
+from firstlight.sources.folders import scratch_folder
 
 
 def report_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +68,12 @@ def dau_hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.hourly_anomalies(read_stored(spark, data_dir))
 
 
+def reports_during_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports of each day before the pending bulk writes, after they crash, and at the end."""
+    table = dau_table(spark, scratch_folder(spark, "dau"))
+    table.append(read_stored(spark, data_dir))
+    return drill.reports_around_a_crash(table, read_table(spark, data_dir, "dau_writes"))
+
+
 def _requests_to(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     return read_table(spark, data_dir, "report_requests").where(F.col("endpoint") == endpoint)

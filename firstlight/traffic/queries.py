@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlight.sources.datasets import read_requests
-from firstlight.traffic import delivery, devices, launches
+from firstlight.traffic import delivery, devices, funnel, launches
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +49,8 @@ def launch_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_ad_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily views, reach and skips of the opening ads."""
     return launches.open_ads(read_requests(spark, data_dir))
+
+
+def screen_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's devices go on from start-up to browsing, basket and checkout."""
+    return funnel.screen_funnel(read_requests(spark, data_dir))

@@ -101,3 +101,21 @@ OPEN_ADS = f"""
         count(*) FILTER (skip_ms > 0) AS skips, skips / shows AS skip_rate, avg(ad_ms) AS mean_ad_ms
     FROM launches WHERE open_ad_id IS NOT NULL GROUP BY dt, open_ad_id
 """
+
+PURCHASE_FUNNEL = f"""
+    WITH RECURSIVE steps(step_no, step_name) AS (
+        VALUES (1, 'start'), (2, 'browse'), (3, 'basket'), (4, 'checkout')
+    ), views AS MATERIALIZED (
+        SELECT dt, mid, ts, step_no
+        FROM {USABLE_LOGS} JOIN steps ON step_name = (log ->> '$.screen.label') WHERE NOT startup
+    ), reached(dt, mid, step_no, started, ts) AS (
+        SELECT dt, mid, 1, min(ts), min(ts) FROM {STARTUPS} GROUP BY dt, mid
+        UNION ALL
+        SELECT dt, mid, v.step_no, started, min(v.ts) FROM reached r JOIN views v USING (dt, mid)
+        WHERE v.step_no = r.step_no + 1 AND v.ts > r.ts GROUP BY ALL
+    ), days AS (SELECT dt, count(*) AS starters FROM reached WHERE step_no = 1 GROUP BY dt)
+    SELECT dt, step_no, step_name, count(mid) AS devices, count(mid) / starters AS share,
+        avg(ts - started) AS mean_after_ms
+    FROM (SELECT * FROM days, steps) LEFT JOIN reached USING (dt, step_no)
+    GROUP BY dt, step_no, step_name, starters
+"""

@@ -45,6 +45,7 @@ def write_tables(folder: Path, seed: int = 7) -> None:
         "films": _films(rng),
         "search_requests": _searches(rng),
         "doc_puts": _puts(rng),
+        "log_repairs": _repairs(rng),
     }
     for name, table in tables.items():
         shuffled = table.take(rng.sample(range(len(table)), len(table)))
@@ -178,6 +179,11 @@ def _searches(rng: random.Random) -> pa.Table:
     return pa.table(columns)
 
 
+def _repairs(rng: random.Random) -> pa.Table:
+    rows = [(3 * rng.randrange(820) - 10, at, body) for at, _, body in _traffic(rng, 1500)]
+    return _numbered("repair_id", ["request_id", "repaired_at", "body"], rows)
+
+
 def _puts(rng: random.Random) -> pa.Table:
     options = (
         ["access", "Access", "", "a/b"],

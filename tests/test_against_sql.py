@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from firstlight.dau import queries as dau
 from firstlight.dau import sql as dau_sql
@@ -44,6 +45,7 @@ STATEMENTS = {
     topics.topic_misroutes: topics_sql.MISROUTES,
     topics.consumer_lag: topics_sql.CONSUMER_LAG,
     topics.offset_rewinds: topics_sql.REWINDS,
+    topics.offset_commits_compact: topics_sql.COMPACTED_COMMITS,
     dau.dau_project: dau_sql.FLAT_STARTUPS,
     dau.dau_doc_id: dau_sql.STARTUPS_PER_ID,
     dau.dau_first_seen: dau_sql.FIRST_SEEN,
@@ -57,6 +59,8 @@ STATEMENTS = {
     dau.dau_reconcile: dau_sql.BACKFILL_CHANGES,
     dau.dau_refile_by_event_day: dau_sql.REFILED,
     dau.dau_lost_writes: dau_sql.LOST_WRITES,
+    dau.device_erasure: dau_sql.ERASURE_ACCOUNTS,
+    dau.quarantine_replay: dau_sql.AFTER_REPAIRS,
     dau.device_profile_merge: dau_sql.DEVICE_PROFILES,
     documents.document_upsert: documents_sql.LATEST_DOCUMENTS,
     reports.report_total: reports_sql.TOTAL_ANSWERS,
@@ -72,6 +76,7 @@ STATEMENTS = {
     reports.dau_hourly_anomalies: reports_sql.HOURLY_ANOMALIES,
     streaming.stream_dau_job: streaming_sql.RESUMED_TABLE,
     streaming.stream_dau_restart: streaming_sql.TABLE_FROM_NOTHING,
+    streaming.stream_dau_rewind: streaming_sql.ADDED_AROUND_REWIND,
     streaming.logs_to_reports: streaming_sql.REPORTS_FROM_LOGS,
     streaming.stream_dedup_expiry: streaming_sql.EXPIRING_SETS,
     streaming.stream_late_events: streaming_sql.LATE_REVISIONS,
@@ -79,6 +84,7 @@ STATEMENTS = {
     streaming.stream_hourly_dau: streaming_sql.HOURLY_BY_CHANNEL,
     streaming.stream_active_windows: streaming_sql.ACTIVE_WINDOWS,
     streaming.stream_sessions: streaming_sql.SESSIONS,
+    streaming.stream_event_tables: streaming_sql.EVENT_ITEMS,
     streaming.stream_startup_followups: streaming_sql.STARTUP_FOLLOWUPS,
     search.search_query: search_sql.FIRST_PAGE,
     search.search_match: search_sql.MATCH_COUNTS,
@@ -104,16 +110,28 @@ STATEMENTS = {
     traffic.event_launch_attribution: traffic_sql.ATTRIBUTED_EVENTS,
     traffic.launch_time_percentiles: traffic_sql.LOADING_PERCENTILES,
     traffic.open_ad_report: traffic_sql.OPEN_ADS,
+    traffic.screen_funnel: traffic_sql.PURCHASE_FUNNEL,
 }
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(frame) -> None:
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
 @pytest.fixture(scope="module")
 def results(spark, request):
     """The results of the selected comparisons, each from a session of its own.
 
-    Queries over small tables mostly wait for the scheduler, so several run at once.
+    Queries over small tables mostly wait for the scheduler, so several run at once. The plan of
+    everything that they write on the way is checked before it runs.
     """
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments):
+        assert_scalable(writer._df)
+        write(writer, *arguments)
 
     def run(query, folder):
         return query(spark.newSession(), folder)
@@ -124,17 +142,18 @@ def results(spark, request):
         if getattr(item, "function", None) is test_query_matches_its_sql
     ]
     cases = [(query, request.getfixturevalue(f"{tables}_dir")) for query, tables in selected]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        pool = ThreadPoolExecutor(max_workers=4)
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(results, data_dir, query):
     result = results[query, data_dir].result()
     assert_matches_sql(result, STATEMENTS[query], data_dir)
-    plan = plan_of(result)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert_scalable(result)
 
 
 @pytest.mark.parametrize(

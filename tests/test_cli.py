@@ -3,7 +3,9 @@ import json
 import pytest
 
 from firstlight.cli import main
-from tests.helpers import log_text, millis, record, records, requests, tuples
+from firstlight.plans.settings import fallback_settings
+from firstlight.sources.datasets import SCHEMAS, small_frame
+from tests.helpers import instant, log_text, millis, record, records, requests, tuples
 
 
 @pytest.fixture
@@ -46,7 +48,8 @@ def test_log_lines_are_collected_published_and_consumed(spark, tmp_path, run):
     (tmp_path / "in/app.log").write_text("\n".join(lines))
     folders = f"--output {tmp_path}/out --progress {tmp_path}/collecting"
     run(f"collect --lines --inbox {tmp_path}/in {folders} --once")
-    run(f"publish --requests {tmp_path}/out/archive --output {tmp_path}/topics")
+    for _ in range(2):
+        run(f"publish --requests {tmp_path}/out/archive --output {tmp_path}/topics")
     folders = f"--output {tmp_path}/days --progress {tmp_path}/storing"
     run(f"stream event-days --inbox {tmp_path}/topics {folders} --once")
 
@@ -55,6 +58,52 @@ def test_log_lines_are_collected_published_and_consumed(spark, tmp_path, run):
     assert tuples(spark.read.parquet(f"{tmp_path}/days"), "doc_id") == [("1970-01-01_a",)]
 
 
+def test_the_first_line_of_a_split_file_wins_and_equal_lines_stay_apart(spark, tmp_path, run):
+    (tmp_path / "in").mkdir()
+    lines = [log_text("a", millis(f"2024-03-01 {hour:02d}:00")) for hour in [*range(1, 20), 19]]
+    (tmp_path / "in/app.log").write_text("\n".join(lines))
+    folders = f"--inbox {tmp_path}/in --output {tmp_path}/out --progress {tmp_path}/state"
+    with fallback_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        run(f"chain --lines {folders} --once")
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/dau"), "hr") == [("01",)]
+    archived = dict(tuples(spark.read.parquet(f"{tmp_path}/out/archive"), "request_id", "body"))
+    assert list(archived.values()) == lines
+
+
+def test_bad_logs_are_repaired_and_a_device_is_erased(spark, tmp_path, run):
+    at = millis("2024-03-01 09:00")
+    requests(spark, (at, log_text("a", at)), (at, log_text("", at))).write.parquet(f"{tmp_path}/in")
+    repair = small_frame(spark, [(1, 2, instant(at), log_text("b", at))], SCHEMAS["log_repairs"])
+    repair.write.parquet(f"{tmp_path}/repairs")
+    archive, table = f"{tmp_path}/out/archive", f"--table {tmp_path}/out/dau"
+
+    run(f"chain --inbox {tmp_path}/in --output {tmp_path}/out --progress {tmp_path}/state --once")
+    run(f"validate --requests {archive} --quarantine {tmp_path}/bad")
+    printed = run(f"replay --quarantine {tmp_path}/bad --repairs {tmp_path}/repairs {table}")
+    assert printed == ["released 1 requests and added 1 rows"]
+    assert run(f"erase --archive {archive} {table} a") == [
+        "archive 2024-03-01: erased 1 of 2 rows",
+        "dau 2024-03-01: erased 1 of 2 rows",
+    ]
+
+
+def test_skipped_records_come_back_after_a_rewind(spark, tmp_path, run):
+    at = millis("2024-03-01 09:00")
+    records(spark, *(record(n, at, f"d{n}") for n in range(3))).write.parquet(f"{tmp_path}/in")
+    job = f"--folder {tmp_path}/job"
+    for target, stored in [("--to 0 2", 1), (f"--to-lost-writes {tmp_path}/in", 3)]:
+        run(f"rewind {job} {target}")
+        run(f"dau {job} --inbox {tmp_path}/in --max-files 2 --once")
+        assert spark.read.parquet(f"{tmp_path}/job/table").count() == stored
+
+
+def test_a_single_run_writes_the_sessions_that_are_still_open(spark, tmp_path, run):
+    records(spark, record(0, millis("2024-03-01"), "a")).write.parquet(f"{tmp_path}/in")
+    folders = f"--inbox {tmp_path}/in --output {tmp_path}/out --progress {tmp_path}/state"
+    run(f"stream sessions {folders} --once")
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/open"), "mid") == [("a",)]
+
+
 def test_search_prints_a_page(sample_dir, run):
     lines = run(f"search --films {sample_dir}/films.parquet --text red --page-from 5 --page-size 2")
     assert [json.loads(line)["hit_no"] for line in lines] == [6, 7]

@@ -13,7 +13,6 @@ from firstlight.plans.shaping import broadcast_if_small, stage
 from firstlight.reports import queries as reports
 from firstlight.search import queries as search
 from firstlight.sources.folders import shared_root
-from firstlight.streaming.seen import SeenDevices
 from firstlight.topics import queries as topics
 from tests.helpers import dau_row, dau_rows, plan_of
 
@@ -51,12 +50,9 @@ def test_streaks_take_one_shuffle(spark, sample_dir):
 
 def test_reading_a_day_lists_no_other(spark, tmp_path):
     rows = dau_rows(spark, dau_row("a", "2024-03-01"), dau_row("a", "2024-03-02"))
-    table, seen = dau_table(spark, f"{tmp_path}/table"), SeenDevices(spark, f"{tmp_path}/seen")
+    table = dau_table(spark, str(tmp_path))
     table.append(rows)
-    seen.seed_once(table)
-    known = seen.before(rows.where("dt = '2024-03-02'"), batch_no=0)
-    for frame in (table.read(["2024-03-02"]), known.keys):
-        assert ["=2024-03-02/" in file for file in frame.inputFiles()] == [True]
+    assert ["=2024-03-02/" in file for file in table.read(["2024-03-02"]).inputFiles()] == [True]
 
 
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, monkeypatch):

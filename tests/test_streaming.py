@@ -1,25 +1,29 @@
 """The streaming jobs across batches, restarts and replays."""
 
+import time
+
 import pytest
 
 from firstlight.dau.rows import dau_table
-from firstlight.dau.upkeep import apply_writes
+from firstlight.dau.upkeep import apply_writes, rewind_offsets
 from firstlight.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from firstlight.logs.collector import Collector
 from firstlight.sources.datasets import COMMIT, SCHEMAS, small_frame, stream_records
-from firstlight.sources.table import BatchOutput
+from firstlight.sources.table import BatchOutput, Table
 from firstlight.streaming import queries, sql
 from firstlight.streaming.behavior import Sessions, StartupFollowups
 from firstlight.streaming.chain import LogsToReports
 from firstlight.streaming.dashboards import ActiveWindows, ChannelEstimates, HourlyDashboard
 from firstlight.streaming.dau_job import DauJob, DauLocations
 from firstlight.streaming.dedup import EventDayStore, StateDedup, TimelyDedup
+from firstlight.streaming.events import EventTables
 from firstlight.streaming.expiry import ExpiringDedup
 from firstlight.streaming.health import SlotMetrics, batch_latency, crash_before_commit
-from firstlight.streaming.replay import arrivals, record_loads, replay
+from firstlight.streaming.replay import arrivals, backlog, record_loads, replay
 from firstlight.streaming.runner import await_all
-from firstlight.topics.consumer import Consumer, PositionStore
+from firstlight.topics.consumer import Consumer
 from firstlight.topics.landing import TopicLanding
+from firstlight.topics.store import PositionStore
 from tests.helpers import (
     dau_row,
     dau_rows,
@@ -92,8 +96,8 @@ def test_dau_job_resumes_quarantines_and_recovers_from_a_crash(spark, tmp_path):
     assert tuples(job.rows(), "mid") == [("a",), ("stored",)]
     assert tuples(store.positions(), "next_offset") == [(1,)]
 
-    await_all(job.start(stream, None))
-    await_all(job.start(next(streams), None))
+    await_all(recovering := job.start(stream, None))
+    await_all(continuing := job.start(next(streams), None))
     assert tuples(job.rows(), "doc_id", "index_day", "uid") == [
         ("1970-01-01_b", "2024-03-05", None),
         (f"{DAY}_a", DAY, "first"),
@@ -105,7 +109,8 @@ def test_dau_job_resumes_quarantines_and_recovers_from_a_crash(spark, tmp_path):
     assert counts == [(41, 4, 1, 1, 0), (42, 2, 0, 1, 1)]
 
     retained = records(spark, *first, *second, record(6, NOON + 2 * DAY_MS, "unread"))
-    latency = batch_latency(job, retained).where("duration_ms > 0 AND memory_bytes > 0")
+    progress = recovering.recentProgress + continuing.recentProgress
+    latency = batch_latency(job, progress, retained).where("duration_ms > 0 AND memory_bytes > 0")
     assert tuples(latency, "batch_no", "backlog_records") == [(41, 3), (42, 1)]
 
 
@@ -212,7 +217,15 @@ def test_a_day_expires_after_more_than_24_silent_hours_and_is_released(spark, bu
     loads = [records(spark, record(n, at, "a", NOON)) for n, at in enumerate(arrivals_ms)]
     job = run_with_crashes(lambda: build(ExpiringDedup), loads, Consumer, "commit")
     assert tuples(job.read(), "set_no", "record_offset") == [(1, 0), (2, 2)]
-    assert tuples(job.seen.table.read().distinct(), "day_set") == [(f"{DAY}_2",)]
+    assert job.seen.periods() == {f"{DAY}_2"}
+
+
+def test_a_crash_after_the_commit_still_releases_the_expired_set(spark, build):
+    later = NOON + 2 * DAY_MS
+    loads = [records(spark, record(n, at, "a", NOON)) for n, at in enumerate([NOON, later, later])]
+    job = run_with_crashes(lambda: build(ExpiringDedup), loads, Consumer, "commit", after=True)
+    assert tuples(job.read(), "set_no", "record_offset") == [(1, 0), (2, 1)]
+    assert job.seen.periods() == {f"{DAY}_2"}
 
 
 def test_timely_dedup_ignores_wild_clocks_and_forgets_old_days(spark, build, tmp_path):
@@ -267,12 +280,111 @@ def test_followups_cross_hours_and_batches_in_either_order(spark, build, tmp_pat
     assert state_keys(spark, tmp_path / "progress", "mid") == [("b",)]
 
 
-def test_a_replay_is_not_cut_where_time_and_offsets_disagree(spark):
-    times = [NOON + step for step in range(6)]
-    in_order = records(spark, *(record(n, at, "a") for n, at in enumerate(times)))
-    backwards = records(spark, *(record(n, at, "a") for n, at in enumerate(reversed(times))))
-    assert [load.count() for load in record_loads(in_order, count=3)] == [2, 2, 2]
-    assert [load.count() for load in record_loads(backwards, count=3)] == [6]
+def test_a_replay_is_cut_by_time_even_where_the_offsets_disagree(spark):
+    backwards = records(spark, *(record(n, NOON - n, "a") for n in range(6)))
+    assert [load.count() for load in record_loads(backwards, count=3)] == [2, 2, 2]
+
+
+@pytest.mark.parametrize("cuts", [[[5, 1, 6]], [[5], [1, 6, 5]], [[5], [1], [1, 6]]])
+def test_offsets_out_of_order_count_once_however_they_are_batched(spark, tmp_path, cuts):
+    job = DauJob(spark, DauLocations.under(str(tmp_path)))
+    replay([records(spark, *(record(n, NOON, f"d{n}") for n in cut)) for cut in cuts], job.start)
+    assert tuples(job.rows(), "mid") == [("d1",), ("d5",), ("d6",)]
+    assert tuples(job.consumer.store.positions(), "next_offset", "consumed") == [(7, 3)]
+
+
+def test_what_was_read_is_known_after_a_compaction_and_not_landed_again_after_a_rewind(
+    spark, tmp_path
+):
+    store = seed_position(spark, tmp_path / "positions", 1)
+    consumer = Consumer(store, "app_start", "dau_group", str(tmp_path / "progress"))
+    landing = TopicLanding(spark, consumer, str(tmp_path / "table"))
+    loads = [[63, 2**40], [0, 2, 63, 64]]
+    frames = [records(spark, *(record(n, NOON, "a") for n in load)) for load in loads]
+    for stream in arrivals(frames):
+        await_all(landing.start(stream, None))
+        store.compact()
+    assert tuples(store.commits(), "next_offset", "consumed") == [(2**40 + 1, 4)]
+
+    store.seek("app_start", "dau_group", {0: 0})
+    await_all(landing.start(stream, None))
+    assert tuples(landing.landed(), "record_offset") == [(0,), (2,), (63,), (64,), (2**40,)]
+
+
+def test_a_rewind_restores_lost_rows_in_bounded_batches(spark, tmp_path):
+    locations = DauLocations.under(str(tmp_path))
+    survivors = dau_rows(spark, dau_row("d0", DAY), dau_row("d2", DAY))
+    dau_table(spark, locations.table).append(survivors)
+    store, job = seed_position(spark, locations.positions, 4), DauJob(spark, locations)
+    limit = spark.sparkContext.defaultParallelism + 4
+    retained = records(spark, *(record(n, NOON + n, f"d{n}") for n in range(2 * limit)))
+    stream = backlog(retained, batches=1, max_records=limit)
+
+    await_all(job.start(stream, None))
+    assert rewind_offsets(retained, job.rows()) == {0: 1}
+    store.seek("app_start", "dau_group", {0: 1})
+    await_all(job.start(stream, None))
+    job.tidy()
+    assert sorted(tuples(job.rows(), "mid")) == sorted((f"d{n}",) for n in range(2 * limit))
+    assert max(tuples(job.batch_log(), "records_read")) <= (limit,)
+    assert job.consumer.positions("app_start") == {0: 2 * limit}
+
+
+def test_recent_days_are_looked_up_in_state_and_others_in_the_index(spark, tmp_path, monkeypatch):
+    locations, soon, late = DauLocations.under(str(tmp_path)), NOON + 5 * DAY_MS, NOON + 40 * DAY_MS
+    stored = dau_rows(spark, dau_row("stored", DAY), dau_row("ancient", "2023-01-01"))
+    dau_table(spark, locations.table).append(stored)
+    loads = [
+        [(NOON, "stored", NOON), (NOON, "a", NOON)],
+        [(NOON, "early", soon), (NOON, "ancient", millis("2023-01-01"))],
+        [(soon, "early", soon), (late, "now", late)],
+        [(late, "now", late)],
+        [(late, "a", NOON), (late, "stored", NOON), (late, "straggler", NOON)],
+        [(late, "straggler", NOON)],
+    ]
+    shelves, read = [], Table.read
+
+    def spying(table, partitions=None):
+        if table.partition_by == "shelf":
+            shelves.append({shelf for shelf in partitions if not shelf.endswith("side")})
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", spying)
+    job, offsets = DauJob(spark, locations), iter(range(99))
+    frames = [records(spark, *(record(next(offsets), *row) for row in load)) for load in loads]
+    replay(frames, job.start)
+    mids = ["a", "ancient", "early", "now", "stored", "straggler"]
+    assert tuples(job.rows(), "mid") == [(mid,) for mid in mids]
+    assert shelves == [set(), {"2024-03-09"}, set(), set(), {DAY}, {DAY}]
+    assert state_keys(spark, job.consumer.checkpoint, "mid") == [("now",)]
+
+
+def test_a_slow_batch_does_not_keep_up(spark, tmp_path):
+    job = DauJob(spark, DauLocations.under(str(tmp_path)), before_commit=lambda _: time.sleep(5))
+    retained = records(spark, record(0, NOON, "a"), record(1, NOON + 9 * DAY_MS, "b"))
+    await_all(query := job.start(next(arrivals([retained])), None))
+    assert tuples(batch_latency(job, query.recentProgress, retained), "keeps_up") == [(False,)]
+
+
+def test_event_items_are_stored_once_in_each_table(spark, build):
+    # The logs are made up for the test.
+    items = (
+        '"screen":{"label":"a\\u0062","stay_ms":"-7"},"fault":{"code":1.0,"trace":2.50},'
+        '"taps":[3,{"slot":"04","ts":9},null,{},"{}"]'
+    )
+    busy = ("app_event", 0, 0, instant(NOON), f'{{"common":{{"mid":"a"}},"ts":5,{items}}}')
+    unusable = ("app_start", 0, 0, instant(NOON), f"{{{items}}}")
+    no_items = '{"common":{"mid":"a"},"ts":5,"screen":[],"taps":{}}'
+    plain = ("app_start", 0, 1, instant(NOON), no_items)
+    loads = [records(spark, busy, busy, unusable), records(spark, busy, plain)]
+    job = run_with_crashes(lambda: build(EventTables), loads, Consumer, "commit")
+    assert tuples(job.read(), "kind", "item_no", "label", "stay_ms", "slot", "code", "trace") == [
+        ("fault", 1, None, None, None, None, "2.50"),
+        ("screen", 1, "ab", -7, None, None, None),
+        ("tap", 2, None, None, 4, None, None),
+        ("tap", 4, None, None, None, None, None),
+    ]
+    assert tuples(job.quarantine.read(), "topic", "reason") == [("app_start", "no_mid")]
 
 
 def test_dedup_takes_the_least_offset_of_the_winning_partition(spark, data_dir):
@@ -292,6 +404,6 @@ def test_timely_dedup_emits_each_timely_device_day_once(spark, data_dir):
 def test_latency_accounts_for_the_whole_topic(spark, sample_dir):
     batches = queries.stream_batch_latency(spark, sample_dir).orderBy("batch_no").collect()
     [(total,)] = sql_rows(f"SELECT count(*) FROM {sql.START_RECORDS}", sample_dir)
-    assert len(batches) == 3
+    assert len(batches) >= 8
     assert batches[0].records_read + batches[0].backlog_records == total
     assert batches[-1].backlog_records == 0

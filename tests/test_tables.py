@@ -1,23 +1,37 @@
 """Stored tables: what a change touches, and what a crash in the middle of it leaves."""
 
+from unittest.mock import Mock
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from firstlight.dau import queries, sql
+from firstlight.dau.erasure import erase_devices
 from firstlight.dau.profiles import DeviceProfiles
+from firstlight.dau.repairs import replay_repairs
 from firstlight.dau.rows import ORIGIN, dau_table, first_arrivals
 from firstlight.dau.upkeep import apply_writes, backfill
 from firstlight.documents.store import DocumentStore
-from firstlight.logs.archive import read_text_archive, write_text_archive
-from firstlight.logs.parse import startups
+from firstlight.logs.archive import (
+    archive_table,
+    quarantine_table,
+    read_text_archive,
+    write_text_archive,
+)
+from firstlight.logs.parse import bad_logs, startups, with_ingest_date
 from firstlight.operators.merge import UpsertReport, compact
+from firstlight.reports.answers import total_report
+from firstlight.reports.drill import reports_around_a_crash
 from firstlight.sources.datasets import SCHEMAS, small_frame
 from firstlight.sources.table import Table, unshuffled
+from firstlight.topics.store import PositionStore
 from tests.helpers import (
     assert_matches_sql,
     data_files,
     dau_row,
     dau_rows,
+    instant,
     log_text,
     millis,
     requests,
@@ -56,13 +70,13 @@ def crash_halfway(table, day, change):
     publish = Table._publish
 
     def lose_the_day(*_):
-        publish(table, table._with_placeholders(table.read([]), [day]))
+        publish(table, table._placeholders([day]))
         raise Crash
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
         patch.setattr(Table, "_publish", lose_the_day)
         change()
-    assert table.read([day]).isEmpty()
+    assert table._read_folders({day}).isEmpty()
 
 
 def test_a_missing_day_reads_as_empty_with_the_same_columns(table):
@@ -92,6 +106,85 @@ def test_an_interrupted_upsert_loses_nothing_and_is_finished_only_once(spark, ta
     assert stored_rows(table) == [*STORED, second]
 
 
+def test_reports_are_right_after_a_crash_and_change_nothing(spark, table, tmp_path):
+    crash_halfway(table, TUESDAY, lambda: apply_writes(table, writes(spark, dau_row("c", TUESDAY))))
+    files = set(tmp_path.rglob("*"))
+    answers = total_report(spark, table.path, [MONDAY, TUESDAY])
+    assert tuples(answers, "report_id", "dau") == [(1, 1), (2, 3)]
+    assert stored_rows(table) == [*STORED, dau_row("c", TUESDAY)]
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_the_crash_drill_reads_each_day_whole(spark, table):
+    bulk = writes(spark, dau_row("b", TUESDAY, hr="07"), dau_row("c", WEDNESDAY))
+    eight, both = '{"08":1}', '{"07":1,"08":1}'
+    assert tuples(reports_around_a_crash(table, bulk)) == [
+        (MONDAY, 1, 1, 1, eight, eight, eight),
+        (TUESDAY, 2, 2, 2, '{"08":2}', both, both),
+        (WEDNESDAY, 0, 1, 1, "{}", eight, eight),
+    ]
+
+
+def test_an_upsert_does_not_shuffle_the_stored_rows(spark, table, monkeypatch):
+    written, writer = [], Table._writer
+
+    def spying(table, rows, layout):
+        written.append(rows._jdf.queryExecution().executedPlan().toString())
+        assert layout is unshuffled
+        return writer(table, rows, layout)
+
+    monkeypatch.setattr(Table, "_writer", spying)
+    apply_writes(table, writes(spark, dau_row("b", TUESDAY)))
+    above_first_scan = [plan[: plan.index("FileScan")] for plan in written]
+    assert "BroadcastHashJoin" in above_first_scan[0]
+    assert not any("Exchange" in plan for plan in above_first_scan)
+
+
+@pytest.mark.parametrize("failing_step", ["append", "_publish"])
+def test_an_interrupted_replay_of_repairs_doubles_nothing(spark, table, tmp_path, failing_step):
+    at = millis(f"{TUESDAY} 08:00")
+    quarantine = quarantine_table(spark, str(tmp_path / "_quarantine"))
+    # The broken texts are made up for the test.
+    quarantine.append(bad_logs(requests(spark, *((at - n, "{") for n in range(6)))))
+    texts = [(1, "c"), (2, "c"), (3, "b"), (4, "d"), (4, ""), (99, "e")]
+    handed_in = instant(millis(WEDNESDAY))
+    rows = [(n, request, handed_in, log_text(mid, at)) for n, (request, mid) in enumerate(texts)]
+    repairs = small_frame(spark, [*rows, (9, 5, instant(at), "{}")], SCHEMAS["log_repairs"])
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Table, failing_step, Mock(side_effect=Crash))
+        replay_repairs(quarantine, repairs, table)
+    for _ in range(2):
+        replay_repairs(quarantine, repairs, table)
+        assert stored_rows(table) == [*STORED, dau_row("c", TUESDAY, WEDNESDAY)]
+    assert tuples(table.read([WEDNESDAY]), "request_id", "repair_id") == [(2, 1)]
+    still_held = tuples(quarantine.read(), "request_id", "reason")
+    assert still_held == [(4, "not_object"), (6, "not_object")]
+
+
+def test_after_an_interrupted_erasure_no_file_holds_the_device(spark, table, tmp_path):
+    # The broken texts are made up for the test.
+    theirs = [log_text("b", None), '{"common":{"mid":"\\u0062"}}', '{"mid":"b"']
+    others = [None, log_text("B", 1, uid="b"), "{b}"]
+    archive = archive_table(spark, str(tmp_path / "_archive"))
+    received = requests(spark, *((millis(MONDAY), body) for body in theirs + others))
+    archive.append(with_ingest_date(received))
+    untouched = data_files(tmp_path / f"index_day={MONDAY}")
+    crash_halfway(table, TUESDAY, lambda: apply_writes(table, writes(spark, STORED[1])))
+    crash_halfway(archive, MONDAY, lambda: erase_devices(["b"], archive, table))
+
+    accounts = tuples(erase_devices(["b"], archive, table))
+    assert accounts == [
+        ("archive", MONDAY, 3, 0, 3),
+        ("dau", MONDAY, 1, 0, 1),
+        ("dau", TUESDAY, 2, 1, 1),
+    ]
+    assert {body for (body,) in tuples(archive.read(), "body")} == set(others)
+    rows = [row for file in tmp_path.rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
+    assert not [row for row in rows if row.get("mid") == "b" or row.get("body") in theirs]
+    assert data_files(tmp_path / f"index_day={MONDAY}") == untouched
+
+
 def test_backfill_empties_a_day_that_held_only_rows_of_the_range(spark, table, tmp_path):
     untouched = data_files(tmp_path / f"index_day={MONDAY}")
     late = requests(spark, (millis(WEDNESDAY), log_text("c", millis(f"{TUESDAY} 08:00"))))
@@ -124,6 +217,19 @@ def test_compaction_survives_a_crash_and_skips_compact_days(spark, table, tmp_pa
     assert data_files(tmp_path / f"index_day={MONDAY}") == untouched
 
 
+def test_an_interrupted_compaction_of_commits_changes_no_position(spark, tmp_path):
+    store = PositionStore(spark, str(tmp_path))
+    for offset in (2, 7, 3, 4):
+        store.seek("t", "g", {0: offset})
+    crash_halfway(store.table, max(store.table.partitions()), store.compact)
+    assert tuples(store.positions(), "next_offset") == [(4,)]
+
+    store.seek("t", "g", {0: 9})
+    for _ in range(2):
+        store.compact()
+        assert tuples(store.commits(), "commit_id", "next_offset") == [(2, 7), (3, 3), (5, 9)]
+
+
 def test_compaction_keeps_where_rows_came_from(spark, table):
     table.append(dau_rows(spark, dau_row("c", MONDAY)).withColumn("record_offset", F.lit(2**40)))
     compact(table)
@@ -164,6 +270,29 @@ def test_archiving_a_day_again_does_not_double_it(spark, tmp_path):
     assert lines == [(MONDAY, ""), (MONDAY, ""), (MONDAY, "a  b"), (TUESDAY, "c")]
 
 
+def test_a_leading_byte_order_mark_survives_the_text_archive(spark, tmp_path):
+    lines = [(day, body) for day in (MONDAY, TUESDAY) for body in ["\ufeff{}", "\ufeff"] * 6]
+    lines.append((TUESDAY, "plain"))
+    received = requests(spark, *((millis(day), body) for day, body in lines))
+    write_text_archive(received, str(tmp_path))
+    assert tuples(read_text_archive(spark, str(tmp_path))) == sorted(lines)
+
+
+def test_buckets_split_as_they_fill_and_a_small_put_rewrites_one(spark, tmp_path, monkeypatch):
+    def puts(first, last):
+        columns = "id AS put_id", "'c' AS index_name", "string(id % 5000) AS doc_id", "id AS n"
+        return spark.range(first, last).selectExpr(*columns)
+
+    store = DocumentStore(spark, str(tmp_path), fields="n BIGINT")
+    with monkeypatch.context() as patch:
+        patch.setattr("firstlight.sources.buckets.MAX_BUCKET_BYTES", 3000)
+        store.put(puts(0, 5000))
+    before = data_files(tmp_path / "documents")
+    store.put(puts(5000, 5001))
+    assert len(before) > 32 and len(before - data_files(tmp_path / "documents")) == 1
+    assert tuples(store.documents().selectExpr("count(*)", "min(n)", "max(n)")) == [(5000, 1, 5000)]
+
+
 def test_profiles_ignore_repeated_loads_and_later_copies_but_take_late_days(spark, tmp_path):
     profiles = DeviceProfiles(spark, str(tmp_path))
     later = dau_rows(

@@ -1,5 +1,6 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from firstlight.logs.sql import LOGS
@@ -27,9 +28,9 @@ def test_published_offsets_are_dense_in_order_of_arrival_and_evenly_spread(spark
         assert len(topic) < 1000 or shares.between(0.18, 0.32).all()
 
 
-def test_publishing_again_continues_the_offsets(spark, tmp_path):
+def test_publishing_again_continues_the_offsets_and_repeats_nothing(spark, tmp_path):
     logs = requests(spark, *((at, log_text("a", 1)) for at in (20, 10, 30)))
-    for part in ("request_id <= 2", "request_id > 2"):
+    for part in ("request_id <= 2", "request_id >= 2", "false", "true"):
         publish(logs.where(part), str(tmp_path), partitions=1)
     published = read_published(spark, str(tmp_path))
     assert tuples(published, "record_offset", "request_id") == [(0, 2), (1, 1), (2, 3)]
@@ -38,10 +39,18 @@ def test_publishing_again_continues_the_offsets(spark, tmp_path):
 def test_kafka_starts_from_saved_positions_and_else_from_the_beginning():
     # The broker's address is made up; nothing connects to it.
     assert kafka.source_options("broker.invalid:9092", "t")["startingOffsets"] == "earliest"
-    options = kafka.source_options("broker.invalid:9092", "t", {0: 2**33, 7: 1}, partitions=2)
+    options = kafka.source_options("broker.invalid:9092", "t", {0: 2**33}, 2, max_records=500)
+    assert options["maxOffsetsPerTrigger"] == "500"
     assert json.loads(options["startingOffsets"]) == {"t": {"0": 2**33, "1": kafka.EARLIEST}}
 
 
+@pytest.mark.parametrize("partitions", [0, 7])
+def test_kafka_never_ignores_a_saved_position(partitions):
+    # The broker's address is made up; nothing connects to it.
+    with pytest.raises(ValueError, match="partition 7"):
+        kafka.source_options("broker.invalid:9092", "t", {0: 5, 7: 1}, partitions)
+
+
 def test_kafka_messages_convert_to_records_and_back(spark):
     schema = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
     messages = small_frame(spark, [("t", 1, 5, instant(9), "é".encode())], schema)
