@@ -155,7 +155,8 @@ def _links(min_cosine: float, tile: Tile) -> dict:
 
     vectors = _rescaled(matrix("embedding"))
     norms = np.linalg.norm(vectors, axis=1)
-    cosines = vectors[tile.left] @ vectors[tile.right].T / np.outer(norms[tile.left], norms[tile.right])
+    products = vectors[tile.left] @ vectors[tile.right].T
+    cosines = products / np.outer(norms[tile.left], norms[tile.right])
     is_link = cosines >= min_cosine
     i, j = np.nonzero(np.triu(is_link, 1) if tile.is_diagonal else is_link)
     a, b = tile.left[i], tile.right[j]

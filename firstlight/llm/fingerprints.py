@@ -92,7 +92,7 @@ class Fingerprinter:
         """One value per bin, null where it is empty."""
         return _once(
             F.map_from_arrays(F.transform(minima, lambda value: self._bin_of(value)), minima),
-            lambda filled: F.transform(_indices(self.bins), lambda at: F.try_element_at(filled, at)),
+            lambda least: F.transform(_indices(self.bins), lambda at: F.try_element_at(least, at)),
         )
 
     def _densified(self, values: Column) -> Column:

@@ -28,7 +28,9 @@ class Ftrl:
     l2: float = 0.0
     epochs: int = 10
 
-    def fit(self, examples: Sequence[Example], labels: Sequence[int], n_features: int) -> np.ndarray:
+    def fit(
+        self, examples: Sequence[Example], labels: Sequence[int], n_features: int
+    ) -> np.ndarray:
         """Learn one weight per feature, going through the examples in a fixed random order."""
         drift, squares = np.zeros(n_features), np.zeros(n_features)
         shuffler = np.random.default_rng(0)

@@ -74,8 +74,8 @@ WORDINGS = (
     ("artistic", "semblance", "copyright holder maintains some semblance of artistic control"),
     ("beerware", "beer", "think this stuff is worth it you can buy me a beer"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms"),
-    ("bsd", "redistributions", "redistributions of source code must retain the (?:above )?copyright"),
-    ("bsd-3-clause", "endorse", r"neither the names? of (?:\S+ ){1,20}be used to endorse or promote"),
+    ("bsd", "retain", "redistributions of source code must retain the (?:above )?copyright"),
+    ("bsd-3-clause", "endorse", r"neither the names? of (?:\S+ ){1,20}be used to endorse"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this"),
     ("bsl-1.0", "organization", "free of charge to any person or organization obtaining a copy"),
     ("cc0", "waived", "ha(?:s|ve) waived all copyright and related or neighbou?ring rights"),
@@ -171,7 +171,7 @@ EXACT_NAMES = (
     ("cc-by-nd", "attribution", f"{CC} {ND}{CC_VERSION}"),
     ("cc-by-sa", "cc", f"cc by sa{CC_VERSION}"),
     ("cc-by-sa", "attribution", f"{CC} {SA}{CC_VERSION}"),
-    ("cc-by-sa", "weitergabe", "creative commons namensnennung weitergabe unter gleichen bedingungen"),
+    ("cc-by-sa", "gleichen", "creative commons namensnennung weitergabe unter gleichen"),
     ("cc-by-sa", "partage", f"{CC} partage dans les mêmes conditions"),
     ("cc-by-sa", "commons", "creative commons (?:atribución|reconocimiento) compartir ?igual"),
     ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?(?: public domain dedication)?"),
@@ -264,15 +264,16 @@ NOTICES = (
     ("all-rights-reserved", "reservados", "todos (?:los derechos|os direitos) reservados"),
     ("all-rights-reserved", "riservati", "tutti i diritti (?:sono )?riservati"),
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
-    ("confidential", "confidential", "proprietary (?:and )?confidential|confidential (?:and )?proprietary"),
+    ("confidential", "confidential", "proprietary (?:and )?confidential"),
+    ("confidential", "confidential", "confidential (?:and )?proprietary"),
     ("confidential", "internal", "for internal use only"),
     ("eula", "agreement", f"end user {LICENSE} agreement"),
-    ("no-ai-training", "train", "(?:may|must|shall) not be used to train (?:any )?(?:ai|artificial|machine)"),
-    ("no-ai-training", "mining", "(?:reserved including (?:those|rights) for|no) text and data mining"),
+    ("no-ai-training", "train", "not be used to train (?:any )?(?:ai|artificial|machine)"),
+    ("no-ai-training", "mining", "including (?:those|rights) for text and data mining"),
     ("no-redistribution", "reproduced", r"no part of this (?:\S+ ){1,3}may be reproduced"),
     ("no-redistribution", "redistributed", r"may not be (?:\S+ ){0,5}redistributed"),
-    ("no-redistribution", "prohibited", r"unauthori[sz]ed (?:copying|reproduction) (?:\S+ ){0,9}prohibited"),
-    ("no-redistribution", "written", "without (?:the )?(?:prior|express) written (?:permission|consent)"),
+    ("no-redistribution", "prohibited", r"unauthori[sz]ed copying (?:\S+ ){0,9}prohibited"),
+    ("no-redistribution", "reproduced", r"not be reproduced (?:\S+ ){0,9}written permission"),
     ("non-commercial", "only", f"for (?:personal (?:and )?)?{NC} (?:use|purposes) only"),
     ("non-commercial", "commercial", "not (?:be used )?for commercial (?:use|purposes)"),
     ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),

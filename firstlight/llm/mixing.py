@@ -91,7 +91,8 @@ def plan_mix(
         left_over = F.col("target") - epochs * F.col("source_size")
         is_drawn = F.col("before") + F.col("size") / 2 < left_over
         copies = (epochs + is_drawn.cast("long")).alias("copies")
-        return stage(planned.select(*DOCUMENT_KEY, "source", "size", "source_size", "target", copies))
+        sizes = "size", "source_size", "target"
+        return stage(planned.select(*DOCUMENT_KEY, "source", *sizes, copies))
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
@@ -124,8 +125,10 @@ def _targets(
     level = 0.0
     if words and total_weight:
         sums = {"caps_before": "cap", "weight_before": "weight"}
-        line = with_sums_before(sources.where(weight > 0), [], [cap / weight, "source"], sums, space)
+        order = [cap / weight, "source"]
+        line = with_sums_before(sources.where(weight > 0), [], order, sums, space)
         to_share = budget_share * words - F.col("caps_before")
-        level = line.agg(F.max(F.try_divide(to_share, total_weight - F.col("weight_before")))).first()[0]
+        sharing = total_weight - F.col("weight_before")
+        level = line.agg(F.max(F.try_divide(to_share, sharing))).first()[0]
     target = F.least(cap.cast("double"), level * weight)
     return sources.select("source", "source_size", target.alias("target"))

@@ -80,7 +80,8 @@ def format_preferences(
         def belongs(turn: Column) -> Column:
             return turn[side].isNotNull() & ((turn["place"] <= F.col("prompt_turns")) == in_prompt)
 
-        return F.flatten(F.transform(F.filter("turns", belongs), lambda t: template.render(t[side])))
+        own_turns = F.filter("turns", belongs)
+        return F.flatten(F.transform(own_turns, lambda turn: template.render(turn[side])))
 
     rendered = parts.select(
         "pair_id",

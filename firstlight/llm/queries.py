@@ -63,7 +63,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license statements in each document, with the labels as comma-separated text."""
     findings = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
-    return findings.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+    as_text = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
+    return findings.withColumns(as_text)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

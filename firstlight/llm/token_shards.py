@@ -99,7 +99,8 @@ def read_documents(folder: str, requests: DataFrame) -> DataFrame:
                 yield from _read_shard(folder, shard, wanted)
 
     ids = requests.select(F.col("doc_id").cast("long")).dropna().distinct()
-    return ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(read, DOCUMENT)
+    in_order = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    return in_order.mapInArrow(read, DOCUMENT)
 
 
 def _write_shard(

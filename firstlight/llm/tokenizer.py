@@ -109,7 +109,8 @@ class Encoder:
 
         def spelled(text: str) -> str:
             text = normalizer.normalize_str(text) if normalizer else text
-            return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+            parts = splitter.pre_tokenize_str(text) if splitter else [(text, None)]
+            return "".join(part for part, _ in parts)
 
         return [spelled(f"{chr(code)}a").removesuffix("a") for code in range(256)]
 

@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.llm.ftrl import Example, Ftrl, sigmoid
-from firstlight.llm.words import STEP, Words, cut_bytes, hash_strings, raw_bytes, scramble, text_chunks
+from firstlight.llm.words import (
+    STEP,
+    Words,
+    cut_bytes,
+    hash_strings,
+    raw_bytes,
+    scramble,
+    text_chunks,
+)
 from firstlight.llm.workspace import workspace
 from firstlight.plans.shaping import CONTROL_ROW_BYTES, broadcast_if_small
 
@@ -121,17 +129,19 @@ def _examples(batch: pa.RecordBatch) -> Iterator[Example]:
         }
         for start, stop in pairwise(bounds):
             found = [single[start:stop] for single in singles]
-            found += [pair[start:stop][:-distance] + 2**HASH_BITS for distance, pair in pairs.items()]
+            found += [pair[start:stop][:-apart] + 2**HASH_BITS for apart, pair in pairs.items()]
             features, counts = np.unique(np.concatenate(found), return_counts=True)
             density = counts * SATURATION_WORDS / (stop - start + SATURATION_WORDS)
-            values = np.sqrt(np.minimum(density, 1)) * np.where(features < 2**HASH_BITS, 1, PAIR_VALUE)
-            yield np.append(features, np.int32(N_FEATURES - 1)), np.append(values, 1).astype(np.float32)
+            full_value = np.where(features < 2**HASH_BITS, 1, PAIR_VALUE)
+            values = np.append(np.sqrt(np.minimum(density, 1)) * full_value, 1)
+            yield np.append(features, np.int32(N_FEATURES - 1)), values.astype(np.float32)
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words without case and punctuation, of their stems, and the texts' bounds."""
     data, bounds = raw_bytes(texts)
-    spaced = np.array([c if c > 127 or chr(c).isalnum() else ord(" ") for c in range(256)], np.uint8)
+    is_kept = [code > 127 or chr(code).isalnum() for code in range(256)]
+    spaced = np.where(is_kept, np.arange(256), ord(" ")).astype(np.uint8)
     words = Words.of(cut_bytes(spaced[data], bounds).view(pa.string()))
     encoded = words.values.dictionary_encode()
     distinct = pc.replace_substring_regex(encoded.dictionary, r"[\pP\pZ\p{Cf}]", "")

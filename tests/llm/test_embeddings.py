@@ -38,7 +38,8 @@ def test_unusable_vectors_link_with_nothing(spark):
 
 
 def test_extreme_sizes_other_lengths_and_odd_ids(spark, nothing_fits_broadcast):
-    rows = [(3, [1e300, 0.0]), (4, [1e-300, 0.0]), (4, [1e-300, 0.0]), (None, [1.0, 0.1]), (1, [1.0])]
+    huge, tiny = [1e300, 0.0], [1e-300, 0.0]
+    rows = [(3, huge), (4, tiny), (4, tiny), (None, [1.0, 0.1]), (1, [1.0])]
     assert grouped(spark, rows, "DOUBLE") == {
         (3, 3, 3, True): 1,
         (4, 3, 3, False): 2,

@@ -33,7 +33,8 @@ def test_odd_texts(spark):
     unlike = [("", "one"), ("one two", "two one"), (long, prose(200_000, 2))]
     assert likenesses(spark, alike) == [1.0] * 4
     assert all(0 <= value < 0.05 for value in likenesses(spark, unlike))
-    assert likenesses(spark, [(long, f"{long} {prose(200_000, 2)}")]) == [pytest.approx(0.5, abs=0.15)]
+    doubled = f"{long} {prose(200_000, 2)}"
+    assert likenesses(spark, [(long, doubled)]) == [pytest.approx(0.5, abs=0.15)]
     assert likenesses(spark, []) == []
 
 

@@ -26,7 +26,7 @@ SCANNER = Scanner(RULES)
         ("Licensed under the Apache License, Version 2.0.", ["apache-2.0"]),
         ("https://creativecommons.org/licenses/by-nd/3.0/", ["cc-by-nd"]),
         ("Released under the MIT License. All rights reserved.", ["mit", "all-rights-reserved"]),
-        ("Neither the name of Acme nor its staff may be used to endorse or promote", ["bsd-3-clause"]),
+        ("Neither the name of Acme nor its staff may be used to endorse it", ["bsd-3-clause"]),
         ("Tous droits réservés.", ["all-rights-reserved"]),
         ("Komm mit, the apache flew by. Submit license plates to acc by noon.", []),
     ],
@@ -55,7 +55,7 @@ def test_odd_rows(spark):
     long = f"mit license {prose(500_000, 1)} CC-BY-NC"
     rows = [(1, None), (2, ""), (3, long), *[(None, "É_cc by  MIT\x00LICENSE")] * 2]
     findings = scan_licenses(documents(spark, rows))
-    joined = findings.selectExpr("* EXCEPT (base_labels, labels, detections)", "array_join(labels, ',')")
+    joined = findings.selectExpr(*findings.columns[:5], "score", "array_join(labels, ',')")
     assert bag(joined) == {
         (1, 0, 0, None, None, 0.0, ""): 1,
         (2, 0, 0, None, None, 0.0, ""): 1,
@@ -68,7 +68,8 @@ def test_odd_rows(spark):
 def test_the_query_finds_every_base_phrase_without_a_shuffle(spark, sample_dir):
     expected = Counter()
     for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", row["text"].encode().lower().decode())
+        lowered = row["text"].encode().lower().decode()
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
         places = [
             (at, label)
             for phrase, label in BASE_PHRASES.items()

@@ -8,7 +8,16 @@ import pytest
 from firstlight.llm import minhash, queries, sql
 from firstlight.llm.bottom_k import BottomK
 from firstlight.llm.minhash import group_near_duplicates, keep_one_per_group
-from tests.llm.corpus import ODD_TEXTS, bag, documents, edited, least_reachable, prose, sql_bag, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    bag,
+    documents,
+    edited,
+    least_reachable,
+    prose,
+    sql_bag,
+    words_of,
+)
 
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -31,7 +40,7 @@ def borderline_texts() -> list[str]:
     """Groups whose similarities crowd around the threshold, with shared boilerplate and a chain."""
     boilerplate, scroll = prose(90, 1), prose(900, 2).split()
     return [
-        *(edited(prose(size, size), size // 40 + n % 3, n) for size in (40, 150, 600) for n in range(14)),
+        *(edited(prose(n, n), n // 40 + k % 3, k) for n in (40, 150, 600) for k in range(14)),
         *(f"{boilerplate} {prose(n, 100 + n)}" for n in range(6, 50, 2)),
         *(" ".join(scroll[start : start + 200]) for start in range(0, 700, 25)),
         *(" ".join(scroll[::-1][:size]) for size in (34, 44, 58, 59)),
@@ -66,11 +75,12 @@ def test_a_dense_group_needs_about_one_check_per_document(spark, monkeypatch):
 
 def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
     text, other = prose(100, 1), prose(100, 2)
-    rows = [(1, text), (1, text), (None, edited(text, 1, 3)), (1, other), (None, "no id"), (5, None)]
+    staying = [(1, text), (1, other), (None, "no id"), (5, None)]
+    rows = [*staying, (1, text), (None, edited(text, 1, 3))]
     docs = documents(spark, rows)
     kept = keep_one_per_group(docs, group_near_duplicates(docs))
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "text") == Counter([(1, text), (1, other), (None, "no id"), (5, None)])
+    assert bag(kept, "doc_id", "text") == Counter(staying)
 
 
 def test_no_rows(spark):
@@ -83,8 +93,9 @@ def test_the_estimate_passes_pairs_at_the_threshold_and_stops_distant_ones():
         words = [f"s{seed}w{n}" for n in range(2500)]
         # 1,400 shingles each; the second shares 1,200 with the first and the third 400.
         texts = [" ".join(words[start : start + 1404]) for start in (0, 200, 1000)]
-        found = {name: v.to_numpy(zero_copy_only=False) for name, v in method.sketch(pa.array(texts)).items()}
-        passes, estimates = method.may_be_similar(found["sketch"], found["n_shingles"], first, first + [1, 2])
+        found = method.sketch(pa.array(texts))
+        sketches, sizes = np.asarray(found["sketch"]), np.asarray(found["n_shingles"])
+        passes, estimates = method.may_be_similar(sketches, sizes, first, first + [1, 2])
         assert passes.tolist() == [[True, False]]
         assert estimates[0, 0] == pytest.approx(0.75, abs=0.15)
 

@@ -29,7 +29,8 @@ def assert_meets_targets(plan: list) -> None:
         largest[row.source] = max(largest[row.source], row["size"])
     targets = reshared_targets(sizes)
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= largest[row.source] / 2 + 1e-6
         epochs = row.target // row.source_size if row.source_size else 0
         assert epochs <= row.copies <= min(epochs + 1, 3)
@@ -39,7 +40,8 @@ def test_caps_cascade_and_odd_rows_count(spark, nothing_fits_broadcast, uncoales
     counts = {"B": 2, "a": 16, "hot": 400, "é": 45, "～": 30, "🙂": 9, "": 60, None: 25}
     sources = [name for name, count in counts.items() for _ in range(count)]
     rows = [(n, prose(5 + n % 20, n), source) for n, source in enumerate(sources)]
-    rows += [*[rows[30]] * 3, (None, "no id", "a"), (-1, None, "wordless"), (-2, prose(9000, 0), "hot")]
+    rows += [*[rows[30]] * 3, (None, "no id", "a")]
+    rows += [(-1, None, "wordless"), (-2, prose(9000, 0), "hot")]
     rows += [(-10 - n, text, "hot") for n, text in enumerate(ODD_TEXTS)]
     docs = documents(spark, rows)
     plan = plan_mix(docs, cycled_weights([5, 2, 1]), line_quality())

@@ -45,7 +45,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
 
 
 def test_no_rows(spark, sample_dir):
-    assert all(result.isEmpty() for result in outputs(spark, documents(spark, []), sample_dir).values())
+    after = outputs(spark, documents(spark, []), sample_dir)
+    assert all(result.isEmpty() for result in after.values())
 
 
 def test_a_whole_run_leaves_full_sequences_without_toxic_documents(spark, sample_dir):

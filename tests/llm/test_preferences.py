@@ -20,7 +20,8 @@ def pair(pair_id, chosen, rejected) -> list[tuple]:
 
 
 def formatted(spark, rows, **options) -> list:
-    turns = small_frame(spark, rows, "pair_id BIGINT, side STRING, turn INT, role STRING, text STRING")
+    schema = "pair_id BIGINT, side STRING, turn INT, role STRING, text STRING"
+    turns = small_frame(spark, rows, schema)
     turns = turns.repartition(3).selectExpr("*", "1 AS place", "2 AS block", "3 AS chosen")
     examples = format_preferences(turns, tokenizer_path(VOCABULARY), TEMPLATE, **options)
     return examples.orderBy("pair_id", "part").collect()
@@ -37,7 +38,8 @@ def test_the_common_turns_are_rendered_once_and_only_answers_are_unmasked(spark)
     assert decode(example.prompt_ids + example.chosen_ids) == example.prompt + example.chosen
     assert len(example.chosen_mask) == len(example.chosen_ids)
     assert decode(list(compress(example.chosen_ids, example.chosen_mask))) == "Because.;Because.;"
-    assert decode(list(compress(example.rejected_ids, example.rejected_mask))) == "Because;Because.;"
+    unmasked = compress(example.rejected_ids, example.rejected_mask)
+    assert decode(list(unmasked)) == "Because;Because.;"
 
 
 def test_odd_pairs(spark, nothing_fits_broadcast):

@@ -74,10 +74,11 @@ def test_a_long_repeat_is_one_path_with_its_source(spark):
 
 def test_cutting_keeps_the_layout_and_drops_emptied_rows(spark):
     passage = prose(50, 1)
-    docs = documents(spark, [(1, f" {passage}\n"), (2, f"a\tb\n\n{passage} c  d"), (3, passage), (4, None)])
+    texts = [f" {passage}\n", f"a\tb\n\n{passage} c  d", passage, None]
+    docs = documents(spark, enumerate(texts, start=1))
     cut = without_spans(docs, find_repeats(docs))
     assert cut.columns == docs.columns
-    assert dict(bag(cut, "doc_id", "text").keys()) == {1: f" {passage}\n", 2: "a\tb\n\nc  d", 4: None}
+    assert bag(cut, "doc_id", "text") == Counter([(1, texts[0]), (2, "a\tb\n\nc  d"), (4, None)])
 
 
 def test_no_rows(spark):

@@ -36,7 +36,8 @@ def crc(ids: list[int]) -> int:
 
 def sample_ids(sample_dir, vocabulary) -> dict[int, list[int]]:
     encode, rows = plain_encoder(vocabulary), pq.read_table(f"{sample_dir}/documents.parquet")
-    return {row["doc_id"]: [*encode(row["text"]), END_ID] for row in rows.sort_by("doc_id").to_pylist()}
+    in_order = rows.sort_by("doc_id").to_pylist()
+    return {row["doc_id"]: [*encode(row["text"]), END_ID] for row in in_order}
 
 
 @pytest.mark.parametrize("vocabulary", [BYTES, WORDS])
