@@ -1,6 +1,6 @@
 """Bottom-k sketches of shingle sets, and what two of them say about the sets' similarity."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from firstlight.llm.words import Words, sequence_hashes
 
 NO_LIMIT = np.iinfo(np.int64).max
+PARITY_BITS_PER_SHINGLE = 8
+MAX_PARITY_BITS = 2**17
+PAIRS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -32,17 +35,7 @@ class BottomK:
 
     def sketch(self, texts: pa.Array) -> dict[str, pa.Array]:
         """Each text's `n_shingles`, its `sketch`, and a `digest` of the whole set unless empty."""
-        words = Words.of(pc.ascii_lower(texts))
-        word_hashes = words.hashes()
-        shingles = sequence_hashes(word_hashes, self.shingle_words).view(np.int64)
-        sets = []
-        for start, stop in pairwise(words.bounds):
-            if stop - start >= self.shingle_words:
-                ordered = np.sort(shingles[start : stop - self.shingle_words + 1])
-                sets.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
-            else:
-                whole = xxhash.xxh3_64_digest(word_hashes[start:stop]) if stop > start else b""
-                sets.append(np.frombuffer(whole, np.int64))
+        sets = list(self._hashed_sets(texts))
         digests = [xxhash.xxh3_128_digest(values) if len(values) else None for values in sets]
         return {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
@@ -50,6 +43,15 @@ class BottomK:
             "sketch": pa.array([values[: self.k] for values in sets], pa.list_(pa.int64())),
         }
 
+    def parities(self, texts: pa.Array) -> pa.Array:
+        """Each set hashed into a bitmap, in which a bit tells if an odd number of shingles hit it."""
+        bitmaps = []
+        for values in self._hashed_sets(texts):
+            wanted = 1 << (PARITY_BITS_PER_SHINGLE * len(values)).bit_length()
+            bits = np.clip(wanted, 64, MAX_PARITY_BITS)
+            bitmaps.append(np.packbits(np.bincount(values % bits, minlength=bits) % 2).tobytes())
+        return pa.array(bitmaps, pa.binary())
+
     def least_overlap(self, n_shingles: Column) -> Column:
         """How many values a set's sketch shares, at least, with that of any similar set."""
         most_different = F.floor(n_shingles * (100 - self.percent) / self.percent)
@@ -73,11 +75,30 @@ class BottomK:
         shared = _overlaps(sketches, left, right)
         sample = values_within(left, right) + values_within(right, left).T - shared
         a, b = sizes[left, None], sizes[None, right]
-        most_different = (a + b) * (100 - self.percent) // (100 + self.percent)
         sizes_fit = 100 * np.minimum(a, b) >= self.percent * np.maximum(a, b)
-        sample_fits = sample - shared <= np.minimum(self._tolerance[sample], most_different)
+        sample_fits = sample - shared <= np.minimum(self._tolerance[sample], self._most_different(a, b))
         return sizes_fit & sample_fits, shared / sample
 
+    def parities_fit(
+        self, parities: Sequence[bytes], sizes: np.ndarray, a: np.ndarray, b: np.ndarray
+    ) -> np.ndarray:
+        """Whether each pair `(a, b)` can still be similar, judging by its bitmaps.
+
+        Every bit that differs proves a shingle that only one of the sets has (Sandes, Teodoro and
+        Melo, 2020). So this never loses a pair, and it stops the near misses that no sample can.
+        """
+        bitmaps = [np.frombuffer(parity, np.uint64) for parity in parities]
+        lengths = np.array([len(bitmap) for bitmap in bitmaps])
+        shorter, differences = np.minimum(lengths[a], lengths[b]), np.zeros(len(a), np.int64)
+        for length in np.unique(shorter):
+            folded = np.zeros((len(bitmaps), length), np.uint64)
+            for place in np.flatnonzero(lengths >= length):
+                folded[place] = np.bitwise_xor.reduce(bitmaps[place].reshape(-1, length))
+            pairs = np.flatnonzero(shorter == length)
+            for part in np.split(pairs, range(PAIRS_AT_ONCE, len(pairs), PAIRS_AT_ONCE)):
+                differences[part] = np.bitwise_count(folded[a[part]] ^ folded[b[part]]).sum(axis=1)
+        return differences <= self._most_different(sizes[a], sizes[b])
+
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         """The set itself, without hashes."""
         words = text.lower().split()
@@ -87,6 +108,23 @@ class BottomK:
         shared = len(a & b)
         return 100 * shared >= self.percent * (len(a) + len(b) - shared)
 
+    def _hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The distinct hashes of each text's shingles, in ascending order."""
+        words = Words.of(pc.ascii_lower(texts))
+        word_hashes = words.hashes()
+        shingles = sequence_hashes(word_hashes, self.shingle_words).view(np.int64)
+        for start, stop in pairwise(words.bounds):
+            if stop - start >= self.shingle_words:
+                ordered = np.sort(shingles[start : stop - self.shingle_words + 1])
+                yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
+            else:
+                whole = xxhash.xxh3_64_digest(word_hashes[start:stop]) if stop > start else b""
+                yield np.frombuffer(whole, np.int64)
+
+    def _most_different(self, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+        """The most shingles that only one of two similar sets can have."""
+        return (size_a + size_b) * (100 - self.percent) // (100 + self.percent)
+
     @cached_property
     def _tolerance(self) -> np.ndarray:
         """By the size of a sample: the most unshared values that a similar pair may show in it."""

@@ -10,7 +10,8 @@
    merged groups with a higher limit. So no candidate is lost, and a dense group is never expanded
    into its pairs.
 
-A candidate must pass the union-sketch estimate, and then the exact Jaccard of the full sets.
+A candidate must pass the union-sketch estimate, and then the exact Jaccard of the full sets. In
+the tiles, a lossless bound from bitmaps stands between the two.
 """
 
 from collections.abc import Iterator
@@ -68,7 +69,7 @@ def group_near_duplicates(
         postings = space.stage(_postings(classes, method, space))
         posted = classes.join(postings.select("node").distinct(), "node", "left_semi")
         posted = posted.select("node", "member.*", "n_shingles", "sketch")
-        suspects = space.stage(_with_texts(space.stage(posted), texts))
+        suspects = space.stage(_with_texts(space.stage(posted), texts, method))
 
         groups = suspects.select("node", F.col("node").alias("component"))
         groups = _merged(groups, _pairs_with_pivots(postings, space), suspects, method, space)
@@ -119,10 +120,16 @@ def _postings(classes: DataFrame, method: BottomK, space: Workspace) -> DataFram
     return ranked.select(F.explode(values).alias("value"), "node", "typicality")
 
 
-def _with_texts(classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give each class the text of its member, once even if that row is repeated."""
+def _with_texts(classes: DataFrame, texts: DataFrame, method: BottomK) -> DataFrame:
+    """Give each class the `text` of its member, once even if that is repeated, and its `parity`."""
+
+    def add_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            yield chunk.append_column("parity", method.parities(chunk["text"]))
+
     joined = join_null_safe(texts, classes, DOCUMENT_KEY)
-    return joined.drop(*DOCUMENT_KEY).dropDuplicates(["node"])
+    once = joined.drop(*DOCUMENT_KEY).dropDuplicates(["node"])
+    return once.mapInArrow(add_parities, f"{once.schema.toDDL()}, parity BINARY")
 
 
 def _pairs_with_pivots(postings: DataFrame, space: Workspace) -> DataFrame:
@@ -135,31 +142,35 @@ def _pairs_with_pivots(postings: DataFrame, space: Workspace) -> DataFrame:
 def _open_lists(postings: DataFrame, groups: DataFrame, space: Workspace) -> DataFrame:
     """The members of lists that span several groups. A stray is outside its list's largest group.
 
-    Of lists with the same members, one is enough.
+    The lists around one group mostly have the same members. They are searched as one bucket
+    wherever that takes fewer comparisons than searching each.
     """
     members = space.stage(postings.join(groups, "node").select("value", "node", "component"))
-    shares = members.groupBy("value", "component").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster")
-    )
-    lists = shares.groupBy("value").agg(
+    lists = members.groupBy("value", "component").count().groupBy("value").agg(
         F.count("*").alias("n_groups"),
-        F.max_by("component", "size").alias("largest"),
-        F.bit_xor("roster").alias("roster"),
+        F.sum("count").alias("size"),
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
     )
-    distinct = lists.where(F.col("n_groups") > 1).dropDuplicates(["roster", "n_groups"])
-    entries = members.join(space.measure(distinct.select("value", "largest")).for_join(), "value")
+    spanning = space.measure(lists.where(F.col("n_groups") > 1).drop("n_groups"))
+    entries = members.join(spanning.for_join(), "value")
+    pays_off = (F.count_distinct("node") ** 2 <= F.sum("size")).alias("is_merged")
+    entries = entries.join(space.measure(entries.groupBy("largest").agg(pays_off)).for_join(), "largest")
+
+    bucket = F.when(F.col("is_merged"), F.array("largest")).otherwise(F.array("largest", "value"))
     is_stray = (F.col("component") != F.col("largest")).alias("is_stray")
-    return space.stage(entries.select(F.col("value").alias("bucket"), "node", "component", is_stray))
+    return space.stage(entries.select(bucket.alias("bucket"), "node", "component", is_stray).distinct())
 
 
 def _best_partners(method: BottomK, limit: int, tile: Tile) -> dict:
     """For each stray of a tile: up to `limit` candidates in other groups, the likeliest first."""
     nodes, components = tile.column("node"), tile.column("component")
     strays = tile.left[tile.column("is_stray")[tile.left]]
-    is_candidate, estimates = method.may_be_similar(
-        tile.column("sketch"), tile.column("n_shingles"), strays, tile.right
-    )
+    sketches, sizes = tile.column("sketch"), tile.column("n_shingles")
+    is_candidate, estimates = method.may_be_similar(sketches, sizes, strays, tile.right)
     is_candidate &= components[strays, None] != components[None, tile.right]
+    i, j = np.nonzero(is_candidate)
+    is_candidate[i, j] = method.parities_fit(tile.column("parity"), sizes, strays[i], tile.right[j])
+
     best = np.argsort(np.where(is_candidate, -estimates, 1), axis=1, kind="stable")[:, :limit]
     i, rank = np.nonzero(np.take_along_axis(is_candidate, best, axis=1))
     own, other = strays[i], tile.right[best[i, rank]]
