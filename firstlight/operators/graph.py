@@ -9,7 +9,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.plans.shaping import Measured, broadcast_if_small, measure
+from firstlight.plans.shaping import Measured, broadcast_if_small, measure, stage
+from firstlight.plans.workspace import Workspace, workspace
 from firstlight.sources.folders import scratch_folder
 
 
@@ -20,17 +21,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the merged nodes (randomised contraction; Bögeholz, Brand and Todor, 2020). The graph shrinks
     by a constant factor, so even a chain takes only a logarithmic number of passes.
     """
-    remaining = measure(_simple(edges))
-    merges: list[Measured] = []
-    while remaining.count:
-        merges.append(measure(_representatives(remaining.rows, seed=len(merges))))
-        remaining = measure(_simple(_renamed(remaining.rows, merges[-1].for_join())))
+    with workspace(edges.sparkSession) as space:
+        remaining = space.measure(_simple(edges))
+        merges: list[Measured] = []
+        while remaining.count:
+            merges.append(space.measure(_representatives(remaining.rows, len(merges), space)))
+            remaining = space.measure(_simple(_renamed(remaining.rows, merges[-1].for_join())))
 
-    components = remaining.rows.toDF("node", "component")
-    for merge in reversed(merges):
-        onward = merge.rows.join(components.toDF("parent", "component"), "parent", "left")
-        components = onward.select("node", F.coalesce("component", "parent").alias("component"))
-    return components
+        components = remaining.rows.limit(0).toDF("node", "component")
+        for merge in reversed(merges):
+            onward = merge.rows.join(components.toDF("parent", "component"), "parent", "left")
+            components = onward.select("node", F.coalesce("component", "parent").alias("component"))
+        return stage(components)
 
 
 def shortest_chains(links: DataFrame, origins: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _representatives(edges: DataFrame, seed: int) -> DataFrame:
+def _representatives(edges: DataFrame, seed: int, space: Workspace) -> DataFrame:
     """Each `node` with a `parent`: its best neighbor, or that one's best neighbor if better.
 
     Looking two steps ahead collapses a whole star at once, whatever the hash of its center.
@@ -71,7 +73,7 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("id"))
 
     arcs = edges.toDF("node", "neighbor").unionByName(edges.toDF("neighbor", "node"))
-    best = measure(arcs.groupBy("node").agg(F.min(ranked("neighbor"))["id"].alias("best")))
+    best = space.measure(arcs.groupBy("node").agg(F.min(ranked("neighbor"))["id"].alias("best")))
     two_steps = best.rows.join(best.for_join().toDF("best", "next_best"), "best")
     parent = F.least(ranked("best"), ranked("next_best"))["id"]
     return two_steps.select("node", parent.alias("parent"))
