@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from firstlight.streaming.behavior import SettlingJob
 from firstlight.streaming.chain import LogsToReports
 from firstlight.streaming.dau_job import DauJob, DauLocations
 from firstlight.streaming.events import EventTables
-from firstlight.streaming.runner import DEFAULT_INTERVAL, await_all
+from firstlight.streaming.runner import DEFAULT_INTERVAL, await_all, keep_running
 from firstlight.topics import records
 from firstlight.topics.positions import DAU_GROUP, DEFAULT_GROUP
 from firstlight.topics.store import PositionStore
@@ -65,7 +66,7 @@ def dau(spark: SparkSession, options: Options) -> None:
             options.kafka_servers, options.topic, positions, options.partitions, options.max_records
         )
         topic = kafka.stream_topic(spark, source)
-    await_all(job.start(topic, options.interval))
+    keep_running(partial(job.start, topic), options.interval)
 
 
 def rewind(spark: SparkSession, options: Options) -> None:
@@ -86,13 +87,14 @@ def tidy(spark: SparkSession, options: Options) -> None:
 def chain(spark: SparkSession, options: Options) -> None:
     """Run the collector and the daily-active stage together."""
     stages = LogsToReports(spark, options.output, options.progress, options.zone)
-    await_all(stages.start(_requests(spark, options), options.interval))
+    keep_running(partial(stages.start, _requests(spark, options)), options.interval)
 
 
 def stream(spark: SparkSession, options: Options) -> None:
     """Run one of the other streaming jobs over landed topic records."""
     job = STREAMING_JOBS[options.job](spark, options.output, options.progress)
-    await_all(job.start(stream_records(spark, options.inbox, options.max_files), options.interval))
+    topics = stream_records(spark, options.inbox, options.max_files)
+    keep_running(partial(job.start, topics), options.interval)
     if isinstance(job, SettlingJob):
         job.snapshot()
 

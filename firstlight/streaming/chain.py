@@ -33,7 +33,7 @@ class LogsToReports:
         if interval is None:
             await_all(collecting)
         routed = self.collector.stream(START_TOPIC)
-        startups = self.writer.open(routed, self._seen, self._checkpoint)
+        startups = self.writer.open(routed, self._seen, self._checkpoint, interval)
         return [*collecting, start_updates(startups, self._store, self._checkpoint, interval)]
 
     def reports(self) -> DataFrame:

@@ -78,7 +78,7 @@ class DauJob:
 
     def start(self, records: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         def prepare(stream: DataFrame) -> DataFrame:
-            return self.writer.open(stream, self._seen_folder, self.consumer.checkpoint)
+            return self.writer.open(stream, self._seen_folder, self.consumer.checkpoint, interval)
 
         return self.consumer.start(records, self._write, interval, prepare)
 

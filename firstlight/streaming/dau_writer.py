@@ -57,13 +57,16 @@ class DauWriter:
         self.quarantine = BatchOutput(spark, quarantine, rejected)
         self._seen: SeenDevices | None = None
 
-    def open(self, stream: DataFrame, seen: str, checkpoint: str) -> DataFrame:
+    def open(
+        self, stream: DataFrame, seen: str, checkpoint: str, interval: str | None
+    ) -> DataFrame:
         """Get ready for a run, and give the stream to run: parsed rows, and verdicts on them.
 
         Only rows with a `reason` for rejection keep their text.
         """
         self.table.recover()
-        self._seen = SeenDevices(self.table.spark, seen, checkpoint, edition=revision(self.table))
+        edition = revision(self.table)
+        self._seen = SeenDevices(self.table.spark, seen, checkpoint, interval, edition=edition)
         self._seen.seed_once(self.table)
 
         feed, is_usable = self.feed, F.col("reason").isNull()

@@ -89,7 +89,7 @@ class EventDayStore:
 
     def start(self, records: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         checkpoint = f"{self._progress}/checkpoint"
-        seen = SeenDevices(self.table.spark, f"{self._progress}/seen", checkpoint)
+        seen = SeenDevices(self.table.spark, f"{self._progress}/seen", checkpoint, interval)
         seen.seed_once(self.table)
         startups = usable_records(records, START_TOPIC).select(*RECORD_ORDER, *DAU_FIELDS)
         judged = seen.with_verdicts(startups, F.lit(True), "appended_at")

@@ -5,6 +5,8 @@ keyed by day would put them into one task. So the two concerns are kept apart: a
 clocks tells which set of a day a record belongs to, and the sets themselves are spread by device.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,15 +47,17 @@ class ExpiringDedup:
         def after_commit(batch: Batch) -> None:
             self._release(batch.number)
 
-        return self._consumer.start(records, self._emit, interval, self._open, after_commit)
+        prepare = partial(self._open, interval)
+        return self._consumer.start(records, self._emit, interval, prepare, after_commit)
 
     def read(self) -> DataFrame:
         return self._output.read()
 
-    def _open(self, records: DataFrame) -> DataFrame:
+    def _open(self, interval: str | None, records: DataFrame) -> DataFrame:
         """Begin a run by releasing what the last one may have stopped short of."""
         consumer, spark = self._consumer, records.sparkSession
-        self.seen = SeenDevices(spark, f"{consumer.progress}/seen", consumer.checkpoint, "day_set")
+        folder = f"{consumer.progress}/seen"
+        self.seen = SeenDevices(spark, folder, consumer.checkpoint, interval, "day_set")
         self._stored_sets = self.seen.periods()
         self._release(consumer.last_commit)
         parsed = parsing(*DEVICE_DAY, "ts")(records)

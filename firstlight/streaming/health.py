@@ -1,6 +1,7 @@
 """Watching the daily-active job: counts per interval, whether it keeps up, and a crash drill."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,17 +41,17 @@ class SlotMetrics:
         self._seen: SeenDevices | None = None
 
     def start(self, records: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        return self._consumer.start(records, self._count, interval, self._open)
+        return self._consumer.start(records, self._count, interval, partial(self._open, interval))
 
     def read(self) -> DataFrame:
         """One row per slot. A slot that spans two batches is stored in two parts."""
         slots = self._output.read().groupBy("batch_ms")
         return slots.agg(*(F.sum(name).alias(name) for name in SLOT_COUNTS))
 
-    def _open(self, records: DataFrame) -> DataFrame:
+    def _open(self, interval: str | None, records: DataFrame) -> DataFrame:
         consumer, parsed = self._consumer, parsing(*DEVICE_DAY)(records)
         folder = f"{consumer.progress}/seen"
-        self._seen = SeenDevices(records.sparkSession, folder, consumer.checkpoint)
+        self._seen = SeenDevices(records.sparkSession, folder, consumer.checkpoint, interval)
         return self._seen.with_verdicts(parsed, F.col("usable"), "appended_at")
 
     def _count(self, batch: Batch) -> None:

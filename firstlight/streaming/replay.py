@@ -11,13 +11,12 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions.times import SECOND_MS
 from firstlight.sources import folders
 from firstlight.sources.datasets import spread, stream_folder
 from firstlight.sources.folders import scratch_folder
-from firstlight.streaming.runner import await_all
+from firstlight.streaming.runner import Queries, await_all
 from firstlight.topics.records import RECORD_ORDER
 
 DEFAULT_LOADS = 2
@@ -25,7 +24,7 @@ MAX_BATCH_RECORDS = 10_000_000
 # Up to here a scan has one task per core, and a load of a time-ordered table fills only some.
 SPLIT_BYTES = 128 * 2**20
 
-StartJob = Callable[[DataFrame, None], StreamingQuery | Sequence[StreamingQuery]]
+StartJob = Callable[[DataFrame, None], Queries]
 
 
 def request_loads(requests: DataFrame, count: int = DEFAULT_LOADS) -> list[DataFrame]:

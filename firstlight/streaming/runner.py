@@ -5,6 +5,8 @@ what has arrived and ends, which suits scheduled runs and backfills. Either way
 its checkpoint when it is started again.
 """
 
+import math
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,9 @@ from firstlight.sources import folders
 
 DEFAULT_INTERVAL_MS = 5_000
 DEFAULT_INTERVAL = f"{DEFAULT_INTERVAL_MS // 1000} seconds"
+UPKEEP_SECONDS = 6 * 3600
+
+Queries = StreamingQuery | Sequence[StreamingQuery]
 
 # A query copies these as it starts, unless the session makes its own choice.
 STATE_SETTINGS = {
@@ -86,16 +91,40 @@ def has_unfinished_batch(spark: SparkSession, checkpoint: str) -> bool:
     return _last_entry(spark, f"{checkpoint}/offsets") != last_finished_batch(spark, checkpoint)
 
 
-def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait for a job's queries to end. If one fails, stop the others and raise its error."""
+def saved_watermark_ms(spark: SparkSession, checkpoint: str) -> int:
+    """The watermark from which the next run continues. Runs without one pass it on unchanged."""
+    last = last_finished_batch(spark, checkpoint)
+    if last is None:
+        return 0
+    entry = spark.read.schema("nextBatchWatermarkMs BIGINT").json(f"{checkpoint}/commits/{last}")
+    return entry.dropna().first()[0]
+
+
+def await_all(queries: Queries, seconds: float = math.inf) -> None:
+    """Wait for a job's queries to end, and stop them after `seconds`.
+
+    If one fails, stop the others and raise its error.
+    """
     waiting = [queries] if isinstance(queries, StreamingQuery) else list(queries)
+    deadline = time.monotonic() + seconds
     try:
-        while waiting:
+        while waiting and time.monotonic() < deadline:
             waiting = [query for query in waiting if not query.awaitTermination(1)]
     finally:
         for query in waiting:
             query.stop()
 
 
+def keep_running(start: Callable[[str | None], Queries], interval: str | None) -> None:
+    """Let a job catch up. Given an `interval`, go on for ever, catching up anew every few hours.
+
+    Jobs leave the upkeep of their state to those runs, which keeps their other batches quick.
+    """
+    await_all(start(None))
+    while interval:
+        await_all(start(interval), UPKEEP_SECONDS)
+        await_all(start(None))
+
+
 def _last_entry(spark: SparkSession, log: str) -> int | None:
     return max((int(name) for name in folders.children(spark, log) if name.isdigit()), default=None)

@@ -6,6 +6,9 @@ Every new device is also appended to an index table, in which a day has two shel
 - The main shelf has the devices that the state holds. It is read only for a record that the state
   cannot judge, because its day has left the state or lies in the future.
 - The side shelf has the few that were first seen in such a record. It is read for every batch.
+
+To let go of old days, Spark walks the whole state in each batch. So only a run that catches up
+does that, and a run on an interval has no watermark; `runner.keep_running` alternates the two.
 """
 
 from collections.abc import Iterator
@@ -21,7 +24,7 @@ from firstlight.plans.shaping import ROW_OVERHEAD_BYTES, cached, fits_broadcast
 from firstlight.sources import folders
 from firstlight.sources.datasets import stream_folder
 from firstlight.sources.table import Table, even_files, in_batch
-from firstlight.streaming.runner import has_unfinished_batch
+from firstlight.streaming.runner import has_unfinished_batch, saved_watermark_ms
 
 STATE_DAYS = 14
 # A clock further ahead than this would push the watermark on and empty the state.
@@ -36,15 +39,22 @@ class SeenDevices:
 
     Make one for each run. A batch only asks about earlier batches. If it is replayed, it therefore
     finds exactly the same devices new, however much of its first try was written. A new `edition`
-    forgets all that the earlier ones saw.
+    forgets all that the earlier ones saw. `interval` is that of the run.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, checkpoint: str, period: str = "dt", edition: int = 0
+        self,
+        spark: SparkSession,
+        path: str,
+        checkpoint: str,
+        interval: str | None,
+        period: str = "dt",
+        edition: int = 0,
     ):
         self.index = index_table(spark, path, edition)
         self._spark, self._period, self._edition = spark, period, edition
-        self._seeds = f"{path}/seeds"
+        self._seeds, self._checkpoint = f"{path}/seeds", checkpoint
+        self._releases_days = interval is None
         # A replayed batch has its old input, so it cannot take in seeds that were added since.
         self._is_replay = has_unfinished_batch(spark, checkpoint)
 
@@ -80,12 +90,12 @@ class SeenDevices:
             F.unix_micros(arrival).alias("seen_us"),
         )
         seeds = stream_folder(self._spark, self._seeds, SEED).withColumn("batch_us", F.lit(0))
+        day = F.timestamp_millis(day_number("dt").cast("bigint") * DAY_MS)
+        dated = sightings.unionByName(seeds, allowMissingColumns=True).withColumn("day", day)
         # By itself the edition would be nullable only in batches with seeds, which state forbids.
         edition = F.when(F.col("dt") != "", F.col("edition")).alias("edition")
         verdicts = (
-            sightings.unionByName(seeds, allowMissingColumns=True)
-            .withColumn("day", F.timestamp_millis(day_number("dt").cast("bigint") * DAY_MS))
-            .withWatermark("day", f"{STATE_DAYS + MAX_DAYS_AHEAD} days")
+            self._on_held_days(dated)
             .groupBy("day", edition, *DEVICE_DAY)
             .agg(
                 F.min("batch_us").alias("first_batch"),
@@ -145,6 +155,13 @@ class SeenDevices:
         """Drop periods that have ended from the index. The state lets go of them by itself."""
         self.index.clear(periods | {period + SIDE_SHELF for period in periods})
 
+    def _on_held_days(self, sightings: DataFrame) -> DataFrame:
+        """Keep out the days that the state has let go of, and on which all would seem new."""
+        if self._releases_days:
+            return sightings.withWatermark("day", f"{STATE_DAYS + MAX_DAYS_AHEAD} days")
+        released_ms = saved_watermark_ms(self._spark, self._checkpoint)
+        return sightings.where(F.unix_millis("day") > released_ms)
+
     def _append(self, rows: DataFrame, batch_no: int = BEFORE_ANY_BATCH) -> None:
         self.index.append(in_batch(rows, batch_no))
 

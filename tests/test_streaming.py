@@ -359,6 +359,27 @@ def test_recent_days_are_looked_up_in_state_and_others_in_the_index(spark, tmp_p
     assert state_keys(spark, job.consumer.checkpoint, "mid") == [("now",)]
 
 
+def test_runs_on_an_interval_do_not_walk_the_state_and_know_what_others_released(spark, tmp_path):
+    job, late = DauJob(spark, DauLocations.under(str(tmp_path))), NOON + 40 * DAY_MS
+    runs = [
+        ("1 second", [(NOON, "a", NOON)]),
+        (None, [(late, "b", late)]),
+        (None, [(late, "b", late)]),
+        ("1 second", [(late, "a", NOON), (late, "b", late), (late, "c", NOON)]),
+        ("1 second", [(late, "a", NOON), (late, "d", late)]),
+        (None, [(late, "a", NOON), (late, "c", NOON), (late, "d", late)]),
+    ]
+    offsets = iter(range(99))
+    loads = [records(spark, *(record(next(offsets), *row) for row in rows)) for _, rows in runs]
+    for (interval, _), stream in zip(runs, arrivals(loads)):
+        query = job.start(stream, interval)
+        query.processAllAvailable()
+        query.stop()
+        assert ("watermark" in query.recentProgress[0].eventTime) == (interval is None)
+    assert tuples(job.rows(), "mid") == [(mid,) for mid in "abcd"]
+    assert state_keys(spark, job.consumer.checkpoint, "mid") == [("b",), ("d",)]
+
+
 def test_a_slow_batch_does_not_keep_up(spark, tmp_path):
     job = DauJob(spark, DauLocations.under(str(tmp_path)), before_commit=lambda _: time.sleep(5))
     retained = records(spark, record(0, NOON, "a"), record(1, NOON + 9 * DAY_MS, "b"))
