@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from firstlight.llm.tables import DOCUMENT_KEY, keyed_rows, keyed_texts
 from firstlight.llm.words import STEP, Words, ranges, sequence_hashes, text_chunks
-from firstlight.llm.workspace import Workspace, workspace
 from firstlight.plans.shaping import stage
+from firstlight.plans.workspace import Workspace, workspace
 
 WINDOW_WORDS = 50
 KEY = "doc_id BIGINT, text_hash BIGINT"
@@ -57,11 +57,11 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         paths = space.stage(_per_chunk(cut, _paths, window, PATH))
 
         first = F.min(F.struct("doc_id", "start", "digest")).alias("source")
-        sources = space.measure(paths.groupBy("first_edge").agg(first))
+        sources = space.stage(paths.groupBy("first_edge").agg(first))
         is_later = F.col("doc_id") > F.col("source.doc_id")
         is_verified = F.col("digest") == F.col("source.digest")
-        repeats = paths.join(sources.for_join(), "first_edge").where(is_later & is_verified)
-        source = F.col("source.doc_id").alias("source_id"), F.col("source.start").alias("source_start")
+        repeats = paths.join(sources, "first_edge").where(is_later & is_verified)
+        source = F.expr("source.doc_id AS source_id"), F.expr("source.start AS source_start")
         return stage(repeats.select(*DOCUMENT_KEY, "start", "stop", *source))
 
 
@@ -96,8 +96,8 @@ def _suspect_windows(texts: DataFrame, window: int, space: Workspace) -> DataFra
     """Per document: `windows`, the ranges of window starts whose anchor another document has."""
     anchors = space.stage(_per_chunk(texts, _anchors, window, ANCHOR))
     spread = anchors.groupBy("anchor").agg(_varies("doc_id").alias("is_shared"))
-    shared = space.measure(spread.where("is_shared").select("anchor"))
-    return _spans_per_document(anchors.join(shared.for_join(), "anchor", "left_semi"), "windows")
+    shared = space.stage(spread.where("is_shared").select("anchor"))
+    return _spans_per_document(anchors.join(shared, "anchor", "left_semi"), "windows")
 
 
 def _junction_positions(suspects: DataFrame, window: int, space: Workspace) -> DataFrame:
@@ -105,7 +105,7 @@ def _junction_positions(suspects: DataFrame, window: int, space: Workspace) -> D
     nodes = _per_chunk(suspects, _nodes, window, NODE)
     is_junction = (_varies("neighbors") | F.bool_or("is_end")).alias("is_junction")
     junctions = nodes.groupBy("node").agg(is_junction).where("is_junction").select("node")
-    passed = nodes.join(space.measure(junctions).for_join(), "node", "left_semi")
+    passed = nodes.join(space.stage(junctions), "node", "left_semi")
     return passed.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("position")).alias("cuts"))
 
 
@@ -138,10 +138,12 @@ def _anchors(chunk: pa.RecordBatch, words: Words, window: int) -> tuple[np.ndarr
 
     rows, firsts = words.windows(window)
     anchors = least[firsts].view(np.int64)
-    opens_run = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(anchors, prepend=0) != 0))
+    opens_text = np.diff(rows, prepend=-1) != 0
+    opens_run = np.flatnonzero(opens_text | (np.diff(anchors, prepend=0) != 0))
     starts = (firsts - words.bounds[rows])[opens_run].astype(np.int32)
     lengths = np.diff(opens_run, append=len(anchors)).astype(np.int32)
-    return rows[opens_run], {"anchor": anchors[opens_run], "start": starts, "stop": starts + lengths}
+    runs = {"anchor": anchors[opens_run], "start": starts, "stop": starts + lengths}
+    return rows[opens_run], runs
 
 
 def _is_edge(chunk: pa.RecordBatch, words: Words) -> np.ndarray:
@@ -181,7 +183,7 @@ def _paths(chunk: pa.RecordBatch, words: Words, window: int) -> tuple[np.ndarray
     return rows, {
         "start": (starts - words.bounds[rows]).astype(np.int32),
         "stop": (stops - words.bounds[rows]).astype(np.int32),
-        "first_edge": np.fromiter(map(xxhash.xxh3_64_intdigest, first_edges), np.uint64).view(np.int64),
+        "first_edge": np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, first_edges)), np.int64),
         "digest": pa.array(digests, pa.binary()),
     }
 
@@ -201,7 +203,7 @@ def _cut_text(text: bytes, spans: pa.StructArray) -> tuple[bytes, int]:
     codes = np.frombuffer(text, np.uint8)
     is_blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
     places = np.append(np.flatnonzero(~is_blank & np.append(True, is_blank[:-1])), len(text))
-    starts, stops = (np.bincount(ends.to_numpy(), minlength=len(places)) for ends in spans.flatten())
+    starts, stops = (np.bincount(ends, minlength=len(places)) for ends in spans.flatten())
     is_covered = np.cumsum(starts - stops) > 0
     edges = [0, *places[np.flatnonzero(np.diff(is_covered, prepend=False))], len(text)]
     stretches = list(pairwise(edges))[::2]
