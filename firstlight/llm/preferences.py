@@ -3,7 +3,7 @@
 The turns that both conversations begin with are rendered once, as the prompt. What follows on
 each side is a completion, with a mask that is 1 on the tokens that the assistant wrote.
 
-The common prefix is found by aggregating turns, never by gathering a conversation in one place,
+The common prefix is found by aggregating digests of turns, never by gathering a conversation,
 and a very long pair is written as several parts. So one pair may hold any share of all turns.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from firstlight.llm.tokenizer import Encoder
 from firstlight.llm.words import chunks_by_size
 from firstlight.operators.ordered import number_rows
-from firstlight.plans.shaping import broadcast_if_small, stage
+from firstlight.plans.shaping import stage
 
 SIDES = ("chosen", "rejected")
 SECTIONS = ("prompt", *SIDES)
@@ -67,29 +67,26 @@ def format_preferences(
     prompt, "no_prompt" if they differ from the start, and otherwise "ok".
 
     A pair with more than `turns_per_part` turns has several rows, to be joined in order of `part`.
-    Turns are ordered by `turn`, nulls last, then by role and text; a repeated row counts once. A
-    null text is empty and a null role is "unknown". Rows without a pair or a side are left out.
+    Turns are ordered by `turn`, nulls last and ties in a fixed way; a repeated row counts once.
+    A null text is empty and a null role is "unknown". Rows without a pair or a side are left out.
     """
-    aligned = stage(_aligned(turns))
-    pairs = broadcast_if_small(_common_prefixes(aligned))
+    said = _identified(turns)
+    aligned = stage(_aligned(said))
+    placed = _in_sections(aligned.join(stage(_common_prefixes(aligned)), "pair_id"))
+    key = F.struct("pair_id", "turn", "digest").alias("key")
+    texts = said.select(key, "role", "text").dropDuplicates(["key"])
+
+    def segments(section: str) -> Column:
+        own_turns = F.filter("turns", lambda turn: turn["section"] == section)
+        return F.flatten(F.transform(own_turns, lambda turn: template.render(turn))).alias(section)
+
     part = F.floor((F.col("place") - 1) / turns_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("place", *SIDES)))
-    parts = aligned.groupBy("pair_id", part).agg(in_order.alias("turns")).join(pairs, "pair_id")
-
-    def segments(side: str, in_prompt: bool) -> Column:
-        def belongs(turn: Column) -> Column:
-            return turn[side].isNotNull() & ((turn["place"] <= F.col("prompt_turns")) == in_prompt)
-
-        own_turns = F.filter("turns", belongs)
-        return F.flatten(F.transform(own_turns, lambda turn: template.render(turn[side])))
-
-    rendered = parts.select(
-        "pair_id",
-        "part",
-        "prompt_turns",
-        "status",
-        segments("chosen", in_prompt=True).alias("prompt"),
-        *(segments(side, in_prompt=False).alias(side) for side in SIDES),
+    in_order = F.sort_array(F.collect_list(F.struct("place", "section", "role", "text")))
+    rendered = (
+        placed.join(texts, "key")
+        .groupBy("pair_id", part, "prompt_turns", "status")
+        .agg(in_order.alias("turns"))
+        .select("pair_id", "part", "prompt_turns", "status", *map(segments, SECTIONS))
     )
     encoder = Encoder(turns.sparkSession, tokenizer_file)
 
@@ -101,29 +98,47 @@ def format_preferences(
     return rendered.mapInArrow(tokenize, EXAMPLE)
 
 
-def _aligned(turns: DataFrame) -> DataFrame:
-    """Per pair and `place`, from 1: the `chosen` and the `rejected` turn, where there is one."""
-    tidy = turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES)).select(
+def _identified(turns: DataFrame) -> DataFrame:
+    """The turns that belong to a pair, each with a `digest` of its role and text."""
+    role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
+    digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))
+    return turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES)).select(
         F.col("pair_id").cast("long"),
         "side",
         "turn",
-        F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        role.alias("role"),
+        text.alias("text"),
+        digest.alias("digest"),
     )
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    numbered = number_rows(tidy.distinct(), ["pair_id", "side"], order, "place")
-    said = F.struct("role", "text")
-    sides = (F.max(F.when(F.col("side") == side, said)).alias(side) for side in SIDES)
+
+
+def _aligned(said: DataFrame) -> DataFrame:
+    """Per pair and `place`, from 1: the `chosen` and the `rejected` turn, where there is one."""
+    order = [F.asc_nulls_last("turn"), "role", "digest"]
+    numbered = number_rows(said.drop("text").distinct(), ["pair_id", "side"], order, "place")
+    turn = F.struct("turn", "role", "digest")
+    sides = (F.max(F.when(F.col("side") == side, turn)).alias(side) for side in SIDES)
     return numbered.groupBy("pair_id", "place").agg(*sides)
 
 
+def _in_sections(aligned: DataFrame) -> DataFrame:
+    """One row for each turn that is rendered, with its `section`; a common turn comes once."""
+    is_common = F.col("place") <= F.col("prompt_turns")
+    completions = F.create_map(*(part for side in SIDES for part in (F.lit(side), F.col(side))))
+    sections = F.when(is_common, F.create_map(F.lit("prompt"), "chosen")).otherwise(completions)
+    turns = aligned.select("*", F.explode(sections).alias("section", "said")).dropna(subset="said")
+    key = F.struct("pair_id", "said.turn", "said.digest").alias("key")
+    return turns.select(key, "pair_id", "place", "section", "prompt_turns", "status")
+
+
 def _common_prefixes(aligned: DataFrame) -> DataFrame:
     place, fork = F.col("place"), F.col("fork")
     last_responses = (
         F.max(F.when(F.col(side)["role"] == TRAINED_ROLE, place).otherwise(0)) for side in SIDES
     )
+    is_same = F.col("chosen.digest").eqNullSafe(F.col("rejected.digest"))
     pairs = aligned.groupBy("pair_id").agg(
-        F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), place)).alias("fork"),
+        F.min(F.when(~is_same, place)).alias("fork"),
         F.max(place).alias("n_turns"),
         F.least(*last_responses).alias("both_respond_until"),
     )
