@@ -80,7 +80,7 @@ def rewind(spark: SparkSession, options: Options) -> None:
 
 
 def tidy(spark: SparkSession, options: Options) -> None:
-    """Compact the stopped daily-active job's table, commit history, index and batch log."""
+    """Compact the stopped daily-active job's table, commit history and other outputs."""
     _dau_job(spark, options).tidy()
 
 

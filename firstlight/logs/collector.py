@@ -72,10 +72,8 @@ class Collector:
 
         def store(batch: DataFrame, _: int) -> None:
             nonlocal is_replay
-            if is_replay:
-                stored = self.archive.read(self.archive.partitions_of(batch))
-                batch = batch.join(stored, "request_id", "left_anti")
-            self.archive.append(batch, unshuffled)
+            new = self.archive.lacking(batch, ["request_id"]) if is_replay else batch
+            self.archive.append(new, unshuffled)
             is_replay = False
 
         return start_batches(with_ingest_date(requests, self.zone), store, checkpoint, interval)

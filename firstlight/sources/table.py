@@ -4,7 +4,7 @@ Tables are plain Hive-style folders that any engine can read. Each has one write
 """
 
 import secrets
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -82,6 +82,10 @@ class Table:
         wanted = {*self.partitions(), *replaced} if wanted is None else wanted
         return self._read_folders(wanted - replaced).union(pending._read_folders(wanted & replaced))
 
+    def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of `rows` whose key is not yet stored in their partition."""
+        return rows.join(self.read(self.partitions_of(rows)), list(keys), "left_anti")
+
     def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add rows, leaving all existing files as they are."""
         self.recover()

@@ -95,7 +95,7 @@ class DauJob:
         self.consumer.store.compact()
         self.consumer.load()
         index = index_table(self.spark, self._seen_folder, revision(self.writer.table))
-        for table in (self.writer.table, index, self._batch_log):
+        for table in (self.writer.table, self.writer.quarantine, index, self._batch_log):
             compact(table)
 
     @property
@@ -103,7 +103,7 @@ class DauJob:
         return f"{self.consumer.progress}/seen"
 
     def _write(self, batch: Batch) -> None:
-        counts = self.writer.write(batch.rows, batch.notes, batch.number)
+        counts = self.writer.write(batch.rows, batch.notes, batch.number, batch.may_repeat)
         entry = (batch.number, batch.spark_id, batch.size, *astuple(counts), *batch.arrival_span_ms)
         stamp = {"logged_at": F.current_timestamp(), "log_day": day_of(F.current_timestamp())}
         logged = small_frame(self.spark, [entry], BATCH_LOG).withColumns(stamp)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.dau.rows import DAU_FIELDS, dau_table, first_arrivals, revision
+from firstlight.functions.times import day_of
 from firstlight.logs.parse import defect, parse_logs
 from firstlight.plans.concurrency import concurrently
-from firstlight.sources.table import BatchOutput
+from firstlight.sources.table import Table
 from firstlight.streaming.seen import SeenDevices
 
 
@@ -54,7 +55,8 @@ class DauWriter:
         self.table = dau_table(spark, table)
         ids = ", ".join(f"{name} BIGINT" for name in feed.ids)
         rejected = f"{feed.arrival} TIMESTAMP, {ids}, reason STRING, {feed.text} STRING"
-        self.quarantine = BatchOutput(spark, quarantine, rejected)
+        schema = f"{rejected}, ingest_date STRING"
+        self.quarantine = Table(spark, quarantine, schema, "ingest_date")
         self._seen: SeenDevices | None = None
 
     def open(
@@ -75,21 +77,27 @@ class DauWriter:
         parsed = judged.select(*feed.passed, *feed.order, *DAU_FIELDS, "reason", rejected_text)
         return self._seen.with_verdicts(parsed, is_usable, feed.arrival)
 
-    def write(self, parsed: DataFrame, verdicts: DataFrame, batch_no: int) -> BatchCounts:
+    def write(
+        self, parsed: DataFrame, verdicts: DataFrame, batch_no: int, may_repeat: bool = False
+    ) -> BatchCounts:
         """Store one cached batch. Doing it again under the same number adds nothing.
 
-        Each of the three writes tolerates a repeat by itself, so a crash may fall anywhere.
+        Each of the three writes tolerates a repeat by itself, so a crash may fall anywhere. Set
+        `may_repeat` if the logs could also have come under another number, as after a rewind.
         """
+        may_repeat = may_repeat or self._seen.is_replay
         rejected, (kept, written) = concurrently(
             self.table.spark,
-            lambda: self._set_aside(parsed.where("reason IS NOT NULL"), batch_no),
+            lambda: self._set_aside(parsed.where("reason IS NOT NULL"), may_repeat),
             lambda: self._store(parsed.where("reason IS NULL"), verdicts, batch_no),
         )
         return BatchCounts(rejected, kept, written)
 
-    def _set_aside(self, unusable: DataFrame, batch_no: int) -> int:
+    def _set_aside(self, unusable: DataFrame, may_repeat: bool) -> int:
         if count := unusable.count():
-            self.quarantine.write(unusable, batch_no)
+            dated = unusable.withColumn("ingest_date", day_of(self.feed.arrival, self.zone))
+            new = self.quarantine.lacking(dated, self.feed.ids) if may_repeat else dated
+            self.quarantine.append(new)
         return count
 
     def _store(self, usable: DataFrame, verdicts: DataFrame, batch_no: int) -> tuple[int, int]:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions import json_fields
+from firstlight.functions.times import day_of
 from firstlight.logs.parse import EVENT_TOPIC, START_TOPIC, defect, parse_logs
 from firstlight.plans.concurrency import concurrently
 from firstlight.sources.datasets import RECORD
-from firstlight.sources.table import BatchOutput, Table
+from firstlight.sources.table import Table
 from firstlight.streaming.runner import DEFAULT_INTERVAL
 from firstlight.topics.consumer import Batch, Consumer
 from firstlight.topics.landing import unwritten
@@ -24,6 +25,7 @@ ITEM = (
     "topic STRING, partition_id BIGINT, record_offset BIGINT, kind STRING, item_no INT,"
     " mid STRING, dt STRING, ts BIGINT"
 )
+REJECTED = f"{RECORD}, reason STRING, ingest_date STRING"
 KINDS = {
     "screen": "label STRING, stay_ms BIGINT",
     "tap": "slot BIGINT, tap_ts BIGINT",
@@ -50,7 +52,7 @@ class EventTables:
             kind: Table(spark, f"{output}/{kind}s", f"{ITEM}, {fields}", "dt", ITEM_KEY)
             for kind, fields in KINDS.items()
         }
-        self.quarantine = BatchOutput(spark, f"{output}/quarantine", f"{RECORD}, reason STRING")
+        self.quarantine = Table(spark, f"{output}/quarantine", REJECTED, "ingest_date")
         store = PositionStore(spark, f"{progress}/positions")
         self._consumer = Consumer(store, topics, group, progress)
 
@@ -68,11 +70,13 @@ class EventTables:
             items = usable.select(*RECORD_ID, "kind", "mid", "dt", "ts", F.inline(kind))
             table.append(unwritten(items, table, ITEM_KEY, batch))
 
-        concurrently(
-            batch.rows.sparkSession,
-            lambda: self.quarantine.write(batch.rows.where("reason IS NOT NULL"), batch.number),
-            *(partial(store, kind, table) for kind, table in self.tables.items()),
-        )
+        def set_aside() -> None:
+            dated = batch.rows.withColumn("ingest_date", day_of("appended_at"))
+            unusable = dated.where("reason IS NOT NULL")
+            self.quarantine.append(unwritten(unusable, self.quarantine, RECORD_ID, batch))
+
+        stores = (partial(store, kind, table) for kind, table in self.tables.items())
+        concurrently(batch.rows.sparkSession, set_aside, *stores)
 
 
 def _unpack(records: DataFrame) -> DataFrame:

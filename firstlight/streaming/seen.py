@@ -56,7 +56,7 @@ class SeenDevices:
         self._seeds, self._checkpoint = f"{path}/seeds", checkpoint
         self._releases_days = interval is None
         # A replayed batch has its old input, so it cannot take in seeds that were added since.
-        self._is_replay = has_unfinished_batch(spark, checkpoint)
+        self.is_replay = has_unfinished_batch(spark, checkpoint)
 
     def seed_once(self, source: Table) -> None:
         """Before an edition's first batch, take over the devices that `source` already holds."""
@@ -121,7 +121,7 @@ class SeenDevices:
         unseen = judged.where(~is_held | F.col("is_new")).withColumn("shelf", self._shelf(is_held))
 
         main, side = self._shelf(F.lit(True)), self._shelf(F.lit(False))
-        is_trusted = is_judged & F.lit(not self._is_replay)
+        is_trusted = is_judged & F.lit(not self.is_replay)
         shelves = F.when(is_trusted, F.array(side)).otherwise(F.array(main, side))
         with cached(unseen):
             known = self._known(unseen.select(F.explode(shelves).alias("shelf"), "mid"), batch_no)
@@ -131,15 +131,14 @@ class SeenDevices:
     def remember(self, new: DataFrame, batch_no: int) -> None:
         """Do this last: `new` derives from the index, and a write there drops its cache."""
         self._append(new, batch_no)
-        self._is_replay = False
+        self.is_replay = False
 
     def store(self, new: DataFrame, table: Table, batch_no: int) -> tuple[int, int]:
         """Append `new` to `table` and remember it. Count its rows, and those that were missing."""
-        partitions = table.partitions_of(new)
-        missing, kept = new, sum(partitions.values())
-        written = kept
-        if self._is_replay:
-            missing = new.join(table.read(partitions), DEVICE_DAY, "left_anti")
+        missing = new
+        written = kept = new.count()
+        if self.is_replay:
+            missing = table.lacking(new, DEVICE_DAY)
             written = missing.count()
         if written:
             table.append(missing)

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions.times import day_of
@@ -17,11 +16,7 @@ PLACE = ("partition_id", "record_offset")
 
 def unwritten(rows: DataFrame, table: Table, keys: Sequence[str], batch: Batch) -> DataFrame:
     """Those of a batch's `rows` that `table` lacks. It is read only if the batch may repeat."""
-    if not batch.may_repeat or not table.partitions():
-        return rows
-    stored = table.read(table.partitions_of(rows))
-    is_recent = F.col("record_offset") >= min(end.first_offset for end in batch.ends)
-    return rows.join(stored.where(is_recent), list(keys), "left_anti")
+    return table.lacking(rows, keys) if batch.may_repeat and table.partitions() else rows
 
 
 class TopicLanding:

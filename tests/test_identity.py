@@ -78,9 +78,9 @@ def test_reach(stored):
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     passes, choose = [], graph._representatives
 
-    def counted(edges, seed):
+    def counted(edges, seed, space):
         passes.append(seed)
-        return choose(edges, seed)
+        return choose(edges, seed, space)
 
     monkeypatch.setattr(graph, "_representatives", counted)
     components = graph.connected_components(spark.range(2_000).selectExpr("id a", "id + 1 b"))
