@@ -11,8 +11,8 @@ from firstlight.llm import minhash, mixing, packing, substrings, toxicity
 from firstlight.llm.queries import PACKING_VOCABULARY, SOURCE_WEIGHTS, fit_toxicity
 from firstlight.llm.tables import read_table
 from firstlight.llm.tokenizer import tokenizer_path
-from firstlight.llm.workspace import workspace
 from firstlight.plans.shaping import stage
+from firstlight.plans.workspace import workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
