@@ -7,7 +7,7 @@ group of copies, however large, is therefore combined within the tasks and never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.llm.workspace import Workspace
+from firstlight.plans.workspace import Workspace
 
 
 def copy_classes(rows: DataFrame, id_column: str, payload: list[str]) -> DataFrame:

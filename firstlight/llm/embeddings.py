@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from firstlight.llm.clusters import copy_classes, with_component_ids
 from firstlight.llm.tiles import Tile, compare_in_tiles
-from firstlight.llm.workspace import Workspace, workspace
 from firstlight.operators.graph import connected_components
 from firstlight.plans.shaping import stage
+from firstlight.plans.workspace import Workspace, workspace
 
 MIN_COSINE = 0.9
 MISS_RATE = 1e-5
@@ -96,7 +96,7 @@ def group_similar_vectors(
         links = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         grouped = with_component_ids(classes, components, space).join(links, "node", "left")
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1
-        per_class = space.stage(grouped.select("digest", "component_id", n_links.alias("n_links")))
+        per_class = grouped.select("digest", "component_id", n_links.alias("n_links"))
 
         component_id = F.coalesce("component_id", "vec_id")
         result = rows.join(per_class, "digest", "left").select(

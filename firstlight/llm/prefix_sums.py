@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstlight.llm.tables import join_null_safe
-from firstlight.llm.workspace import Workspace
+from firstlight.plans.workspace import Workspace
 
 
 def sum_before(value: Column | str, keys: Sequence[str], *order: Column | str) -> Column:
