@@ -13,11 +13,11 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firstlight.llm.license_rules import BASE_PHRASES, RULES, Rule
+from firstlight.llm.tables import plain_texts
 from firstlight.llm.words import text_chunks
 
 FINDINGS = (
@@ -62,7 +62,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, schema)
+    return plain_texts(docs).mapInArrow(scan, schema)
 
 
 class Scanner:

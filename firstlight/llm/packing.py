@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.llm.prefix_sums import block_offsets
+from firstlight.llm.tables import plain_texts
 from firstlight.llm.tokenizer import END_ID, Encoder
 from firstlight.llm.words import cut_bytes, text_chunks
 from firstlight.plans.shaping import broadcast_if_small, stage
@@ -105,7 +106,7 @@ def _tokenized(docs: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
             so_far += len(ids)
 
     schema = "doc_id BIGINT, block_offset BIGINT, doc_tokens BIGINT, ids BINARY"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, schema)
+    return plain_texts(docs).mapInArrow(tokenize, schema)
 
 
 def _cut(tokens: DataFrame, begin: Column, sequence_length: int, width: int) -> DataFrame:

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from firstlight.llm.prefix_sums import sum_before
 from firstlight.llm.seekable import FrameReader, FrameWriter
+from firstlight.llm.tables import plain_texts
 from firstlight.llm.tokenizer import END_ID, Encoder
 from firstlight.llm.words import CHUNK_BYTES, text_chunks
+from firstlight.sources.folders import qualified
 
 SHARD_TOKENS = 2**27
 SHARD = (
@@ -47,15 +49,15 @@ def write_token_shards(
     already has a manifest is refused.
     """
     spark = docs.sparkSession
-    encoder = Encoder(spark, tokenizer_file)
+    encoder, uri = Encoder(spark, tokenizer_file), _uri_for_tasks(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = text_chunks(batches)
         for first in chunks:
             rest = chain([first], chunks)
-            yield _write_shard(rest, folder, encoder, end_id, shard_tokens, level)
+            yield _write_shard(rest, uri, encoder, end_id, shard_tokens, level)
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
+    texts = plain_texts(docs).where(F.col("doc_id").isNotNull())
     # The hash spreads an id that very many rows repeat.
     order = "doc_id", F.xxhash64("text")
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, SHARD)
@@ -72,10 +74,11 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document: `doc_id`, `start` (the ids before it) and `ids` (four bytes each)."""
+    uri = _uri_for_tasks(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_shard(folder, shard, wanted=None)
+            yield from _read_shard(uri, shard, wanted=None)
 
     manifest = read_manifest(spark, folder)
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, DOCUMENT)
@@ -87,6 +90,7 @@ def read_documents(folder: str, requests: DataFrame) -> DataFrame:
     Unknown and null ids give no row. The manifest, at one row per file, goes to every task.
     """
     spark = requests.sparkSession
+    uri = _uri_for_tasks(spark, folder)
     manifest = spark.sparkContext.broadcast(read_manifest(spark, folder).orderBy("start").toArrow())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,23 +100,28 @@ def read_documents(folder: str, requests: DataFrame) -> DataFrame:
             firsts = np.searchsorted(wanted, shards["first_id"].to_numpy(), "left")
             lasts = np.searchsorted(wanted, shards["last_id"].to_numpy(), "right")
             for shard in shards.filter(firsts < lasts).to_pylist():
-                yield from _read_shard(folder, shard, wanted)
+                yield from _read_shard(uri, shard, wanted)
 
     ids = requests.select(F.col("doc_id").cast("long")).dropna().distinct()
     in_order = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return in_order.mapInArrow(read, DOCUMENT)
 
 
+def _uri_for_tasks(spark: SparkSession, folder: str) -> str:
+    """The folder as `pyarrow.fs` names it."""
+    return qualified(spark, folder).replace("s3a://", "s3://", 1)
+
+
 def _write_shard(
     chunks: Iterable[pa.RecordBatch],
-    folder: str,
+    uri: str,
     encoder: Encoder,
     end_id: int,
     shard_tokens: int,
     level: int,
 ) -> pa.RecordBatch:
     """Write chunks until the shard is full, and describe it."""
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = FileSystem.from_uri(uri)
     file_system.create_dir(path)
     name, n_tokens = f"tokens-{uuid.uuid4().hex}.zst", 0
     with file_system.open_output_stream(f"{path}/{name}", None, CHUNK_BYTES) as sink:
@@ -136,8 +145,8 @@ def _write_shard(
     return pa.RecordBatch.from_pylist([shard])
 
 
-def _read_shard(folder: str, shard: dict, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    file_system, path = FileSystem.from_uri(folder)
+def _read_shard(uri: str, shard: dict, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    file_system, path = FileSystem.from_uri(uri)
     width = shard["id_bytes"]
     with file_system.open_input_file(f"{path}/{shard['file']}") as source:
         reader = FrameReader(source)

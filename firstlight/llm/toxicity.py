@@ -26,8 +26,8 @@ from firstlight.llm.words import (
     scramble,
     text_chunks,
 )
-from firstlight.plans.workspace import workspace
 from firstlight.plans.shaping import CONTROL_ROW_BYTES, broadcast_if_small
+from firstlight.plans.workspace import workspace
 
 # Single words and pairs hash into one half of the features each. The last feature is the intercept.
 HASH_BITS = 20
@@ -63,7 +63,7 @@ class ToxicityModel:
                 logits = [weights[features] @ values for features, values in examples]
                 yield pa.array(sigmoid(np.array(logits, np.float64)))
 
-        return F.arrow_udf(predict, "DOUBLE")(text)
+        return F.arrow_udf(predict, "DOUBLE")(F.make_valid_utf8(text))
 
 
 def train(
@@ -111,7 +111,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     sample = texts.join(broadcast_if_small(chosen, max_examples * CONTROL_ROW_BYTES), "doc_id")
-    return sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    return sample.groupBy("doc_id", "toxic").agg(F.max(F.make_valid_utf8("text")).alias("text"))
 
 
 def _examples(batch: pa.RecordBatch) -> Iterator[Example]:
