@@ -69,14 +69,14 @@ def group_near_duplicates(
         postings = space.stage(_postings(classes, method, space))
         posted = classes.join(postings.select("node").distinct(), "node", "left_semi")
         posted = posted.select("node", "member.*", "n_shingles", "sketch")
-        suspects = space.stage(_with_texts(space.stage(posted), texts, method))
+        suspects = space.stage(_with_texts(posted, texts, method))
 
         groups = suspects.select("node", F.col("node").alias("component"))
         groups = _merged(groups, _pairs_with_pivots(postings, space), suspects, method, space)
         for attempt in count(1):
             propose = partial(_best_partners, method, partners**attempt)
             entries = _open_lists(postings, groups, space).join(suspects.drop("text"), "node")
-            found = compare_in_tiles(entries, propose, PROPOSAL, block_rows, space, F.col("is_stray"))
+            found = compare_in_tiles(entries, propose, PROPOSAL, block_rows, space, "is_stray")
             pairs = space.stage(found.groupBy(*PAIR).agg(F.bool_or("has_more").alias("has_more")))
             groups = _merged(groups, pairs, suspects, method, space)
             if pairs.where("has_more").isEmpty():
@@ -84,7 +84,7 @@ def group_near_duplicates(
 
         per_class = with_component_ids(classes, groups, space).select("digest", "component_id")
         component_id = F.coalesce("component_id", "doc_id")
-        result = rows.join(space.stage(per_class), "digest", "left").select(
+        result = rows.join(per_class, "digest", "left").select(
             *DOCUMENT_KEY,
             "n_shingles",
             component_id.alias("component_id"),
@@ -151,14 +151,15 @@ def _open_lists(postings: DataFrame, groups: DataFrame, space: Workspace) -> Dat
         F.sum("count").alias("size"),
         F.max_by("component", F.struct("count", "component")).alias("largest"),
     )
-    spanning = space.measure(lists.where(F.col("n_groups") > 1).drop("n_groups"))
-    entries = members.join(spanning.for_join(), "value")
+    spanning = space.stage(lists.where(F.col("n_groups") > 1).drop("n_groups"))
+    entries = members.join(spanning, "value")
     pays_off = (F.count_distinct("node") ** 2 <= F.sum("size")).alias("is_merged")
-    entries = entries.join(space.measure(entries.groupBy("largest").agg(pays_off)).for_join(), "largest")
+    choices = space.stage(entries.groupBy("largest").agg(pays_off))
 
     bucket = F.when(F.col("is_merged"), F.array("largest")).otherwise(F.array("largest", "value"))
     is_stray = (F.col("component") != F.col("largest")).alias("is_stray")
-    return space.stage(entries.select(bucket.alias("bucket"), "node", "component", is_stray).distinct())
+    buckets = entries.join(choices, "largest").withColumn("bucket", bucket)
+    return space.stage(buckets.select("bucket", "node", "component", is_stray).distinct())
 
 
 def _best_partners(method: BottomK, limit: int, tile: Tile) -> dict:
@@ -203,7 +204,7 @@ def _merged(
         pairs = pairs.join(suspects.select(F.col("node").alias(end), described), end)
     links = pairs.mapInArrow(verify, "a BIGINT, b BIGINT")
     merges = connected_components(links).toDF("component", "merged")
-    merged = groups.join(space.measure(merges).for_join(), "component", "left")
+    merged = groups.join(merges, "component", "left")
     return space.stage(merged.select("node", F.coalesce("merged", "component").alias("component")))
 
 

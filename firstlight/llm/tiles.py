@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.llm.workspace import Workspace
+from firstlight.plans.workspace import Workspace
 
 
 @dataclass(frozen=True)
@@ -39,14 +39,14 @@ def compare_in_tiles(
     schema: str,
     block_rows: int,
     space: Workspace,
-    is_active: Column | None = None,
+    is_active: str = "true",
 ) -> DataFrame:
     """Apply `compare`, which gives the columns of `schema`, to tiles of each `bucket`'s `node`s.
 
     Every pair of a bucket lies in exactly one tile. Pairs without a row that `is_active` may be
     left out, so a bucket with few active rows costs little more than its size.
     """
-    rows = rows.withColumn("_is_active", F.lit(True) if is_active is None else is_active)
+    rows = rows.withColumn("_is_active", F.expr(is_active))
     active, block = F.col("_is_active"), F.col("_block")
     sizes = rows.groupBy("bucket").agg(
         F.count("*").alias("size"),
