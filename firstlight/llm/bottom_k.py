@@ -44,7 +44,7 @@ class BottomK:
         }
 
     def parities(self, texts: pa.Array) -> pa.Array:
-        """Each set hashed into a bitmap, in which a bit tells if an odd number of shingles hit it."""
+        """Each set as a bitmap, in which a bit tells if an odd number of shingles hash to it."""
         bitmaps = []
         for values in self._hashed_sets(texts):
             wanted = 1 << (PARITY_BITS_PER_SHINGLE * len(values)).bit_length()
@@ -76,7 +76,8 @@ class BottomK:
         sample = values_within(left, right) + values_within(right, left).T - shared
         a, b = sizes[left, None], sizes[None, right]
         sizes_fit = 100 * np.minimum(a, b) >= self.percent * np.maximum(a, b)
-        sample_fits = sample - shared <= np.minimum(self._tolerance[sample], self._most_different(a, b))
+        tolerated = np.minimum(self._tolerance[sample], self._most_different(a, b))
+        sample_fits = sample - shared <= tolerated
         return sizes_fit & sample_fits, shared / sample
 
     def parities_fit(
