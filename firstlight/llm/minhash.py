@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from firstlight.llm.bottom_k import BottomK
 from firstlight.llm.clusters import copy_classes, with_component_ids
-from firstlight.llm.tables import DOCUMENT_KEY, join_null_safe, keyed_rows, keyed_texts
+from firstlight.llm.tables import DOCUMENT_KEY, distinct_rows, join_null_safe, keyed_texts
 from firstlight.llm.tiles import Tile, compare_in_tiles
 from firstlight.llm.words import text_chunks
 from firstlight.operators.graph import connected_components
@@ -95,9 +95,8 @@ def group_near_duplicates(
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of `docs` that `group_near_duplicates` kept; of repeated rows, one."""
-    rows = keyed_rows(docs).dropDuplicates(DOCUMENT_KEY)
-    kept = groups.where("kept").select(*DOCUMENT_KEY)
-    return join_null_safe(rows, kept, DOCUMENT_KEY, "left_semi").select("row.*")
+    kept = groups.where("kept").select(F.struct(*DOCUMENT_KEY).alias("key"))
+    return distinct_rows(docs).join(kept, "key", "left_semi").select("row.*")
 
 
 def _postings(classes: DataFrame, method: BottomK, space: Workspace) -> DataFrame:

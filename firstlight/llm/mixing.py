@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.llm.prefix_sums import with_sums_before
-from firstlight.llm.tables import DOCUMENT_KEY, document_key, join_null_safe, keyed_rows
+from firstlight.llm.tables import DOCUMENT_KEY, distinct_rows, document_key, join_null_safe
 from firstlight.llm.words import WORD_PATTERN
 from firstlight.plans.shaping import stage
 from firstlight.plans.workspace import Workspace, workspace
@@ -100,13 +100,12 @@ def apply_mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
 
     The shuffle interleaves the sources and keeps the copies of a document apart.
     """
-    keys = [*DOCUMENT_KEY, "source"]
-    # Rows that repeat a key would multiply in the join, so one of them stands for all.
-    rows = keyed_rows(docs, "source").dropDuplicates(keys)
-    taken = plan.where(F.col("copies") > 0).groupBy(*keys).agg(F.sum("copies").alias("copies"))
+    key = F.struct(*DOCUMENT_KEY, "source").alias("key")
+    taken = plan.where(F.col("copies") > 0).groupBy(key).agg(F.sum("copies").alias("copies"))
     copy = F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
-    copies = join_null_safe(rows, taken, keys).withColumn("copy", copy)
-    placed = copies.select("row", F.xxhash64(F.lit(seed), *keys, "copy").alias("place"))
+    # Rows that repeat a key would multiply in the join, so one of them stands for all.
+    copies = distinct_rows(docs, "source").join(taken, "key").withColumn("copy", copy)
+    placed = copies.select("row", F.xxhash64(F.lit(seed), "key", "copy").alias("place"))
     return placed.repartition("place").sortWithinPartitions("place").select("row.*")
 
 

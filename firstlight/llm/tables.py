@@ -24,9 +24,20 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def keyed_rows(docs: DataFrame, *columns: str) -> DataFrame:
-    """Each document's key, `columns` and whole `row`, in which no name can clash with ours."""
-    return docs.select(*document_key(), *columns, F.struct("*").alias("row"))
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each document's key and its whole `row`, in which no column's name can clash with ours."""
+    return docs.select(*document_key(), F.struct("*").alias("row"))
+
+
+def distinct_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """One whole `row` per `key`, a struct of the document's key and `columns`.
+
+    A join on that key matches nulls too, and needs no second shuffle of the rows.
+    """
+    fields = [*document_key(), *columns]
+    # Stored keys have nullable fields. Without the same type here, the join would cast and shuffle.
+    key = F.struct(*fields).cast(docs.select(*fields).schema.toNullable()).alias("key")
+    return docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
 
 
 def join_null_safe(

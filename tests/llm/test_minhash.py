@@ -8,6 +8,7 @@ import pytest
 from firstlight.llm import minhash, queries, sql
 from firstlight.llm.bottom_k import BottomK
 from firstlight.llm.minhash import group_near_duplicates, keep_one_per_group
+from tests.helpers import plan_of
 from tests.llm.corpus import (
     ODD_TEXTS,
     bag,
@@ -80,6 +81,7 @@ def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
     docs = documents(spark, rows)
     kept = keep_one_per_group(docs, group_near_duplicates(docs))
     assert kept.columns == docs.columns
+    assert "cast(key" not in plan_of(kept)
     assert bag(kept, "doc_id", "text") == Counter(staying)
 
 
