@@ -120,17 +120,19 @@ class StartupFollowups(SettlingJob):
         hours = F.array_distinct(F.array(floor_to(ts, HOUR_MS), floor_to(earliest_launch, HOUR_MS)))
         by_hour = timely.withColumn("hour_ms", F.explode(hours))
         timed = with_event_time(by_hour, F.col("hour_ms"), reach_ms=HOUR_MS + FOLLOWUP_MS)
-        return timed.groupBy("event_time", *RECORD_ID, "mid", "ts").count()
+        return _with_event_flag(timed.groupBy("event_time", *RECORD_ID, "mid", "ts").count())
 
     def _still_held(self, state: DataFrame) -> DataFrame:
-        return state.select("key.*")
+        return _with_event_flag(state.select("key.*"))
 
     def _results(self, rows: DataFrame) -> DataFrame:
-        keys, is_event = ["event_time", "mid"], F.col("topic") == EVENT_TOPIC
+        keys, is_event = ["event_time", "mid"], F.col("is_event")
         # With time reversed, the minute after a start-up is a trailing span.
         reversed_rows = rows.withColumn("time", -F.col("ts"))
         moments = reversed_rows.groupBy(*keys, "time").agg(F.count_if(is_event).alias("weight"))
-        totals = trailing_totals(moments, keys, FOLLOWUP_MS + 1)
+        # Spark judges a batch's size by its input, but even an empty one can release days of
+        # records. Both sides grow with those, so neither may be broadcast.
+        totals = trailing_totals(moments, keys, FOLLOWUP_MS + 1).hint("merge")
         return reversed_rows.where(~is_event).join(totals, [*keys, "time"]).select(
             "partition_id",
             "record_offset",
@@ -139,3 +141,12 @@ class StartupFollowups(SettlingJob):
             F.col("total").alias("followups"),
             (F.col("time") - F.col("latest")).alias("first_after_ms"),
         )
+
+
+def _with_event_flag(held: DataFrame) -> DataFrame:
+    """Replace `topic` with `is_event`.
+
+    A batch that has all columns of the state's key keeps its partitioning. Spark then misses the
+    batch's cache on the second side of a self-join, and runs through the state once more.
+    """
+    return held.withColumn("is_event", F.col("topic") == EVENT_TOPIC).drop("topic")

@@ -1,5 +1,6 @@
 """The streaming jobs across batches, restarts and replays."""
 
+import re
 import time
 
 import pytest
@@ -30,6 +31,7 @@ from tests.helpers import (
     instant,
     log_text,
     millis,
+    plan_of,
     record,
     records,
     requests,
@@ -280,6 +282,25 @@ def test_followups_cross_hours_and_batches_in_either_order(spark, build, tmp_pat
     assert state_keys(spark, tmp_path / "progress", "mid") == [("b",)]
 
 
+def test_released_followups_are_computed_once_and_not_broadcast(spark, build, monkeypatch):
+    job, plans = build(StartupFollowups), []
+    write = job.final.write
+
+    def write_and_note_plan(rows, batch_no):
+        plans.append(plan_of(rows))
+        write(rows, batch_no)
+
+    monkeypatch.setattr(job.final, "write", write_and_note_plan)
+    launches = [record(0, NOON, "a"), record(1, NOON, "a"), record(2, NOON + 9 * DAY_MS, "b")]
+    replay([records(spark, *launches, record(0, NOON + 5, "a", topic="app_event"))], job.start)
+
+    answers = tuples(job.final.read(), "record_offset", "followups", "first_after_ms")
+    assert answers == [(0, 1, 5), (1, 1, 5)]
+    (plan,) = plans
+    assert "Broadcast" not in plan
+    assert len(re.findall(r"^\(\d+\) InMemoryTableScan", plan, re.MULTILINE)) == 2
+
+
 def test_a_replay_is_cut_by_time_even_where_the_offsets_disagree(spark):
     backwards = records(spark, *(record(n, NOON - n, "a") for n in range(6)))
     assert [load.count() for load in record_loads(backwards, count=3)] == [2, 2, 2]
